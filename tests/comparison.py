@@ -33,3 +33,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-12, err_msg=column.name)
         elif not found.equals(wanted):
             assert found.to_pylist() == wanted.to_pylist(), column.name
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan, with the filters and columns that reach each scan."""
+    jvm = rows.sparkSession._jvm
+    return jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def edit_distance(one: str, other: str) -> int:
+    costs = list(range(len(other) + 1))
+    for row, letter in enumerate(one, 1):
+        above, costs = costs, [row]
+        for column, other_letter in enumerate(other, 1):
+            costs.append(min(costs[-1] + 1, above[column] + 1, above[column - 1] + (letter != other_letter)))
+    return costs[-1]

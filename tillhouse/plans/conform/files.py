@@ -26,7 +26,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             reason = reason.when((text != "") & F.col(column.name).isNull(), f"bad_integer_in_{column.name}")
         else:
             values[column.name] = empty_to_null(text)
-    split = lines.withColumn("fields", F.split("line", r"\|"))
+    # As the output of a generator the split is done once, and not again for each field that a filter tests.
+    split = lines.withColumn("fields", F.explode(F.array(F.split("line", r"\|"))))
     return split.withColumns(values).withColumn("reason", reason).drop("fields")
 
 
@@ -35,5 +36,5 @@ def load_lines(lines: DataFrame, table_name: str, table_path: str, quarantine: V
     parsed = parse_lines(lines)
     is_valid = F.col("reason").isNull()
     quarantine.append(parsed.where(~is_valid))
-    rows = parsed.where(is_valid).select("line_id", *RAW_CUSTOMERS.names).hint("rebalance", *YEAR_MONTH.names)
+    rows = parsed.where(is_valid).select("line_id", *RAW_CUSTOMERS.names)
     rows.write.saveAsTable(table_name, "parquet", "append", YEAR_MONTH.names, path=table_path)

@@ -21,7 +21,6 @@ def build_product_metrics(lines: DataFrame, products: DataFrame, curated_at: dat
     """
     paid, units = F.col("ss_net_paid"), F.col("ss_quantity")
     totals = lines.groupBy("ss_item_sk").agg(
-        F.count_distinct("ss_customer_sk").alias("unique_customers"),
         F.count("ss_ticket_number").alias("total_sales"),
         F.sum(units).alias("total_units_sold"),
         money_sum(paid).alias("total_revenue"),
@@ -30,9 +29,14 @@ def build_product_metrics(lines: DataFrame, products: DataFrame, curated_at: dat
         mean("ss_sales_price").alias("avg_selling_price"),
         mean("ss_discount_pct").alias("avg_discount_pct"),
     )
+    # Counted by itself, the distinct count shuffles two keys per purchase instead of all the sums with them.
+    reach = lines.groupBy(F.col("ss_item_sk").alias("item")).agg(
+        F.count_distinct("ss_customer_sk").alias("unique_customers")
+    )
     profit = F.col("costed_revenue") - F.col("costed_units") * F.col("i_wholesale_cost")
     metrics = (
-        totals.join(products, F.col("ss_item_sk") == F.col("i_item_sk"), "left")
+        totals.join(reach, F.col("ss_item_sk").eqNullSafe(F.col("item")))
+        .join(products, F.col("ss_item_sk") == F.col("i_item_sk"), "left")
         .withColumn("total_profit", profit.cast(MONEY))
         .withColumn("profit_margin_pct", percentage("total_profit", "total_revenue"))
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A frequent-items sketch that tracks n values overcounts by at most 3.5 / n of the rows.
@@ -16,21 +16,17 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
 
     The sketches are merged in two steps, so that no task has to read one from every input split.
     """
-    threshold = 0.75 * share
-
-    def counted(name: str) -> Column:
-        merged = F.call_function("approx_top_k_combine", name, F.lit(_TRACKED_VALUES))
-        top = F.call_function("approx_top_k_estimate", merged, F.lit(ceil(1 / threshold)))
-        return F.struct(F.lit(name).alias("key_column"), top.alias("top"))
-
+    threshold, tracked = 0.75 * share, F.lit(_TRACKED_VALUES)
     sketches = rows.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(
         F.count("*").alias("rows"),
-        *(F.call_function("approx_top_k_accumulate", name, F.lit(_TRACKED_VALUES)).alias(name) for name in columns),
+        *(F.call_function("approx_top_k_accumulate", name, tracked).alias(name) for name in columns),
     )
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    commonest = F.call_function("approx_top_k_estimate", merged, F.lit(ceil(1 / threshold)))
     return (
-        sketches.agg(F.sum("rows").alias("total_lines"), F.array(*map(counted, columns)).alias("columns"))
-        .select("total_lines", F.inline("columns"))
-        .select("total_lines", "key_column", F.inline("top"))
-        .where(F.col("item").isNotNull() & (F.col("count") >= F.col("total_lines") * threshold))
-        .select("key_column", F.col("item").alias("key_value"), F.col("count").alias("line_count_est"), "total_lines")
+        sketches.unpivot("rows", list(columns), "key_column", "sketch")
+        .groupBy("key_column")
+        .agg(commonest.alias("commonest"), F.sum("rows").alias("total_lines"))
+        .select("key_column", F.inline("commonest").alias("key_value", "line_count_est"), "total_lines")
+        .where(F.isnotnull("key_value") & (F.col("line_count_est") >= F.col("total_lines") * threshold))
     )

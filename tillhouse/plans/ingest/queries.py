@@ -58,7 +58,7 @@ def control_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_repair_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the outdated and repeated rows that partition overwrites left in the stored customers."""
     schema = layout(LAKE_CUSTOMERS, YEAR_MONTH)
-    table = VersionedTable(spark, scratch_path(spark, "customers"), schema, YEAR_MONTH.names)
+    table = VersionedTable(spark, scratch_path(spark, "customers"), schema, YEAR_MONTH.names, scattered=True)
     table.append(read_table(spark, data_dir, "lake_customers").withColumns(year_month("updated_at")))
     return upkeep.repair_table(table)
 

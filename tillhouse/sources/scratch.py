@@ -13,6 +13,9 @@ from tillhouse.sources import filesystem
 
 _OWN_FOLDER = f"tillhouse-{uuid4().hex}"
 
+# Scratch rows are narrow and compress well; a row group of the usual size would be too much for one task.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -34,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as read from a scratch table."""
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(filesystem.literal_path(path))
 
 

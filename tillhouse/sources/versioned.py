@@ -90,12 +90,17 @@ def _newest_version(spark: SparkSession, root: str) -> Version:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table at `root` with a declared schema. Until its first version it reads as empty."""
+    """A table at `root` with a declared schema. Until its first version it reads as empty.
+
+    Rows are written by the tasks that hold them. Set `scattered` where every task has rows for many
+    partitions, so that they are brought together first.
+    """
 
     spark: SparkSession
     root: str
     schema: StructType
     partition_by: Sequence[str] = ()
+    scattered: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "VersionedTable":
@@ -175,7 +180,7 @@ class VersionedTable:
         Rebalancing splits a dominant partition over many tasks. A small write is bound by the time it takes
         to create files instead, so its partitions are spread over all cores.
         """
-        if not self.partition_by:
+        if not self.scattered:
             return rows
         if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)

@@ -6,12 +6,17 @@ The tests compare the jobs with it. A file can build on others by naming them in
 import re
 from pathlib import Path
 
+_PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def statement_names() -> set[str]:
+    return {path.stem for path in _PACKAGE.rglob("*.sql")}
+
+
 def statement(name: str) -> str:
     """The file `<name>.sql` as one self-contained query over the input tables."""
-    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
+    (path,) = _PACKAGE.rglob(f"{name}.sql")
     return with_dependencies(path.read_text(encoding="utf-8"))
 
 

@@ -41,7 +41,8 @@ def conform_arrivals(raw: DataFrame, root: str, started_at: datetime) -> Version
 
 def keep_customers_current(extracts: DataFrame, root: str) -> VersionedTable:
     """Keep each customer's newest version. One that arrives after a newer one changes nothing."""
-    table = VersionedTable(extracts.sparkSession, f"{root}/customers", CURRENT_CUSTOMERS, YEAR_MONTH.names)
+    spark = extracts.sparkSession
+    table = VersionedTable(spark, f"{root}/customers", CURRENT_CUSTOMERS, YEAR_MONTH.names, scattered=True)
     recency = ["updated_at", "extracted_at"]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
