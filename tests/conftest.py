@@ -9,14 +9,22 @@ from pyspark.sql import SparkSession
 from tests.tables import awkward_tables, write_tables
 from tillhouse.session import build_session
 
+# The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
+# Small tables then take the paths of large ones: nothing is broadcast and partitions are not merged.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
-    session = build_session(
+    return build_session(
         "tillhouse tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"{_JVM_OPTIONS} -Dderby.system.home={scratch}",
             "spark.log.level": "FATAL",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -25,8 +33,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.ui.retainedExecutions": "10",
         },
     )
-    session._jvm.System.setProperty("derby.system.home", str(scratch))
-    return session
 
 
 @pytest.fixture
@@ -46,8 +52,7 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Makes small tables take the paths of large ones: nothing is broadcast and partitions are not merged."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -58,12 +58,13 @@ def _arrow(schema: StructType, rows: list[dict] | list[tuple]) -> pa.Table:
 _IDS = [*range(40), -3, 2**40, LOWEST_ID, HIGHEST_ID]
 _FIRST_NAMES = [None, "", " ", "Ann", "ann ", "Anne", "ÅSA", "Åsa", "𝒜nn", "Мира", "x" * 300]
 _LAST_NAMES = [None, "", "Lee", "Lea", "LEE", "Leeds", 'O"Lee, jr', "Lee\nSmith"]
-_EMAILS = [None, "", "  ", "\tt@a.example", " n@a.example", " A@A.example ", "a@a.example", "b@a.example"]
+_EMAILS = [None, "", "  ", "\tt@a.example", "\u00a0n@a.example", " A@A.example ", "a@a.example", "b@a.example"]
 _PHONES = [None, "", "n/a", "٣٤٥", *(f"+999 {number}" for number in range(15)), "(999) 1", "999-2"]
 _COUNTRIES = [None, "", "NORTH  LAND", "north  land ", "côte d'or", "EAST-WEST", "ЗЕМЛЯ"]
 _SEGMENTS = [None, "premium", "premium", "Premium", "premium ", "basic", ""]
 _CATEGORIES = [None, "", "Toys", "Toys", "TOYS", "Toys ", "A/B & C", "50%={x}*[y]?", "Küche", "007"]
 _AMOUNTS = [None, *map(Decimal, ("0", "10", "10", "10", "-10", "0.01", "99.99", "100", "9999999999.99"))]
+_DISCOUNTS = [None, *map(Decimal, ("-0.01", "0", "10", "10.01", "25", "50", "100", "101"))]
 _DELIVERIES = [("2024", "1")] * 6 + [("2024", "01"), ("2024", "10"), ("2024", "9"), ("2023", "12"), ("", "x/y")]
 _BIRTH_DATES = [("1980", "5", "7")] * 8 + [
     ("1980", "05", "07"),
@@ -214,7 +215,7 @@ def _order_line(random: Random) -> dict:
         "ss_quantity": random.choice([None, 0, 1, 1, 2, -1, 2**31 - 1]),
         "ss_sales_price": random.choice(_AMOUNTS),
         "ss_net_paid": random.choice(_AMOUNTS),
-        "ss_discount_pct": random.choice([None, *map(Decimal, ("-0.01", "0", "10", "10.01", "25", "50", "100", "101"))]),
+        "ss_discount_pct": random.choice(_DISCOUNTS),
         "is_profitable": random.choice([None, True, False]),
         "has_missing_customer": random.choice([None, True, False, False]),
         "processed_at": random.choice([*_RUN_STARTS, datetime(2024, 12, 1), datetime(2024, 12, 31)]),

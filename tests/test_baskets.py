@@ -83,4 +83,5 @@ def test_a_giant_basket_is_never_paired_up(spark):
     giant = spark.range(100_000).select(F.lit(-1).cast("bigint"), "id")
     baskets = Baskets.gather(ticket_items(as_lines(spark, [[1, 2]] * 4 + [[2, -7]]).union(giant)))
     assert list(map(tuple, baskets.frequent_pairs(5).collect())) == [(1, 2, 5)]
-    assert dict(baskets.neighbour_counts().groupBy("neighbours").count().collect()) == {99_999: 99_999, 100_000: 1, 1: 1}
+    items_by_neighbours = dict(baskets.neighbour_counts().groupBy("neighbours").count().collect())
+    assert items_by_neighbours == {99_999: 99_999, 100_000: 1, 1: 1}

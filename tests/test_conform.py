@@ -40,6 +40,12 @@ def test_fields_are_named_cleaned_and_derived(spark):
     assert (row["c_birth_date"], row["c_age"]) == (date(2000, 3, 1), 24)
 
 
+@pytest.mark.parametrize("day, age", [("2024-02-29", 23), ("2024-03-01", 24), ("2000-02-29", -1)])
+def test_an_exact_age_changes_on_the_birthday(spark, day, age):
+    raw = frame(spark, RAW_CUSTOMERS, [{"col11": "1", "col12": "3", "col13": "2000"}])
+    assert conform(raw, datetime.fromisoformat(day), exact_age=True).first().c_age == age
+
+
 def test_a_missing_or_retyped_field_is_refused(spark):
     raw = deliveries(spark, {"1": [1]})
     with pytest.raises(SchemaError, match="col15 should be string but is missing"):
@@ -88,14 +94,21 @@ def test_only_passing_deliveries_are_published(spark, target, tmp_path):
 
 
 def test_invalid_lines_get_the_first_reason_that_applies(spark):
-    reasons = {None: "empty_line", "": "empty_line", "1|2": "wrong_field_count", "||x" + "|" * 15: "bad_integer_in_col2"}
+    reasons = {
+        None: "empty_line",
+        "": "empty_line",
+        "1|2": "wrong_field_count",
+        "||x" + "|" * 15: "bad_integer_in_col2",
+    }
     lines = frame(spark, CUSTOMER_FILE_LINES, [{"line": text} for text in [*reasons, "|" * 17]])
     assert dict(files.parse_lines(lines).select("line", "reason").collect()) == reasons | {"|" * 17: None}
 
 
-def test_every_line_is_either_loaded_or_quarantined_unchanged(spark, awkward_dir, tmp_path):
+def test_every_line_is_loaded_or_quarantined_once_however_often_it_is_offered(spark, awkward_dir, tmp_path):
     lines, name = read_table(spark, awkward_dir, "customer_file_lines"), unused_name("raw")
     quarantine = VersionedTable(spark, str(tmp_path / "quarantine"), files.QUARANTINED_LINES)
-    files.load_lines(lines, name, str(tmp_path / "raw"), quarantine)
+    for offered in (lines.where("line_id < 50"), lines):
+        files.load_lines(offered, name, str(tmp_path / "raw"), quarantine)
+    assert spark.table(name).count() + quarantine.read().count() == lines.count()
     assert_same_rows(quarantine.read().drop("reason"), lines.join(spark.table(name), "line_id", "left_anti"))
     assert [column.name for column in spark.catalog.listColumns(name) if column.isPartition] == ["year", "month"]

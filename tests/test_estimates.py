@@ -26,9 +26,8 @@ def exact(query, data_dir):
 
 
 def test_buyers_per_product(spark, data_dir):
-    truth = exact(
-        "SELECT ss_item_sk, count(ss_ticket_number), count(DISTINCT ss_customer_sk) FROM order_lines GROUP BY 1", data_dir
-    )
+    query = "SELECT ss_item_sk, count(ss_ticket_number), count(DISTINCT ss_customer_sk) FROM order_lines GROUP BY 1"
+    truth = exact(query, data_dir)
     found = {row[:2]: row[2] for row in queries.approx_product_customers(spark, data_dir).collect()}
     errors = [(abs(found[item, sales] - buyers), buyers) for item, sales, buyers in truth]
     assert len(found) == len(truth)
@@ -52,7 +51,8 @@ def test_active_buyers(spark, data_dir):
 
 def test_spend_percentiles(spark, data_dir):
     query = """-- uses: enrich_order_lines
-        SELECT i_category, list_sort(list(ss_net_paid)) FROM enrich_order_lines WHERE ss_net_paid IS NOT NULL GROUP BY 1"""
+        SELECT i_category, list_sort(list(ss_net_paid)) FROM enrich_order_lines
+        WHERE ss_net_paid IS NOT NULL GROUP BY 1"""
     amounts = dict(exact(query, data_dir))
     for row in queries.approx_category_spend_quantiles(spark, data_dir).collect():
         paid = amounts.pop(row.i_category)
@@ -80,13 +80,15 @@ def test_approximate_scores(spark, data_dir):
         assert all(score_of[order(row)] == row[name] for row in rows)
         assert list(score_of.values()) == sorted(score_of.values())
         for value, score in score_of.items():
-            assert score in exact_scores[max(bisect_left(values, value) - slack, 0) : bisect_right(values, value) + slack]
+            first, end = bisect_left(values, value), bisect_right(values, value)
+            assert score in exact_scores[max(first - slack, 0) : end + slack]
     assert all(SEGMENTS[row.rfm_segment] <= row.rfm_score == row.r_score + row.f_score + row.m_score for row in rows)
 
 
 def test_hot_keys(spark, data_dir):
     ((total,),) = exact("SELECT count(*) FROM order_lines", data_dir)
-    query = "SELECT name, key, count(*) FROM order_lines UNPIVOT (key FOR name IN (ss_customer_sk, ss_item_sk)) GROUP BY ALL"
+    query = """SELECT name, key, count(*) FROM order_lines
+        UNPIVOT (key FOR name IN (ss_customer_sk, ss_item_sk)) GROUP BY ALL"""
     counts = {row[:2]: row[2] for row in exact(query, data_dir)}
     found = queries.approx_hot_keys(spark, data_dir).collect()
     assert {row[:2] for row in found} >= {key for key, count in counts.items() if count >= 0.01 * total}
@@ -96,7 +98,8 @@ def test_hot_keys(spark, data_dir):
 
 
 def test_a_hot_key_stands_out_among_more_keys_than_the_sketch_tracks(spark):
-    rows = spark.range(500_000).selectExpr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS key")
+    key = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS key"
+    rows = spark.range(500_000).selectExpr(key)
     (found,) = hot_keys(rows, ["key"]).collect()
     assert found.key_value == -1 and abs(found.line_count_est - 5000) <= 500
 

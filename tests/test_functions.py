@@ -43,22 +43,29 @@ def test_only_real_and_complete_birth_dates_are_read(check):
 
 def test_run_ids_ignore_the_session_time_zone(check):
     skipped_in_new_york = datetime(2024, 3, 10, 2, 30)
-    check(dates.format_run_id, "at timestamp_ntz", [(skipped_in_new_york.replace(microsecond=9), "2024-03-10-02:30:00")])
+    just_after = skipped_in_new_york.replace(microsecond=9)
+    check(dates.format_run_id, "at timestamp_ntz", [(just_after, "2024-03-10-02:30:00")])
     unreadable = ["2024-03-10 02:30:00", "2024-02-30-02:30:00", "2024-03-10-02:30:60", "2024-3-10-02:30:00", ""]
     cases = [("2024-03-10-02:30:00", skipped_in_new_york)] + [(each, None) for each in unreadable]
     check(dates.parse_run_id, "run_id string", cases)
 
 
 def test_percentage_is_exact_at_halves(check):
-    cases = [("1", "800", "0.13"), ("-1", "800", "-0.13"), ("1234499999.99", "10000000000", "12.34"), ("2", "-3", "-66.67")]
+    cases = [
+        ("1", "800", "0.13"),
+        ("-1", "800", "-0.13"),
+        ("1234499999.99", "10000000000", "12.34"),
+        ("2", "-3", "-66.67"),
+    ]
     exact = [tuple(map(Decimal, case)) for case in cases]
     check(numbers.percentage, "part decimal(38,2), whole decimal(38,2)", exact + [(Decimal(5), Decimal(0), None)])
 
 
 def test_folding_trims_spaces_only(check):
-    check(text.comparable, "text string", [("  A@B.C\t ", "a@b.c\t"), (" É", " é"), ("  ", None)])
+    check(text.comparable, "text string", [("  A@B.C\t ", "a@b.c\t"), ("\u00a0É", "\u00a0é"), ("  ", None)])
 
 
 def test_integers_are_ascii_digits_within_64_bits(check):
     valid = [("-007", -7), (str(2**63 - 1), 2**63 - 1)]
-    check(text.parse_integer, "text string", valid + [(each, None) for each in (str(2**63), "+1", " 1", "1.0", "٣", "-")])
+    invalid = [(each, None) for each in (str(2**63), "+1", " 1", "1.0", "٣", "-")]
+    check(text.parse_integer, "text string", valid + invalid)

@@ -38,7 +38,8 @@ def test_a_contact_links_ten_accounts_but_not_eleven(spark):
     rows = [customer(key, None, email=" Shared@mail.example") for key in range(10)]
     rows += [customer(key, None, phone="000-000") for key in range(20, 31)]
     rows += [customer(40, None, email="123"), customer(41, None, phone="123")]
-    sizes = dict(identity_clusters(frame(spark, SOURCE_CUSTOMERS, rows)).select("customer_id", "cluster_size").collect())
+    clusters = identity_clusters(frame(spark, SOURCE_CUSTOMERS, rows))
+    sizes = dict(clusters.select("customer_id", "cluster_size").collect())
     assert sizes == {row["customer_id"]: 10 if row["customer_id"] < 10 else 1 for row in rows}
 
 
@@ -55,8 +56,8 @@ def test_people_are_found_again_when_the_delivered_keys_are_hidden(spark, medium
 
 def test_a_master_record_takes_the_best_of_each_field_and_keeps_a_household_apart(spark, small_dir):
     def delivered(key, month, last_name, email):
-        born = {"col11": "7", "col12": "5", "col13": "1981"}
-        return {"col0": key, "col8": "Quilla", "col9": last_name, "col16": email, "year": "2024", "month": month, **born}
+        person = {"col8": "Quilla", "col9": last_name, "col11": "7", "col12": "5", "col13": "1981"}
+        return {"col0": key, **person, "col16": email, "year": "2024", "month": month}
 
     home = {"last_name": "Featherby", "phone": "+999 555 0100"}
     source = [

@@ -4,12 +4,13 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.tables import NOW, customer, frame
 from tillhouse.operators.gates import QualityGateError
 from tillhouse.plans.ingest import purge, upkeep
-from tillhouse.plans.ingest.job import adopt_customers, run_ingest, with_change_type
+from tillhouse.plans.ingest.job import adopt_customers, pending_changes, run_ingest, with_change_type
 from tillhouse.plans.layers import Lake
 from tillhouse.schemas import LAKE_CUSTOMERS, SOURCE_CUSTOMERS
 from tillhouse.sources import control
@@ -109,6 +110,19 @@ def test_the_control_table_is_compacted_without_losing_records(lake, monkeypatch
     assert len(lake.control.table.version().writes) <= 2
 
 
+def test_a_batch_with_a_repeated_customer_is_refused(lake):
+    with pytest.raises(QualityGateError, match="customer_id = 1"):
+        ingest(lake, [customer(1, "2024-01-05"), customer(1, "2024-01-06")], NOW)
+    assert outcomes(lake) == [("FAILED", 0)] and stored(lake.ingested_customers) == []
+
+
+def test_pending_changes_come_oldest_first(spark):
+    rows = [customer(1, "2024-03-01"), customer(2, "2024-01-01"), customer(3, "2024-02-01"), customer(4, None)]
+    source = frame(spark, SOURCE_CUSTOMERS, rows)
+    pending = pending_changes(source, source.where("customer_id = 1"), datetime(2024, 1, 1))
+    assert [(row.customer_id, row.change_type) for row in pending.collect()] == [(3, "insert"), (1, "update")]
+
+
 def test_changes_are_told_into_inserts_and_updates(spark):
     changes = frame(spark, SOURCE_CUSTOMERS, [customer(1, None), customer(2, None)])
     typed = with_change_type(changes, frame(spark, SOURCE_CUSTOMERS, [customer(1, None)] * 2))
@@ -155,7 +169,8 @@ def test_purge_removes_profiles_and_keeps_every_line(spark, customer_data, tmp_p
     source, data = customer_data
     deleted = [row.customer_id for row in purge.purge_customers(source, data, str(tmp_path)).collect()]
     assert deleted
-    for name, key in {"lake_customers": "customer_id", "customer_extracts": "customer_id", "raw_customers": "col0"}.items():
+    keys = {"lake_customers": "customer_id", "customer_extracts": "customer_id", "raw_customers": "col0"}
+    for name, key in keys.items():
         kept = getattr(data, name).where(F.isnull(key) | ~F.col(key).isin(deleted))
         assert_same_rows(VersionedTable.open(spark, f"{tmp_path}/{name}").read(), kept)
     theirs = data.order_lines.where(F.col("ss_customer_sk").isin(deleted))

@@ -1,20 +1,15 @@
-"""The nightly run and the command line."""
+"""The nightly run."""
 
 from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
-from tests.comparison import assert_same_rows, run_sql
 from tests.tables import NOW
-from tillhouse import cli
 from tillhouse.operators.gates import QualityGateError
 from tillhouse.plans.conform import job as conform_job
 from tillhouse.plans.conform.customers import conform
 from tillhouse.plans.layers import Inputs, Lake
-from tillhouse.sources.catalog import registered
-from tillhouse.sources.tables import table_path
-from tillhouse.sqlspec import statement
 
 
 def test_missing_parameters_are_rejected(spark, small_dir, tmp_path):
@@ -36,31 +31,3 @@ def test_a_run_halts_at_a_failed_gate_and_resumes_there(spark, small_dir, tmp_pa
     assert lake.run(inputs, NOW) == ["conform", "curate"]
     assert lake.run(inputs, NOW) == []
     assert lake.run(inputs, NOW + timedelta(days=1)) == ["ingest", "curate"]
-
-
-def command(spark, *arguments):
-    args = cli.build_parser().parse_args(arguments)
-    args.action(spark, args)
-
-
-def test_the_single_commands_build_the_whole_lake(spark, small_dir, tmp_path):
-    inputs = Inputs.in_folder(small_dir)
-    lake = ["--lake", str(tmp_path), "--started-at", "2025-01-01T03:00:00+01:00"]
-    earlier = ["--customers", table_path(small_dir, "lake_customers"), "--runs", table_path(small_dir, "ingest_runs")]
-    command(spark, "adopt", *lake, *earlier)
-    command(spark, "ingest", *lake, "--source", inputs.source_customers)
-    with registered(spark, inputs.raw_customers) as raw_table:
-        command(spark, "conform", *lake, "--table", raw_table, "--delivery", "2024", "1")
-        command(spark, "conform", *lake, "--table", raw_table)
-    command(spark, "curate", *lake, "--order-lines", inputs.order_lines, "--products", inputs.products)
-    built = Lake(spark, str(tmp_path))
-    assert built.control.watermark() == NOW
-    assert_same_rows(built.inventory(), run_sql(statement("published_partitions"), small_dir))
-
-
-def test_a_named_query_can_be_listed_and_exported(spark, small_dir, tmp_path, capsys):
-    cli.main(["list"])
-    assert "dormant_products" in capsys.readouterr().out
-    output = str(tmp_path / "result")
-    command(spark, "query", "dormant_products", "--data-dir", small_dir, "--output", output)
-    assert_same_rows(spark.read.parquet(output), run_sql(statement("dormant_products"), small_dir))

@@ -11,9 +11,9 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.tables import frame, line
 from tillhouse.defaults import AS_OF, MODEL_CUTOFF
 from tillhouse.functions.dates import day_key
-from tillhouse.plans.models import category_fill, churn, demand, queries, recommendations, spend
+from tillhouse.plans.models import category_fill, churn, demand, queries, spend
 from tillhouse.plans.models.clusters import cluster_buyers
-from tillhouse.plans.models.recommendations import Recommender, count_hits
+from tillhouse.plans.models.recommendations import SHARED_TASTE, Recommender, count_hits
 from tillhouse.schemas import ORDER_LINES, PRODUCTS
 from tillhouse.sources.tables import read_sales, read_table
 from tillhouse.sqlspec import statement
@@ -121,7 +121,7 @@ def test_offers_are_the_best_of_all_candidates(spark, awkward_dir, as_if_large):
     expected = []
     for buyer, items in bought.items():
         taste = Counter(category[item] for item in items)
-        weight = {each: taste[each] / on_shelf[each] + recommendations.SHARED_TASTE / buyers.total() for each in on_shelf}
+        weight = {each: taste[each] / on_shelf[each] + SHARED_TASTE / buyers.total() for each in on_shelf}
         best = sorted((-weight[category[item]] * buyers[item], item) for item in active - items)[:10]
         expected += [(buyer, rank, item, -score) for rank, (score, item) in enumerate(best, 1)]
     assert sorted(map(tuple, queries.product_recommendations(spark, awkward_dir).collect())) == sorted(expected)

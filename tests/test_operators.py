@@ -54,8 +54,8 @@ def test_tiled_join_shares_out_one_large_key(spark, as_if_large):
 
 
 def test_latest_per_key_keeps_the_whole_row_with_its_nulls(spark):
-    rows = frame(spark, "key int, at int, note string", [(1, 1, "old"), (1, 2, None), (1, None, "x"), (None, None, "y")])
-    latest = latest_per_key(rows, ["key"], ["at"], copies=F.count("*"))
+    rows = [(1, 1, "old"), (1, 2, None), (1, None, "x"), (None, None, "y")]
+    latest = latest_per_key(frame(spark, "key int, at int, note string", rows), ["key"], ["at"], copies=F.count("*"))
     assert set(map(tuple, latest.collect())) == {(1, 2, None, 3), (None, None, "y", 1)}
 
 
@@ -70,9 +70,9 @@ def test_upsert_matches_columns_by_name_and_is_idempotent(spark):
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
 def test_unseen_rows_take_null_to_equal_null(spark, configure, broadcast_limit):
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
-    batch = frame(spark, "a int, b int", [(1, None), (None, 1), (None, None), (2, 2)])
+    batch = frame(spark, "a int, b int", [(1, None), (None, 1), (None, None), (2, 2), (2, 2)])
     stored = frame(spark, "a int, b int", [(1, None), (None, None), (2, 3)])
-    assert set(map(tuple, unseen_rows(batch, stored).collect())) == {(None, 1), (2, 2)}
+    assert list(map(tuple, unseen_rows(batch, stored).orderBy("b").collect())) == [(None, 1), (2, 2)]
 
 
 def test_gates(spark):

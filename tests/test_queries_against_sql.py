@@ -1,8 +1,12 @@
 """Every query that SQL can state returns the same rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from tests.comparison import assert_same_rows, run_sql
+from tests.conftest import AS_IF_LARGE
 from tillhouse.operators.gates import QualityGateError
 from tillhouse.registry import named_queries
 from tillhouse.sqlspec import statement, statement_names
@@ -22,28 +26,48 @@ STATEMENTS = {name: name for name in QUERIES if name in statement_names()} | {
     "stream_orders_after_update": "orders_after_update",
 }
 
+# Each folder of input tables, with the session settings that it is read under.
+SETTINGS = {
+    "small_dir": {},
+    "awkward_dir": AS_IF_LARGE | {"spark.sql.session.timeZone": "America/New_York"},
+    "empty_dir": {},
+}
+
 
-def check(spark, name, data_dir):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(statement(STATEMENTS[name]), data_dir))
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Runs the selected queries side by side, since on small tables each mostly waits to be planned."""
+    ensure_callback_server_started(spark.sparkContext._gateway)
 
+    def run(name, data_dir, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return QUERIES[name](session, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_ordinary_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    runs = {
+        (name, folder): pool.submit(run, name, request.getfixturevalue(folder), SETTINGS[folder])
+        for name, folder in ((case["name"], case["folder"]) for case in cases)
+    }
+    yield lambda name, folder: runs[name, folder].result()
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_without_broadcasts_in_another_time_zone(spark, awkward_dir, as_if_large, configure, name):
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+def test_rows_equal_those_of_the_statement(request, result_of, name, folder):
+    assert_same_rows(result_of(name, folder), run_sql(statement(STATEMENTS[name]), request.getfixturevalue(folder)))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
+@pytest.mark.parametrize("folder", ["empty_dir"])
+def test_on_empty_tables(result_of, empty_dir, name, folder):
     if name == "conform_customers":
         with pytest.raises(QualityGateError, match="has no rows"):
-            QUERIES[name](spark, empty_dir)
+            result_of(name, folder)
     elif name in STATEMENTS:
-        check(spark, name, empty_dir)
+        assert_same_rows(result_of(name, folder), run_sql(statement(STATEMENTS[name]), empty_dir))
     else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+        assert result_of(name, folder).num_rows == 0

@@ -42,7 +42,8 @@ def test_rank(spark, values, within):
 def test_ntiles(spark, size, values, within):
     rows = scores(spark, size, VALUES[values])
     measures = {"rising": F.col("value"), "falling": -F.col("value")}
-    native = {name: F.ntile(5).over(Window.partitionBy(*within).orderBy(each, "key")) for name, each in measures.items()}
+    group = Window.partitionBy(*within)
+    native = {name: F.ntile(5).over(group.orderBy(each, "key")) for name, each in measures.items()}
     assert_same_rows(with_ntiles(rows, measures, "key", 5, within), rows.withColumns(native))
 
 

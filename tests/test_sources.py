@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,12 +14,14 @@ from tests.tables import frame
 from tillhouse.plans.ingest.job import changed_since
 from tillhouse.schemas import BIGINT, SOURCE_CUSTOMERS, TEXT, SchemaError, layout
 from tillhouse.sources import filesystem
+from tillhouse.sources.catalog import expose, unused_name
 from tillhouse.sources.database import Database
 from tillhouse.sources.scratch import discard_scratch, materialize, scratch_path
 from tillhouse.sources.tables import read_dataset, read_table, write_delimited
 from tillhouse.sources.versioned import UnreadableTableError, VersionedTable
 
 SCHEMA = layout(key=BIGINT, part=TEXT)
+ODD_VALUES = ["01", "1", "a/b", "A/B", " padded ", "50%", "x=y", "{a,b}", *"}*[\\'", "c:d", "a+b", "Küche", None]
 
 
 @pytest.fixture
@@ -37,10 +40,9 @@ def test_a_missing_table_reads_as_empty_but_cannot_be_opened(spark, table):
 
 
 def test_partition_values_survive_as_text(spark, table):
-    values = ["01", "1", "a/b", "A/B", " padded ", "50%", "x=y", "{a,b}", "}", "*", "[", "\\", "c:d", "a+b", "Küche", None]
-    rows = list(enumerate(values))
+    rows = list(enumerate(ODD_VALUES))
     table.overwrite(frame(spark, SCHEMA, rows))
-    assert table.version().partitions() == {(value,) for value in values}
+    assert table.version().partitions() == {(value,) for value in ODD_VALUES}
     table.overwrite(frame(spark, SCHEMA, []), [("01",)])
     assert content(table.read()) == rows[1:]
 
@@ -83,6 +85,36 @@ def test_a_table_can_gain_columns_but_not_lose_them(spark, table):
         table.read()
 
 
+def test_compaction_rewrites_only_the_crowded_partitions(spark, table):
+    rows = [(1, "busy"), (2, "quiet"), (3, "busy"), (4, "busy")]
+    for row in rows:
+        table.append(frame(spark, SCHEMA, [row]), load=row[0])
+    quiet_files = table.read([("quiet",)]).inputFiles()
+    assert table.compact(max_writes=2) == {("busy",)} and table.compact(max_writes=2) == set()
+    assert content(table.read()) == rows and table.version().marks == {"load": 4}
+    assert len(table.read([("busy",)]).inputFiles()) == 1 and table.read([("quiet",)]).inputFiles() == quiet_files
+
+
+def test_unused_folders_hold_exactly_the_files_that_are_no_longer_read(spark, table):
+    table.append(frame(spark, SCHEMA, [(1, "kept"), (2, "changed")]))
+    table.overwrite(frame(spark, SCHEMA, [(3, "changed")]), [("changed",)])
+    table.stage(frame(spark, SCHEMA, [(4, "abandoned")]))
+    unused = {part.as_uri() for folder in table.unused_folders() for part in Path(folder).rglob("*.parquet")}
+    written = {part.as_uri() for part in Path(table.root).rglob("*.parquet")}
+    assert len(unused) == 2 and {unquote(part) for part in written - unused} == set(table.read().inputFiles())
+
+
+def test_a_view_shows_the_version_that_was_exposed(spark, table):
+    view, rows = unused_name("view"), list(enumerate(ODD_VALUES))
+    table.append(frame(spark, SCHEMA, rows))
+    expose(table, view)
+    table.overwrite(frame(spark, SCHEMA, [(99, "01")]), [("01",)])
+    assert content(spark.table(view)) == rows
+    wider = table.widened(layout(note=TEXT))
+    expose(wider, view)
+    assert_same_rows(spark.table(view), wider.read())
+
+
 def test_a_version_file_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "1.json")
     filesystem.create_text(spark, path, "first")

@@ -1,126 +1,75 @@
 """Run the lake's jobs, or any named query, from the command line."""
 
 import logging
-import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tillhouse.plans.conform.job import run_backfill, run_conform
-from tillhouse.plans.curate.job import publish_customer_360, publish_product_metrics
-from tillhouse.plans.ingest.job import adopt_customers, run_ingest
-from tillhouse.plans.layers import LAYERS, Inputs, Lake
+from tillhouse import commands
+from tillhouse.plans.layers import LAYERS
 from tillhouse.registry import named_queries
-from tillhouse.schemas import INGEST_RUNS, LAKE_CUSTOMERS, ORDER_LINES, PRODUCTS, SOURCE_CUSTOMERS
 from tillhouse.session import build_session
-from tillhouse.sources.database import Database
 from tillhouse.sources.scratch import discard_scratch
-from tillhouse.sources.tables import read_dataset
 
-# Credentials come from the environment, so that they never show in a process list or a job definition.
-_CREDENTIAL_VARIABLES = {"user": "TILLHOUSE_DB_USER", "password": "TILLHOUSE_DB_PASSWORD"}
-
-
-def adopt(spark: SparkSession, args: Namespace) -> None:
-    """Start a new lake from the stored customers and run records of an existing ingest."""
-    lake = Lake(spark, args.lake)
-    adopt_customers(lake.ingested_customers, read_dataset(spark, args.customers, LAKE_CUSTOMERS))
-    lake.control.adopt(read_dataset(spark, args.runs, INGEST_RUNS))
-
-
-def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Upsert the customers changed since the last successful run, from a database or Parquet."""
-
-    def open_source() -> DataFrame:
-        if not args.source.startswith("jdbc:"):
-            return read_dataset(spark, args.source, SOURCE_CUSTOMERS)
-        credentials = {key: os.environ[name] for key, name in _CREDENTIAL_VARIABLES.items() if name in os.environ}
-        database = Database(args.source, credentials, args.connections)
-        return database.read(spark, args.table, SOURCE_CUSTOMERS, "customer_id")
-
-    lake = Lake(spark, args.lake)
-    run_ingest(open_source, lake.ingested_customers, lake.control, args.started_at, args.lookback)
-
-
-def conform(spark: SparkSession, args: Namespace) -> None:
-    """Conform one delivery of a catalog table, or all that are not published yet."""
-    target = Lake(spark, args.lake).processed_customers
-    if args.delivery:
-        run_conform(args.table, target, *args.delivery, args.started_at)
-    else:
-        run_backfill(spark.table(args.table), target, args.started_at)
-
-
-def curate(spark: SparkSession, args: Namespace) -> None:
-    """Publish the customer 360 and the product metrics."""
-    lake = Lake(spark, args.lake)
-    lines, products = read_dataset(spark, args.order_lines, ORDER_LINES), read_dataset(spark, args.products, PRODUCTS)
-    publish_customer_360(lake.processed_customers.read(), lines, products, lake.customer_360, args.started_at)
-    publish_product_metrics(lines, products, lake.product_metrics, args.started_at)
-
-
-def run(spark: SparkSession, args: Namespace) -> None:
-    """Run ingest, conform and curate in order. Repeat with the same --started-at to resume."""
-    inputs = Inputs(args.source_customers, args.raw_customers, args.order_lines, args.products)
-    Lake(spark, args.lake).run(inputs, args.started_at, args.layers)
-
-
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on a folder of input tables; write the result to a new folder, or show its first rows."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
-
-
-def _utc_time(text: str) -> datetime:
-    moment = datetime.now(timezone.utc).replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
-    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
-
-
-def _hours(text: str) -> timedelta:
-    return timedelta(hours=float(text))
+Action = Callable[[SparkSession, Namespace], None]
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillhouse", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="Describe the named queries.")
+    subcommands = parser.add_subparsers(dest="command", required=True)
+    subcommands.add_parser("list", help="Describe the named queries.")
 
-    def add_job(action: Callable[[SparkSession, Namespace], None], *locations: str) -> ArgumentParser:
-        command = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
+    def add(action: Action, *paths: str, optional_paths: Sequence[str] = ()) -> ArgumentParser:
+        command = subcommands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
+        for name in (*paths, *optional_paths):
+            command.add_argument(name, required=name in paths, metavar="PATH")
+        return command
+
+    def add_job(action: Action, *paths: str, optional_paths: Sequence[str] = ()) -> ArgumentParser:
+        command = add(action, *paths, optional_paths=optional_paths)
         command.add_argument("--lake", required=True, help="root folder of the published tables")
         command.add_argument("--started-at", type=_utc_time, default="now", help="the run's start (ISO 8601, UTC)")
-        for location in locations:
-            command.add_argument(location, required=True, metavar="PATH")
         return command
 
-    add_job(adopt, "--customers", "--runs")
+    add_job(commands.adopt, "--lake-customers", "--ingest-runs", optional_paths=["--customer-extracts"])
 
-    command = add_job(ingest)
-    command.add_argument("--source", required=True, help="a JDBC URL or a Parquet path")
-    command.add_argument("--table", default="customers", help="the table in the database")
-    command.add_argument("--connections", type=int, default=8, help="parallel database connections")
+    command = _with_source(add_job(commands.ingest))
     command.add_argument("--lookback", type=_hours, metavar="HOURS", help="reread this long before the newest change")
 
-    command = add_job(conform)
-    command.add_argument("--table", required=True, help="catalog table of raw deliveries, such as raw.customers")
+    _with_source(add_job(commands.sync))
+    add_job(commands.repair)
+    add_job(commands.restore, "--output").add_argument("--as-of", type=_utc_time, required=True)
+    _with_source(add_job(commands.purge, "--raw-customers", "--order-lines", "--output"))
+
+    raw_table = {"required": True, "help": "catalog table of raw deliveries, such as raw.customers"}
+    add_job(commands.load, "--customer-file-lines").add_argument("--table", **raw_table)
+
+    command = add_job(commands.conform)
+    command.add_argument("--table", **raw_table)
     command.add_argument("--delivery", nargs=2, metavar=("YEAR", "MONTH"))
+    command.add_argument("--exact-age", action="store_true", help="count calendar years instead of 365 days")
 
-    add_job(curate, "--order-lines", "--products")
+    command = add_job(commands.curate, "--order-lines", "--products")
+    command.add_argument("--customers", metavar="PATH", help="processed customers other than the lake's own")
+    command.add_argument("--one-row-each", action="store_true", help="break category ties, and refuse repeated keys")
+    command.add_argument("--recent-is-best", action="store_true", help="give the most recent buyers r_score 5")
+    command.add_argument("--without-anonymous", action="store_true", help="leave anonymous lines out of the scores")
 
-    command = add_job(run, "--source-customers", "--raw-customers", "--order-lines", "--products")
+    command = add_job(commands.run, "--source-customers", "--raw-customers", "--order-lines", "--products")
     command.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
 
-    command = commands.add_parser("query", help=query.__doc__, description=query.__doc__)
-    command.set_defaults(action=query)
+    stream_inputs = ["--raw-customers", "--customer-extracts", "--order-lines", "--products"]
+    add_job(commands.stream, optional_paths=stream_inputs).add_argument("job", choices=commands.STREAMS)
+
+    add(commands.expose, "--root").add_argument("--view", required=True, help="such as curated.customer_360")
+    add(commands.unused, "--root")
+
+    command = add(commands.query, optional_paths=["--output"])
     command.add_argument("name", choices=named_queries(), metavar="NAME")
     command.add_argument("--data-dir", required=True, help="folder with one <table>.parquet per input table")
-    command.add_argument("--output", metavar="PATH")
     return parser
 
 
@@ -137,3 +86,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
             args.action(spark, args)
         finally:
             discard_scratch(spark)
+
+
+def _with_source(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--source", required=True, help="a JDBC URL or a Parquet path")
+    command.add_argument("--table", default="customers", help="the table in the database")
+    command.add_argument("--connections", type=int, default=8, help="parallel database connections")
+    return command
+
+
+def _utc_time(text: str) -> datetime:
+    moment = datetime.now(timezone.utc).replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))

@@ -37,6 +37,11 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)[0-9]{4}(-[0-9]{1,2}){2}\z"), text.try_cast("date"))
 
 
+def every_period(first: date | None, last: date | None, unit: str) -> Column:
+    """A row for each DAY or MONTH from `first` through `last`; none if they are not known."""
+    return F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr(f"INTERVAL 1 {unit}")))
+
+
 def time_literal(moment: datetime) -> Column:
     """A naive datetime as a `timestamp_ntz` constant."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -45,15 +45,14 @@ def upsert_into(table: VersionedTable, batch: DataFrame, replaced_keys: DataFram
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The batch rows that no stored row equals in all the batch's columns, null equalling null.
+    """The distinct batch rows that no stored row equals in all the batch's columns, null equalling null.
 
-    Spark cannot broadcast the left side of an anti join. When the batch is small enough, its fingerprints
-    are broadcast to thin out the stored rows first, so that these are scanned but not shuffled.
+    One aggregation both drops the copies within the batch and meets the stored rows. When the batch is small
+    enough, its fingerprints are broadcast to thin these out first, so that they are scanned but not shuffled.
     """
     fingerprint = F.xxhash64(*batch.columns)
     fingerprints = batch.select(fingerprint.alias("_fingerprint"))
-    if fits_broadcast(fingerprints):
+    if fits_broadcast(batch):
         stored = stored.join(fingerprints, fingerprint == F.col("_fingerprint"), "left_semi")
-    seen = stored.select([F.col(name).alias(f"_seen_{name}") for name in batch.columns])
-    equal = [F.col(name).eqNullSafe(F.col(f"_seen_{name}")) for name in batch.columns]
-    return batch.join(seen, equal, "left_anti")
+    both = batch.withColumn("_is_new", F.lit(True)).union(stored.select(*batch.columns, F.lit(False)))
+    return both.groupBy(batch.columns).agg(F.every("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")

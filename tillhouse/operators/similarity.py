@@ -51,7 +51,7 @@ def candidate_pairs(texts: DataFrame, block: Sequence[str], small_block: int = S
     sized = materialize(texts.select(*block, "text").join(sizes, list(block)))
     small, crowded = sized.where(F.col("count") <= small_block), sized.where(F.col("count") > small_block)
 
-    listed = small.select(*block, F.col("text").alias("one")).join(small.withColumnRenamed("text", "other"), list(block))
+    listed = small.withColumnRenamed("text", "one").join(small.select(*block, F.col("text").alias("other")), [*block])
     signed = _signatures(crowded, block, _OWN_CUTS, "one").join(
         _signatures(crowded, block, _CUTS, "other"), [*block, "signature"]
     )

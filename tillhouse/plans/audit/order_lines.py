@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_or_zero, money_total
-from tillhouse.operators.gates import retains_enough
+from tillhouse.operators.gates import broken_rules, retains_enough
 from tillhouse.operators.joins import lookup_join
 from tillhouse.schemas import ORDER_LINES, TEXT, layout
 from tillhouse.sources.scratch import materialize
@@ -43,8 +43,8 @@ def with_reasons(lines: DataFrame, products: DataFrame) -> DataFrame:
         "bad_discount": ~F.col("ss_discount_pct").between(0, 100),
         "wrong_customer_flag": F.col("has_missing_customer") != F.isnull("ss_customer_sk"),
     }
-    reasons = F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in rules.items()))
-    return lookup_join(lines, unlisted, "ss_item_sk", "unlisted_item").select(*lines.columns, reasons.alias("reasons"))
+    looked_up = lookup_join(lines, unlisted, "ss_item_sk", "unlisted_item")
+    return looked_up.select(*lines.columns, broken_rules(rules).alias("reasons"))
 
 
 def split_lines(lines: DataFrame, products: DataFrame, clean: VersionedTable, quarantine: VersionedTable) -> Validation:

@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import RUN_START
-from tillhouse.plans.audit import ingest, order_lines
+from tillhouse.plans.audit import ingest, master_data, order_lines
+from tillhouse.plans.audit.loads import judge_loads
 from tillhouse.plans.audit.profile import profile_columns
 from tillhouse.plans.audit.revenue import late_restatements, reconcile_revenue
-from tillhouse.plans.conform.customers import conform
+from tillhouse.plans.conform.customers import conform, newest_profiles
 from tillhouse.plans.curate.customer_360 import build_customer_360
 from tillhouse.plans.curate.products import build_product_metrics
 from tillhouse.schemas import ORDER_LINES, POSITIONAL_FIELDS, YEAR_MONTH
@@ -64,3 +65,19 @@ def curated_revenue_reconciliation(spark: SparkSession, data_dir: str, started_a
 def late_order_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how lines that arrived late changed each day's revenue after it was first reported."""
     return late_restatements(read_table(spark, data_dir, "order_lines"))
+
+
+def order_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each nightly load with the same weekday's earlier ones, to find missing, short and doubled loads."""
+    return judge_loads(read_table(spark, data_dir, "order_lines"))
+
+
+def profile_source_mismatches(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
+    """List the names and email addresses in which a customer's newest profile contradicts the source system."""
+    profiles = conform(newest_profiles(read_table(spark, data_dir, "raw_customers")), started_at)
+    return master_data.profile_mismatches(read_table(spark, data_dir, "source_customers"), profiles)
+
+
+def product_margin_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the products with a missing price or cost, an outdated margin, or sales that lose money."""
+    return master_data.audit_margins(*read_sales(spark, data_dir))

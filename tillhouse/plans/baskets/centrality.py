@@ -45,6 +45,8 @@ def product_centrality(baskets: Baskets, damping: float = DAMPING, tolerance: fl
             mixed=F.sum(residual * image / strength),
             image=F.sum(image * image / strength),
         )
+        if not sums["residual"]:
+            break
         step = sums["residual"] / sums["curvature"]
         # Expanding the square gives the size of the next residual without another pass.
         remaining = abs(sums["residual"] - 2 * step * sums["mixed"] + step**2 * sums["image"])

@@ -27,11 +27,13 @@ def with_field_names(raw: DataFrame) -> DataFrame:
     return require_columns(raw, RAW_CUSTOMERS).toDF(*DELIVERY_FIELDS.names, *YEAR_MONTH.names)
 
 
-def conform(raw: DataFrame, started_at: datetime) -> DataFrame:
+def conform(raw: DataFrame, started_at: datetime, exact_age: bool = False) -> DataFrame:
     """Name the fields, tidy email and country, derive name, birth date and age, and drop the login.
 
     Every row is kept, and a birth date that is incomplete or impossible becomes null. Works on streams too.
+    With `exact_age` a customer grows a year older on their birthday, rather than every 365 days.
     """
+    years = _calendar_years if exact_age else _fixed_years
     cleaned = with_field_names(raw).withColumns(
         {
             "c_email_address": fold("c_email_address"),
@@ -43,7 +45,7 @@ def conform(raw: DataFrame, started_at: datetime) -> DataFrame:
     )
     return cleaned.withColumns(
         {
-            "c_age": F.floor(F.datediff("processed_at", "c_birth_date") / _DAYS_PER_YEAR),
+            "c_age": years(F.col("c_birth_date"), F.lit(started_at.date())),
             "has_missing_email": empty_to_null("c_email_address").isNull(),
         }
     ).select(PROCESSED_CUSTOMERS.names)
@@ -59,3 +61,11 @@ def newest_profiles(raw: DataFrame) -> DataFrame:
     delivery = [parse_integer(F.col(name)) for name in YEAR_MONTH.names]
     keyed = raw.where(F.col("col0").isNotNull())
     return latest_per_key(keyed, ["col0"], [*delivery, *POSITIONAL_FIELDS.names[1:]])
+
+
+def _fixed_years(born: Column, day: Column) -> Column:
+    return F.floor(F.datediff(day, born) / _DAYS_PER_YEAR)
+
+
+def _calendar_years(born: Column, day: Column) -> Column:
+    return F.floor(F.months_between(day, born) / 12)

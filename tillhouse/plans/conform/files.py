@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import empty_to_null, parse_integer
 from tillhouse.schemas import BIGINT, CUSTOMER_FILE_LINES, POSITIONAL_FIELDS, RAW_CUSTOMERS, TEXT, YEAR_MONTH, layout
+from tillhouse.sources.filesystem import qualified
 from tillhouse.sources.versioned import VersionedTable
 
 QUARANTINED_LINES = layout(CUSTOMER_FILE_LINES, reason=TEXT)
@@ -32,9 +33,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def load_lines(lines: DataFrame, table_name: str, table_path: str, quarantine: VersionedTable) -> None:
-    """Add the valid lines to a catalog table, creating it if need be, and the others to the quarantine."""
-    parsed = parse_lines(lines)
+    """Add the valid lines to a catalog table, creating it if need be, and the others to the quarantine.
+
+    A `line_id` that is already there is skipped, so a load that stopped can be offered again.
+    """
+    spark, parsed = lines.sparkSession, parse_lines(lines)
     is_valid = F.col("reason").isNull()
-    quarantine.append(parsed.where(~is_valid))
+    quarantine.append(parsed.where(~is_valid).join(quarantine.read(), "line_id", "left_anti"))
     rows = parsed.where(is_valid).select("line_id", *RAW_CUSTOMERS.names)
-    rows.write.saveAsTable(table_name, "parquet", "append", YEAR_MONTH.names, path=table_path)
+    if spark.catalog.tableExists(table_name):
+        rows = rows.join(spark.table(table_name), "line_id", "left_anti")
+    rows.write.saveAsTable(table_name, "parquet", "append", YEAR_MONTH.names, path=qualified(spark, table_path))

@@ -37,15 +37,16 @@ def rejected_customers(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def publish_deliveries(
-    raw: DataFrame, target: VersionedTable, deliveries: Collection[Partition], started_at: datetime
+    raw: DataFrame, target: VersionedTable, deliveries: Collection[Partition], started_at: datetime, **options: bool
 ) -> list[DeliveryCounts]:
     """Conform the deliveries and publish them in place of their earlier rows.
 
     The gates judge the rows that actually reached storage. If a delivery fails one, nothing is published.
+    The options are those of `conform`.
     """
-    selected = raw.where(_is_among(deliveries))
+    selected = raw.where(is_among(deliveries))
     raw_counts = target.rows_per_partition(selected)
-    staged = target.stage(conform(selected, started_at))
+    staged = target.stage(conform(selected, started_at, **options))
     written_counts = target.rows_per_partition(target.read_staged(staged))
     report = [DeliveryCounts(each, raw_counts[each], written_counts[each]) for each in deliveries]
     for counts in report:
@@ -57,15 +58,15 @@ def publish_deliveries(
 
 
 def run_conform(
-    source_table: str, target: VersionedTable, year: str, month: str, started_at: datetime
+    source_table: str, target: VersionedTable, year: str, month: str, started_at: datetime, **options: bool
 ) -> DeliveryCounts:
     """Conform one delivery of the catalog table `source_table`, such as `raw.customers`."""
-    (counts,) = publish_deliveries(target.spark.table(source_table), target, [(year, month)], started_at)
+    (counts,) = publish_deliveries(target.spark.table(source_table), target, [(year, month)], started_at, **options)
     return counts
 
 
 def run_backfill(
-    raw: DataFrame, target: VersionedTable, started_at: datetime, at_most: int | None = None
+    raw: DataFrame, target: VersionedTable, started_at: datetime, at_most: int | None = None, **options: bool
 ) -> list[DeliveryCounts]:
     """Publish the deliveries that the target's current version does not list yet, oldest first.
 
@@ -74,7 +75,7 @@ def run_backfill(
     """
     unpublished = target.partitions_of(raw) - target.version().partitions()
     pending = sorted(unpublished, key=lambda delivery: [(part or "").zfill(4) for part in delivery])[:at_most]
-    return publish_deliveries(raw, target, pending, started_at) if pending else []
+    return publish_deliveries(raw, target, pending, started_at, **options) if pending else []
 
 
 def gate_report(raw: DataFrame) -> DataFrame:
@@ -99,11 +100,11 @@ def publish_passing_deliveries(
     is_keyless = F.col("col0").isNull()
     quarantine.overwrite(raw.where(is_keyless), quarantine.partitions_of(report))
     passing = target.partitions_of(report.where("published"))
-    target.overwrite(conform(raw.where(~is_keyless & _is_among(passing)), started_at), passing)
+    target.overwrite(conform(raw.where(~is_keyless & is_among(passing)), started_at), passing)
     return report
 
 
-def _is_among(deliveries: Collection[Partition]) -> Column:
+def is_among(deliveries: Collection[Partition]) -> Column:
     """A filter of plain comparisons, so that it prunes partitions in the metastore and row groups in files."""
 
     def has_value(name: str, values: set[str | None]) -> Column:

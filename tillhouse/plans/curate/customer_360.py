@@ -25,16 +25,21 @@ def buyer_summaries(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def build_customer_360(
-    customers: DataFrame, lines: DataFrame, products: DataFrame, curated_at: datetime, keep_ties: bool = True
+    customers: DataFrame,
+    lines: DataFrame,
+    products: DataFrame,
+    curated_at: datetime,
+    keep_ties: bool = True,
+    recent_is_best: bool = False,
 ) -> DataFrame:
     """A row for every row of the processed customers, from a single pass over the order lines.
 
     Scores and ranks are taken over all buyers, including the anonymous one and those without a profile. A
     profile without lines gets nulls, also for its segment. A buyer with several preferred categories gets a
-    row for each, or only for the first without `keep_ties`.
+    row for each, or only for the first without `keep_ties`. `recent_is_best` gives recent buyers the high r_score.
     """
     summaries, totals = materialize_with_totals(buyer_summaries(lines, products), buyers=F.count("*"))
-    scored = rfm.with_scores(summaries)
+    scored = rfm.with_scores(summaries, recent_is_best)
     ranked = buyers.with_revenue_rank(scored, totals["buyers"])
     profiles = lookup_join(customers.select(CUSTOMER_PROFILE.names), ranked, "c_customer_sk", "ss_customer_sk")
     preferred = F.explode_outer("preferred_categories") if keep_ties else F.get("preferred_categories", 0)

@@ -45,7 +45,7 @@ class ProductTotals:
             log.info("load %s is already merged", load_id)
             return False
 
-        purchases = identified(lines).select("ss_item_sk", "ss_customer_sk").distinct()
+        purchases = identified(lines).select("ss_item_sk", "ss_customer_sk")
         new_purchases = unseen_rows(purchases, first_purchases.read({(each,) for each in applied}))
         first_purchases.overwrite(new_purchases.withColumn("load_id", F.lit(load_id)), [(load_id,)])
 

@@ -35,10 +35,14 @@ def publish_customer_360(
     target: VersionedTable,
     started_at: datetime,
     one_row_each: bool = False,
+    recent_is_best: bool = False,
 ) -> None:
     """Build and publish the customer 360. With `one_row_each`, a repeated customer key stops publication."""
     log.info("curating %d customer rows with %d products", customers.count(), products.count())
-    staged = target.stage(build_customer_360(customers, lines, products, started_at, keep_ties=not one_row_each))
+    rows = build_customer_360(
+        customers, lines, products, started_at, keep_ties=not one_row_each, recent_is_best=recent_is_best
+    )
+    staged = target.stage(rows)
     if one_row_each:
         require_unique("the customer 360", target.read_staged(staged), "c_customer_sk")
     target.publish(staged, run_id=run_id_at(started_at))

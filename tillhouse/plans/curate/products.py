@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
@@ -13,31 +13,40 @@ from tillhouse.schemas import MONEY, PRODUCT_METRICS
 TOP_PRODUCTS = 10
 
 
-def build_product_metrics(lines: DataFrame, products: DataFrame, curated_at: datetime) -> DataFrame:
-    """One row per item that has lines, listed or not.
+def profit_aggregates() -> list[Column]:
+    """What `total_profit` needs of an item's lines: the amounts and units of those that have both.
 
-    An item has one cost, so its profit is what was paid less its units times that cost, both taken over the
-    lines that have the two. The lines are therefore aggregated first, and only the totals meet the catalogue.
+    An item has one cost, so its lines can be aggregated first, and only the totals meet the catalogue.
     """
     paid, units = F.col("ss_net_paid"), F.col("ss_quantity")
-    totals = lines.groupBy("ss_item_sk").agg(
-        F.count("ss_ticket_number").alias("total_sales"),
-        F.sum(units).alias("total_units_sold"),
-        money_sum(paid).alias("total_revenue"),
+    return [
         F.sum(F.when(units.isNotNull(), paid)).alias("costed_revenue"),
         F.sum(F.when(paid.isNotNull(), units)).alias("costed_units"),
+    ]
+
+
+def total_profit() -> Column:
+    return (F.col("costed_revenue") - F.col("costed_units") * F.col("i_wholesale_cost")).cast(MONEY)
+
+
+def build_product_metrics(lines: DataFrame, products: DataFrame, curated_at: datetime) -> DataFrame:
+    """One row per item that has lines, listed or not."""
+    totals = lines.groupBy("ss_item_sk").agg(
+        F.count("ss_ticket_number").alias("total_sales"),
+        F.sum("ss_quantity").alias("total_units_sold"),
+        money_sum("ss_net_paid").alias("total_revenue"),
         mean("ss_sales_price").alias("avg_selling_price"),
         mean("ss_discount_pct").alias("avg_discount_pct"),
+        *profit_aggregates(),
     )
     # Counted by itself, the distinct count shuffles two keys per purchase instead of all the sums with them.
     reach = lines.groupBy(F.col("ss_item_sk").alias("item")).agg(
         F.count_distinct("ss_customer_sk").alias("unique_customers")
     )
-    profit = F.col("costed_revenue") - F.col("costed_units") * F.col("i_wholesale_cost")
     metrics = (
         totals.join(reach, F.col("ss_item_sk").eqNullSafe(F.col("item")))
         .join(products, F.col("ss_item_sk") == F.col("i_item_sk"), "left")
-        .withColumn("total_profit", profit.cast(MONEY))
+        .withColumn("total_profit", total_profit())
         .withColumn("profit_margin_pct", percentage("total_profit", "total_revenue"))
     )
     published = [name for name in PRODUCT_METRICS.names if name in metrics.columns]

@@ -32,7 +32,7 @@ def near_duplicates(raw: DataFrame) -> DataFrame:
         .distinct()
     )
     spellings = materialize(keys.groupBy(_SPELLING).agg(F.count("*").alias("keys")))
-    shared = spellings.where("keys > 1").select(*_SPELLING, F.col("text").alias("other_text"), F.lit(0).alias("distance"))
+    shared = spellings.where("keys > 1").selectExpr(*_SPELLING, "text AS other_text", "0 AS distance")
     matches = materialize(shared.union(close_pairs(spellings, _BLOCK)).join(spellings, _SPELLING))
 
     ones = matches.join(keys, _SPELLING)

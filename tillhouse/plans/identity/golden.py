@@ -1,8 +1,8 @@
 """Master records: one row per person, merged from the source table and all deliveries.
 
 Records with one customer key form an account, and a delivered record without a key is an account by itself.
-Accounts that share an email address, phone number or birth date are compared, a learned model decides which
-are the same person, and chains of such matches are followed to their end.
+Accounts that share an email address, phone number, birth date or full name are compared, a learned model
+decides which are the same person, and chains of such matches are followed to their end.
 """
 
 from dataclasses import dataclass
@@ -117,9 +117,12 @@ def _candidates(values: DataFrame, profiles: DataFrame) -> DataFrame:
     Accounts that have the value under the very same name are each paired with the first of them, which then
     stands for them all. So a large group of copies gives as many pairs as it has members.
     """
-    names = profiles.select("account", F.lower(F.concat_ws(" ", *linkage.NAMES)).alias("text"))
+    name = F.lower(F.concat_ws(" ", *linkage.NAMES))
+    names = profiles.select("account", name.alias("text"))
     block, spelling = ["field", "value"], ["field", "value", "text"]
-    holders = materialize(values.where(F.col("field").isin(*_IDENTIFYING)).join(names, "account").select("account", *spelling))
+    by_value = values.where(F.col("field").isin(*_IDENTIFYING)).join(names, "account").select("account", *spelling)
+    by_name = profiles.dropna(subset=linkage.NAMES).select("account", F.lit("name"), name, name)
+    holders = materialize(by_value.union(by_name))
     firsts = materialize(holders.groupBy(spelling).agg(F.min("account").alias("first")))
 
     namesakes = holders.join(firsts, spelling).where("account != first").select("field", "account", "first")

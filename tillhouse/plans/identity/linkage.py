@@ -26,7 +26,7 @@ _FITTING_STEPS = 50
 
 
 def agreement(field: str) -> Column:
-    """The level at which the structs `one` and `other` agree in a field. Names may differ in a third of their letters."""
+    """The level at which the structs `one` and `other` agree in a field; names may be a third off."""
     one, other = F.lower(F.col("one")[field]), F.lower(F.col("other")[field])
     level = F.when(one.isNull() | other.isNull(), MISSING).when(one == other, EQUAL)
     if field in NAMES:

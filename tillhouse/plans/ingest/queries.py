@@ -8,7 +8,7 @@ from tillhouse.defaults import RUN_START
 from tillhouse.functions.dates import year_month
 from tillhouse.plans.ingest import history, job, purge, upkeep
 from tillhouse.schemas import LAKE_CUSTOMERS, YEAR_MONTH, layout
-from tillhouse.sources.control import ControlTable, job_watermarks
+from tillhouse.sources.control import ControlTable, job_watermarks, last_watermark
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.versioned import VersionedTable
@@ -50,6 +50,13 @@ def ingest_with_lookback(
     return target.read()
 
 
+def ingest_pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the inserts and updates that the next ingest would make, oldest change first."""
+    watermark = last_watermark(read_table(spark, data_dir, "ingest_runs"), job.JOB_NAME)
+    source, stored = (read_table(spark, data_dir, name) for name in ("source_customers", "lake_customers"))
+    return job.pending_changes(source, stored, watermark)
+
+
 def control_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where each ingest job must resume, ignoring its failed runs."""
     return job_watermarks(read_table(spark, data_dir, "ingest_runs"))

@@ -18,6 +18,7 @@ SYNCED_CUSTOMERS = layout(LAKE_CUSTOMERS, action=TEXT, is_deleted=FLAG)
 
 def repair_table(table: VersionedTable) -> DataFrame:
     """Keep only the row stored last for each customer. Returns those rows, with `rows_removed` for each."""
+    table = table.as_stored()
     kept = materialize(
         latest_per_key(table.read(), ["customer_id"], ["processed_at"], rows_removed=F.count("*") - 1)
     )

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,11 @@ from tillhouse.defaults import RUN_START
 from tillhouse.plans.conform import job as conform
 from tillhouse.plans.curate import job as curate
 from tillhouse.plans.ingest import job as ingest
-from tillhouse.schemas import INPUT_TABLES
+from tillhouse.schemas import CUSTOMER_EXTRACTS, INPUT_TABLES
 from tillhouse.sources.control import ControlTable
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.tables import read_dataset, read_table, table_path
+from tillhouse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +46,14 @@ class Inputs:
 
 
 class Lake:
-    """The four published datasets and the control table under one root."""
+    """The four published datasets under one root, with the ingest's control table and kept batches."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         if not root:
             raise ValueError("no location is given for the lake")
         self.spark = spark
         self.control = ControlTable(spark, f"{root}/ingest_runs", ingest.JOB_NAME)
+        self.extracts = VersionedTable(spark, f"{root}/customer_extracts", CUSTOMER_EXTRACTS)
         self.ingested_customers = ingest.ingested_customers(spark, f"{root}/ingested_customers")
         self.processed_customers = conform.processed_customers(spark, f"{root}/processed_customers")
         self.customer_360 = curate.customer_360_table(spark, f"{root}/customer_360")
@@ -79,7 +81,7 @@ class Lake:
         """Rows and distinct keys in every partition of the four datasets, counted from what is published."""
         month = F.concat("year", F.lit("/"), "month")
         datasets = {
-            "ingested_customers": (self.ingested_customers, month, "customer_id"),
+            "ingested_customers": (self.ingested_customers.as_stored(), month, "customer_id"),
             "processed_customers": (self.processed_customers, month, "c_customer_sk"),
             "customer_360": (self.customer_360, F.col("rfm_segment"), "c_customer_sk"),
             "product_metrics": (self.product_metrics, F.col("i_category"), "ss_item_sk"),
@@ -95,9 +97,8 @@ class Lake:
     def _ingest(self, inputs: Inputs, started_at: datetime) -> bool:
         if self.control.has_succeeded(started_at):
             return False
-        ingest.run_ingest(
-            lambda: inputs.read(self.spark, "source_customers"), self.ingested_customers, self.control, started_at
-        )
+        open_source = partial(inputs.read, self.spark, "source_customers")
+        ingest.run_ingest(open_source, self.ingested_customers, self.control, started_at, extracts=self.extracts)
         return True
 
     def _conform(self, inputs: Inputs, started_at: datetime) -> bool:

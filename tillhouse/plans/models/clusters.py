@@ -30,7 +30,8 @@ def cluster_buyers(lines: DataFrame, as_of: date, groups: int = 5, seed: int = 0
     if not overall["buyers"]:
         return buyers.withColumn("cluster_id", F.lit(0))
 
-    standardised = [(axis - mean) / (spread or 1) for axis, mean, spread in zip(axes, overall["means"], overall["spreads"])]
+    scales = zip(axes, overall["means"], overall["spreads"])
+    standardised = [(axis - mean) / (spread or 1) for axis, mean, spread in scales]
     points = buyers.withColumn("features", array_to_vector(F.array(standardised)))
     model = KMeans(k=groups, seed=seed, maxIter=100, tol=0.01).fit(points)
     centres = model.clusterCenters()

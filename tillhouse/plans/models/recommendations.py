@@ -25,7 +25,7 @@ from tillhouse.sources.sizing import shuffle_partitions
 OFFERS = 10
 
 # Everybody's taste weighs as much as this many of a buyer's own purchases.
-_SHARED_TASTE = 5
+SHARED_TASTE = 5
 _ALL_ITEMS = "all"
 _SLOTS_PER_ROW = 1024
 
@@ -77,7 +77,7 @@ class Recommender:
         # A house account looks deep into every shelf, so long stretches are shared out before they are listed.
         stretches = tastes.select(
             "ss_customer_sk",
-            (own_taste + _SHARED_TASTE / F.col("all_buyers")).alias("weight"),
+            (own_taste + SHARED_TASTE / F.col("all_buyers")).alias("weight"),
             deepest.alias("deepest"),
             F.explode(F.sequence("first_slot", deepest, F.lit(_SLOTS_PER_ROW))).alias("start"),
         ).repartition(shuffle_partitions(tastes), "ss_customer_sk", "start")

@@ -19,7 +19,8 @@ def forecast_spend(lines: DataFrame, cutoff: date) -> DataFrame:
 
     Splitting it so keeps a house account, which buys daily and in bulk, from bending the fit for all others.
     """
-    visits = with_prediction(purchase_days(lines), cutoff, F.col("next_days"), "poisson", untrained=F.col("recent_days"))
+    days = purchase_days(lines)
+    visits = with_prediction(days, cutoff, F.col("next_days"), "poisson", untrained=F.col("recent_days"))
     spent = F.greatest(F.col("past_spend").cast("double"), F.lit(0.0))
     buyers, overall = materialize_with_totals(visits, typical=F.zeroifnull(F.avg(ratio(spent, "past_days"))))
     per_visit = (spent + _TYPICAL_VISITS * overall["typical"]) / (F.col("past_days") + _TYPICAL_VISITS)

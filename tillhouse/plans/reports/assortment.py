@@ -1,4 +1,4 @@
-"""Which products carry the range and which have stopped selling."""
+"""Which products carry the range, which come back too often and which have stopped selling."""
 
 from datetime import date
 
@@ -10,10 +10,15 @@ from tillhouse.functions.numbers import money_sum, money_total, ratio
 from tillhouse.operators.ranking import with_rank, with_running_total
 from tillhouse.plans.curate.products import TOP_PRODUCTS
 from tillhouse.plans.curate.sales import dated
+from tillhouse.sources.scratch import materialize
 
 # A product is in the first class whose percentage of revenue the products ahead of it have not yet filled.
 ABC_LIMITS = {"A": 80, "B": 95, "C": 100}
 
+# An item's returns stand out when there are at least so many, and this many standard deviations more than expected.
+_NOTABLE_RETURNS = 5
+_NOTABLE_DEVIATIONS = 3
+
 
 def monthly_top_products(lines: DataFrame, products: DataFrame, top: int = TOP_PRODUCTS) -> DataFrame:
     """The best sellers of each category and month, ties included, with their rank in the month before."""
@@ -75,3 +80,30 @@ def dormant_products(lines: DataFrame, products: DataFrame, as_of: date, idle_da
             F.zeroifnull("units").alias("units_sold"),
         )
     )
+
+
+def return_rates(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each item's share of lines that are returns, and whether that is more than chance explains in its category."""
+    is_return = F.col("ss_quantity") < 0
+    items = materialize(
+        lines.where(F.col("ss_item_sk").isNotNull() & (F.col("ss_quantity") != 0))
+        .groupBy("ss_item_sk")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(is_return).alias("return_lines"),
+            money_total(F.when(is_return, -F.col("ss_net_paid"))).alias("refunded"),
+        )
+        .join(products, F.col("ss_item_sk") == F.col("i_item_sk"), "left")
+        .select("ss_item_sk", "i_category", "line_count", "return_lines", "refunded")
+    )
+    categories = items.groupBy(F.col("i_category").alias("category")).agg(
+        ratio(F.sum("return_lines"), F.sum("line_count")).alias("category_rate")
+    )
+    returns, usual = F.col("return_lines"), F.col("category_rate")
+    expected = F.col("line_count") * usual
+    stands_out = (returns >= _NOTABLE_RETURNS) & (
+        returns > expected + _NOTABLE_DEVIATIONS * F.sqrt(expected * (1 - usual))
+    )
+    return items.join(categories, F.col("i_category").eqNullSafe(F.col("category"))).select(
+        *items.columns, ratio(returns, "line_count").alias("return_rate"), usual, stands_out.alias("stands_out")
+    )

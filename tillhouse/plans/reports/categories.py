@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import every_period
 from tillhouse.functions.numbers import money_total, ratio
 from tillhouse.plans.curate.sales import dated, with_category, with_category_and_profit
 from tillhouse.sources.scratch import materialize_with_totals
@@ -42,13 +43,11 @@ def _distinct_counts(sales: DataFrame, key: str, name: str) -> DataFrame:
 
 def monthly_trend(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Every category's revenue in every month, with a three-month average and growth on the year before."""
+    months = with_category(dated(lines), products).groupBy("i_category", "sale_month")
     sold, span = materialize_with_totals(
-        with_category(dated(lines), products).groupBy("i_category", "sale_month").agg(F.sum("ss_net_paid").alias("paid")),
-        first=F.min("sale_month"),
-        last=F.max("sale_month"),
+        months.agg(F.sum("ss_net_paid").alias("paid")), first=F.min("sale_month"), last=F.max("sale_month")
     )
-    first, last = (F.lit(span[end]).cast("date") for end in ("first", "last"))
-    every_month = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    every_month = every_period(span["first"], span["last"], "MONTH")
     calendar = sold.select("i_category").distinct().withColumn("sale_month", every_month)
     series = (
         sold.unionByName(calendar, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from tillhouse.defaults import AS_OF, RUN_START
 from tillhouse.plans.conform.customers import conform, newest_profiles
 from tillhouse.plans.curate.customer_360 import build_customer_360
 from tillhouse.plans.curate.rfm import score_buyers
-from tillhouse.plans.reports import assortment, audiences, behaviour, categories, segments
+from tillhouse.plans.reports import assortment, audiences, behaviour, categories, growth, segments
 from tillhouse.sources.scratch import materialize, scratch_path
 from tillhouse.sources.tables import read_sales, read_table, write_delimited
 
@@ -103,3 +103,18 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def dormant_products(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """List the active products that never sold or have not sold for 90 days."""
     return assortment.dormant_products(*read_sales(spark, data_dir), as_of)
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how often each product is returned, and flag those that stand out in their category."""
+    return assortment.return_rates(*read_sales(spark, data_dir))
+
+
+def customer_revenue_bridge(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Explain each quarter's revenue by the buyers who were new, returned, grew, shrank or lapsed."""
+    return growth.revenue_bridge(read_table(spark, data_dir, "order_lines"), as_of)
+
+
+def category_price_volume_mix(spark: SparkSession, data_dir: str, year: int = AS_OF.year - 1) -> DataFrame:
+    """Split each category's yearly change in revenue into the effects of volume, mix, price and range."""
+    return growth.price_volume_mix(*read_sales(spark, data_dir), year)

@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from tillhouse.sources import filesystem
+from tillhouse.sources.versioned import VersionedTable, Write
 
 
 def unused_name(stem: str) -> str:
@@ -17,10 +18,39 @@ def unused_name(stem: str) -> str:
 def registered(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a Parquet dataset a catalog name for a while. It is an external table: its files are only read."""
     name = unused_name("dataset")
-    files, location = filesystem.resolve(spark, path)
     # The catalog would take a relative path as lying in the warehouse.
-    spark.catalog.createTable(name, files.makeQualified(location).toString(), "parquet")
+    spark.catalog.createTable(name, filesystem.qualified(spark, path), "parquet")
     try:
         yield name
     finally:
         spark.sql(f"DROP TABLE {name}")
+
+
+def expose(table: VersionedTable, view: str) -> None:
+    """Point a catalog view at the table's current version, so that plain SQL can read it.
+
+    The view filters an external table over all written folders by partition, and so switches from one version
+    to the next in a single step. Columns are only ever added, so their number tells the layouts apart.
+    """
+    spark, files = table.spark, f"{view}_files_{len(table.schema)}"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {files} ({table.schema.toDDL()}, write_id STRING) USING parquet "
+        f"PARTITIONED BY ({', '.join(['write_id', *table.partition_by])}) "
+        f"LOCATION {_literal(filesystem.qualified(spark, table.data_folder))}"
+    )
+    spark.catalog.recoverPartitions(files)
+    in_use = " OR ".join(_selects(table, write) for write in table.version().writes) or "false"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(table.schema.names)} FROM {files} WHERE {in_use}")
+
+
+def _selects(table: VersionedTable, write: Write) -> str:
+    """The condition that a row lies in a folder of this write that is still in use."""
+    partitions = [
+        " AND ".join(f"{name} <=> {_literal(value)}" for name, value in zip(table.partition_by, partition))
+        for partition in write.partitions()
+    ]
+    return f"write_id = {_literal(write.write_id)}" + ("" if write.whole else f" AND ({' OR '.join(partitions)})")
+
+
+def _literal(text: str | None) -> str:
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

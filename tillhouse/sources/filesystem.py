@@ -1,6 +1,7 @@
 """Small-file access through Hadoop, so that any path Spark can read (HDFS, object stores, NFS) works."""
 
 import re
+from collections.abc import Sequence
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -17,6 +18,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI."""
+    files, location = resolve(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def literal_path(path: str) -> str:
     """The path with wildcard characters escaped, for readers that take patterns."""
     return re.sub(r"([{}\[\]*?\\])", r"\\\1", path)
@@ -24,12 +31,22 @@ def literal_path(path: str) -> str:
 
 def list_below(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """Sorted paths, relative to `folder`, that match the pattern; none if the folder is missing."""
-    files, location = resolve(spark, f"{literal_path(folder)}/{pattern}")
     depth = pattern.count("/") + 1
-    found = (status.getPath().toString() for status in files.globStatus(location) or ())
+    found = (status.getPath().toString() for status in _matching(spark, folder, pattern))
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The matching name that sorts last, without fetching the others from the JVM."""
+    found = _matching(spark, folder, pattern)
+    return found[-1].getPath().getName() if found else None
+
+
+def _matching(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    files, location = resolve(spark, f"{literal_path(folder)}/{pattern}")
+    return files.globStatus(location) or ()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     files, location = resolve(spark, path)
     stream = files.open(location)

@@ -7,8 +7,8 @@ current::
     root/versions/0000000007.json
 
 So a job can read the table it is changing, check what it wrote before anyone sees it, and fail at any point
-without harm. Untouched partitions are carried over by name, and nothing is ever deleted. A table has one
-writer at a time.
+without harm. Untouched partitions are carried over by name. Nothing is ever deleted: `unused_folders` tells
+the lake's owner what may go. A table has one writer at a time.
 """
 
 import json
@@ -32,6 +32,7 @@ Partition = tuple[str | None, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SMALL_WRITE_BYTES = 16 * 1024 * 1024
+_COMPACT_AFTER_WRITES = 30
 
 
 class UnreadableTableError(RuntimeError):
@@ -46,6 +47,9 @@ class Write:
     folders: list[str]
     whole: bool = True
 
+    def partitions(self) -> list[Partition]:
+        return [_partition_of(folder) for folder in self.folders]
+
     def keeping(self, partitions: Collection[Partition]) -> "Write":
         kept = [folder for folder in self.folders if _partition_of(folder) in partitions]
         return self if kept == self.folders else Write(self.write_id, kept, whole=False)
@@ -62,7 +66,7 @@ class Version:
     marks: dict = field(default_factory=dict)
 
     def partitions(self) -> set[Partition]:
-        return {_partition_of(folder) for write in self.writes for folder in write.folders}
+        return {partition for write in self.writes for partition in write.partitions()}
 
 
 def _partition_of(folder: str) -> Partition:
@@ -72,20 +76,20 @@ def _partition_of(folder: str) -> Partition:
 
 def is_published(spark: SparkSession, root: str) -> bool:
     """Whether `root` holds a versioned table with at least one version."""
-    return bool(filesystem.list_below(spark, f"{root}/versions", "*.json"))
+    return filesystem.last_name(spark, f"{root}/versions", "*.json") is not None
 
 
 def _newest_version(spark: SparkSession, root: str) -> Version:
-    names = filesystem.list_below(spark, f"{root}/versions", "*.json")
-    if not names:
+    name = filesystem.last_name(spark, f"{root}/versions", "*.json")
+    if name is None:
         if set(filesystem.list_below(spark, root)) - {"data", "versions"}:
             raise UnreadableTableError(f"{root} holds files but no published version")
         return Version()
     try:
-        content = json.loads(filesystem.read_text(spark, f"{root}/versions/{names[-1]}"))
+        content = json.loads(filesystem.read_text(spark, f"{root}/versions/{name}"))
         return Version(**content | {"writes": [Write(**write) for write in content["writes"]]})
     except (ValueError, KeyError, TypeError) as error:
-        raise UnreadableTableError(f"{root}/versions/{names[-1]} is damaged") from error
+        raise UnreadableTableError(f"{root}/versions/{name} is damaged") from error
 
 
 @dataclass(frozen=True)
@@ -110,11 +114,20 @@ class VersionedTable:
             raise FileNotFoundError(f"no table is published at {root}")
         return cls(spark, root, StructType.fromJson(version.schema), version.partition_by)
 
+    @property
+    def data_folder(self) -> str:
+        return f"{self.root}/data"
+
     def widened(self, schema: StructType) -> "VersionedTable":
         """The same table with the further columns of `schema`, which are null on the rows stored so far."""
         added = StructType([column for column in schema if column.name not in self.schema.names])
         return replace(self, schema=layout(self.schema, added))
 
+    def as_stored(self) -> "VersionedTable":
+        """The same table with any columns that other jobs have added to it."""
+        stored = _newest_version(self.spark, self.root).schema
+        return self if stored is None else self.widened(StructType.fromJson(stored))
+
     def version(self) -> Version:
         """The current version; fails if it has columns or partitions that the declared schema would lose."""
         version = _newest_version(self.spark, self.root)
@@ -142,12 +155,9 @@ class VersionedTable:
     def stage(self, rows: DataFrame) -> Write:
         """Write rows that no reader sees until they are published."""
         write_id = uuid4().hex
-        folder = f"{self.root}/data/write_id={write_id}"
-        self._clustered(require_columns(rows, self.schema)).write.parquet(
-            folder, partitionBy=list(self.partition_by)
-        )
-        levels = "/".join(f"{name}=*" for name in self.partition_by)
-        return Write(write_id, filesystem.list_below(self.spark, folder, levels) if levels else [""])
+        declared = require_columns(rows, self.schema)
+        self._clustered(declared).write.parquet(self._path(write_id), partitionBy=list(self.partition_by))
+        return Write(write_id, self._folders_of(write_id))
 
     def read_staged(self, staged: Write) -> DataFrame:
         return self._scan([staged])
@@ -174,6 +184,31 @@ class VersionedTable:
     def append(self, rows: DataFrame, **marks) -> None:
         self.publish(self.stage(rows), (), **marks)
 
+    def compact(self, max_writes: int = _COMPACT_AFTER_WRITES) -> set[Partition]:
+        """Rewrite the partitions that appends have spread over more than `max_writes` folders, and return them."""
+        pieces = Counter(partition for write in self.version().writes for partition in write.partitions())
+        crowded = {partition for partition, count in pieces.items() if count > max_writes}
+        if crowded:
+            self.overwrite(self.read(crowded).hint("rebalance", *self.partition_by), crowded)
+        return crowded
+
+    def unused_folders(self) -> list[str]:
+        """What replaced and failed writes left behind. It may be deleted while no job is using the table."""
+        in_use = {write.write_id: write.folders for write in self.version().writes}
+        unused = []
+        for name in filesystem.list_below(self.spark, self.data_folder, "write_id=*"):
+            write_id = name.partition("=")[2]
+            folders = set(self._folders_of(write_id)) - set(in_use[write_id]) if write_id in in_use else {""}
+            unused += [self._path(write_id, folder) for folder in sorted(folders)]
+        return unused
+
+    def _path(self, write_id: str, folder: str = "") -> str:
+        return f"{self.data_folder}/write_id={write_id}/{folder}".rstrip("/")
+
+    def _folders_of(self, write_id: str) -> list[str]:
+        levels = "/".join(f"{name}=*" for name in self.partition_by)
+        return filesystem.list_below(self.spark, self._path(write_id), levels) if levels else [""]
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets a few large files rather than one per task.
 
@@ -188,11 +223,11 @@ class VersionedTable:
 
     def _scan(self, writes: list[Write]) -> DataFrame:
         paths = [
-            filesystem.literal_path(f"{self.root}/data/write_id={write.write_id}/{folder}")
+            filesystem.literal_path(self._path(write.write_id, folder))
             for write in writes
             for folder in ([""] if write.whole else write.folders)
         ]
         reader = self.spark.read.schema(layout(self.schema, write_id=TEXT))
         if paths:
-            reader = reader.option("basePath", f"{self.root}/data")
+            reader = reader.option("basePath", self.data_folder)
         return reader.parquet(*paths).select(self.schema.names)

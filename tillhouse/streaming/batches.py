@@ -33,7 +33,7 @@ def apply_batches(
     """Call `apply` for each new micro-batch; it must end by publishing `table` with the mark `batch_id`.
 
     Spark offers a batch again if it stopped before noting it in the checkpoint. The mark tells whether the
-    table has it already.
+    table has it already. Partitions that many batches have appended to are compacted on the way.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -42,6 +42,7 @@ def apply_batches(
             batch.write.format("noop").mode("append").save()
         else:
             apply(batch, batch_id)
+            table.compact()
 
     run_until_caught_up(stream.writeStream.outputMode(output_mode).foreachBatch(apply_once), root)
     return table

@@ -68,6 +68,7 @@ def track_segment_changes(extracts: DataFrame, root: str) -> VersionedTable:
         staged = versions.stage(customer_versions(batch, ["customer_segment"]))
         if not has_batch(versions, batch_id):
             versions.publish(staged, replacing=(), batch_id=batch_id)
+            versions.compact()
         earliest = versions.read_staged(staged).groupBy("customer_id").agg(F.min("updated_at").alias("since"))
         history = materialize(versions.read().join(earliest, "customer_id"))
         affected = history.where("updated_at >= since").select("customer_id", F.col("updated_at").alias("changed_at"))

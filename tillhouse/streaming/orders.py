@@ -1,5 +1,7 @@
 """Streams of order lines: dropping copies, following spells of buying, and matching account changes."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tillhouse.functions.numbers import money_total
 from tillhouse.operators.merge import unseen_rows
 from tillhouse.plans.curate.sales import dated, identified
 from tillhouse.schemas import BIGINT, DATE, INT, MONEY, TILL_FIELDS, YEAR_MONTH, layout
-from tillhouse.sources.scratch import materialize, materialize_with_totals
+from tillhouse.sources.scratch import materialize_with_totals
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.batches import apply_batches, run_until_caught_up
 
@@ -29,9 +31,9 @@ def drop_copies(lines: DataFrame, root: str) -> VersionedTable:
     month_sold = year_month(date_of_key(F.col("ss_sold_date_sk")))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.distinct())
-        same_months = table.read(table.partitions_of(arrived.withColumns(month_sold)))
-        table.append(unseen_rows(arrived, same_months).withColumns(month_sold), batch_id=batch_id)
+        days = batch.select("ss_sold_date_sk").distinct()
+        same_months = table.read(table.partitions_of(days.withColumns(month_sold)))
+        table.append(unseen_rows(batch, same_months).withColumns(month_sold), batch_id=batch_id)
 
     return apply_batches(lines.select(TILL_FIELDS.names), table, root, append)
 
@@ -69,9 +71,11 @@ def track_spells(lines: DataFrame, root: str, max_gap_days: int = MAX_GAP_DAYS)
             ),
             reach=F.year(F.date_sub(F.min("first_day"), max_gap_days)),
         )
-        years = {(year,) for (year,) in table.version().partitions() if totals["reach"] and int(year) >= totals["reach"]}
+        reach = totals["reach"] or math.inf
+        years = {(year,) for (year,) in table.version().partitions() if int(year) >= reach}
         spells = table.read(years).drop("end_year").unionByName(days.withColumn("last_day", F.col("first_day")))
-        table.overwrite(join_spells(spells, max_gap_days).withColumn("end_year", F.year("last_day")), years, batch_id=batch_id)
+        joined = join_spells(spells, max_gap_days).withColumn("end_year", F.year("last_day"))
+        table.overwrite(joined, years, batch_id=batch_id)
 
     purchases = identified(dated(lines)).select("ss_customer_sk", "sale_date", "ss_net_paid")
     return apply_batches(purchases, table, root, correct)

@@ -6,5 +6,6 @@ WITH marked AS (
 )
 SELECT ss_customer_sk, min(sale_date) AS first_day, max(sale_date) AS last_day,
        count(*) AS line_count, coalesce(sum(ss_net_paid), 0) AS spend
-FROM (SELECT *, count(*) FILTER (after_break) OVER (PARTITION BY ss_customer_sk ORDER BY sale_date) AS spell FROM marked)
+FROM (SELECT *, count(*) FILTER (after_break) OVER (PARTITION BY ss_customer_sk ORDER BY sale_date) AS spell
+      FROM marked)
 GROUP BY ss_customer_sk, spell
