@@ -1,11 +1,13 @@
 """Running SQL over a folder of input tables, and comparing results regardless of row order."""
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from numpy.testing import assert_allclose
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.schemas import INPUT_TABLES
 
@@ -41,6 +43,12 @@ def executed_plan(rows: DataFrame) -> str:
     return jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The fraction of the rows that the busiest task of the last stage produces."""
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(Counter(tasks.to_pylist()).values()) / len(tasks)
+
+
 def edit_distance(one: str, other: str) -> int:
     costs = list(range(len(other) + 1))
     for row, letter in enumerate(one, 1):

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, edit_distance, executed_plan
+from tests.comparison import assert_same_rows, edit_distance, executed_plan, largest_task_share
 from tests.tables import frame
 from tillhouse.operators import gates
 from tillhouse.operators.components import connected_components
@@ -15,11 +15,6 @@ from tillhouse.operators.merge import latest_per_key, unseen_rows, upsert
 from tillhouse.operators.similarity import candidate_pairs, close_pairs
 
 
-def largest_task_share(rows):
-    counts = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(counts) / sum(counts)
-
-
 @pytest.fixture
 def skewed(spark):
     """Facts of which a third have key 7 and a third none, and a dimension that lacks some keys."""
@@ -62,9 +57,14 @@ def test_latest_per_key_keeps_the_whole_row_with_its_nulls(spark):
 def test_upsert_matches_columns_by_name_and_is_idempotent(spark):
     stored = frame(spark, "key int, old string", [(1, "a"), (1, "b"), (2, "c"), (2, "c")])
     batch = frame(spark, "new string, key int", [("x", 1), ("y", 3)])
-    once = upsert(stored, batch, batch.select("key"))
+    once = upsert(stored, batch, "key")
     assert sorted(map(tuple, once.collect())) == [(1, None, "x"), (2, "c", None), (2, "c", None), (3, None, "y")]
-    assert_same_rows(upsert(once, batch, batch.select("key")), once)
+    assert_same_rows(upsert(once, batch, "key"), once)
+
+
+def test_upsert_spreads_a_stored_key_with_many_rows(skewed, as_if_large):
+    stored, batch = skewed
+    assert largest_task_share(upsert(stored.toDF("id", "key"), batch.where("key != 7"), "key")) < 0.3
 
 
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])

@@ -47,6 +47,11 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """The time from `start` to `end` in seconds, exact to the microsecond."""
+    return (end - start).cast("decimal(20,6)")
+
+
 def run_id_at(started_at: datetime) -> str:
     """The identifier of the run that starts at the given time."""
     return started_at.isoformat(sep="-", timespec="seconds")

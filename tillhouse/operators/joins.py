@@ -1,12 +1,11 @@
 """Joins that stay spread over the cluster when a few keys hold most of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import most_frequent_keys
 from tillhouse.sources.sizing import fits_broadcast, shuffle_partitions
 
-_HOT_KEYS = 100
-_HOT_KEY_SAMPLE = 0.01
 _TILE_ROWS = 256
 
 
@@ -24,7 +23,7 @@ def lookup_join(
     if fits_broadcast(dimension):
         return facts.join(dimension, matches, how)
     salts = shuffle_partitions(facts)
-    hot = _most_frequent(facts, fact_key)
+    hot = most_frequent_keys(facts, fact_key)
     is_hot = F.col(fact_key).isNull() | F.col(fact_key).isin(hot)
     # A retried task gets the same partition number, and so sends its rows to the same place.
     salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
@@ -33,9 +32,14 @@ def lookup_join(
     return salted.join(repeated, matches & (F.col("_salt") == F.col("_copy")), how).drop("_salt", "_copy")
 
 
-def _most_frequent(rows: DataFrame, key: str) -> list:
-    counts = rows.select(key).sample(_HOT_KEY_SAMPLE, seed=0).dropna().groupBy(key).count()
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)]
+def having_keys(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs in `listed`."""
+    return lookup_join(rows, listed.select(F.col(key).alias("_listed")), key, "_listed", "left_semi")
+
+
+def lacking_keys(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is null or does not occur in `listed`."""
+    return lookup_join(rows, listed.select(F.col(key).alias("_listed")), key, "_listed", "left_anti")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: list[str], size: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import having_keys, lacking_keys
 from tillhouse.sources.sizing import fits_broadcast
 from tillhouse.sources.versioned import VersionedTable
 
@@ -22,25 +23,27 @@ def latest_per_key(
     return chosen.select(*(name if name in key else f"_latest.{name}" for name in rows.columns), *aggregates)
 
 
-def upsert(stored: DataFrame, batch: DataFrame, replaced_keys: DataFrame) -> DataFrame:
-    """The batch and the stored rows whose key is not replaced; a column that one side lacks is null there."""
-    kept = stored.join(replaced_keys, replaced_keys.columns, "left_anti")
-    return kept.unionByName(batch, allowMissingColumns=True)
+def upsert(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The batch and the stored rows whose key is not in it; a column that one side lacks is null there."""
+    return lacking_keys(stored, batch, key).unionByName(batch, allowMissingColumns=True)
 
 
-def upsert_into(table: VersionedTable, batch: DataFrame, replaced_keys: DataFrame, **marks) -> VersionedTable:
-    """Publish the batch in place of all stored rows with the given keys; both are read more than once.
+def upsert_into(table: VersionedTable, batch: DataFrame, key: str, **marks) -> VersionedTable:
+    """Publish the batch, which is read more than once, in place of all stored rows that have one of its keys.
 
-    A scan of the key columns finds the partitions that lose a row. Only those and the ones that gain a row
+    A scan of the key column finds the partitions that lose a row. Only those and the ones that gain a row
     are rewritten, so a row that moves to another partition leaves nothing behind. Returns the table, widened
     by any columns that only the batch has.
     """
     table = table.widened(batch.schema)
+    if not table.version().writes:
+        table.overwrite(table.read().unionByName(batch, allowMissingColumns=True), **marks)
+        return table
     touched = None
     if table.partition_by:
-        replaced = table.read().join(replaced_keys, replaced_keys.columns, "left_semi")
+        replaced = having_keys(table.read(), batch, key)
         touched = table.partitions_of(replaced.unionByName(batch, allowMissingColumns=True))
-    table.overwrite(upsert(table.read(touched), batch, replaced_keys), touched, **marks)
+    table.overwrite(upsert(table.read(touched), batch, key), touched, **marks)
     return table
 
 

@@ -1,10 +1,11 @@
 """Audits of the ingested customers and of the runs that brought them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import format_run_id, year_month
+from tillhouse.functions.dates import format_run_id, seconds_between, year_month
 from tillhouse.functions.numbers import money_total
+from tillhouse.operators.timeline import Timeline
 from tillhouse.plans.ingest.job import JOB_NAME
 from tillhouse.schemas import SOURCE_CUSTOMERS
 
@@ -43,12 +44,11 @@ def audit_runs(extracts: DataFrame, runs: DataFrame) -> DataFrame:
     reads = extracts.groupBy("customer_id", "extracted_at").agg(
         F.min("updated_at").alias("updated_at"), F.count("*").alias("copies")
     )
-    # One row per run is all that is left of a customer here.
-    earlier_runs = Window.partitionBy("customer_id").orderBy("extracted_at").rowsBetween(Window.unboundedPreceding, -1)
     now, before = F.col("updated_at"), F.col("newest_before")
-    lag = (F.col("extracted_at") - F.min(now)).cast("decimal(20,6)")
+    lag = seconds_between(F.min(now), F.col("extracted_at"))
     batches = (
-        reads.withColumn("newest_before", F.max(now).over(earlier_runs))
+        Timeline.of(extracts, "customer_id", "extracted_at")
+        .with_earlier(reads, "newest_before", F.max, now)
         .groupBy("extracted_at")
         .agg(
             F.sum("copies").alias("rows_read"),

@@ -18,20 +18,18 @@ def pair_affinity(baskets: Baskets, min_tickets: int = MIN_TICKETS) -> DataFrame
     """Support, confidence in both directions and lift of every pair on at least `min_tickets` tickets."""
     tickets = materialize(baskets.members().groupBy("item").count().where(F.col("count") >= min_tickets))
     together = F.col("pair_tickets")
-    return (
-        baskets.frequent_pairs(min_tickets)
-        .join(tickets.toDF("item_a", "tickets_a"), "item_a")
-        .join(tickets.toDF("item_b", "tickets_b"), "item_b")
-        .select(
-            "item_a",
-            "item_b",
-            "pair_tickets",
-            "tickets_a",
-            "tickets_b",
-            (together / F.col("tickets_a")).alias("confidence_a_to_b"),
-            (together / F.col("tickets_b")).alias("confidence_b_to_a"),
-            (together / F.col("tickets_a") / F.col("tickets_b") * baskets.count).alias("lift"),
-        )
+    pairs = materialize(baskets.frequent_pairs(min_tickets))
+    for side in ("a", "b"):
+        pairs = lookup_join(pairs, tickets.toDF(side, f"tickets_{side}"), f"item_{side}", side, "inner")
+    return pairs.select(
+        "item_a",
+        "item_b",
+        "pair_tickets",
+        "tickets_a",
+        "tickets_b",
+        (together / F.col("tickets_a")).alias("confidence_a_to_b"),
+        (together / F.col("tickets_b")).alias("confidence_b_to_a"),
+        (together / F.col("tickets_a") / F.col("tickets_b") * baskets.count).alias("lift"),
     )
 
 

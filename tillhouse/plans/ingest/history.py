@@ -1,15 +1,16 @@
 """What the kept ingest batches tell about how each customer changed over time.
 
-A run reads one version of a customer at most. So however many copies of its rows there are, a customer has
-no more versions than there were runs, and once the copies are aggregated away its window is small.
+Copies of a version are aggregated away first. The versions are then put in order along a `Timeline`, which
+shares out those of an account that some process edits without pause.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import latest_per_key
+from tillhouse.operators.timeline import Timeline
 from tillhouse.plans.ingest.job import PREMIUM
 from tillhouse.schemas import BIGINT, FLAG, INT, TEXT, TIME, layout
 
@@ -34,15 +35,17 @@ def customer_versions(extracts: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def validity_periods(extracts: DataFrame) -> DataFrame:
     """A type 2 dimension: one row per stretch of time in which contact details and segment stayed the same."""
-    versions = _with_previous(extracts, PERIOD_FIELDS)
-    starts = versions.where(~F.struct(*PERIOD_FIELDS).eqNullSafe(F.col("previous")))
-    valid_to = F.lead("updated_at").over(_in_order_of_change())
-    return starts.select(
+    timeline = Timeline.of(extracts, "customer_id", "updated_at")
+    versions = timeline.with_previous(customer_versions(extracts, PERIOD_FIELDS), *PERIOD_FIELDS)
+    before = F.struct(*(f"previous.{name}" for name in PERIOD_FIELDS))
+    starts = versions.where(F.isnull("previous") | (F.struct(*PERIOD_FIELDS) != before)).drop("previous")
+    numbered = timeline.with_earlier(starts, "earlier_periods", F.sum, F.lit(1))
+    return timeline.with_later(numbered, "valid_to", F.min, F.col("updated_at")).select(
         "customer_id",
         F.col("updated_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        F.row_number().over(_in_order_of_change()).alias("period_no"),
-        valid_to.isNull().alias("is_current"),
+        "valid_to",
+        (F.zeroifnull("earlier_periods") + 1).cast("int").alias("period_no"),
+        F.isnull("valid_to").alias("is_current"),
         *PERIOD_FIELDS,
     )
 
@@ -58,8 +61,10 @@ def field_changes(extracts: DataFrame, fields: Sequence[str] = AUDITED_FIELDS) -
         for name in fields
     ]
     return (
-        _with_previous(extracts, fields)
-        .where(F.col("previous_updated_at").isNotNull())
+        Timeline.of(extracts, "customer_id", "updated_at")
+        .with_previous(customer_versions(extracts, fields), *fields)
+        .where(F.col("previous").isNotNull())
+        .withColumn("previous_updated_at", F.col("previous.updated_at"))
         .select("customer_id", "updated_at", F.inline(F.array(comparisons)), "previous_updated_at")
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
@@ -77,16 +82,3 @@ def segment_changes(extracts: DataFrame) -> DataFrame:
         .otherwise("none")
         .alias("premium_move"),
     )
-
-
-def _with_previous(extracts: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return customer_versions(extracts, fields).withColumns(
-        {
-            "previous": F.lag(F.struct(*fields)).over(_in_order_of_change()),
-            "previous_updated_at": F.lag("updated_at").over(_in_order_of_change()),
-        }
-    )
-
-
-def _in_order_of_change() -> WindowSpec:
-    return Window.partitionBy("customer_id").orderBy("updated_at")

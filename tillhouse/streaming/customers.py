@@ -1,19 +1,20 @@
 """Streams of customer rows: deliveries to conform, and changes from the source in any order."""
 
 import logging
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import year_month
 from tillhouse.operators.gates import require_retention
+from tillhouse.operators.joins import having_keys, lacking_keys
 from tillhouse.operators.merge import latest_per_key, upsert_into
 from tillhouse.plans.conform.customers import conform
 from tillhouse.plans.conform.job import processed_customers
-from tillhouse.plans.ingest.history import customer_versions, segment_changes
+from tillhouse.plans.ingest.history import segment_changes
 from tillhouse.plans.ingest.job import with_derived_columns
-from tillhouse.schemas import BIGINT, CUSTOMER_EXTRACTS, FLAG, TEXT, TIME, YEAR_MONTH, layout
+from tillhouse.schemas import BIGINT, CUSTOMER_EXTRACTS, FLAG, INT, TEXT, TIME, YEAR_MONTH, layout
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.batches import apply_batches, has_batch
@@ -49,7 +50,7 @@ def keep_customers_current(extracts: DataFrame, root: str) -> VersionedTable:
         stored = table.read().select(F.col("customer_id").alias("stored_id"), F.struct(recency).alias("stored_at"))
         is_outdated = (F.col("customer_id") == F.col("stored_id")) & (F.struct(recency) <= F.col("stored_at"))
         newer = materialize(latest_per_key(batch, ["customer_id"], recency).join(stored, is_outdated, "left_anti"))
-        upsert_into(table, with_derived_columns(newer), newer.select("customer_id"), batch_id=batch_id)
+        upsert_into(table, with_derived_columns(newer), "customer_id", batch_id=batch_id)
 
     return apply_batches(extracts, table, root, upsert)
 
@@ -57,22 +58,25 @@ def keep_customers_current(extracts: DataFrame, root: str) -> VersionedTable:
 def track_segment_changes(extracts: DataFrame, root: str) -> VersionedTable:
     """Keep the moves between source segments, by year. A late version adds, alters or withdraws later moves.
 
-    All versions are kept, but only appended. A batch recomputes its own customers' moves from its earliest
-    version of each onwards, and rewrites only the years concerned.
+    All versions are kept, but only appended. A batch recomputes the moves of its own customers, and leaves
+    alone the years before its earliest version, which it cannot affect.
     """
     spark = extracts.sparkSession
-    versions = VersionedTable(spark, f"{root}/segment_versions", _SEGMENT_VERSIONS)
-    table = VersionedTable(spark, f"{root}/changes", layout(SEGMENT_CHANGES, year=TEXT), ["year"])
+    versions = VersionedTable(spark, f"{root}/segment_versions", layout(_SEGMENT_VERSIONS, year=INT), ["year"])
+    table = VersionedTable(spark, f"{root}/changes", layout(SEGMENT_CHANGES, year=INT), ["year"])
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        staged = versions.stage(customer_versions(batch, ["customer_segment"]))
+        staged = versions.stage(batch.withColumn("year", F.year("updated_at")))
         if not has_batch(versions, batch_id):
             versions.publish(staged, replacing=(), batch_id=batch_id)
             versions.compact()
-        earliest = versions.read_staged(staged).groupBy("customer_id").agg(F.min("updated_at").alias("since"))
-        history = materialize(versions.read().join(earliest, "customer_id"))
-        affected = history.where("updated_at >= since").select("customer_id", F.col("updated_at").alias("changed_at"))
-        changes = materialize(segment_changes(history).join(affected, affected.columns, "left_semi"))
-        upsert_into(table, changes.withColumn("year", year_month("changed_at")["year"]), affected, batch_id=batch_id)
+        first_year = min((int(year) for (year,) in staged.partitions()), default=math.inf)
+        years = {(year,) for (year,) in table.version().partitions() if int(year) >= first_year}
 
-    return apply_batches(extracts, table, root, correct)
+        arrived = versions.read_staged(staged).select("customer_id").distinct()
+        changes = segment_changes(having_keys(versions.read(), arrived, "customer_id"))
+        renewed = changes.withColumn("year", F.year("changed_at")).where(F.col("year") >= first_year)
+        others = lacking_keys(table.read(years), arrived, "customer_id")
+        table.overwrite(others.unionByName(renewed), years, batch_id=batch_id)
+
+    return apply_batches(extracts.select(_SEGMENT_VERSIONS.names), table, root, correct)
