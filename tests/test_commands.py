@@ -6,7 +6,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.tables import NOW, customer, frame, line, write_tables
 from tillhouse import cli
 from tillhouse.plans.layers import Lake
-from tillhouse.schemas import CUSTOMER_PROFILE, ORDER_LINES
+from tillhouse.schemas import CUSTOMER_PROFILE, ORDER_LINES, PROCESSED_CUSTOMERS
 from tillhouse.sources.catalog import registered, unused_name
 from tillhouse.sources.tables import table_path
 from tillhouse.sources.versioned import VersionedTable
@@ -98,6 +98,21 @@ def test_curation_options(spark, job, lake, tmp_path):
     assert published(spark, lake.product_metrics.root, "total_revenue") == [(101,)]
 
 
+def test_nightly_loads_refresh_the_curated_tables_and_their_changes_are_listed(spark, command, job, lake, tmp_path):
+    lake.processed_customers.append(frame(spark, PROCESSED_CUSTOMERS, [{"c_customer_sk": key} for key in (1, 2)]))
+    nights = {"monday": [line(1, paid="3")], "tuesday": [line(2, paid="4", day="2023-01-01")]}
+    for night in ("monday", "monday", "tuesday"):
+        data_dir = write_tables(tmp_path / night, order_lines=nights[night])
+        job("refresh", "--load-id", night, *paths(data_dir, "order_lines", "products"))
+    assert published(spark, lake.customer_360.root, "c_customer_sk", "revenue_rank") == [(1, 2), (2, 1)]
+
+    command("changes", "--lake", tmp_path / "lake", "--output", tmp_path / "changes")
+    assert [row[:3] for row in spark.read.parquet(f"{tmp_path}/changes").collect()] == [(2, "changed", "rfm_segment")]
+
+    command("export", "--root", lake.product_metrics.root, "--output", tmp_path / "plain")
+    assert spark.read.parquet(f"{tmp_path}/plain").select("total_revenue", "unique_customers").collect() == [(7, 2)]
+
+
 def test_a_stream_takes_up_where_it_stopped(spark, job, empty_dir, tmp_path):
     landing = tmp_path / "landing"
     for paid in ("1", "2"):

@@ -1,20 +1,25 @@
 """Publishing the curated tables, keeping totals current, and the audits that guard them."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
-from tests.comparison import assert_same_rows
-from tests.tables import NOW, frame, line
+from tests.comparison import assert_same_rows, run_sql
+from tests.tables import NOW, awkward_tables, frame, line, write_tables
 from tillhouse.operators.gates import QualityGateError
 from tillhouse.plans.audit.order_lines import QUARANTINED_LINES, split_lines
 from tillhouse.plans.audit.revenue import reconcile_revenue
 from tillhouse.plans.curate import job
-from tillhouse.plans.curate.incremental import ProductTotals
+from tillhouse.plans.curate.buyers import category_totals
+from tillhouse.plans.curate.changes import WATCHED_FIELDS, changes_between
+from tillhouse.plans.curate.incremental import BuyerTotals, ProductTotals
+from tillhouse.plans.curate.queries import customer_360_changes
 from tillhouse.plans.layers import Lake
 from tillhouse.schemas import ORDER_LINES, PROCESSED_CUSTOMERS, PRODUCTS
 from tillhouse.sources.tables import read_sales
 from tillhouse.sources.versioned import VersionedTable
+from tillhouse.sqlspec import statement
 
 
 @pytest.fixture
@@ -96,3 +101,41 @@ def test_a_load_counts_once_however_often_it_is_offered_or_interrupted(spark, tm
     assert [totals.merge_load("second", second) for _ in range(2)] == [True, False]
     result = totals.read().select("total_sales", "total_revenue", "avg_selling_price", "unique_customers")
     assert list(map(tuple, result.collect())) == [(5, 30, 6.0, 2)]
+
+
+def test_buyer_totals_equal_one_pass_whether_appended_or_folded(spark, awkward_dir, tmp_path):
+    lines, products = read_sales(spark, awkward_dir)
+    totals = BuyerTotals(spark, str(tmp_path), fold_every=2)
+    merged = [totals.merge_load(f"load {n}", lines.where(f"month(processed_at) % 3 = {n}"), products) for n in "0112"]
+    assert merged == [True, True, False, True] and len(totals.table.version().writes) == 2
+    assert_same_rows(totals.read(), category_totals(lines, products))
+
+
+def test_changes_name_the_fields_that_differ(spark):
+    def version(*rows):
+        return frame(spark, "c_customer_sk bigint, email string, segment string", list(rows))
+
+    before = version((1, None, "lost"), (2, "b", "lost"), (2, "b", "lost"), (3, None, None), (None, "x", None))
+    after = version((1, None, "lost"), (2, None, "at_risk"), (4, None, "lost"), (None, "y", None))
+    assert sorted(map(tuple, changes_between(before, after, ["email", "segment"]).collect())) == [
+        (2, "changed", "email,segment", None, "at_risk"),
+        (3, "removed", "", None, None),
+        (4, "added", "segment", None, "lost"),
+    ]
+
+
+def test_applying_the_changes_to_the_earlier_360_gives_the_current_one(spark, awkward_dir, tmp_path):
+    since, tables = datetime(2024, 10, 1), awkward_tables(seed=1)
+    earlier_dir = write_tables(
+        tmp_path,
+        products=tables["products"],
+        order_lines=[row for row in tables["order_lines"] if row["processed_at"] <= since],
+        raw_customers=[row for row in tables["raw_customers"] if row["month"] in ("12", "1", "01", "9")],
+    )
+
+    def watched(rows):
+        return {row["c_customer_sk"]: [row[name] for name in WATCHED_FIELDS] for row in rows.to_pylist()}
+
+    then, now = (watched(run_sql(statement("customer_360_current"), each)) for each in (earlier_dir, awkward_dir))
+    changes = watched(customer_360_changes(spark, awkward_dir, since).toArrow())
+    assert changes and changes == {key: values for key, values in now.items() if then.get(key) != values}

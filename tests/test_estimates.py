@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
+from tests.tables import frame, line
 from tillhouse.plans.curate.rfm import SEGMENTS
 from tillhouse.plans.estimates import queries
 from tillhouse.plans.estimates.hot_keys import hot_keys
-from tillhouse.plans.estimates.quantiles import PERCENTILES
+from tillhouse.plans.estimates.quantiles import PERCENTILES, approximate_scores
 from tillhouse.plans.reports.audiences import holdout_sample
 from tillhouse.plans.reports.queries import campaign_holdout_sample
+from tillhouse.schemas import ORDER_LINES
 from tillhouse.sqlspec import statement, with_dependencies
 
 
@@ -85,6 +87,12 @@ def test_approximate_scores(spark, data_dir):
     assert all(SEGMENTS[row.rfm_segment] <= row.rfm_score == row.r_score + row.f_score + row.m_score for row in rows)
 
 
+@pytest.mark.parametrize("size", [1, 2, 3])
+def test_fewer_than_five_buyers_use_the_lowest_scores(spark, size):
+    lines = frame(spark, ORDER_LINES, [line(buyer, paid=str(buyer)) for buyer in range(1, size + 1)])
+    assert all(row.m_score == row.ss_customer_sk for row in approximate_scores(lines).collect())
+
+
 def test_hot_keys(spark, data_dir):
     ((total,),) = exact("SELECT count(*) FROM order_lines", data_dir)
     query = """SELECT name, key, count(*) FROM order_lines

@@ -12,7 +12,9 @@ from tillhouse.operators import gates
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup_join, tiled_join
 from tillhouse.operators.merge import latest_per_key, unseen_rows, upsert
+from tillhouse.operators.overlap import side_by_side
 from tillhouse.operators.similarity import candidate_pairs, close_pairs
+from tillhouse.operators.totals import rollup
 
 
 @pytest.fixture
@@ -71,8 +73,31 @@ def test_upsert_spreads_a_stored_key_with_many_rows(skewed, as_if_large):
 def test_unseen_rows_take_null_to_equal_null(spark, configure, broadcast_limit):
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     batch = frame(spark, "a int, b int", [(1, None), (None, 1), (None, None), (2, 2), (2, 2)])
-    stored = frame(spark, "a int, b int", [(1, None), (None, None), (2, 3)])
-    assert list(map(tuple, unseen_rows(batch, stored).orderBy("b").collect())) == [(None, 1), (2, 2)]
+    stored = frame(spark, "a int, b int", [(1, None), (None, None), *((2, b) for b in range(3, 50))])
+    unseen = unseen_rows(batch, stored)
+    assert list(map(tuple, unseen.orderBy("b").collect())) == [(None, 1), (2, 2)]
+    assert ("Broadcast" in executed_plan(unseen)) == (broadcast_limit != "-1")
+
+
+def test_rollup_equals_sparks_own(spark):
+    random = Random(6)
+    cells = [tuple(random.choice([None, *range(spread)]) for spread in (2, 3, 4, 40, 9)) for _ in range(400)]
+    rows = frame(spark, "a int, b int, few int, many int, amount int", cells + [(5, 5, None, None, None)])
+    native = rows.rollup("a", "b").agg(
+        (2 - F.bit_count(F.grouping_id())).alias("depth"),
+        F.sum("amount").alias("amount"),
+        *(F.count_distinct(name).alias(name) for name in ("few", "many")),
+    )
+    found = rollup(rows, ["a", "b"], {"amount": "amount"}, {"few": "few", "many": "many"})
+    assert_same_rows(found.select(native.columns), native)
+
+
+def test_steps_side_by_side_keep_their_order_and_all_end_before_an_error_is_raised(spark):
+    assert side_by_side(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
+    counted = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counted.append(spark.range(2).count()))
+    assert counted == [2]
 
 
 def test_gates(spark):

@@ -3,7 +3,6 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.java_gateway import ensure_callback_server_started
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.conftest import AS_IF_LARGE
@@ -16,6 +15,8 @@ QUERIES = named_queries()
 # A query is compared with the statement of its own name, or with the one given here.
 STATEMENTS = {name: name for name in QUERIES if name in statement_names()} | {
     "run_all_layers": "published_partitions",
+    "customer_360_incremental": "curate_customer_360",
+    "product_metrics_incremental": "curate_product_metrics",
     "stream_conform_customers": "conform_backfill",
     "stream_customer_upsert": "current_customers",
     "stream_segment_changes": "segment_changes",
@@ -37,7 +38,8 @@ SETTINGS = {
 @pytest.fixture(scope="module")
 def result_of(request, spark):
     """Runs the selected queries side by side, since on small tables each mostly waits to be planned."""
-    ensure_callback_server_started(spark.sparkContext._gateway)
+    # PySpark prepares for foreachBatch on its first use, which must not happen in two threads at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
 
     def run(name, data_dir, settings):
         session = spark.newSession()

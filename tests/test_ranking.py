@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.tables import frame
-from tillhouse.operators.ranking import rows_at, with_ntiles, with_rank, with_running_total
+from tillhouse.operators.ranking import ntile_columns, rows_at, with_percent_rank, with_rank, with_running_total
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -44,7 +44,14 @@ def test_ntiles(spark, size, values, within):
     measures = {"rising": F.col("value"), "falling": -F.col("value")}
     group = Window.partitionBy(*within)
     native = {name: F.ntile(5).over(group.orderBy(each, "key")) for name, each in measures.items()}
-    assert_same_rows(with_ntiles(rows, measures, "key", 5, within), rows.withColumns(native))
+    assert_same_rows(rows.withColumns(ntile_columns(rows, measures, "key", 5, within)), rows.withColumns(native))
+
+
+@pytest.mark.parametrize("size", [1, 403])
+def test_percent_rank(spark, size):
+    rows, in_order = scores(spark, size, VALUES["long_ties"]), Window.orderBy(F.desc("value"))
+    native = {"place": F.rank().over(in_order).cast("bigint"), "share": F.percent_rank().over(in_order)}
+    assert_same_rows(with_percent_rank(rows, "place", "share", "value", "key"), rows.withColumns(native))
 
 
 def test_running_total(spark):

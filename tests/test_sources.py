@@ -56,6 +56,19 @@ def test_replacing_partitions_leaves_the_others_files_in_place(spark, table):
     assert earlier.count() == 3
 
 
+def test_every_earlier_version_can_be_read(spark, table):
+    table.append(frame(spark, SCHEMA, [(1, "a")]))
+    table.overwrite(frame(spark, SCHEMA, [(2, "b")]))
+    assert [content(table.read_version(number)) for number in range(3)] == [[], [(1, "a")], [(2, "b")]]
+
+
+def test_a_filter_on_partitions_takes_any_value_and_prunes_the_scan(spark, table):
+    rows = list(enumerate(ODD_VALUES))
+    table.append(frame(spark, SCHEMA, rows))
+    chosen = table.read().where(table.lies_in({(value,) for value in ODD_VALUES[1:]}))
+    assert content(chosen) == rows[1:] and "PartitionFilters: [array_contains" in executed_plan(chosen)
+
+
 def test_staged_and_failed_writes_stay_invisible(spark, table):
     table.append(frame(spark, SCHEMA, [(1, "a")]), load=1)
     staged = table.stage(frame(spark, SCHEMA, [(2, "a")]))

@@ -52,12 +52,16 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--delivery", nargs=2, metavar=("YEAR", "MONTH"))
     command.add_argument("--exact-age", action="store_true", help="count calendar years instead of 365 days")
 
-    command = add_job(commands.curate, "--order-lines", "--products")
+    command = _with_scoring(add_job(commands.curate, "--order-lines", "--products"))
     command.add_argument("--customers", metavar="PATH", help="processed customers other than the lake's own")
-    command.add_argument("--one-row-each", action="store_true", help="break category ties, and refuse repeated keys")
-    command.add_argument("--recent-is-best", action="store_true", help="give the most recent buyers r_score 5")
     command.add_argument("--without-anonymous", action="store_true", help="leave anonymous lines out of the scores")
 
+    command = _with_scoring(add_job(commands.refresh, "--order-lines", "--products"))
+    command.add_argument("--load-id", required=True, help="a name for this load, such as its date")
+
+    command = add(commands.changes, "--lake", "--output")
+    command.add_argument("--since-version", type=int, help="by default the one before the current")
+
     command = add_job(commands.run, "--source-customers", "--raw-customers", "--order-lines", "--products")
     command.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
 
@@ -65,6 +69,7 @@ def build_parser() -> ArgumentParser:
     add_job(commands.stream, optional_paths=stream_inputs).add_argument("job", choices=commands.STREAMS)
 
     add(commands.expose, "--root").add_argument("--view", required=True, help="such as curated.customer_360")
+    add(commands.export, "--root", "--output")
     add(commands.unused, "--root")
 
     command = add(commands.query, optional_paths=["--output"])
@@ -95,6 +100,12 @@ def _with_source(command: ArgumentParser) -> ArgumentParser:
     return command
 
 
+def _with_scoring(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--one-row-each", action="store_true", help="break category ties, and refuse repeated keys")
+    command.add_argument("--recent-is-best", action="store_true", help="give the most recent buyers r_score 5")
+    return command
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.now(timezone.utc).replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.conform import files
 from tillhouse.plans.conform.job import run_backfill, run_conform
+from tillhouse.plans.curate.changes import changes_between
 from tillhouse.plans.curate.job import publish_customer_360, publish_product_metrics
 from tillhouse.plans.curate.sales import identified
 from tillhouse.plans.ingest import upkeep
-from tillhouse.plans.ingest.job import adopt_customers, ingested_customers, run_ingest
+from tillhouse.plans.ingest.job import adopt_ingest, ingested_customers, run_ingest
 from tillhouse.plans.ingest.purge import CustomerData, purge_customers
 from tillhouse.plans.layers import Inputs, Lake
 from tillhouse.registry import named_queries
@@ -42,8 +43,8 @@ STREAMS = {
 def adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a new lake from the stored customers and run records of an existing ingest."""
     lake = Lake(spark, args.lake)
-    adopt_customers(lake.ingested_customers, _read(spark, args, "lake_customers"))
-    lake.control.adopt(_read(spark, args, "ingest_runs"))
+    stored, runs = _read(spark, args, "lake_customers"), _read(spark, args, "ingest_runs")
+    adopt_ingest(lake.ingested_customers, lake.control, stored, runs)
     if args.customer_extracts:
         lake.extracts.append(_read(spark, args, "customer_extracts"))
 
@@ -115,6 +116,20 @@ def curate(spark: SparkSession, args: Namespace) -> None:
     publish_product_metrics(lines, products, lake.product_metrics, args.started_at)
 
 
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Add one load of order lines to the stored totals, and publish both curated tables from those."""
+    lines, products = _read(spark, args, "order_lines"), _read(spark, args, "products")
+    options = {"one_row_each": args.one_row_each, "recent_is_best": args.recent_is_best}
+    Lake(spark, args.lake).curate_load(args.load_id, lines, products, args.started_at, **options)
+
+
+def changes(spark: SparkSession, args: Namespace) -> None:
+    """Write the customers that differ between an earlier version of the customer 360 and the current one."""
+    table = Lake(spark, args.lake).customer_360
+    since = max(table.version().number - 1, 0) if args.since_version is None else args.since_version
+    changes_between(table.read_version(since), table.read()).write.parquet(args.output)
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run ingest, conform and curate in order. Repeat with the same --started-at to resume."""
     inputs = Inputs(args.source_customers, args.raw_customers, args.order_lines, args.products)
@@ -137,6 +152,12 @@ def expose(spark: SparkSession, args: Namespace) -> None:
     catalog.expose(VersionedTable.open(spark, args.root), args.view)
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Copy the current version of a published table to a new folder of plain partitioned Parquet."""
+    table = VersionedTable.open(spark, args.root)
+    table.read().write.parquet(args.output, partitionBy=list(table.partition_by))
+
+
 def unused(spark: SparkSession, args: Namespace) -> None:
     """Print the folders of a published table that its current version no longer uses."""
     for folder in VersionedTable.open(spark, args.root).unused_folders():

@@ -1,5 +1,7 @@
 """Cleaning of names, addresses and numbers that arrive as text."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +33,8 @@ def digits(text: Column | str) -> Column:
 def parse_integer(text: Column) -> Column:
     """The value of an optional minus and ASCII digits; null for anything else or beyond 64 bits."""
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
+
+
+def names_that_hold(conditions: Mapping[str, Column]) -> Column:
+    """The names of the conditions that hold for a row, in order and joined by commas; empty if none does."""
+    return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

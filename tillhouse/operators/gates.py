@@ -1,7 +1,5 @@
 """Quality gates that rows must pass before they are published."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +16,6 @@ def retains_enough(input_rows: Column | int, kept_rows: Column | int) -> Column
     return kept_rows * 100 >= input_rows * MIN_RETENTION_PCT
 
 
-def broken_rules(rules: Mapping[str, Column]) -> Column:
-    """The names of the conditions that hold for a row, in order and joined by commas; empty if none does."""
-    return F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in rules.items()))
-
-
 def require_retention(subject: str, input_rows: int, kept_rows: int) -> None:
     if not retains_enough(input_rows, kept_rows):
         raise QualityGateError(f"{subject} keeps {kept_rows} of {input_rows} rows, under {MIN_RETENTION_PCT}%")

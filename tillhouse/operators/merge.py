@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import having_keys, lacking_keys
-from tillhouse.sources.sizing import fits_broadcast
+from tillhouse.sources.sizing import estimated_bytes, fits_broadcast
 from tillhouse.sources.versioned import VersionedTable
 
 
@@ -36,26 +36,24 @@ def upsert_into(table: VersionedTable, batch: DataFrame, key: str, **marks) -> V
     by any columns that only the batch has.
     """
     table = table.widened(batch.schema)
-    if not table.version().writes:
-        table.overwrite(table.read().unionByName(batch, allowMissingColumns=True), **marks)
-        return table
-    touched = None
-    if table.partition_by:
-        replaced = having_keys(table.read(), batch, key)
+    stored, touched = table.read(), None
+    if table.partition_by and table.version().writes:
+        replaced = having_keys(stored, batch, key)
         touched = table.partitions_of(replaced.unionByName(batch, allowMissingColumns=True))
-    table.overwrite(upsert(table.read(touched), batch, key), touched, **marks)
+        stored = stored.where(table.lies_in(touched))
+    table.overwrite(upsert(stored, batch, key), touched, **marks)
     return table
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct batch rows that no stored row equals in all the batch's columns, null equalling null.
 
-    One aggregation both drops the copies within the batch and meets the stored rows. When the batch is small
-    enough, its fingerprints are broadcast to thin these out first, so that they are scanned but not shuffled.
+    One aggregation both drops the copies within the batch and meets the stored rows. Where those are many and
+    the batch is small, its fingerprints are broadcast to thin them out, so that they are scanned but not shuffled.
     """
     fingerprint = F.xxhash64(*batch.columns)
     fingerprints = batch.select(fingerprint.alias("_fingerprint"))
-    if fits_broadcast(batch):
+    if fits_broadcast(batch) and estimated_bytes(batch) < estimated_bytes(stored):
         stored = stored.join(fingerprints, fingerprint == F.col("_fingerprint"), "left_semi")
     both = batch.withColumn("_is_new", F.lit(True)).union(stored.select(*batch.columns, F.lit(False)))
     return both.groupBy(batch.columns).agg(F.every("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")

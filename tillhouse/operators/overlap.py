@@ -1,0 +1,14 @@
+"""Submitting independent Spark actions together, so that one fills the cores that another leaves idle."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of the steps, in order. If any fails, its error is raised once all of them have ended."""
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [each.result() for each in running]

@@ -12,15 +12,27 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_with_totals
 from tillhouse.sources.sizing import shuffle_partitions
 
 
 def with_rank(rows: DataFrame, name: str, value: str, key: str, within: Sequence[str] = ()) -> DataFrame:
     """Add SQL's `rank()` by `value` descending, nulls last. `key` must tell the rows of a group apart."""
+    ranked, _ = _ranked(rows, name, value, key, within)
+    return ranked
+
+
+def with_percent_rank(rows: DataFrame, name: str, percent_name: str, value: str, key: str) -> DataFrame:
+    """Add the rank among all rows as `with_rank` does, and SQL's `percent_rank()`, which is 0 for the first."""
+    ranked, size = _ranked(rows, name, value, key, within=())
+    return ranked.withColumn(percent_name, (F.col(name) - 1) / max(size - 1, 1))
+
+
+def _ranked(rows: DataFrame, name: str, value: str, key: str, within: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with their rank, and how many there are."""
     local_order = Window.partitionBy("_range", *within).orderBy(F.desc(value))
     ranged = _in_ranges(rows, within, [F.desc(value), key])
-    local = materialize(ranged.withColumn("_rank", F.rank().over(local_order)))
+    local, totals = materialize_with_totals(ranged.withColumn("_rank", F.rank().over(local_order)), size=F.count("*"))
     slices = local.groupBy("_group", "_range").agg(
         F.count("*").alias("size"),
         F.max(value).alias("first_value"),
@@ -47,7 +59,7 @@ def with_rank(rows: DataFrame, name: str, value: str, key: str, within: Sequence
     rank = F.coalesce(
         F.when(F.col("_rank") == 1, F.col("_inherited")), F.col("_before") + F.col("_rank"), F.col("_rank")
     )
-    return joined.select(*rows.columns, rank.alias(name))
+    return joined.select(*rows.columns, rank.alias(name)), totals["size"]
 
 
 def with_running_total(rows: DataFrame, amount: str, order: Sequence[Column | str]) -> DataFrame:
@@ -73,10 +85,10 @@ def with_running_total(rows: DataFrame, amount: str, order: Sequence[Column | st
     )
 
 
-def with_ntiles(
+def ntile_columns(
     rows: DataFrame, measures: Mapping[str, Column], key: str, tiles: int, within: Sequence[str] = ()
-) -> DataFrame:
-    """Add SQL's `ntile(tiles)` for each named numeric measure: ascending, nulls first, ties by unique `key`.
+) -> dict[str, Column]:
+    """SQL's `ntile(tiles)` for each named numeric measure: ascending, nulls first, ties by unique `key`.
 
     One narrow sort finds the row that opens each tile, for all measures at once. Every row is then compared
     with those few, so the rows themselves are never shuffled. They are read twice and should be stored;
@@ -89,7 +101,7 @@ def with_ntiles(
         name = opener["_measure"]
         reached = at_or_after(measures[name], F.col(key), opener["_value"], opener[key])
         tile[name] += (reached & same_group(opener, within)).cast("int")
-    return rows.withColumns(tile)
+    return tile
 
 
 def rows_at(

@@ -1,6 +1,8 @@
-"""Shares of a grand total without a window over the whole table."""
+"""Subtotals and grand totals, without a window over the whole table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize_with_totals
@@ -12,3 +14,47 @@ def with_grand_totals(rows: DataFrame, *amounts: str) -> DataFrame:
     return stored.withColumns(
         {f"all_{name}": F.lit(total).cast(rows.schema[name].dataType) for name, total in totals.items()}
     )
+
+
+def rollup(
+    rows: DataFrame, dimensions: Sequence[str], sums: Mapping[str, Column | str], distinct_counts: Mapping[str, str]
+) -> DataFrame:
+    """SQL's ROLLUP with named sums and exact distinct counts. `depth` is the number of dimensions grouped by.
+
+    Spark's own rollup would shuffle every row once per level and distinct count. Here a value is counted
+    where it first appears in a group, which makes the counts additive, so only small totals are copied per level.
+    The counted columns must be of one type.
+    """
+    totals = rows.groupBy(*dimensions).agg(*(F.sum(amount).alias(name) for name, amount in sums.items()))
+    appearances = _first_appearances(rows, dimensions, list(distinct_counts.values()))
+    per_level = (
+        totals.withColumn("_from_depth", F.lit(0))
+        .unionByName(appearances, allowMissingColumns=True)
+        .withColumn("depth", F.explode(F.sequence("_from_depth", F.lit(len(dimensions)))))
+    )
+    grouped_by = [F.when(F.col("depth") > place, F.col(name)).alias(name) for place, name in enumerate(dimensions)]
+    counts = [
+        F.sum(F.when(F.col("_column") == place, F.col("_values")).otherwise(0)).alias(name)
+        for place, name in enumerate(distinct_counts)
+    ]
+    return per_level.groupBy("depth", *grouped_by).agg(*(F.sum(name).alias(name) for name in sums), *counts)
+
+
+def _first_appearances(rows: DataFrame, dimensions: Sequence[str], columns: list[str]) -> DataFrame:
+    """Per finest group and `_column`, how many `_values` are new to the groups at `_from_depth` and deeper.
+
+    A value's window has one row per finest group at most, however many rows carry the value.
+    """
+    values = rows.select(*dimensions, F.posexplode(F.array(columns)).alias("_column", "_value"))
+    in_order = Window.partitionBy("_value", "_column").orderBy(*dimensions)
+    first_difference = [
+        F.when(~F.lag(name).over(in_order).eqNullSafe(F.col(name)), depth)
+        for depth, name in enumerate(["_value", *dimensions])
+    ]
+    return (
+        values.where(F.col("_value").isNotNull())
+        .distinct()
+        .withColumn("_from_depth", F.coalesce(*first_difference))
+        .groupBy(*dimensions, "_column", "_from_depth")
+        .agg(F.count("*").alias("_values"))
+    )

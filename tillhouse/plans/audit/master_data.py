@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import comparable
-from tillhouse.operators.gates import broken_rules
-from tillhouse.plans.curate.products import profit_aggregates, total_profit
+from tillhouse.functions.text import comparable, names_that_hold
+from tillhouse.plans.curate.products import sales_per_item, total_profit
 
 # The fields that both the source system and the deliveries hold, under the name that each gives them.
 SHARED_FIELDS = {"first_name": "c_first_name", "last_name": "c_last_name", "email": "c_email_address"}
@@ -29,7 +28,7 @@ def profile_mismatches(source: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def audit_margins(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The products whose catalogue figures or actual sales need a buyer's attention, with the `findings`."""
-    sold = lines.groupBy(F.col("ss_item_sk").alias("i_item_sk")).agg(*profit_aggregates())
+    sold = sales_per_item(lines).withColumnRenamed("ss_item_sk", "i_item_sk")
     price, cost = F.col("i_current_price"), F.col("i_wholesale_cost")
     rules = {
         "no_price": price.isNull() | (price <= 0),
@@ -47,7 +46,7 @@ def audit_margins(lines: DataFrame, products: DataFrame) -> DataFrame:
             cost,
             "i_margin",
             total_profit().alias("total_profit"),
-            broken_rules(rules).alias("findings"),
+            names_that_hold(rules).alias("findings"),
         )
         .where(F.col("findings") != "")
     )

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_or_zero, money_total
-from tillhouse.operators.gates import broken_rules, retains_enough
+from tillhouse.functions.text import names_that_hold
+from tillhouse.operators.gates import retains_enough
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.overlap import side_by_side
 from tillhouse.schemas import ORDER_LINES, TEXT, layout
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedTable
@@ -44,16 +46,24 @@ def with_reasons(lines: DataFrame, products: DataFrame) -> DataFrame:
         "wrong_customer_flag": F.col("has_missing_customer") != F.isnull("ss_customer_sk"),
     }
     looked_up = lookup_join(lines, unlisted, "ss_item_sk", "unlisted_item")
-    return looked_up.select(*lines.columns, broken_rules(rules).alias("reasons"))
+    return looked_up.select(*lines.columns, names_that_hold(rules).alias("reasons"))
 
 
 def split_lines(lines: DataFrame, products: DataFrame, clean: VersionedTable, quarantine: VersionedTable) -> Validation:
     """Publish every line in exactly one of the two tables, and report how many each holds."""
     checked = with_reasons(lines, products)
     is_clean = F.col("reasons") == ""
-    quarantine.overwrite(checked.where(~is_clean).hint("rebalance"))
-    clean.overwrite(checked.where(is_clean))
-    outcome = Validation(clean.read().count(), quarantine.read().count())
+
+    def publish(table: VersionedTable, rows: DataFrame) -> int:
+        table.overwrite(rows)
+        return table.read().count()
+
+    clean_rows, quarantined_rows = side_by_side(
+        lines.sparkSession,
+        lambda: publish(clean, checked.where(is_clean)),
+        lambda: publish(quarantine, checked.where(~is_clean).hint("rebalance")),
+    )
+    outcome = Validation(clean_rows, quarantined_rows)
     log.info("%s; retention gate passed: %s", outcome, outcome.passed)
     return outcome
 

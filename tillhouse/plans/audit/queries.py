@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import RUN_START
+from tillhouse.operators.overlap import side_by_side
 from tillhouse.plans.audit import ingest, master_data, order_lines
 from tillhouse.plans.audit.loads import judge_loads
 from tillhouse.plans.audit.profile import profile_columns
@@ -54,12 +55,12 @@ def curated_revenue_reconciliation(spark: SparkSession, data_dir: str, started_a
     """Build both curated tables and explain every cent by which their revenue differs from the order lines'."""
     lines, products = read_sales(spark, data_dir)
     customers = conform(read_table(spark, data_dir, "raw_customers"), started_at)
-    return reconcile_revenue(
-        lines,
-        customers,
-        build_customer_360(customers, lines, products, started_at),
-        build_product_metrics(lines, products, started_at),
+    customer_360, product_metrics = side_by_side(
+        spark,
+        lambda: build_customer_360(customers, lines, products, started_at),
+        lambda: build_product_metrics(lines, products, started_at),
     )
+    return reconcile_revenue(lines, customers, customer_360, product_metrics)
 
 
 def late_order_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

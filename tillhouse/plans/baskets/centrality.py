@@ -26,7 +26,7 @@ def product_centrality(baskets: Baskets, damping: float = DAMPING, tolerance: fl
 
     The errors of all centralities together are below `tolerance`.
     """
-    members = baskets.members().where(F.col("size") > 1)
+    members = _linked_members(baskets)
     items, network = materialize_with_totals(
         members.groupBy(F.col("item").alias("node")).agg(F.sum(F.col("size") - 1).alias("strength")),
         nodes=F.count("*"),
@@ -39,7 +39,7 @@ def product_centrality(baskets: Baskets, damping: float = DAMPING, tolerance: fl
     error = float(network["nodes"] > 0)
     while error > tolerance:
         state, sums = materialize_with_totals(
-            _with_image(state, members, damping),
+            _with_image(state, baskets, damping),
             curvature=F.sum(direction * image),
             residual=F.sum(residual * residual / strength),
             mixed=F.sum(residual * image / strength),
@@ -60,12 +60,16 @@ def product_centrality(baskets: Baskets, damping: float = DAMPING, tolerance: fl
     )
 
 
-def _with_image(state: DataFrame, members: DataFrame, damping: float) -> DataFrame:
+def _linked_members(baskets: Baskets) -> DataFrame:
+    return baskets.members().where(F.col("size") > 1)
+
+
+def _with_image(state: DataFrame, baskets: Baskets, damping: float) -> DataFrame:
     """Add `image`, the product of (S - damping * W) and the `direction` column."""
-    valued = lookup_join(members, state.select("node", "direction"), "item", "node", "inner")
+    valued = lookup_join(_linked_members(baskets), state.select("node", "direction"), "item", "node", "inner")
     basket_totals = valued.groupBy("ticket").agg(F.sum("direction").alias("total"))
     received = (
-        members.join(basket_totals, "ticket")
+        baskets.handed_to_members(basket_totals)
         .groupBy(F.col("item").alias("node"))
         .agg(F.sum("total").alias("totals"), F.count("*").alias("baskets"))
     )

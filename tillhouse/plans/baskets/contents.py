@@ -50,6 +50,13 @@ class Baskets:
         narrow = self.narrow.select("ticket", F.size("items").alias("size"), F.explode("items").alias("item"))
         return narrow if self.wide is None else narrow.unionByName(self.wide)
 
+    def handed_to_members(self, per_ticket: DataFrame) -> DataFrame:
+        """The columns of `per_ticket` with each `item` of that basket. A narrow basket is joined as one row."""
+        narrow = self.narrow.join(per_ticket, "ticket").select(*per_ticket.columns, F.explode("items").alias("item"))
+        if self.wide is None:
+            return narrow
+        return narrow.union(self.wide.join(per_ticket, "ticket").select(narrow.columns))
+
     def frequent_pairs(self, min_tickets: int) -> DataFrame:
         """All (item_a, item_b, pair_tickets) with item_a < item_b that share at least `min_tickets` baskets.
 

@@ -56,6 +56,11 @@ def has_plausible_age() -> Column:
     return F.col("c_age").between(0, _OLDEST_PLAUSIBLE_AGE)
 
 
+def delivery_month() -> Column:
+    """The first day of the month that a row was delivered for, or null if its year and month name none."""
+    return date_from_parts(F.col("year"), F.col("month"), F.lit("1"))
+
+
 def newest_profiles(raw: DataFrame) -> DataFrame:
     """Each keyed customer's raw row from its newest delivery; among several there, the greatest by field."""
     delivery = [parse_integer(F.col(name)) for name in YEAR_MONTH.names]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.gates import require_retention, require_rows, retains_enough
+from tillhouse.operators.overlap import side_by_side
 from tillhouse.plans.conform.customers import conform
 from tillhouse.schemas import PROCESSED_CUSTOMERS, RAW_CUSTOMERS, YEAR_MONTH
 from tillhouse.sources.scratch import materialize
@@ -45,8 +46,10 @@ def publish_deliveries(
     The options are those of `conform`.
     """
     selected = raw.where(is_among(deliveries))
-    raw_counts = target.rows_per_partition(selected)
-    staged = target.stage(conform(selected, started_at, **options))
+    conformed = conform(selected, started_at, **options)
+    staged, raw_counts = side_by_side(
+        target.spark, lambda: target.stage(conformed), lambda: target.rows_per_partition(selected)
+    )
     written_counts = target.rows_per_partition(target.read_staged(staged))
     report = [DeliveryCounts(each, raw_counts[each], written_counts[each]) for each in deliveries]
     for counts in report:
@@ -98,9 +101,13 @@ def publish_passing_deliveries(
     """Quarantine keyless rows and publish the rest of each delivery that passes. Returns the gate report."""
     report = materialize(gate_report(raw))
     is_keyless = F.col("col0").isNull()
-    quarantine.overwrite(raw.where(is_keyless), quarantine.partitions_of(report))
     passing = target.partitions_of(report.where("published"))
-    target.overwrite(conform(raw.where(~is_keyless & is_among(passing)), started_at), passing)
+    staged, _ = side_by_side(
+        target.spark,
+        lambda: target.stage(conform(raw.where(~is_keyless & is_among(passing)), started_at)),
+        lambda: quarantine.overwrite(raw.where(is_keyless), quarantine.partitions_of(report)),
+    )
+    target.publish(staged, replacing=passing)
     return report
 
 

@@ -9,8 +9,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum, ratio
-from tillhouse.operators.ranking import with_rank
+from tillhouse.operators.ranking import with_percent_rank
 from tillhouse.plans.curate.sales import with_category_and_profit
+from tillhouse.schemas import BIGINT, INT, MONEY, TEXT, layout
+
+_ADDITIVE = layout(
+    category_spend=MONEY,
+    paid_lines=BIGINT,
+    ticketed_lines=BIGINT,
+    unprofitable_lines=BIGINT,
+    anonymous_lines=BIGINT,
+    units=BIGINT,
+    profit=MONEY,
+)
+CATEGORY_TOTALS = layout(layout(ss_customer_sk=BIGINT, i_category=TEXT), _ADDITIVE, first_day=INT, last_day=INT)
 
 
 def category_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -25,13 +37,22 @@ def category_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
             F.count_if(~F.col("is_profitable")).alias("unprofitable_lines"),
             F.count_if("has_missing_customer").alias("anonymous_lines"),
             F.sum("ss_quantity").alias("units"),
-            F.sum("ss_gross_profit").alias("profit"),
+            money_sum("ss_gross_profit").alias("profit"),
             F.min("ss_sold_date_sk").alias("first_day"),
             F.max("ss_sold_date_sk").alias("last_day"),
         )
     )
 
 
+def combine_category_totals(parts: DataFrame) -> DataFrame:
+    """One row per buyer and category, from the `category_totals` of several sets of lines."""
+    return parts.groupBy("ss_customer_sk", "i_category").agg(
+        *(F.sum(name).alias(name) for name in _ADDITIVE.names),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )
+
+
 def order_stats(by_category: DataFrame, *more: Column) -> DataFrame:
     """The ten statistics per buyer, from `category_totals`, and any further aggregates over those rows."""
     return by_category.groupBy("ss_customer_sk").agg(
@@ -74,10 +95,7 @@ def preferred_categories(by_category: DataFrame) -> DataFrame:
     return first.toDF("ss_customer_sk", "preferred_category", "preferred_category_spend")
 
 
-def with_revenue_rank(buyers: DataFrame, buyer_count: int) -> DataFrame:
-    """Add each stored buyer's exact rank by `total_spend`, and that rank as a fraction with the best at 0."""
-    ranked = with_rank(buyers, "revenue_rank", "total_spend", "ss_customer_sk")
-    rank = F.col("revenue_rank")
-    return ranked.withColumns(
-        {"revenue_rank": rank.cast("int"), "revenue_percentile": (rank - 1) / max(buyer_count - 1, 1)}
-    )
+def with_revenue_rank(buyers: DataFrame) -> DataFrame:
+    """Add each buyer's exact rank by `total_spend`, and that rank as a fraction with the best at 0."""
+    ranked = with_percent_rank(buyers, "revenue_rank", "revenue_percentile", "total_spend", "ss_customer_sk")
+    return ranked.withColumn("revenue_rank", F.col("revenue_rank").cast("int"))

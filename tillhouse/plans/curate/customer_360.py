@@ -7,41 +7,51 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.overlap import side_by_side
 from tillhouse.plans.curate import buyers, rfm
 from tillhouse.schemas import CUSTOMER_360, CUSTOMER_PROFILE
-from tillhouse.sources.scratch import materialize_with_totals
+from tillhouse.sources.scratch import materialize
 
 
-def buyer_summaries(lines: DataFrame, products: DataFrame) -> DataFrame:
+def buyer_summaries(by_category: DataFrame) -> DataFrame:
     """One row per buyer: the order statistics, and the categories tied for first place, by name with null last."""
-    ranked = buyers.with_category_rank(buyers.category_totals(lines, products))
     # The struct keeps a null category, which the aggregate would otherwise skip.
     winners = F.collect_list(F.when(F.col("cat_rank") == 1, F.struct("i_category")))
     return buyers.order_stats(
-        ranked,
+        buyers.with_category_rank(by_category),
         F.array_sort(winners.getField("i_category")).alias("preferred_categories"),
         F.max("category_spend").alias("preferred_category_spend"),
     )
 
 
 def build_customer_360(
+    customers: DataFrame, lines: DataFrame, products: DataFrame, curated_at: datetime, **options: bool
+) -> DataFrame:
+    """The customer 360 from a single pass over the order lines. The options are those of `customer_360_from`."""
+    return customer_360_from(customers, buyers.category_totals(lines, products), curated_at, **options)
+
+
+def customer_360_from(
     customers: DataFrame,
-    lines: DataFrame,
-    products: DataFrame,
+    by_category: DataFrame,
     curated_at: datetime,
     keep_ties: bool = True,
     recent_is_best: bool = False,
 ) -> DataFrame:
-    """A row for every row of the processed customers, from a single pass over the order lines.
+    """A row for every row of the processed customers, from the totals per buyer and category.
 
     Scores and ranks are taken over all buyers, including the anonymous one and those without a profile. A
     profile without lines gets nulls, also for its segment. A buyer with several preferred categories gets a
     row for each, or only for the first without `keep_ties`. `recent_is_best` gives recent buyers the high r_score.
     """
-    summaries, totals = materialize_with_totals(buyer_summaries(lines, products), buyers=F.count("*"))
-    scored = rfm.with_scores(summaries, recent_is_best)
-    ranked = buyers.with_revenue_rank(scored, totals["buyers"])
-    profiles = lookup_join(customers.select(CUSTOMER_PROFILE.names), ranked, "c_customer_sk", "ss_customer_sk")
+    summaries = materialize(buyer_summaries(by_category).drop("first_purchase_date_sk", "anonymous_orders"))
+    ranked, scores = side_by_side(
+        customers.sparkSession,
+        lambda: buyers.with_revenue_rank(summaries),
+        lambda: rfm.quintile_scores(summaries, recent_is_best),
+    )
+    scored = rfm.with_segment(ranked.withColumns(scores))
+    profiles = lookup_join(customers.select(CUSTOMER_PROFILE.names), scored, "c_customer_sk", "ss_customer_sk")
     preferred = F.explode_outer("preferred_categories") if keep_ties else F.get("preferred_categories", 0)
     return (
         profiles.withColumn("preferred_category", preferred)

@@ -1,4 +1,8 @@
-"""Per-product totals that are kept current load by load, without reading earlier loads again."""
+"""Totals per item and per buyer that are kept current load by load, without reading earlier loads again.
+
+Both curated tables can be built from these totals, which are far smaller than the order lines. Each table of
+totals lists the loads that it holds in its version file, so a load that is offered again is skipped.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -6,23 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import money_sum, ratio
+from tillhouse.functions.numbers import ratio
 from tillhouse.operators.merge import unseen_rows
+from tillhouse.plans.curate.buyers import CATEGORY_TOTALS, category_totals, combine_category_totals
+from tillhouse.plans.curate.products import ITEM_TOTALS, item_totals, sales_per_item
 from tillhouse.plans.curate.sales import identified
-from tillhouse.schemas import BIGINT, INT, MONEY, TEXT, layout
+from tillhouse.schemas import BIGINT, TEXT, layout
 from tillhouse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-_ADDITIVE = layout(
-    total_sales=BIGINT,
-    total_units_sold=BIGINT,
-    total_revenue=MONEY,
-    price_sum=MONEY,
-    priced_lines=BIGINT,
-    unique_customers=BIGINT,
-)
-_TOTALS = layout(_ADDITIVE, ss_item_sk=BIGINT, last_sold_date_sk=INT)
 _FIRST_PURCHASES = layout(ss_item_sk=BIGINT, ss_customer_sk=BIGINT, load_id=TEXT)
 
 
@@ -33,39 +30,30 @@ class ProductTotals:
     spark: SparkSession
     root: str
 
+    @property
+    def table(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/totals", ITEM_TOTALS)
+
     def merge_load(self, load_id: str, lines: DataFrame) -> bool:
         """Add a load of order lines, unless one with this id was added before. Returns whether it was added.
 
         The totals are published last, together with the list of loads. First purchases count only for loads on
         that list, so a merge that stopped halfway can simply be offered again.
         """
-        totals, first_purchases = self._totals(), self._first_purchases()
-        applied = totals.version().marks.get("loads", [])
-        if load_id in applied:
-            log.info("load %s is already merged", load_id)
+        if (earlier := _loads_before(self.table, load_id)) is None:
             return False
-
+        first_purchases = VersionedTable(self.spark, f"{self.root}/first_purchases", _FIRST_PURCHASES, ["load_id"])
         purchases = identified(lines).select("ss_item_sk", "ss_customer_sk")
-        new_purchases = unseen_rows(purchases, first_purchases.read({(each,) for each in applied}))
+        new_purchases = unseen_rows(purchases, first_purchases.read({(each,) for each in earlier}))
         first_purchases.overwrite(new_purchases.withColumn("load_id", F.lit(load_id)), [(load_id,)])
 
-        new_buyers = first_purchases.read([(load_id,)]).select("ss_item_sk", F.lit(1).alias("unique_customers"))
-        parts = (
-            totals.read()
-            .unionByName(_load_totals(lines), allowMissingColumns=True)
-            .unionByName(new_buyers, allowMissingColumns=True)
-        )
-        merged = parts.groupBy("ss_item_sk").agg(
-            F.max("last_sold_date_sk").alias("last_sold_date_sk"),
-            *(F.sum(name).alias(name) for name in _ADDITIVE.names),
-        )
-        totals.overwrite(merged.fillna({"unique_customers": 0}), loads=[*applied, load_id])
+        sales = self.table.read().unionByName(sales_per_item(lines), allowMissingColumns=True)
+        self.table.overwrite(item_totals(sales, first_purchases.read([(load_id,)])), loads=[*earlier, load_id])
         return True
 
     def read(self) -> DataFrame:
-        """The totals over all merged loads, equal to one computation over all their lines."""
-        stored = self._totals().read()
-        return stored.select(
+        """The main figures per item, equal to one computation over the lines of all merged loads."""
+        return self.table.read().select(
             "ss_item_sk",
             "total_sales",
             "total_units_sold",
@@ -75,19 +63,46 @@ class ProductTotals:
             "unique_customers",
         )
 
-    def _totals(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/totals", _TOTALS)
 
-    def _first_purchases(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/first_purchases", _FIRST_PURCHASES, ["load_id"])
+@dataclass(frozen=True)
+class BuyerTotals:
+    """The totals per buyer and category under `root`.
+
+    A load only appends its own totals; once in `fold_every` loads they are all added up into one row each.
+    A line keeps the category and cost that its item had when the load was merged.
+    """
+
+    spark: SparkSession
+    root: str
+    fold_every: int = 30
 
+    @property
+    def table(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.root, CATEGORY_TOTALS)
 
-def _load_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("ss_item_sk").agg(
-        F.count("ss_ticket_number").alias("total_sales"),
-        F.sum("ss_quantity").alias("total_units_sold"),
-        money_sum("ss_net_paid").alias("total_revenue"),
-        money_sum("ss_sales_price").alias("price_sum"),
-        F.count("ss_sales_price").alias("priced_lines"),
-        F.max("ss_sold_date_sk").alias("last_sold_date_sk"),
-    )
+    def merge_load(self, load_id: str, lines: DataFrame, products: DataFrame) -> bool:
+        """Add a load of order lines, unless one with this id was added before. Returns whether it was added."""
+        if (earlier := _loads_before(self.table, load_id)) is None:
+            return False
+        arrived, loads = category_totals(lines, products), [*earlier, load_id]
+        if len(loads) % self.fold_every:
+            self.table.append(arrived, loads=loads)
+        else:
+            self.table.overwrite(combine_category_totals(self.table.read().unionByName(arrived)), loads=loads)
+        return True
+
+    def read(self) -> DataFrame:
+        """One row per buyer and category, over all merged loads."""
+        # A buyer has few stored rows per category, so one shuffle by buyer serves this step and those after it.
+        return combine_category_totals(self.table.read().repartition("ss_customer_sk"))
+
+
+def _loads_before(table: VersionedTable, load_id: str) -> list[str] | None:
+    """The loads that the table holds, or None if this one is among them."""
+    if not load_id:
+        raise ValueError("a load needs an id")
+    loads = table.version().marks.get("loads", [])
+    if load_id in loads:
+        log.info("%s already holds load %s", table.root, load_id)
+        return None
+    return loads

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import run_id_at
 from tillhouse.operators.gates import require_unique
-from tillhouse.plans.curate.customer_360 import build_customer_360
-from tillhouse.plans.curate.products import build_product_metrics
+from tillhouse.operators.overlap import side_by_side
+from tillhouse.plans.curate.buyers import category_totals
+from tillhouse.plans.curate.customer_360 import customer_360_from
+from tillhouse.plans.curate.products import build_product_metrics, product_metrics_from
 from tillhouse.schemas import CUSTOMER_360, PRODUCT_METRICS
 from tillhouse.sources.versioned import VersionedTable
 
@@ -34,15 +36,33 @@ def publish_customer_360(
     products: DataFrame,
     target: VersionedTable,
     started_at: datetime,
+    **options: bool,
+) -> None:
+    """Build the customer 360 from all order lines and publish it, with the options of `publish_customer_360_from`."""
+    customer_rows, product_rows, _ = side_by_side(
+        target.spark,
+        customers.count,
+        products.count,
+        lambda: publish_customer_360_from(customers, category_totals(lines, products), target, started_at, **options),
+    )
+    log.info("curated %d customer rows with %d products", customer_rows, product_rows)
+
+
+def publish_customer_360_from(
+    customers: DataFrame,
+    by_category: DataFrame,
+    target: VersionedTable,
+    started_at: datetime,
     one_row_each: bool = False,
     recent_is_best: bool = False,
 ) -> None:
-    """Build and publish the customer 360. With `one_row_each`, a repeated customer key stops publication."""
-    log.info("curating %d customer rows with %d products", customers.count(), products.count())
-    rows = build_customer_360(
-        customers, lines, products, started_at, keep_ties=not one_row_each, recent_is_best=recent_is_best
+    """Publish the customer 360 from totals per buyer and category.
+
+    With `one_row_each`, tied categories are not kept and a repeated customer key stops publication.
+    """
+    staged = target.stage(
+        customer_360_from(customers, by_category, started_at, keep_ties=not one_row_each, recent_is_best=recent_is_best)
     )
-    staged = target.stage(rows)
     if one_row_each:
         require_unique("the customer 360", target.read_staged(staged), "c_customer_sk")
     target.publish(staged, run_id=run_id_at(started_at))
@@ -51,4 +71,12 @@ def publish_customer_360(
 def publish_product_metrics(
     lines: DataFrame, products: DataFrame, target: VersionedTable, started_at: datetime
 ) -> None:
+    """Build the product metrics from all order lines and publish them."""
     target.overwrite(build_product_metrics(lines, products, started_at), run_id=run_id_at(started_at))
+
+
+def publish_product_metrics_from(
+    totals: DataFrame, products: DataFrame, target: VersionedTable, started_at: datetime
+) -> None:
+    """Publish the product metrics from totals per item."""
+    target.overwrite(product_metrics_from(totals, products, started_at), run_id=run_id_at(started_at))

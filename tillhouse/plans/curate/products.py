@@ -1,4 +1,7 @@
-"""Product metrics: volume, revenue, profit, reach and rank within the category."""
+"""Product metrics: volume, revenue, profit, reach and rank within the category.
+
+An item has one cost and one category, so its lines are aggregated first and only the totals meet the catalogue.
+"""
 
 from datetime import datetime
 
@@ -6,48 +9,80 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
-from tillhouse.functions.numbers import mean, money_sum, percentage
+from tillhouse.functions.numbers import money_sum, percentage, ratio
 from tillhouse.operators.ranking import with_rank
-from tillhouse.schemas import MONEY, PRODUCT_METRICS
+from tillhouse.schemas import BIGINT, INT, MONEY, PRODUCT_METRICS, layout
 
 TOP_PRODUCTS = 10
 
+_ADDITIVE = layout(
+    total_sales=BIGINT,
+    total_units_sold=BIGINT,
+    total_revenue=MONEY,
+    costed_revenue=MONEY,
+    costed_units=BIGINT,
+    price_sum=MONEY,
+    priced_lines=BIGINT,
+    discount_sum=MONEY,
+    discount_lines=BIGINT,
+    unique_customers=BIGINT,
+)
+ITEM_TOTALS = layout(layout(ss_item_sk=BIGINT, last_sold_date_sk=INT), _ADDITIVE)
 
-def profit_aggregates() -> list[Column]:
-    """What `total_profit` needs of an item's lines: the amounts and units of those that have both.
 
-    An item has one cost, so its lines can be aggregated first, and only the totals meet the catalogue.
-    """
+def sales_per_item(lines: DataFrame) -> DataFrame:
+    """The sums and counts of `ITEM_TOTALS`. The costed ones cover the lines with both an amount and a quantity."""
     paid, units = F.col("ss_net_paid"), F.col("ss_quantity")
-    return [
-        F.sum(F.when(units.isNotNull(), paid)).alias("costed_revenue"),
+    return lines.groupBy("ss_item_sk").agg(
+        F.max("ss_sold_date_sk").alias("last_sold_date_sk"),
+        F.count("ss_ticket_number").alias("total_sales"),
+        F.sum(units).alias("total_units_sold"),
+        money_sum(paid).alias("total_revenue"),
+        money_sum(F.when(units.isNotNull(), paid)).alias("costed_revenue"),
         F.sum(F.when(paid.isNotNull(), units)).alias("costed_units"),
-    ]
+        money_sum("ss_sales_price").alias("price_sum"),
+        F.count("ss_sales_price").alias("priced_lines"),
+        money_sum("ss_discount_pct").alias("discount_sum"),
+        F.count("ss_discount_pct").alias("discount_lines"),
+    )
+
+
+def item_totals(sales: DataFrame, first_purchases: DataFrame) -> DataFrame:
+    """One row of `ITEM_TOTALS` per item, from any number of partial ones and a row per further buyer of an item."""
+    reach = first_purchases.groupBy("ss_item_sk").agg(F.count("*").alias("unique_customers"))
+    return (
+        sales.unionByName(reach, allowMissingColumns=True)
+        .groupBy("ss_item_sk")
+        .agg(
+            F.max("last_sold_date_sk").alias("last_sold_date_sk"),
+            *(F.sum(name).alias(name) for name in _ADDITIVE.names),
+        )
+        .fillna({"unique_customers": 0})
+    )
 
 
 def total_profit() -> Column:
-    return (F.col("costed_revenue") - F.col("costed_units") * F.col("i_wholesale_cost")).cast(MONEY)
+    """An item's profit, from its totals and its catalogue row."""
+    cost_of_goods = F.col("costed_units") * F.col("i_wholesale_cost")
+    return (F.col("costed_revenue") - cost_of_goods).cast(MONEY)
 
 
 def build_product_metrics(lines: DataFrame, products: DataFrame, curated_at: datetime) -> DataFrame:
     """One row per item that has lines, listed or not."""
-    totals = lines.groupBy("ss_item_sk").agg(
-        F.count("ss_ticket_number").alias("total_sales"),
-        F.sum("ss_quantity").alias("total_units_sold"),
-        money_sum("ss_net_paid").alias("total_revenue"),
-        mean("ss_sales_price").alias("avg_selling_price"),
-        mean("ss_discount_pct").alias("avg_discount_pct"),
-        *profit_aggregates(),
-    )
-    # Counted by itself, the distinct count shuffles two keys per purchase instead of all the sums with them.
-    reach = lines.groupBy(F.col("ss_item_sk").alias("item")).agg(
-        F.count_distinct("ss_customer_sk").alias("unique_customers")
-    )
-    metrics = (
-        totals.join(reach, F.col("ss_item_sk").eqNullSafe(F.col("item")))
-        .join(products, F.col("ss_item_sk") == F.col("i_item_sk"), "left")
-        .withColumn("total_profit", total_profit())
-        .withColumn("profit_margin_pct", percentage("total_profit", "total_revenue"))
+    # Counted by themselves, the buyers cost a shuffle of two keys per purchase instead of all the sums with them.
+    purchases = lines.select("ss_item_sk", "ss_customer_sk").dropna(subset="ss_customer_sk").distinct()
+    return product_metrics_from(item_totals(sales_per_item(lines), purchases), products, curated_at)
+
+
+def product_metrics_from(totals: DataFrame, products: DataFrame, curated_at: datetime) -> DataFrame:
+    """The product metrics from one row of `ITEM_TOTALS` per item and the current catalogue."""
+    metrics = totals.join(products, F.col("ss_item_sk") == F.col("i_item_sk"), "left").withColumns(
+        {
+            "total_profit": total_profit(),
+            "avg_selling_price": ratio("price_sum", "priced_lines"),
+            "avg_discount_pct": ratio("discount_sum", "discount_lines"),
+            "profit_margin_pct": percentage(total_profit(), "total_revenue"),
+        }
     )
     published = [name for name in PRODUCT_METRICS.names if name in metrics.columns]
     ranked = with_rank(metrics.select(published), "place", "total_revenue", "ss_item_sk", within=["i_category"])

@@ -1,17 +1,24 @@
 """The curated tables and their building blocks, run on a folder of input tables."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import RUN_START
-from tillhouse.plans.conform.customers import conform, newest_profiles
+from tillhouse.functions.dates import run_id_at, time_literal
+from tillhouse.operators.overlap import side_by_side
+from tillhouse.plans.conform.customers import conform, delivery_month, newest_profiles
 from tillhouse.plans.conform.job import processed_customers
 from tillhouse.plans.curate import buyers, job, rfm, sales
+from tillhouse.plans.curate.changes import changes_between
+from tillhouse.plans.curate.customer_360 import build_customer_360
+from tillhouse.plans.curate.incremental import BuyerTotals, ProductTotals
 from tillhouse.schemas import CUSTOMER_PROFILE
-from tillhouse.sources.scratch import materialize, materialize_with_totals, scratch_path
-from tillhouse.sources.tables import read_sales, read_table
+from tillhouse.sources.scratch import materialize, scratch_path
+from tillhouse.sources.tables import read_sales, read_table, read_tables
+
+A_MONTH_EARLIER = RUN_START - timedelta(days=31)
 
 
 def enrich_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +44,7 @@ def preferred_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all buyers by total spend, with exact rank and percentile."""
     spend = rfm.rfm_measures(read_table(spark, data_dir, "order_lines")).select("ss_customer_sk", "total_spend")
-    stored, totals = materialize_with_totals(spend, buyers=F.count("*"))
-    return buyers.with_revenue_rank(stored, totals["buyers"])
+    return buyers.with_revenue_rank(spend)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +81,49 @@ def curate_product_metrics(spark: SparkSession, data_dir: str, started_at: datet
     target = job.product_metrics_table(spark, scratch_path(spark, "product_metrics"))
     job.publish_product_metrics(*read_sales(spark, data_dir), target, started_at)
     return target.read()
+
+
+def customer_360_incremental(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
+    """Publish the customer 360 from stored buyer totals, to which only the last night's load is added."""
+    lines, products = read_sales(spark, data_dir)
+    totals = BuyerTotals(spark, scratch_path(spark, "buyer_totals"))
+    for load_id, load in _history_and_last_night(lines, started_at).items():
+        totals.merge_load(load_id, load, products)
+    customers = conform(read_table(spark, data_dir, "raw_customers"), started_at)
+    target = job.customer_360_table(spark, scratch_path(spark, "customer_360"))
+    job.publish_customer_360_from(customers, totals.read(), target, started_at)
+    return target.read()
+
+
+def product_metrics_incremental(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
+    """Publish the product metrics from stored item totals, to which only the last night's load is added."""
+    lines, products = read_sales(spark, data_dir)
+    totals = ProductTotals(spark, scratch_path(spark, "product_totals"))
+    for load_id, load in _history_and_last_night(lines, started_at).items():
+        totals.merge_load(load_id, load)
+    target = job.product_metrics_table(spark, scratch_path(spark, "product_metrics"))
+    job.publish_product_metrics_from(totals.table.read(), products, target, started_at)
+    return target.read()
+
+
+def customer_360_changes(
+    spark: SparkSession, data_dir: str, since: datetime = A_MONTH_EARLIER, started_at: datetime = RUN_START
+) -> DataFrame:
+    """List the customers whose contact details, segment or preferred category changed since an earlier moment."""
+    raw, lines, products = read_tables(spark, data_dir, "raw_customers", "order_lines", "products")
+
+    def one_row_each(deliveries: DataFrame, loaded: DataFrame, moment: datetime) -> DataFrame:
+        profiles = conform(newest_profiles(deliveries), moment)
+        return build_customer_360(profiles, loaded, products, moment, keep_ties=False)
+
+    raw_then = raw.where(F.last_day(delivery_month()) < since.date())
+    lines_then = lines.where(F.col("processed_at") <= time_literal(since))
+    then, now = side_by_side(
+        spark, lambda: one_row_each(raw_then, lines_then, since), lambda: one_row_each(raw, lines, started_at)
+    )
+    return changes_between(then, now)
+
+
+def _history_and_last_night(lines: DataFrame, started_at: datetime) -> dict[str, DataFrame]:
+    is_recent = F.col("processed_at") > time_literal(started_at - timedelta(days=1))
+    return {"history": lines.where(~is_recent), run_id_at(started_at): lines.where(is_recent)}

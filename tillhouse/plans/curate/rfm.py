@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum
-from tillhouse.operators.ranking import with_ntiles
+from tillhouse.operators.ranking import ntile_columns
 from tillhouse.sources.scratch import materialize
 
+MEASURES = ("total_orders", "total_spend", "last_purchase_date_sk")
 QUINTILES = 5
 
 # The segments, best first, each with the least total score that reaches it.
@@ -60,9 +61,14 @@ def with_segment(scored: DataFrame) -> DataFrame:
     return totalled.withColumn("rfm_segment", F.coalesce(*reached))
 
 
+def quintile_scores(buyers: DataFrame, recent_is_best: bool = False, within: Sequence[str] = ()) -> dict[str, Column]:
+    """The three scores as exact quintiles of stored RFM measures. Ties go by customer key."""
+    return ntile_columns(buyers, score_orders(recent_is_best), "ss_customer_sk", QUINTILES, within)
+
+
 def with_scores(buyers: DataFrame, recent_is_best: bool = False, within: Sequence[str] = ()) -> DataFrame:
-    """Add exact quintile scores and the segment to stored RFM measures. Ties go by customer key."""
-    return with_segment(with_ntiles(buyers, score_orders(recent_is_best), "ss_customer_sk", QUINTILES, within))
+    """Add the quintile scores and the segment to stored RFM measures."""
+    return with_segment(buyers.withColumns(quintile_scores(buyers, recent_is_best, within)))
 
 
 def score_buyers(lines: DataFrame, recent_is_best: bool = False) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.curate import rfm
 from tillhouse.plans.curate.sales import with_category
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize_with_totals
 
 PERCENTILES = (25, 50, 75, 95, 99)
 
@@ -28,9 +28,11 @@ def spend_percentiles(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def approximate_scores(lines: DataFrame) -> DataFrame:
     """RFM scores from estimated quintile boundaries: no sort is needed, and equal values score equally."""
-    buyers = materialize(rfm.rfm_measures(lines))
+    buyers, totals = materialize_with_totals(rfm.rfm_measures(lines), size=F.count("*"))
     orders = {name: _with_nulls_lowest(order) for name, order in rfm.score_orders().items()}
-    shares = [tile / rfm.QUINTILES for tile in range(1, rfm.QUINTILES)]
+    # Fewer than five buyers use only as many scores, as in the exact scoring.
+    tiles = max(min(rfm.QUINTILES, totals["size"]), 2)
+    shares = [tile / tiles for tile in range(1, tiles)]
     boundaries = buyers.agg(
         *(F.percentile_approx(order, shares, _ACCURACY).alias(name) for name, order in orders.items())
     ).first()

@@ -11,12 +11,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_from_parts
 from tillhouse.functions.text import comparable, digits, empty_to_null
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.similarity import candidate_pairs
-from tillhouse.plans.conform.customers import conform, has_plausible_age
+from tillhouse.plans.conform.customers import conform, delivery_month, has_plausible_age
 from tillhouse.plans.identity import linkage
 from tillhouse.plans.identity.clusters import MAX_ACCOUNTS_PER_CONTACT
 from tillhouse.sources.scratch import materialize, materialize_with_totals
@@ -68,10 +67,9 @@ def _records(source: DataFrame, raw: DataFrame, started_at: datetime) -> DataFra
         digits("phone").alias("phone"),
         "country",
     )
-    delivered_on = date_from_parts(F.col("year"), F.col("month"), F.lit("1"))
     from_deliveries = conform(raw, started_at).select(
         F.col("c_customer_sk").alias("customer_id"),
-        F.struct(F.lit(False).alias("is_source"), delivered_on.alias("day")).alias("trust"),
+        F.struct(F.lit(False).alias("is_source"), delivery_month().alias("day")).alias("trust"),
         F.col("c_first_name").alias("first_name"),
         F.col("c_last_name").alias("last_name"),
         F.col("c_email_address").alias("email"),

@@ -1,13 +1,14 @@
 """Carrying deletions at the source through the lake, without changing revenue."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.gates import QualityGateError
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.overlap import side_by_side
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedTable
 
@@ -40,15 +41,15 @@ def purge_customers(source: DataFrame, data: CustomerData, root: str) -> DataFra
     ingested = data.lake_customers.select("customer_id").union(data.customer_extracts.select("customer_id"))
     deleted = materialize(ingested.distinct().join(source, "customer_id", "left_anti").toDF("deleted_id"))
 
-    staged = {}
-    for name, rows in vars(_without(data, deleted)).items():
-        table = VersionedTable(source.sparkSession, f"{root}/{name}", rows.schema)
-        staged[name] = table, table.stage(rows)
-    copies = CustomerData(**{name: table.read_staged(write) for name, (table, write) in staged.items()})
-    if not _mentions(copies, deleted).isEmpty():
+    spark, purged = source.sparkSession, vars(_without(data, deleted))
+    tables = {name: VersionedTable(spark, f"{root}/{name}", rows.schema) for name, rows in purged.items()}
+    writes = side_by_side(spark, *(partial(tables[name].stage, rows) for name, rows in purged.items()))
+    staged = dict(zip(purged, writes))
+    copies = CustomerData(**{name: tables[name].read_staged(write) for name, write in staged.items()})
+    if _mentions(copies, deleted).count():
         raise QualityGateError("a deleted customer remains in the purged copies")
-    for table, write in staged.values():
-        table.publish(write)
+    for name, write in staged.items():
+        tables[name].publish(write)
 
     counts = [F.count_if(F.col("table") == name).alias(report) for name, (_, report) in _TABLES.items()]
     return _mentions(data, deleted).groupBy("customer_id").agg(*counts)

@@ -10,7 +10,7 @@ from tillhouse.plans.ingest import history, job, purge, upkeep
 from tillhouse.schemas import LAKE_CUSTOMERS, YEAR_MONTH, layout
 from tillhouse.sources.control import ControlTable, job_watermarks, last_watermark
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.sources.versioned import VersionedTable
 
 
@@ -22,8 +22,7 @@ def _empty_lake(spark: SparkSession) -> tuple[VersionedTable, ControlTable]:
 def ingest_customers(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
     """Upsert the customers changed since the last successful run into the stored table."""
     target, control = _empty_lake(spark)
-    job.adopt_customers(target, read_table(spark, data_dir, "lake_customers"))
-    control.adopt(read_table(spark, data_dir, "ingest_runs"))
+    job.adopt_ingest(target, control, *read_tables(spark, data_dir, "lake_customers", "ingest_runs"))
     job.run_ingest(lambda: read_table(spark, data_dir, "source_customers"), target, control, started_at)
     return target.read()
 
@@ -53,7 +52,7 @@ def ingest_with_lookback(
 def ingest_pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the inserts and updates that the next ingest would make, oldest change first."""
     watermark = last_watermark(read_table(spark, data_dir, "ingest_runs"), job.JOB_NAME)
-    source, stored = (read_table(spark, data_dir, name) for name in ("source_customers", "lake_customers"))
+    source, stored = read_tables(spark, data_dir, "source_customers", "lake_customers")
     return job.pending_changes(source, stored, watermark)
 
 

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import RUN_START
+from tillhouse.operators.overlap import side_by_side
 from tillhouse.plans.conform import job as conform
 from tillhouse.plans.curate import job as curate
+from tillhouse.plans.curate.incremental import BuyerTotals, ProductTotals
 from tillhouse.plans.ingest import job as ingest
 from tillhouse.schemas import CUSTOMER_EXTRACTS, INPUT_TABLES
 from tillhouse.sources.control import ControlTable
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.tables import read_dataset, read_table, table_path
+from tillhouse.sources.tables import read_dataset, read_tables, table_path
 from tillhouse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -46,7 +48,7 @@ class Inputs:
 
 
 class Lake:
-    """The four published datasets under one root, with the ingest's control table and kept batches."""
+    """The four published datasets under one root, with the state that the jobs keep between runs."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         if not root:
@@ -58,6 +60,8 @@ class Lake:
         self.processed_customers = conform.processed_customers(spark, f"{root}/processed_customers")
         self.customer_360 = curate.customer_360_table(spark, f"{root}/customer_360")
         self.product_metrics = curate.product_metrics_table(spark, f"{root}/product_metrics")
+        self.buyer_totals = BuyerTotals(spark, f"{root}/buyer_totals")
+        self.product_totals = ProductTotals(spark, f"{root}/product_totals")
 
     def run(self, inputs: Inputs, started_at: datetime, layers: Collection[str] = LAYERS) -> list[str]:
         """Run the layers in order and return those that had work to do; an error halts the run.
@@ -77,6 +81,27 @@ class Lake:
                 worked.append(name)
         return worked
 
+    def curate_load(
+        self, load_id: str, lines: DataFrame, products: DataFrame, started_at: datetime, **options: bool
+    ) -> None:
+        """Merge one load of order lines into the stored totals, and publish both curated tables from those.
+
+        The first load is the whole history. A run that stopped is repeated with the same `load_id`. The options
+        are those of `publish_customer_360_from`.
+        """
+
+        def curate_customers() -> None:
+            self.buyer_totals.merge_load(load_id, lines, products)
+            customers, totals = self.processed_customers.read(), self.buyer_totals.read()
+            curate.publish_customer_360_from(customers, totals, self.customer_360, started_at, **options)
+
+        def curate_products() -> None:
+            self.product_totals.merge_load(load_id, lines)
+            totals = self.product_totals.table.read()
+            curate.publish_product_metrics_from(totals, products, self.product_metrics, started_at)
+
+        side_by_side(self.spark, curate_customers, curate_products)
+
     def inventory(self) -> DataFrame:
         """Rows and distinct keys in every partition of the four datasets, counted from what is published."""
         month = F.concat("year", F.lit("/"), "month")
@@ -106,22 +131,22 @@ class Lake:
         return bool(conform.run_backfill(raw, self.processed_customers, started_at))
 
     def _curate(self, inputs: Inputs, started_at: datetime) -> bool:
-        has_customers = curate.is_from_run(self.customer_360, started_at)
-        if has_customers and curate.is_from_run(self.product_metrics, started_at):
-            return False
-        lines, products = inputs.read(self.spark, "order_lines"), inputs.read(self.spark, "products")
-        if not has_customers:
-            customers = self.processed_customers.read()
-            curate.publish_customer_360(customers, lines, products, self.customer_360, started_at)
-        curate.publish_product_metrics(lines, products, self.product_metrics, started_at)
-        return True
+        publishers = [
+            (self.customer_360, partial(curate.publish_customer_360, self.processed_customers.read())),
+            (self.product_metrics, curate.publish_product_metrics),
+        ]
+        pending = [(table, publish) for table, publish in publishers if not curate.is_from_run(table, started_at)]
+        if pending:
+            sales = [inputs.read(self.spark, name) for name in ("order_lines", "products")]
+            side_by_side(self.spark, *(partial(publish, *sales, table, started_at) for table, publish in pending))
+        return bool(pending)
 
 
 def run_all_layers(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
     """Run the customer layers, resume the run with curation, and list the partitions it published."""
     lake = Lake(spark, scratch_path(spark, "lake"))
-    ingest.adopt_customers(lake.ingested_customers, read_table(spark, data_dir, "lake_customers"))
-    lake.control.adopt(read_table(spark, data_dir, "ingest_runs"))
+    stored, runs = read_tables(spark, data_dir, "lake_customers", "ingest_runs")
+    ingest.adopt_ingest(lake.ingested_customers, lake.control, stored, runs)
     inputs = Inputs.in_folder(data_dir)
     lake.run(inputs, started_at, layers=("ingest", "conform"))
     lake.run(inputs, started_at)

@@ -7,7 +7,11 @@ from tillhouse.functions.numbers import money_total
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.operators.ranking import at_or_after, rows_at, same_group
 from tillhouse.plans.conform.customers import has_plausible_age
+from tillhouse.plans.curate.buyers import category_totals
+from tillhouse.plans.curate.customer_360 import buyer_summaries
+from tillhouse.plans.curate.rfm import MEASURES, with_scores
 from tillhouse.plans.curate.sales import identified
+from tillhouse.sources.scratch import materialize
 
 
 def spend_by_country_and_age(profiles: DataFrame, lines: DataFrame) -> DataFrame:
@@ -29,10 +33,19 @@ def spend_by_country_and_age(profiles: DataFrame, lines: DataFrame) -> DataFrame
     )
 
 
-def winback_audience(customer_360: DataFrame) -> DataFrame:
-    """High spenders who have not bought for long (a high r_score); per email address, the biggest of them."""
-    candidates = customer_360.where("m_score >= 4 AND r_score >= 4 AND c_email_address != ''").select(
-        "c_email_address", "c_customer_sk", "c_full_name", "total_spend", "preferred_category"
+def winback_audience(profiles: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """High spenders who have not bought for long; per email address, the biggest of them. Needs one profile per key.
+
+    The scores are those of the customer 360, where a high r_score means a purchase long ago.
+    """
+    summaries = buyer_summaries(category_totals(lines, products)).select(
+        "ss_customer_sk", *MEASURES, F.get("preferred_categories", 0).alias("preferred_category")
+    )
+    lapsed = with_scores(materialize(summaries)).where("m_score >= 4 AND r_score >= 4")
+    candidates = (
+        profiles.where(F.col("c_email_address") != "")
+        .join(lapsed, F.col("c_customer_sk") == F.col("ss_customer_sk"))
+        .select("c_email_address", "c_customer_sk", "c_full_name", "total_spend", "preferred_category")
     )
     # The complement turns the key's order around and, unlike its negative, cannot overflow.
     best_first = ["total_spend", F.bitwise_not("c_customer_sk")]
@@ -48,11 +61,13 @@ def holdout_sample(scores: DataFrame, seed: int, share: float = 0.1) -> DataFram
     buyers = identified(scores).select(
         "ss_customer_sk", "rfm_segment", F.xxhash64(F.lit(seed), "ss_customer_sk").alias("lot")
     )
-    first_held_out = rows_at(
-        buyers, ["rfm_segment"], ["lot", "ss_customer_sk"], lambda size: range(size - round(size * share), size)[:1]
-    )
+
+    def first_held_out(segment_size: int) -> list[int]:
+        held_out = round(segment_size * share)
+        return [segment_size - held_out] if held_out else []
+
     in_holdout = F.lit(False)
-    for first in first_held_out:
+    for first in rows_at(buyers, ["rfm_segment"], ["lot", "ss_customer_sk"], first_held_out):
         reached = at_or_after(F.col("lot"), F.col("ss_customer_sk"), first.lot, first.ss_customer_sk)
         in_holdout |= same_group(first, ["rfm_segment"]) & reached
     return buyers.select("ss_customer_sk", "rfm_segment", in_holdout.alias("in_holdout"))

@@ -4,14 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import every_period
-from tillhouse.functions.numbers import money_total, ratio
+from tillhouse.functions.numbers import money_or_zero, money_total, ratio
+from tillhouse.operators.totals import rollup
 from tillhouse.plans.curate.sales import dated, with_category, with_category_and_profit
 from tillhouse.sources.scratch import materialize_with_totals
 
 # Each discount band with the greatest percentage that it includes.
 DISCOUNT_BANDS = {"none": 0, "low": 10, "medium": 25, "high": 50, "clearance": 100}
 
-_PERIOD = ("i_category", "sale_year", "sale_month")
+# The rollup groups by the first none, one, two or all three of these columns, and names those levels so.
+_ROLLUP_COLUMNS = ("i_category", "sale_year", "sale_month")
+_ROLLUP_LEVELS = ["total", "category", "year", "month"]
 
 
 def revenue_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -19,26 +22,21 @@ def revenue_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
     sales = with_category_and_profit(dated(lines), products).withColumns(
         {"sale_year": F.year("sale_date"), "sale_month": F.month("sale_date")}
     )
-    months = sales.groupBy(*_PERIOD).agg(
-        F.count("*").alias("lines"), F.sum("ss_net_paid").alias("paid"), F.sum("ss_gross_profit").alias("profit")
+    groups = rollup(
+        sales,
+        _ROLLUP_COLUMNS,
+        sums={"line_count": F.lit(1), "revenue": "ss_net_paid", "gross_profit": "ss_gross_profit"},
+        distinct_counts={"tickets": "ss_ticket_number", "buyers": "ss_customer_sk"},
     )
-    sums = months.rollup(*_PERIOD).agg(
-        F.grouping_id().alias("level"), *(F.sum(name).alias(name) for name in ("lines", "paid", "profit"))
+    return groups.select(
+        F.get(F.lit(_ROLLUP_LEVELS), "depth").alias("group_level"),
+        *_ROLLUP_COLUMNS,
+        "line_count",
+        "tickets",
+        "buyers",
+        money_or_zero("revenue").alias("revenue"),
+        money_or_zero("gross_profit").alias("gross_profit"),
     )
-    parts = sums.unionByName(_distinct_counts(sales, "ss_ticket_number", "tickets"), allowMissingColumns=True)
-    parts = parts.unionByName(_distinct_counts(sales, "ss_customer_sk", "buyers"), allowMissingColumns=True)
-    group_level = F.get(F.lit(["month", "year", "category", "total"]), F.bit_count("level"))
-    return parts.groupBy(group_level.alias("group_level"), *_PERIOD).agg(
-        F.sum("lines").alias("line_count"),
-        F.zeroifnull(F.sum("tickets")).alias("tickets"),
-        F.zeroifnull(F.sum("buyers")).alias("buyers"),
-        money_total("paid").alias("revenue"),
-        money_total("profit").alias("gross_profit"),
-    )
-
-
-def _distinct_counts(sales: DataFrame, key: str, name: str) -> DataFrame:
-    return sales.rollup(*_PERIOD).agg(F.grouping_id().alias("level"), F.count_distinct(key).alias(name))
 
 
 def monthly_trend(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import AS_OF, RUN_START
 from tillhouse.plans.conform.customers import conform, newest_profiles
-from tillhouse.plans.curate.customer_360 import build_customer_360
 from tillhouse.plans.curate.rfm import score_buyers
 from tillhouse.plans.reports import assortment, audiences, behaviour, categories, growth, segments
 from tillhouse.sources.scratch import materialize, scratch_path
@@ -64,8 +63,7 @@ def winback_audience(
 ) -> DataFrame:
     """Export a mailing list of high spenders who have stopped buying, one entry per email address."""
     profiles = conform(newest_profiles(read_table(spark, data_dir, "raw_customers")), started_at)
-    customer_360 = build_customer_360(profiles, *read_sales(spark, data_dir), started_at, keep_ties=False)
-    audience = materialize(audiences.winback_audience(customer_360))
+    audience = materialize(audiences.winback_audience(profiles, *read_sales(spark, data_dir)))
     write_delimited(audience, export_to or scratch_path(spark, "winback"))
     return audience
 

@@ -12,6 +12,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def read_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The order lines and the products."""
     return read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "products")

@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,11 +85,15 @@ def _newest_version(spark: SparkSession, root: str) -> Version:
         if set(filesystem.list_below(spark, root)) - {"data", "versions"}:
             raise UnreadableTableError(f"{root} holds files but no published version")
         return Version()
+    return _load_version(spark, f"{root}/versions/{name}")
+
+
+def _load_version(spark: SparkSession, path: str) -> Version:
     try:
-        content = json.loads(filesystem.read_text(spark, f"{root}/versions/{name}"))
+        content = json.loads(filesystem.read_text(spark, path))
         return Version(**content | {"writes": [Write(**write) for write in content["writes"]]})
     except (ValueError, KeyError, TypeError) as error:
-        raise UnreadableTableError(f"{root}/versions/{name} is damaged") from error
+        raise UnreadableTableError(f"{path} is damaged") from error
 
 
 @dataclass(frozen=True)
@@ -144,10 +148,19 @@ class VersionedTable:
         writes = self.version().writes
         return self._scan(writes if partitions is None else [write.keeping(partitions) for write in writes])
 
+    def read_version(self, number: int) -> DataFrame:
+        """The rows of an earlier version, for as long as its folders are kept. Version 0 is the empty table."""
+        return self._scan(_load_version(self.spark, self._version_path(number)).writes if number else [])
+
+    def lies_in(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row belongs in one of the partitions. As a filter it keeps the others from being scanned."""
+        listed = F.from_json(F.lit(json.dumps(list(partitions))), "array<array<string>>")
+        return F.array_contains(listed, F.array(self._partition_values()))
+
     def rows_per_partition(self, rows: DataFrame) -> Counter[Partition]:
         """How many of the given rows belong in each partition."""
-        values = [empty_to_null(F.col(name).cast("string")) for name in self.partition_by]
-        return Counter({tuple(row[:-1]): row[-1] for row in rows.groupBy(values).count().collect()})
+        counts = rows.groupBy(self._partition_values()).count()
+        return Counter({tuple(partition): count for *partition, count in counts.collect()})
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         return set(self.rows_per_partition(rows))
@@ -174,8 +187,7 @@ class VersionedTable:
             writes=[write for write in writes if write.folders],
             marks=current.marks | marks,
         )
-        path = f"{self.root}/versions/{version.number:010d}.json"
-        filesystem.create_text(self.spark, path, json.dumps(asdict(version)))
+        filesystem.create_text(self.spark, self._version_path(version.number), json.dumps(asdict(version)))
 
     def overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None, **marks) -> None:
         """Publish rows in place of the given partitions, or of the whole table."""
@@ -202,6 +214,12 @@ class VersionedTable:
             unused += [self._path(write_id, folder) for folder in sorted(folders)]
         return unused
 
+    def _partition_values(self) -> list[Column]:
+        return [empty_to_null(F.col(name).cast("string")) for name in self.partition_by]
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.root}/versions/{number:010d}.json"
+
     def _path(self, write_id: str, folder: str = "") -> str:
         return f"{self.data_folder}/write_id={write_id}/{folder}".rstrip("/")
 

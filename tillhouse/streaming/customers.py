@@ -4,7 +4,7 @@ import logging
 import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.gates import require_retention
@@ -31,8 +31,9 @@ def conform_arrivals(raw: DataFrame, root: str, started_at: datetime) -> Version
     table = processed_customers(raw.sparkSession, f"{root}/customers")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        staged = table.stage(conform(batch, started_at))
-        read, written = batch.count(), table.read_staged(staged).count()
+        arrived = Observation()
+        staged = table.stage(conform(batch.observe(arrived, F.count("*").alias("rows")), started_at))
+        read, written = arrived.get["rows"], table.read_staged(staged).count()
         log.info("batch %d: %d rows read, %d written", batch_id, read, written)
         require_retention(f"batch {batch_id}", read, written)
         table.publish(staged, replacing=(), batch_id=batch_id)
