@@ -10,20 +10,25 @@ _TILE_ROWS = 256
 
 
 def lookup_join(
-    facts: DataFrame, dimension: DataFrame, fact_key: str, dimension_key: str, how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    fact_key: str,
+    dimension_key: str,
+    how: str = "left",
+    hot_keys: list | None = None,
 ) -> DataFrame:
     """Join stored facts to a dimension, as a left, inner, semi or anti join on differently named keys.
 
     A dimension within the session's broadcast limit is broadcast, and the facts do not move. Beyond it both
     sides are shuffled: the facts of the most frequent keys, and those without a key, are salted, and the
-    dimension rows of those keys are repeated for every salt. A sample only picks the keys to salt; the
-    result is the same whichever are picked.
+    dimension rows of those keys are repeated for every salt. A sample picks the keys to salt, unless they are
+    given as `hot_keys`; the result is the same whichever are picked.
     """
     matches = F.col(fact_key) == F.col(dimension_key)
     if fits_broadcast(dimension):
         return facts.join(dimension, matches, how)
     salts = shuffle_partitions(facts)
-    hot = most_frequent_keys(facts, fact_key)
+    hot = most_frequent_keys(facts, fact_key) if hot_keys is None else hot_keys
     is_hot = F.col(fact_key).isNull() | F.col(fact_key).isin(hot)
     # A retried task gets the same partition number, and so sends its rows to the same place.
     salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))

@@ -6,7 +6,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import having_keys, lookup_join
+from tillhouse.operators.overlap import side_by_side
 from tillhouse.plans.baskets.contents import Baskets, ticket_items
 from tillhouse.sources.scratch import materialize, materialize_with_totals
 
@@ -16,9 +17,12 @@ ONE_BASKET_IN = 2000
 
 def pair_affinity(baskets: Baskets, min_tickets: int = MIN_TICKETS) -> DataFrame:
     """Support, confidence in both directions and lift of every pair on at least `min_tickets` tickets."""
-    tickets = materialize(baskets.members().groupBy("item").count().where(F.col("count") >= min_tickets))
+    pairs, tickets = side_by_side(
+        baskets.narrow.sparkSession,
+        lambda: materialize(baskets.frequent_pairs(min_tickets)),
+        lambda: materialize(baskets.members().groupBy("item").count().where(F.col("count") >= min_tickets)),
+    )
     together = F.col("pair_tickets")
-    pairs = materialize(baskets.frequent_pairs(min_tickets))
     for side in ("a", "b"):
         pairs = lookup_join(pairs, tickets.toDF(side, f"tickets_{side}"), f"item_{side}", side, "inner")
     return pairs.select(
@@ -42,9 +46,9 @@ def frequent_sets(lines: DataFrame, min_tickets: int = MIN_TICKETS, one_basket_i
     rows = ticket_items(lines)
     all_baskets = rows.select("ticket").distinct().count()
     needed = max(min_tickets, ceil(all_baskets / one_basket_in))
-    item_tickets = rows.groupBy(F.col("item").alias("frequent")).agg(F.count_distinct("ticket").alias("tickets"))
-    frequent = materialize(item_tickets.where(F.col("tickets") >= needed))
-    baskets = Baskets.gather(lookup_join(rows, frequent, "item", "frequent", "left_semi"))
+    # An item is on no more tickets than lines, and lines can be counted without shuffling them.
+    common_items = materialize(rows.groupBy("item").count().where(F.col("count") >= needed))
+    baskets = Baskets.gather(having_keys(rows, common_items, "item"))
 
     pairs = materialize(baskets.frequent_pairs(needed))
     partners = pairs.groupBy("item_a").agg(F.collect_list("item_b").alias("partners"))
@@ -68,7 +72,7 @@ def frequent_sets(lines: DataFrame, min_tickets: int = MIN_TICKETS, one_basket_i
 
 
 def _whole(baskets: Baskets) -> DataFrame:
-    """One array per basket. At most `one_basket_in` times the mean basket size items can be frequent."""
+    """One array per basket. The common items number at most `one_basket_in` times a ticket's mean lines."""
     if baskets.wide is None:
         return baskets.narrow
     return baskets.narrow.union(baskets.wide.groupBy("ticket").agg(F.collect_list("item")))

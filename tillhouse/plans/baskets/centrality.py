@@ -8,13 +8,16 @@ With W the edge weights, S their sums per item and x = centrality / S, PageRank
 """
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.overlap import side_by_side
+from tillhouse.operators.skew import most_frequent_keys
 from tillhouse.plans.baskets.contents import Baskets
-from tillhouse.sources.scratch import materialize_with_totals
+from tillhouse.sources.scratch import materialize, materialize_with_totals
 
 log = logging.getLogger(__name__)
 
@@ -26,20 +29,39 @@ def product_centrality(baskets: Baskets, damping: float = DAMPING, tolerance: fl
 
     The errors of all centralities together are below `tolerance`.
     """
-    members = _linked_members(baskets)
-    items, network = materialize_with_totals(
+    ranked, neighbours = side_by_side(
+        baskets.narrow.sparkSession,
+        lambda: _page_rank(baskets, damping, tolerance),
+        lambda: materialize(baskets.neighbour_counts()),
+    )
+    return ranked.join(neighbours, F.col("node") == F.col("item")).select(
+        F.col("item").alias("ss_item_sk"), "neighbours", "strength", "centrality"
+    )
+
+
+def _page_rank(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
+    """The `strength` and `centrality` of every `node`, by conjugate gradients with one Spark write per step."""
+    members = baskets.members().where(F.col("size") > 1)
+    best_sellers = most_frequent_keys(members, "item")
+    nodes, network = materialize_with_totals(
         members.groupBy(F.col("item").alias("node")).agg(F.sum(F.col("size") - 1).alias("strength")),
         nodes=F.count("*"),
         strength=F.sum("strength"),
     )
-    x, residual, direction, image, strength = map(F.col, ("x", "residual", "direction", "image", "strength"))
-    teleport = F.lit((1 - damping) / max(network["nodes"], 1))
-    state = items.withColumns({"x": F.lit(0.0), "residual": teleport, "direction": teleport / strength})
+    if not network["nodes"]:
+        return nodes.withColumn("centrality", F.lit(0.0))
 
-    error = float(network["nodes"] > 0)
+    # The first guess, a centrality in proportion to strength, would be exact without damping.
+    x, residual, direction, image, strength = map(F.col, ("x", "residual", "direction", "image", "strength"))
+    first_residual = (1 - damping) * (1 / network["nodes"] - strength / network["strength"])
+    state = nodes.withColumns(
+        {"x": F.lit(1 / network["strength"]), "residual": first_residual, "direction": first_residual / strength}
+    )
+    error = math.inf
     while error > tolerance:
+        directed = lookup_join(members, state.select("node", "direction"), "item", "node", "inner", best_sellers)
         state, sums = materialize_with_totals(
-            _with_image(state, baskets, damping),
+            _with_image(state, directed, baskets, damping),
             curvature=F.sum(direction * image),
             residual=F.sum(residual * residual / strength),
             mixed=F.sum(residual * image / strength),
@@ -52,22 +74,14 @@ def product_centrality(baskets: Baskets, damping: float = DAMPING, tolerance: fl
         remaining = abs(sums["residual"] - 2 * step * sums["mixed"] + step**2 * sums["image"])
         state = state.withColumns({"x": x + step * direction, "residual": residual - step * image})
         state = state.withColumn("direction", residual / strength + remaining / sums["residual"] * direction)
-        error = (remaining * network["strength"]) ** 0.5 / (1 - damping)
+        error = math.sqrt(remaining * network["strength"]) / (1 - damping)
         log.info("centrality is within %.1e", error)
-
-    return state.join(baskets.neighbour_counts(), F.col("node") == F.col("item")).select(
-        F.col("item").alias("ss_item_sk"), "neighbours", "strength", (x * strength).alias("centrality")
-    )
-
-
-def _linked_members(baskets: Baskets) -> DataFrame:
-    return baskets.members().where(F.col("size") > 1)
+    return state.select("node", "strength", (x * strength).alias("centrality"))
 
 
-def _with_image(state: DataFrame, baskets: Baskets, damping: float) -> DataFrame:
-    """Add `image`, the product of (S - damping * W) and the `direction` column."""
-    valued = lookup_join(_linked_members(baskets), state.select("node", "direction"), "item", "node", "inner")
-    basket_totals = valued.groupBy("ticket").agg(F.sum("direction").alias("total"))
+def _with_image(state: DataFrame, directed: DataFrame, baskets: Baskets, damping: float) -> DataFrame:
+    """Add `image`, (S - damping * W) times the `direction`, which `directed` holds for every basket member."""
+    basket_totals = directed.groupBy("ticket").agg(F.sum("direction").alias("total"))
     received = (
         baskets.handed_to_members(basket_totals)
         .groupBy(F.col("item").alias("node"))

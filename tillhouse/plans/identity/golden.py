@@ -1,6 +1,5 @@
 """Master records: one row per person, merged from the source table and all deliveries.
 
-Records with one customer key form an account, and a delivered record without a key is an account by itself.
 Accounts that share an email address, phone number, birth date or full name are compared, a learned model
 decides which are the same person, and chains of such matches are followed to their end.
 """
@@ -8,21 +7,17 @@ decides which are the same person, and chains of such matches are followed to th
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import comparable, digits, empty_to_null
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.similarity import candidate_pairs
-from tillhouse.plans.conform.customers import conform, delivery_month, has_plausible_age
 from tillhouse.plans.identity import linkage
-from tillhouse.plans.identity.clusters import MAX_ACCOUNTS_PER_CONTACT
+from tillhouse.plans.identity.survivorship import account_values, best_values, customer_records, pooled
 from tillhouse.sources.scratch import materialize, materialize_with_totals
 
-_CONTACTS = ("email", "phone")
-_IDENTIFYING = (*_CONTACTS, "birth_date")
-_CHANGEABLE = (*_CONTACTS, "country")
+_IDENTIFYING = (*linkage.CONTACTS, "birth_date")
 
 
 @dataclass(frozen=True)
@@ -35,80 +30,34 @@ class People:
 
 def resolve_people(source: DataFrame, raw: DataFrame, started_at: datetime, min_probability: float = 0.9) -> People:
     """Link the accounts and merge each person's values. A person is named after their least account."""
-    records = materialize(_records(source, raw, started_at))
-    values = materialize(_without_placeholders(materialize(_values(records))))
-    profiles, totals = materialize_with_totals(_best_values(values, "account"), accounts=F.count("*"))
+    records = materialize(customer_records(source, raw, started_at))
+    values = account_values(records)
+    profiles, totals = materialize_with_totals(best_values(values, "account"), accounts=F.count("*"))
 
     candidates = materialize(_compare(_candidates(values, profiles), profiles))
     model = linkage.fit_linkage(candidates, _random_pairs(profiles, totals["accounts"]), totals["accounts"])
     # Members of a household share much, but not their first name.
     matches = candidates.where((model.probability() >= min_probability) & (F.col("first_name") != linkage.DIFFERENT))
     members = connected_components(matches.select("account_a", "account_b"))
-
-    def with_person(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, members, "account", "node").withColumn("person_id", F.coalesce("root", "account"))
-
-    accounts = with_person(records).groupBy("person_id", "account", "customer_id").agg(F.count("*").alias("records"))
+    linked = materialize(members.union(members.select("root", "root").distinct()).toDF("linked_account", "person_id"))
+
+    is_linked = F.col("account") == F.col("linked_account")
+    accounts = (
+        records.groupBy("account", "customer_id")
+        .agg(F.count("*").alias("records"))
+        .join(linked, is_linked, "left")
+        .select(F.coalesce("person_id", "account").alias("person_id"), "account", "customer_id", "records")
+    )
     people = accounts.groupBy("person_id").agg(
         F.min("customer_id").alias("customer_id"), F.count("*").alias("accounts"), F.sum("records").alias("records")
     )
-    merged = people.join(_best_values(with_person(values), "person_id"), "person_id", "left")
+    # Most people have a single account, whose profile is their master record already.
+    single = profiles.join(linked, is_linked, "left_anti").withColumnRenamed("account", "person_id")
+    shared = pooled(lookup_join(values, linked, "account", "linked_account", "inner"), "person_id")
+    merged = people.join(single.unionByName(best_values(shared, "person_id")), "person_id", "left")
     return People(merged.withColumn("birth_date", F.col("birth_date").cast("date")), accounts)
 
 
-def _records(source: DataFrame, raw: DataFrame, started_at: datetime) -> DataFrame:
-    """Both kinds of record in one layout, with blank and impossible values as null."""
-    from_source = source.select(
-        "customer_id",
-        F.struct(F.lit(True).alias("is_source"), F.col("updated_at").cast("date").alias("day")).alias("trust"),
-        "first_name",
-        "last_name",
-        comparable("email").alias("email"),
-        digits("phone").alias("phone"),
-        "country",
-    )
-    from_deliveries = conform(raw, started_at).select(
-        F.col("c_customer_sk").alias("customer_id"),
-        F.struct(F.lit(False).alias("is_source"), delivery_month().alias("day")).alias("trust"),
-        F.col("c_first_name").alias("first_name"),
-        F.col("c_last_name").alias("last_name"),
-        F.col("c_email_address").alias("email"),
-        F.when(has_plausible_age(), F.col("c_birth_date").cast("string")).alias("birth_date"),
-        F.col("c_birth_country").alias("birth_country"),
-    )
-    both = from_source.unionByName(from_deliveries, allowMissingColumns=True)
-    tidy = {name: empty_to_null(F.trim(F.regexp_replace(name, r"[\s\p{Z}]+", " "))) for name in linkage.FIELDS}
-    keyed = F.concat(F.lit("C"), F.lpad(F.hex("customer_id"), 16, "0"))
-    keyless = F.concat(F.lit("X"), F.md5(F.to_json(F.struct(*linkage.FIELDS))))
-    return both.withColumns(tidy).withColumn("account", F.coalesce(keyed, keyless))
-
-
-def _values(records: DataFrame) -> DataFrame:
-    """Every value that an account has had in a field, how often, and in how trusted a record."""
-    cells = records.unpivot(["account", "trust"], list(linkage.FIELDS), "field", "value").dropna(subset="value")
-    return cells.groupBy("account", "field", "value").agg(F.count("*").alias("votes"), F.max("trust").alias("trust"))
-
-
-def _without_placeholders(values: DataFrame) -> DataFrame:
-    holders = values.where(F.col("field").isin(*_CONTACTS)).groupBy("field", "value").count()
-    return values.join(holders.where(F.col("count") > MAX_ACCOUNTS_PER_CONTACT), ["field", "value"], "left_anti")
-
-
-def _best_values(values: DataFrame, owner: str) -> DataFrame:
-    """One value per owner and field.
-
-    Of contact details the source's newest is best, then the newest delivered. Of names and birth details it
-    is the one that most records give, which outvotes typing errors.
-    """
-    pooled = values.groupBy(owner, "field", "value").agg(F.sum("votes").alias("votes"), F.max("trust").alias("trust"))
-
-    def best(field: str) -> Column:
-        merit = ["trust"] if field in _CHANGEABLE else ["votes", "trust"]
-        return F.max(F.when(F.col("field") == field, F.struct(*merit, "value")))["value"].alias(field)
-
-    return pooled.groupBy(owner).agg(*map(best, linkage.FIELDS))
-
-
 def _candidates(values: DataFrame, profiles: DataFrame) -> DataFrame:
     """Pairs of accounts worth comparing, with the identifying fields in which they were found to share a value.
 
@@ -116,9 +65,10 @@ def _candidates(values: DataFrame, profiles: DataFrame) -> DataFrame:
     stands for them all. So a large group of copies gives as many pairs as it has members.
     """
     name = F.lower(F.concat_ws(" ", *linkage.NAMES))
-    names = profiles.select("account", name.alias("text"))
+    names = profiles.select(F.col("account").alias("named_account"), name.alias("text"))
     block, spelling = ["field", "value"], ["field", "value", "text"]
-    by_value = values.where(F.col("field").isin(*_IDENTIFYING)).join(names, "account").select("account", *spelling)
+    identifying = values.where(F.col("field").isin(*_IDENTIFYING))
+    by_value = lookup_join(identifying, names, "account", "named_account", "inner").select("account", *spelling)
     by_name = profiles.dropna(subset=linkage.NAMES).select("account", F.lit("name"), name, name)
     holders = materialize(by_value.union(by_name))
     firsts = materialize(holders.groupBy(spelling).agg(F.min("account").alias("first")))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 NAMES = ("first_name", "last_name")
-FIELDS = (*NAMES, "email", "phone", "country", "birth_date", "birth_country")
+CONTACTS = ("email", "phone")
+FIELDS = (*NAMES, *CONTACTS, "country", "birth_date", "birth_country")
 
 MISSING, DIFFERENT, SIMILAR, EQUAL = LEVELS = range(4)
 

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import AS_OF, MODEL_CUTOFF
+from tillhouse.operators.overlap import side_by_side
 from tillhouse.plans.models import category_fill, churn, demand, spend
 from tillhouse.plans.models.clusters import cluster_buyers
 from tillhouse.plans.models.recommendations import Recommender, count_hits
@@ -38,9 +39,11 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = M
     """Learn ten new products to offer each buyer."""
     lines, products = read_sales(spark, data_dir)
     recommender = Recommender.learn(lines, products, cutoff)
-    offers = materialize(recommender.offers())
-    hits = [count_hits(each, lines, cutoff) for each in (offers, recommender.best_sellers())]
-    log.info("offers from %s: taken up by %d buyers, best sellers by %d", cutoff, *hits)
+    offers, baseline_hits = side_by_side(
+        spark, lambda: materialize(recommender.offers()), lambda: count_hits(recommender.best_sellers(), lines, cutoff)
+    )
+    hits = count_hits(offers, lines, cutoff)
+    log.info("offers from %s: taken up by %d buyers, best sellers by %d", cutoff, hits, baseline_hits)
     return offers
 
 

@@ -49,9 +49,10 @@ class Recommender:
         shelved = on_offer.select("i_item_sk", "buyers", on_both_shelves.alias("shelf"))
         slots = materialize(with_running_total(shelved, "buyers", ["shelf", F.desc("buyers"), "i_item_sk"]))
 
-        shelves = slots.groupBy("shelf").agg(
+        shelves = slots.groupBy(F.col("shelf").alias("stocked")).agg(
             F.min("position").alias("first_slot"),
             F.max("position").alias("last_slot"),
+            F.max("buyers").alias("top_buyers"),
             F.sum("buyers").alias("shelf_buyers"),
             (F.max("grand_total") / 2).alias("all_buyers"),
         )
@@ -61,32 +62,37 @@ class Recommender:
             .groupBy("ss_customer_sk", "shelf")
             .agg(F.count("*").alias("owned"))
         )
-        return cls(history, slots, materialize(owned.join(shelves, "shelf")))
+        tastes = lookup_join(owned, materialize(shelves), "shelf", "stocked", "inner").drop("stocked")
+        return cls(history, slots, materialize(tastes))
 
     def offers(self, how_many: int = OFFERS) -> DataFrame:
         """Each buyer's best active products that somebody else bought. Scores compare within a buyer."""
-        return self._best(self.tastes, how_many)
+        reaches = _with_reach(self.tastes, how_many)
+        deepest_items = lookup_join(reaches, self.slots.select("position", "buyers"), "deepest", "position", "inner")
+        # A shelf that alone holds enough new items sets a score below which no item of any shelf can make it.
+        assured = F.when(F.col("is_enough"), F.col("weight") * F.col("buyers")).otherwise(0)
+        least_score = F.max(assured).over(Window.partitionBy("ss_customer_sk"))
+        promising = deepest_items.withColumn("least_score", least_score).where("weight * top_buyers >= least_score")
+        return self._best(promising, how_many)
 
     def best_sellers(self, how_many: int = OFFERS) -> DataFrame:
         """The baseline: the products with the most buyers that are new to each buyer."""
-        return self._best(self.tastes.where(F.col("shelf") == _ALL_ITEMS), how_many)
+        reaches = _with_reach(self.tastes.where(F.col("shelf") == _ALL_ITEMS), how_many)
+        return self._best(reaches.withColumn("least_score", F.lit(0)), how_many)
 
-    def _best(self, tastes: DataFrame, how_many: int) -> DataFrame:
-        own_taste = F.when(F.col("shelf") != _ALL_ITEMS, F.col("owned") / F.col("shelf_buyers")).otherwise(0)
-        deepest = F.least("last_slot", F.col("first_slot") + F.col("owned") + how_many - 1)
+    def _best(self, reaches: DataFrame, how_many: int) -> DataFrame:
+        """Score the items within each buyer's reach on each shelf, and rank those that are new to the buyer."""
         # A house account looks deep into every shelf, so long stretches are shared out before they are listed.
-        stretches = tastes.select(
-            "ss_customer_sk",
-            (own_taste + SHARED_TASTE / F.col("all_buyers")).alias("weight"),
-            deepest.alias("deepest"),
-            F.explode(F.sequence("first_slot", deepest, F.lit(_SLOTS_PER_ROW))).alias("start"),
-        ).repartition(shuffle_partitions(tastes), "ss_customer_sk", "start")
+        start = F.explode(F.sequence("first_slot", "deepest", F.lit(_SLOTS_PER_ROW)))
+        stretches = reaches.select("ss_customer_sk", "weight", "least_score", "deepest", start.alias("start"))
+        shared_out = stretches.repartition(shuffle_partitions(reaches), "ss_customer_sk", "start")
         slot = F.explode(F.sequence("start", F.least("deepest", F.col("start") + _SLOTS_PER_ROW - 1)))
-        items = self.slots.select("position", "i_item_sk", "buyers")
+        items, score = self.slots.select("position", "i_item_sk", "buyers"), F.col("weight") * F.col("buyers")
         candidates = (
-            lookup_join(stretches.withColumn("slot", slot), items, "slot", "position", "inner")
+            lookup_join(shared_out.withColumn("slot", slot), items, "slot", "position", "inner")
+            .where(score >= F.col("least_score"))
             .groupBy("ss_customer_sk", "i_item_sk")
-            .agg(F.max(F.col("weight") * F.col("buyers")).alias("score"))
+            .agg(F.max(score).alias("score"))
             .join(self.history.toDF("ss_customer_sk", "i_item_sk"), ["ss_customer_sk", "i_item_sk"], "left_anti")
         )
         rank = F.row_number().over(Window.partitionBy("ss_customer_sk").orderBy(F.desc("score"), "i_item_sk"))
@@ -94,6 +100,19 @@ class Recommender:
         return ranked.where(F.col("offer_rank") <= how_many)
 
 
+def _with_reach(tastes: DataFrame, how_many: int) -> DataFrame:
+    """Add the shelf's `weight` for the buyer, the `deepest` slot worth a look, and whether the shelf `is_enough`."""
+    own_taste = F.when(F.col("shelf") != _ALL_ITEMS, F.col("owned") / F.col("shelf_buyers")).otherwise(0)
+    needed = F.col("first_slot") + F.col("owned") + how_many - 1
+    return tastes.withColumns(
+        {
+            "weight": own_taste + SHARED_TASTE / F.col("all_buyers"),
+            "deepest": F.least("last_slot", needed),
+            "is_enough": needed <= F.col("last_slot"),
+        }
+    )
+
+
 def count_hits(offers: DataFrame, lines: DataFrame, cutoff: date) -> int:
     """How many buyers bought, from the cutoff on, something that they were offered."""
     later = identified(dated(lines)).where(F.col("ss_sold_date_sk") >= day_key(cutoff))
