@@ -10,7 +10,7 @@ from tests.comparison import assert_same_rows, edit_distance, executed_plan, lar
 from tests.tables import frame
 from tillhouse.operators import gates
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup_join, tiled_join
+from tillhouse.operators.joins import lookup_by, lookup_join, tiled_join
 from tillhouse.operators.merge import latest_per_key, unseen_rows, upsert
 from tillhouse.operators.overlap import side_by_side
 from tillhouse.operators.similarity import candidate_pairs, close_pairs
@@ -37,6 +37,14 @@ def test_salted_lookup_spreads_hot_and_null_keys(skewed, as_if_large):
     assert largest_task_share(lookup_join(*skewed, "fact_key", "key")) < 0.3
 
 
+def test_lookup_by_several_columns_equals_a_plain_join_and_spreads_a_hot_key(skewed, as_if_large):
+    facts, dimension = (rows.withColumn("shop", F.lit("north")) for rows in skewed)
+    facts = facts.withColumnRenamed("fact_key", "key")
+    found = lookup_by(facts, dimension, ["shop", "key"])
+    assert_same_rows(found, facts.join(dimension, ["shop", "key"]))
+    assert largest_task_share(found) < 0.3
+
+
 def test_lookup_broadcasts_a_small_dimension(skewed):
     plan = executed_plan(lookup_join(*skewed, "fact_key", "key"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
@@ -112,7 +120,9 @@ def test_gates(spark):
         gates.require_unique("table", spark.range(3).union(spark.range(2, 4)), "id")
 
 
-def test_components_follow_long_chains_and_large_stars(spark):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_components_follow_long_chains_and_large_stars(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     random = Random(3)
     nodes = random.sample(range(-5000, 5000), 1500)
     chain, star, ring = nodes[:1000], nodes[1000:1490], nodes[1490:]

@@ -152,14 +152,16 @@ def test_delimited_export_keeps_quotes_commas_and_white_space(spark, tmp_path):
     assert_same_rows(spark.read.csv(path, SCHEMA, header=True, escape='"', multiLine=True), rows)
 
 
-def test_database_read_is_parallel_complete_and_filtered_in_the_database(spark, awkward_dir):
+@pytest.mark.parametrize("sparse_keys", [False, True], ids=["by_range", "by_remainder"])
+def test_database_read_is_parallel_complete_and_filtered_in_the_database(spark, awkward_dir, sparse_keys):
     source = read_table(spark, awkward_dir, "source_customers")
-    url = "jdbc:derby:memory:shop"
+    url = f"jdbc:derby:memory:shop_{sparse_keys}"
     source.withColumn("unwanted", F.lit(1)).toDF(*map(str.upper, [*source.columns, "unwanted"])).write.jdbc(
         f"{url};create=true", "customers"
     )
     watermark = datetime(2024, 10, 10, 2, 0, 10)
-    everything = Database(url, connections=3).read(spark, "customers", SOURCE_CUSTOMERS, "customer_id")
+    database = Database(url, connections=3, sparse_keys=sparse_keys)
+    everything = database.read(spark, "customers", SOURCE_CUSTOMERS, "customer_id")
     changes = changed_since(everything, watermark)
     assert_same_rows(everything, source)
     assert_same_rows(changes, changed_since(source, watermark))

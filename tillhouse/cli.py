@@ -97,6 +97,7 @@ def _with_source(command: ArgumentParser) -> ArgumentParser:
     command.add_argument("--source", required=True, help="a JDBC URL or a Parquet path")
     command.add_argument("--table", default="customers", help="the table in the database")
     command.add_argument("--connections", type=int, default=8, help="parallel database connections")
+    command.add_argument("--sparse-keys", action="store_true", help="divide the read by remainder, not by key range")
     return command
 
 

@@ -187,4 +187,5 @@ def _open_source(spark: SparkSession, args: Namespace) -> DataFrame:
     if not args.source.startswith("jdbc:"):
         return read_dataset(spark, args.source, SOURCE_CUSTOMERS)
     credentials = {key: os.environ[name] for key, name in _CREDENTIAL_VARIABLES.items() if name in os.environ}
-    return Database(args.source, credentials, args.connections).read(spark, args.table, SOURCE_CUSTOMERS, "customer_id")
+    database = Database(args.source, credentials, args.connections, args.sparse_keys)
+    return database.read(spark, args.table, SOURCE_CUSTOMERS, "customer_id")

@@ -1,14 +1,17 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of
-passes grows with the logarithm of a chain's length, the number of edges never grows, and a node's neighbours
-are only ever aggregated, so neither long chains nor one giant component need a large task.
+passes grows with the logarithm of a chain's length and the number of edges never grows. A node's neighbours are
+aggregated and its edges salted, so neither long chains nor one giant component need a large task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.skew import most_frequent_keys
 from tillhouse.sources.scratch import materialize, materialize_with_totals
+from tillhouse.sources.sizing import fits_broadcast
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,26 +22,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
     links = materialize(ordered.where("high != low").distinct())
     while True:
-        links, outcome = materialize_with_totals(_small_star(_large_star(links)), moved=F.bool_or("moved"))
+        hubs = [] if fits_broadcast(links) else most_frequent_keys(links, F.explode(F.array("high", "low")))
+        relinked = _small_star(_large_star(links, hubs), hubs)
+        links, outcome = materialize_with_totals(relinked, moved=F.bool_or("moved"))
         if not outcome["moved"]:
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _lowest_neighbours(links: DataFrame, node_name: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(node_name)).agg(F.min("low").alias("lowest"))
+def _with_lowest_neighbour(links: DataFrame, end: str, hubs: list) -> DataFrame:
+    """Add `lowest`, the least of the lower neighbours of the named end of each edge, if it has any."""
+    lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+    return lookup_join(links, lowest, end, "node", "left", hubs)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: list) -> DataFrame:
     """Move the lower end of every edge to that end's lowest neighbour, if it has a lower one."""
-    return links.join(_lowest_neighbours(links, "end"), F.col("low") == F.col("end"), "left").select(
+    return _with_lowest_neighbour(links, "low", hubs).select(
         "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: list) -> DataFrame:
     """Link every node and all its lower neighbours to the lowest of them."""
     stays = F.col("low") == F.col("lowest")
-    relinked = links.join(_lowest_neighbours(links, "high"), "high").select(
+    relinked = _with_lowest_neighbour(links, "high", hubs).select(
         F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
         F.col("lowest").alias("low"),
         (F.col("moved") | ~stays).alias("moved"),

@@ -1,6 +1,8 @@
 """Joins that stay spread over the cluster when a few keys hold most of the rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import most_frequent_keys
@@ -27,16 +29,21 @@ def lookup_join(
     matches = F.col(fact_key) == F.col(dimension_key)
     if fits_broadcast(dimension):
         return facts.join(dimension, matches, how)
-    salts = shuffle_partitions(facts)
     hot = most_frequent_keys(facts, fact_key) if hot_keys is None else hot_keys
-    is_hot = F.col(fact_key).isNull() | F.col(fact_key).isin(hot)
-    # A retried task gets the same partition number, and so sends its rows to the same place.
-    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(F.col(dimension_key).isin(hot), salts - 1).otherwise(0)
-    repeated = dimension.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
+    salted = _salted(facts, F.col(fact_key), hot)
+    repeated = _repeated(dimension, F.col(dimension_key), hot).withColumnRenamed("_salt", "_copy")
     return salted.join(repeated, matches & (F.col("_salt") == F.col("_copy")), how).drop("_salt", "_copy")
 
 
+def lookup_by(facts: DataFrame, dimension: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """An inner `lookup_join` on several columns, which have the same names and types on both sides."""
+    if fits_broadcast(dimension):
+        return facts.join(dimension, list(columns))
+    key = F.xxhash64(*columns)
+    hot = most_frequent_keys(facts, key)
+    return _salted(facts, key, hot).join(_repeated(dimension, key, hot), [*columns, "_salt"]).drop("_salt")
+
+
 def having_keys(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs in `listed`."""
     return lookup_join(rows, listed.select(F.col(key).alias("_listed")), key, "_listed", "left_semi")
@@ -58,3 +65,14 @@ def tiled_join(left: DataFrame, right: DataFrame, on: list[str], size: str) -> D
     repeated = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     keys = [*on, size, "_tile"]
     return placed.repartition(shuffle_partitions(left), *keys).join(repeated, keys).drop("_tile")
+
+
+def _salted(facts: DataFrame, key: Column, hot: list) -> DataFrame:
+    # A retried task gets the same partition number, and so sends its rows to the same place.
+    salt = F.spark_partition_id() % shuffle_partitions(facts)
+    return facts.withColumn("_salt", F.when(key.isNull() | key.isin(hot), salt).otherwise(0))
+
+
+def _repeated(dimension: DataFrame, key: Column, hot: list) -> DataFrame:
+    last_salt = F.when(key.isin(hot), shuffle_partitions(dimension) - 1).otherwise(0)
+    return dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

@@ -100,7 +100,7 @@ def ntile_columns(
     for opener in openers:
         name = opener["_measure"]
         reached = at_or_after(measures[name], F.col(key), opener["_value"], opener[key])
-        tile[name] += (reached & same_group(opener, within)).cast("int")
+        tile[name] += (same_group(opener, within) & reached).cast("int")
     return tile
 
 

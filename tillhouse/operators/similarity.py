@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup_by
 from tillhouse.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -48,7 +49,7 @@ def candidate_pairs(texts: DataFrame, block: Sequence[str], small_block: int = S
     texts, listing its pairs is cheaper than making signatures.
     """
     sizes = texts.groupBy(*block).count().where(F.col("count") > 1)
-    sized = materialize(texts.select(*block, "text").join(sizes, list(block)))
+    sized = materialize(lookup_by(texts.select(*block, "text"), sizes, block))
     small, crowded = sized.where(F.col("count") <= small_block), sized.where(F.col("count") > small_block)
 
     listed = small.withColumnRenamed("text", "one").join(small.select(*block, F.col("text").alias("other")), [*block])

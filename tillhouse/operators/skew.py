@@ -1,17 +1,17 @@
 """Finding the keys whose rows are too many for one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MAX_KEYS = 100
 _SAMPLE_SHARE = 0.01
 
 
-def most_frequent_keys(rows: DataFrame, key: str, min_rows: int = 0) -> list:
+def most_frequent_keys(rows: DataFrame, key: Column | str, min_rows: int = 0) -> list:
     """Up to a hundred of the commonest non-null keys that seem to have `min_rows` rows or more.
 
     They are judged from a sample, so use them only to choose how work is divided, never for what it computes.
     """
-    sampled = rows.select(key).sample(_SAMPLE_SHARE, seed=0).dropna()
-    counts = sampled.groupBy(key).count().where(F.col("count") >= min_rows * _SAMPLE_SHARE)
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(_MAX_KEYS)]
+    sampled = rows.select(key).toDF("key").sample(_SAMPLE_SHARE, seed=0).dropna()
+    counts = sampled.groupBy("key").count().where(F.col("count") >= min_rows * _SAMPLE_SHARE)
+    return [row.key for row in counts.orderBy(F.desc("count")).take(_MAX_KEYS)]

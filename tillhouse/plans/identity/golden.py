@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_by, lookup_join
 from tillhouse.operators.similarity import candidate_pairs
 from tillhouse.plans.identity import linkage
 from tillhouse.plans.identity.survivorship import account_values, best_values, customer_records, pooled
@@ -73,7 +73,7 @@ def _candidates(values: DataFrame, profiles: DataFrame) -> DataFrame:
     holders = materialize(by_value.union(by_name))
     firsts = materialize(holders.groupBy(spelling).agg(F.min("account").alias("first")))
 
-    namesakes = holders.join(firsts, spelling).where("account != first").select("field", "account", "first")
+    namesakes = lookup_by(holders, firsts, spelling).where("account != first").select("field", "account", "first")
     others = (
         candidate_pairs(firsts, block)
         .join(firsts.toDF(*block, "text_a", "account"), [*block, "text_a"])

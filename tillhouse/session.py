@@ -2,12 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Settings that are fixed when the session starts.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a skewed join even when the step after it then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs add no classes of their own, and without a class loader per session generated code is reused.
@@ -16,7 +13,24 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+DEFAULTS = {
+    # Split a skewed join even when the step after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A sketch per category and month fits in a task's memory, so the lines need not be sorted for it.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # No stream may forget a row, so its state lives on disk and only the changes are checkpointed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session; sizing (master, memory, shuffle partitions) is left to the cluster's own settings."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
