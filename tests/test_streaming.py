@@ -12,7 +12,8 @@ from tillhouse.sources.tables import read_table
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.sqlspec import statement
 from tillhouse.streaming import customers, orders, totals
-from tillhouse.streaming.batches import landed_files
+from tillhouse.streaming.batches import landed_files, run_until_caught_up
+from tillhouse.streaming.replay import Feed, replay
 
 
 @pytest.fixture
@@ -88,3 +89,33 @@ def test_a_crash_right_after_publishing_doubles_nothing(spark, small_dir, delive
         deliver(job, first)
     expected = run_sql(statement(result), small_dir)
     assert_same_rows(deliver(job, second).select(expected.column_names), expected)
+
+
+@pytest.mark.parametrize("files", [1, 7])
+def test_a_replay_brings_every_row_once_in_several_batches_with_one_stop(spark, tmp_path, files):
+    rows, path, sittings = spark.range(100, numPartitions=files), str(tmp_path / "table"), []
+    rows.write.parquet(path)
+
+    def note_batches(stream, root):
+        sittings.append([])
+        run_until_caught_up(stream.writeStream.foreachBatch(lambda batch, _: sittings[-1].append(batch.count())), root)
+
+    feed = Feed.of(spark, path, rows.schema)
+    replay(note_batches, feed)
+    assert list(map(len, sittings)) == [1, 2] and sum(map(sum, sittings)) == 100
+    assert (feed.folder == path) == (files > 1)
+
+
+def test_a_purchase_meets_its_account_change_whichever_arrives_first(spark, tmp_path):
+    def matches(changes, purchases):
+        streams = []
+        for name, schema, rows in (("changes", CUSTOMER_EXTRACTS, changes), ("lines", ORDER_LINES, purchases)):
+            frame(spark, schema, rows).write.parquet(str(tmp_path / name), mode="append")
+            streams.append(landed_files(spark, str(tmp_path / name), schema))
+        flagged = orders.flag_orders_after_updates(*streams, str(tmp_path))
+        return sorted((row.customer_id, row.days_after) for row in flagged.collect())
+
+    changes = [customer(key, "2024-01-01T23:00", extracted_at=NOW) for key in (1, 2)]
+    purchases = [line(1, paid="100", day="2024-01-04"), line(2, paid="100"), line(2, paid="100", day="2024-01-05")]
+    assert matches(changes[:1], purchases[1:]) == []
+    assert matches(changes, purchases) == [(1, 3), (2, 0)]

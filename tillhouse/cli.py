@@ -4,6 +4,8 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
+from inspect import getdoc
+from textwrap import indent
 
 from pyspark.sql import SparkSession
 
@@ -82,7 +84,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     if args.command == "list":
         for name, function in named_queries().items():
-            print(f"{name:32} {function.__doc__}")
+            print(name, indent(getdoc(function), "    "), sep="\n", end="\n\n")
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)

@@ -68,7 +68,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: list[str], size: str) -> D
 
 
 def _salted(facts: DataFrame, key: Column, hot: list) -> DataFrame:
-    # A retried task gets the same partition number, and so sends its rows to the same place.
+    # Unlike a random salt, the partition number is the same when a task is retried, so no row is lost or doubled.
     salt = F.spark_partition_id() % shuffle_partitions(facts)
     return facts.withColumn("_salt", F.when(key.isNull() | key.isin(hot), salt).otherwise(0))
 

@@ -20,24 +20,39 @@ from tillhouse.sources.versioned import VersionedTable
 
 
 def source_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the source with the stored customers month by month, to find partitions that need reloading."""
+    """Find the months in which the stored customers have drifted from the source.
+
+    One row per month of last change, with the rows that match in every column, those found on one side only, and
+    the difference in lifetime value.
+    """
     source = read_table(spark, data_dir, "source_customers")
     return ingest.reconcile_with_source(source, read_table(spark, data_dir, "lake_customers"))
 
 
 def ingest_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each past batch's outcome and how many customers were new, updated, reread or out of order."""
+    """Show what each past ingest run really brought.
+
+    One row per kept batch, with the run's status, its longest lag, and its customers counted as new, updated, read
+    again, or older than a version already seen.
+    """
     extracts = read_table(spark, data_dir, "customer_extracts")
     return ingest.audit_runs(extracts, read_table(spark, data_dir, "ingest_runs"))
 
 
 def raw_customer_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of every raw delivery."""
+    """Make a shifted or emptied field in a delivery visible before it is conformed.
+
+    One row per delivery and column, with its nulls, blanks, distinct values, range of lengths and commonest value.
+    """
     return profile_columns(read_table(spark, data_dir, "raw_customers"), YEAR_MONTH.names, POSITIONAL_FIELDS.names)
 
 
 def order_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the order lines into a clean table and a quarantine, and return the quarantine with its reasons."""
+    """Separate the order lines that would distort the curated figures from the sound ones.
+
+    Both kinds are published, and the faulty ones returned with every rule that they break: no ticket, date or
+    amount, an unknown item, an impossible discount, or a wrong anonymous flag.
+    """
     root = scratch_path(spark, "validated")
     clean = VersionedTable(spark, f"{root}/clean", ORDER_LINES)
     quarantine = VersionedTable(spark, f"{root}/quarantine", order_lines.QUARANTINED_LINES)
@@ -46,13 +61,21 @@ def order_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the customer and item keys that would drop or multiply curated rows, with the revenue at stake."""
+    """Find the keys on which the curated joins lose or double revenue.
+
+    One row per buyer without a profile, customer with several profiles, and item missing from the catalogue, with
+    the lines and revenue concerned.
+    """
     lines, products = read_sales(spark, data_dir)
     return order_lines.audit_join_keys(lines, read_table(spark, data_dir, "raw_customers"), products)
 
 
 def curated_revenue_reconciliation(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
-    """Build both curated tables and explain every cent by which their revenue differs from the order lines'."""
+    """Prove that the two curated tables account for all revenue, and fail if they do not.
+
+    A single row: the revenue in the lines and in each table, and the anonymous, unknown and repeated buyers that
+    explain why the customer 360 differs.
+    """
     lines, products = read_sales(spark, data_dir)
     customers = conform(read_table(spark, data_dir, "raw_customers"), started_at)
     customer_360, product_metrics = side_by_side(
@@ -64,21 +87,36 @@ def curated_revenue_reconciliation(spark: SparkSession, data_dir: str, started_a
 
 
 def late_order_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how lines that arrived late changed each day's revenue after it was first reported."""
+    """Explain why a day's revenue is no longer what was first reported.
+
+    One row per sale day and late load that added to it, with the day's revenue before and after. A line is due the
+    day after its sale.
+    """
     return late_restatements(read_table(spark, data_dir, "order_lines"))
 
 
 def order_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each nightly load with the same weekday's earlier ones, to find missing, short and doubled loads."""
+    """Notice a nightly load of order lines that is missing, cut short or doubled.
+
+    One row per night, with its size, the median of the same weekday in the eight weeks before, and a verdict.
+    """
     return judge_loads(read_table(spark, data_dir, "order_lines"))
 
 
 def profile_source_mismatches(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
-    """List the names and email addresses in which a customer's newest profile contradicts the source system."""
+    """Find where the deliveries and the source system disagree about a customer.
+
+    One row per customer and name or email field in which the newest profile differs by more than case and outer
+    spaces.
+    """
     profiles = conform(newest_profiles(read_table(spark, data_dir, "raw_customers")), started_at)
     return master_data.profile_mismatches(read_table(spark, data_dir, "source_customers"), profiles)
 
 
 def product_margin_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the products with a missing price or cost, an outdated margin, or sales that lose money."""
+    """Tell the category managers which catalogue entries need attention.
+
+    One row per product with a missing price or cost, a cost above its price, an outdated margin, or sales that lose
+    money.
+    """
     return master_data.audit_margins(*read_sales(spark, data_dir))

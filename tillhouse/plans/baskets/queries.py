@@ -8,15 +8,27 @@ from tillhouse.sources.tables import read_table
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find products bought on the same ticket, with support, confidence and lift, for cross-selling."""
+    """Find what to suggest alongside each product.
+
+    One row per pair of items that share at least five tickets, with the confidence in both directions and the lift
+    over chance.
+    """
     return affinity.pair_affinity(Baskets.gather(ticket_items(read_table(spark, data_dir, "order_lines"))))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all sets of products, of any size, that are often bought together, as candidates for bundles."""
+    """Find groups of products that could be sold as a bundle.
+
+    One row per set of two or more items, however many, that is on at least five tickets and on at least one in
+    2,000.
+    """
     return affinity.frequent_sets(read_table(spark, data_dir, "order_lines"))
 
 
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the products that anchor shopping baskets by their PageRank among items bought together."""
+    """Find the products around which baskets are built, and which should never be out of stock.
+
+    One row per item that was bought with another: its distinct partners, the tickets shared with them, and its
+    PageRank in that network.
+    """
     return centrality.product_centrality(Baskets.gather(ticket_items(read_table(spark, data_dir, "order_lines"))))

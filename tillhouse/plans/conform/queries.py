@@ -15,7 +15,11 @@ from tillhouse.sources.versioned import Partition, VersionedTable
 def conform_customers(
     spark: SparkSession, data_dir: str, year: str = "2024", month: str = "1", started_at: datetime = RUN_START
 ) -> DataFrame:
-    """Name, clean and publish one monthly delivery, read from a catalog table, if it passes the gates."""
+    """Turn one month's raw delivery in a catalog table into processed customers.
+
+    Every raw row gives one row with named columns, a tidied email and country, full name, birth date and age, and
+    no login. Nothing is published unless the delivery passes the quality gates.
+    """
     target = job.processed_customers(spark, scratch_path(spark, "processed"))
     with registered(spark, table_path(data_dir, "raw_customers")) as source_table:
         job.run_conform(source_table, target, year, month, started_at)
@@ -25,7 +29,11 @@ def conform_customers(
 def conform_backfill(
     spark: SparkSession, data_dir: str, redelivered: Partition = ("2024", "1"), started_at: datetime = RUN_START
 ) -> DataFrame:
-    """Conform all deliveries into one table in two sittings, then conform a redelivered month again."""
+    """Fill the processed customers from every delivery there is.
+
+    The backfill is taken in two sittings, of which the second finds for itself what is missing. The `redelivered`
+    month is then conformed again, replacing only its own partition. Returns the whole table.
+    """
     raw = read_table(spark, data_dir, "raw_customers")
     target = job.processed_customers(spark, scratch_path(spark, "processed"))
     job.run_backfill(raw, target, started_at, at_most=2)
@@ -36,7 +44,11 @@ def conform_backfill(
 
 
 def conform_quality_gates(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
-    """Quarantine keyless rows, publish the deliveries that pass the gates, and report on each."""
+    """Keep deliveries with too many keyless rows out of the processed customers.
+
+    Rows without a customer key go to a quarantine, and the rest of a delivery is published if it is at least 95% of
+    it. One row per delivery, with its counts and the verdict of each gate.
+    """
     root = scratch_path(spark, "gated")
     return job.publish_passing_deliveries(
         read_table(spark, data_dir, "raw_customers"),
@@ -47,7 +59,11 @@ def conform_quality_gates(spark: SparkSession, data_dir: str, started_at: dateti
 
 
 def load_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse delivered text lines into a new raw catalog table, quarantining the malformed ones."""
+    """Load deliveries that arrive as '|'-separated text into a new raw catalog table.
+
+    One row per line that has 18 fields with integers where they belong. Every other line goes to a quarantine,
+    unchanged and with the reason.
+    """
     root = scratch_path(spark, "deliveries")
     quarantine = VersionedTable(spark, f"{root}/quarantine", files.QUARANTINED_LINES)
     table_name = unused_name("raw_customers")

@@ -16,6 +16,7 @@ from tillhouse.plans.curate.buyers import CATEGORY_TOTALS, category_totals, comb
 from tillhouse.plans.curate.products import ITEM_TOTALS, item_totals, sales_per_item
 from tillhouse.plans.curate.sales import identified
 from tillhouse.schemas import BIGINT, TEXT, layout
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -43,9 +44,10 @@ class ProductTotals:
         if (earlier := _loads_before(self.table, load_id)) is None:
             return False
         first_purchases = VersionedTable(self.spark, f"{self.root}/first_purchases", _FIRST_PURCHASES, ["load_id"])
-        purchases = identified(lines).select("ss_item_sk", "ss_customer_sk")
-        new_purchases = unseen_rows(purchases, first_purchases.read({(each,) for each in earlier}))
-        first_purchases.overwrite(new_purchases.withColumn("load_id", F.lit(load_id)), [(load_id,)])
+        purchases = identified(lines).select("ss_item_sk", "ss_customer_sk").distinct()
+        if earlier:
+            purchases = unseen_rows(materialize(purchases), first_purchases.read({(each,) for each in earlier}))
+        first_purchases.overwrite(purchases.withColumn("load_id", F.lit(load_id)), [(load_id,)])
 
         sales = self.table.read().unionByName(sales_per_item(lines), allowMissingColumns=True)
         self.table.overwrite(item_totals(sales, first_purchases.read([(load_id,)])), loads=[*earlier, load_id])

@@ -22,43 +22,71 @@ A_MONTH_EARLIER = RUN_START - timedelta(days=31)
 
 
 def enrich_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach product attributes and gross profit to every order line."""
+    """Give analysts the order lines together with their products and gross profit.
+
+    Every line is kept. Profit is the amount paid less the wholesale cost of the units, and like the product's
+    columns it is null for an unlisted item.
+    """
     return sales.enrich(*read_sales(spark, data_dir))
 
 
 def customer_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute all ten order statistics per buyer."""
+    """Sum up each buyer's lines: how many, how much, how profitable, how varied and when.
+
+    One row per customer key, with all anonymous lines as one buyer. An order is a line, not a ticket.
+    """
     return buyers.order_stats(buyers.category_totals(*read_sales(spark, data_dir)))
 
 
 def customer_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each buyer's spend by category, with each category's rank and share."""
+    """Show how each buyer's spend divides among the categories.
+
+    One row per buyer and category bought, with its rank among that buyer's categories and its share of their total.
+    """
     return buyers.category_shares(buyers.category_totals(*read_sales(spark, data_dir)))
 
 
 def preferred_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the category on which each buyer spends most, keeping ties."""
+    """Name each buyer's favourite category, by spend.
+
+    One row per buyer, or several where categories tie for first place. Unlisted items form the null category, which
+    can win too.
+    """
     return buyers.preferred_categories(buyers.category_totals(*read_sales(spark, data_dir)))
 
 
 def customer_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all buyers by total spend, with exact rank and percentile."""
+    """Put all buyers in order of what they have spent.
+
+    One row per buyer. Equal spends share a rank, and the percentile runs from 0 for the biggest spender to 1.
+    """
     spend = rfm.rfm_measures(read_table(spark, data_dir, "order_lines")).select("ss_customer_sk", "total_spend")
     return buyers.with_revenue_rank(spend)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and segment every buyer as the customer 360 does, where the most recent get r_score 1."""
+    """Segment the buyers by recency, frequency and spend, as the customer 360 does.
+
+    One row per buyer with three quintile scores, their sum and its segment. Here the most recent buyers get r_score
+    1, and anonymous lines count as one buyer.
+    """
     return rfm.score_buyers(read_table(spark, data_dir, "order_lines"))
 
 
 def rfm_scores_recent_best(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score buyers in the usual sense: the most recent score highest, and anonymous lines are left out."""
+    """Segment the buyers by the textbook RFM scores, for campaigns that should favour recent buyers.
+
+    Like `rfm_scores`, but the most recent buyers get r_score 5 and anonymous lines play no part.
+    """
     return rfm.score_buyers(sales.identified(read_table(spark, data_dir, "order_lines")), recent_is_best=True)
 
 
 def curate_customer_360(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
-    """Store all deliveries as processed customers, then build and publish the customer 360 from them."""
+    """Publish everything known about a customer in one row: profile, orders, segment, rank and preference.
+
+    All deliveries are first stored as processed customers. There is a row for every profile and preferred category,
+    so repeated profiles and tied categories repeat a customer. Partitioned by segment.
+    """
     root = scratch_path(spark, "lake")
     processed = processed_customers(spark, f"{root}/processed_customers")
     processed.overwrite(conform(read_table(spark, data_dir, "raw_customers"), started_at))
@@ -68,7 +96,11 @@ def curate_customer_360(spark: SparkSession, data_dir: str, started_at: datetime
 
 
 def customer_360_current(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
-    """Publish a customer 360 with one row per customer: its newest profile and a single preferred category."""
+    """Publish a customer 360 that can be joined on its key without multiplying rows.
+
+    One row per customer, from their newest delivery and with the first by name of any tied categories. The key is
+    checked to be unique before readers see the table.
+    """
     newest = conform(newest_profiles(read_table(spark, data_dir, "raw_customers")), started_at)
     profiles = materialize(newest.select(CUSTOMER_PROFILE.names))
     target = job.customer_360_table(spark, scratch_path(spark, "customer_360"))
@@ -77,14 +109,22 @@ def customer_360_current(spark: SparkSession, data_dir: str, started_at: datetim
 
 
 def curate_product_metrics(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
-    """Build and publish each product's volume, revenue, profit, margin, reach and rank in its category."""
+    """Publish how well each product sells, and where it stands in its category.
+
+    One row per item that has lines, listed or not: sales, units, revenue, profit, margin, mean price and discount,
+    distinct buyers and rank by revenue. Partitioned by category.
+    """
     target = job.product_metrics_table(spark, scratch_path(spark, "product_metrics"))
     job.publish_product_metrics(*read_sales(spark, data_dir), target, started_at)
     return target.read()
 
 
 def customer_360_incremental(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
-    """Publish the customer 360 from stored buyer totals, to which only the last night's load is added."""
+    """Publish the customer 360 without reading the history of order lines every night.
+
+    Totals per buyer and category are stored from the history once, and the last night's load is added to them. The
+    rows are those of `curate_customer_360`.
+    """
     lines, products = read_sales(spark, data_dir)
     totals = BuyerTotals(spark, scratch_path(spark, "buyer_totals"))
     for load_id, load in _history_and_last_night(lines, started_at).items():
@@ -96,7 +136,11 @@ def customer_360_incremental(spark: SparkSession, data_dir: str, started_at: dat
 
 
 def product_metrics_incremental(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
-    """Publish the product metrics from stored item totals, to which only the last night's load is added."""
+    """Publish the product metrics without reading the history of order lines every night.
+
+    Totals per item are stored from the history once, and the last night's load is added to them. The rows are those
+    of `curate_product_metrics`.
+    """
     lines, products = read_sales(spark, data_dir)
     totals = ProductTotals(spark, scratch_path(spark, "product_totals"))
     for load_id, load in _history_and_last_night(lines, started_at).items():
@@ -109,7 +153,11 @@ def product_metrics_incremental(spark: SparkSession, data_dir: str, started_at:
 def customer_360_changes(
     spark: SparkSession, data_dir: str, since: datetime = A_MONTH_EARLIER, started_at: datetime = RUN_START
 ) -> DataFrame:
-    """List the customers whose contact details, segment or preferred category changed since an earlier moment."""
+    """Tell a campaign tool which customers to update, instead of sending it the whole customer 360.
+
+    The 360 is built from the months delivered and the lines loaded by `since`, and compared with today's. One row
+    per customer who is new, or whose name, email, preferred flag, segment or preferred category differs.
+    """
     raw, lines, products = read_tables(spark, data_dir, "raw_customers", "order_lines", "products")
 
     def one_row_each(deliveries: DataFrame, loaded: DataFrame, moment: datetime) -> DataFrame:

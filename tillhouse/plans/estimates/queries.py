@@ -10,27 +10,43 @@ from tillhouse.sources.versioned import VersionedTable
 
 
 def approx_product_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each product's number of distinct buyers, the costliest figure in the product metrics."""
+    """Get each product's reach without the shuffle that an exact distinct count needs.
+
+    One row per item, with its exact sales and an estimate of its buyers whose standard error is 1.6% at most.
+    """
     return buyers.buyers_per_product(read_table(spark, data_dir, "order_lines"))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per category and month, and estimate monthly and trailing-year buyers from them."""
+    """Track each category's active buyers, without ever rereading a finished month.
+
+    A small sketch of the buyers is stored per category and month. One row for each, with the estimated buyers of
+    that month and of the twelve that end with it.
+    """
     summaries = VersionedTable(spark, scratch_path(spark, "buyer_summaries"), buyers.MONTHLY_SUMMARIES)
     summaries.overwrite(buyers.monthly_summaries(*read_sales(spark, data_dir)))
     return buyers.active_buyers(summaries.read())
 
 
 def approx_category_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of the amount paid per line in each category."""
+    """Show what a typical and an unusually large line is worth in each category, without sorting the lines.
+
+    One row per category with five percentiles of the amount paid, each off by a thousandth of its lines at most.
+    """
     return quantiles.spend_percentiles(*read_sales(spark, data_dir))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score buyers from approximate quintile boundaries; equal buyers score equally."""
+    """Segment a customer base so large that sorting it is not worth the cost.
+
+    Like `rfm_scores`, but from estimated quintile boundaries. Buyers with equal figures always get equal scores.
+    """
     return quantiles.approximate_scores(read_table(spark, data_dir, "order_lines"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customers and products that are on at least 1% of the order lines, with estimated counts."""
+    """Spot house accounts and best sellers, which distort averages and skew joins.
+
+    One row per customer or item that is on about 1% of the order lines or more, with an estimate of how many.
+    """
     return hot_keys(read_table(spark, data_dir, "order_lines"), ["ss_customer_sk", "ss_item_sk"])

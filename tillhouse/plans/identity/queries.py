@@ -12,16 +12,28 @@ from tillhouse.sources.tables import read_table
 
 
 def customer_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of customer keys with the same birth date and country and nearly the same name."""
+    """Find customers who were probably registered twice with a typing error.
+
+    One row per pair of keys whose deliveries show the same birth date and country, and names at most two edits
+    apart. No such pair is missed.
+    """
     return near_duplicates(read_table(spark, data_dir, "raw_customers"))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the accounts that a chain of shared email addresses or phone numbers connects."""
+    """Group accounts into people or households by their contact details.
+
+    One row per account, with the least account and the size of the cluster that chains of shared email addresses
+    and phone numbers lead to. A value that more than ten accounts hold links nobody.
+    """
     return identity_clusters(read_table(spark, data_dir, "source_customers"))
 
 
 def golden_customer_records(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
-    """Learn which source and delivered records are one person, and merge their best values into one row."""
+    """Build one master record per person from the source table and all deliveries.
+
+    Which accounts are one person is learned from the data, without labels. Each row has the person's least customer
+    key, how many accounts and records went into it, and the best value of every field.
+    """
     source = read_table(spark, data_dir, "source_customers")
     return resolve_people(source, read_table(spark, data_dir, "raw_customers"), started_at).records

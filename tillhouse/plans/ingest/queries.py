@@ -20,7 +20,11 @@ def _empty_lake(spark: SparkSession) -> tuple[VersionedTable, ControlTable]:
 
 
 def ingest_customers(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
-    """Upsert the customers changed since the last successful run into the stored table."""
+    """Bring the stored customers up to date without reading the whole source.
+
+    The rows stamped after the start of the last successful run replace all stored rows of their customers. Everyone
+    else stays as stored, even if deleted at the source. Returns the whole table.
+    """
     target, control = _empty_lake(spark)
     job.adopt_ingest(target, control, *read_tables(spark, data_dir, "lake_customers", "ingest_runs"))
     job.run_ingest(lambda: read_table(spark, data_dir, "source_customers"), target, control, started_at)
@@ -28,7 +32,11 @@ def ingest_customers(spark: SparkSession, data_dir: str, started_at: datetime =
 
 
 def ingest_first_load(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
-    """Run the ingest with no target and no control table yet, which loads the whole source and creates both."""
+    """Start a lake from nothing: the first run creates the customer table and the control table.
+
+    One row per source customer that is stamped later than the start of 1900. Rows without a stamp are left to the
+    full synchronisation.
+    """
     target, control = _empty_lake(spark)
     job.run_ingest(lambda: read_table(spark, data_dir, "source_customers"), target, control, started_at)
     return target.read()
@@ -40,7 +48,11 @@ def ingest_with_lookback(
     started_at: datetime = RUN_START,
     lookback: timedelta = timedelta(hours=48),
 ) -> DataFrame:
-    """Run the ingest from a margin before the newest stored change, to catch late commits and equal stamps."""
+    """Ingest with a safety margin, for sources whose transactions commit late or whose clock is off.
+
+    Reading starts `lookback` before the newest stored change, not at the last run's start. Rows that are read again
+    replace themselves. Returns the whole table.
+    """
     target, control = _empty_lake(spark)
     job.adopt_customers(target, read_table(spark, data_dir, "lake_customers"))
     job.run_ingest(
@@ -50,19 +62,30 @@ def ingest_with_lookback(
 
 
 def ingest_pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the inserts and updates that the next ingest would make, oldest change first."""
+    """Preview the next ingest without publishing anything.
+
+    One row per changed customer, oldest change first, marked as an insert or an update.
+    """
     watermark = last_watermark(read_table(spark, data_dir, "ingest_runs"), job.JOB_NAME)
     source, stored = read_tables(spark, data_dir, "source_customers", "lake_customers")
     return job.pending_changes(source, stored, watermark)
 
 
 def control_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where each ingest job must resume, ignoring its failed runs."""
+    """Show operations where each ingest job stands.
+
+    One row per job: the time from which its next run will read, how its last run ended, and how many runs have
+    failed since one last moved that time.
+    """
     return job_watermarks(read_table(spark, data_dir, "ingest_runs"))
 
 
 def lake_repair_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the outdated and repeated rows that partition overwrites left in the stored customers."""
+    """Clean up a customer table in which earlier overwrites left several rows per customer.
+
+    One row per customer, the one that was stored last, with the number of others removed. Partitions that become
+    empty disappear, and readers see the old table until the repair is complete.
+    """
     schema = layout(LAKE_CUSTOMERS, YEAR_MONTH)
     table = VersionedTable(spark, scratch_path(spark, "customers"), schema, YEAR_MONTH.names, scattered=True)
     table.append(read_table(spark, data_dir, "lake_customers").withColumns(year_month("updated_at")))
@@ -70,14 +93,21 @@ def lake_repair_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_sync_with_deletes(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
-    """Merge the whole source into the stored customers, catching deletes and edits that left no stamp."""
+    """Catch what a watermark cannot see: deleted customers, and edits that did not touch `updated_at`.
+
+    One row per customer in the source or the lake, with the action taken. Deleted customers keep their last values
+    and are only marked.
+    """
     table = VersionedTable(spark, scratch_path(spark, "customers"), LAKE_CUSTOMERS)
     table.append(read_table(spark, data_dir, "lake_customers"))
     return upkeep.sync_table(table, read_table(spark, data_dir, "source_customers"), started_at).read()
 
 
 def lake_restore_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 7, 1)) -> DataFrame:
-    """Rebuild the stored customers as they stood at an earlier moment, from the kept batches."""
+    """Recover from a bad load by rebuilding the customer table as it stood at `moment`.
+
+    One row per customer, from the last batch that held it among the runs that had succeeded by then.
+    """
     extracts = read_table(spark, data_dir, "customer_extracts")
     target = job.ingested_customers(spark, scratch_path(spark, "restored"))
     target.overwrite(upkeep.customers_as_of(extracts, read_table(spark, data_dir, "ingest_runs"), moment))
@@ -85,7 +115,11 @@ def lake_restore_as_of(spark: SparkSession, data_dir: str, moment: datetime = da
 
 
 def purge_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the profiles of customers deleted at the source and make their order lines anonymous."""
+    """Honour deletions at the source throughout the lake, while keeping revenue intact.
+
+    Copies of the customer tables are published without those customers, and a copy of the order lines with theirs
+    made anonymous. One row per deleted customer, with the rows affected in each table.
+    """
     data = purge.CustomerData(
         lake_customers=read_table(spark, data_dir, "lake_customers"),
         customer_extracts=read_table(spark, data_dir, "customer_extracts"),
@@ -97,12 +131,20 @@ def purge_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the customer dimension with validity periods, despite late and repeated versions."""
+    """Publish a slowly changing dimension, so that past events can meet the customer as they were then.
+
+    One row per customer and period in which email, phone, country and segment stayed the same. A period ends where
+    the next begins, and the current one has no end.
+    """
     table = VersionedTable(spark, scratch_path(spark, "history"), history.CUSTOMER_PERIODS)
     table.overwrite(history.validity_periods(read_table(spark, data_dir, "customer_extracts")))
     return table.read()
 
 
 def customer_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List which customer field changed when, with its old and new value."""
+    """Answer when a customer's name, contact details or segment were edited, and from what to what.
+
+    One row per version and field that differs from the version before it. Versions are ordered by when they were
+    made, not by when they arrived.
+    """
     return history.field_changes(read_table(spark, data_dir, "customer_extracts"))

@@ -143,7 +143,11 @@ class Lake:
 
 
 def run_all_layers(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
-    """Run the customer layers, resume the run with curation, and list the partitions it published."""
+    """Run a whole night on a new lake, and take stock of what it published.
+
+    The run is stopped before curation and then resumed, which skips the finished layers. One row per dataset and
+    partition, with its rows and distinct keys as read back.
+    """
     lake = Lake(spark, scratch_path(spark, "lake"))
     stored, runs = read_tables(spark, data_dir, "lake_customers", "ingest_runs")
     ingest.adopt_ingest(lake.ingested_customers, lake.control, stored, runs)

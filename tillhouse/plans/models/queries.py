@@ -17,26 +17,41 @@ log = logging.getLogger(__name__)
 
 
 def customer_behaviour_clusters(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Learn five customer groups from recency, frequency and spend."""
+    """Let the data suggest five groups of buyers, in place of the fixed RFM thresholds.
+
+    One row per known buyer, with their recency, orders, spend and k-means group; group 0 spends least.
+    """
     return cluster_buyers(read_table(spark, data_dir, "order_lines"), as_of)
 
 
 def churn_scores(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
-    """Learn how likely each buyer is to buy nothing in the next 90 days."""
+    """Tell whom a retention campaign should reach first.
+
+    One row per buyer known at the `cutoff`: the predicted chance that they buy nothing in the 90 days from it, and
+    whether that came true.
+    """
     scores = materialize(churn.score_churn(read_table(spark, data_dir, "order_lines"), cutoff))
     log.info("churn from %s: area under the ROC curve %.3f", cutoff, churn.area_under_roc(scores))
     return scores
 
 
 def customer_spend_forecast(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
-    """Learn what each buyer will spend in the next 90 days."""
+    """Value each customer by what they will spend, not by what they have spent.
+
+    One row per buyer known at the `cutoff`: their spend in the 90 days before it, and the predicted and actual
+    spend in the 90 days from it.
+    """
     forecast = spend.forecast_spend(read_table(spark, data_dir, "order_lines"), cutoff)
     log.info("spend from %s: mean absolute errors %s", cutoff, spend.mean_absolute_errors(forecast))
     return forecast
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
-    """Learn ten new products to offer each buyer."""
+    """Choose products to offer each buyer that they have not bought yet.
+
+    Ten ranked rows per buyer known at the `cutoff`, or as many as there are active products that only others have
+    bought.
+    """
     lines, products = read_sales(spark, data_dir)
     recommender = Recommender.learn(lines, products, cutoff)
     offers, baseline_hits = side_by_side(
@@ -48,14 +63,21 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = M
 
 
 def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn categories from product names and prices, to fill missing ones and flag doubtful ones."""
+    """Suggest a category for uncategorised products, and a second opinion for all others.
+
+    One row per product, with the category that the names and prices of the other products point to, and the
+    confidence in it.
+    """
     predictions = materialize(category_fill.predict_categories(read_table(spark, data_dir, "products")))
     log.info("categories: leave-one-out accuracy %s", category_fill.accuracy(predictions))
     return predictions
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
-    """Forecast each category's daily units four weeks ahead, next to what sold."""
+    """Plan stock with a forecast of the units that each category will sell.
+
+    One row per category and day of the four weeks from the `cutoff`, with the predicted and the actual units.
+    """
     forecast = demand.forecast_demand(*read_sales(spark, data_dir), cutoff)
     log.info("demand from %s: absolute errors %s", cutoff, demand.absolute_errors(forecast))
     return forecast.drop("baseline_units")

@@ -16,44 +16,74 @@ QUARTER_ENDS = (date(2023, 12, 31), date(2024, 3, 31), date(2024, 6, 30), date(2
 
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the size and value of each RFM segment, including customers who never bought."""
+    """Show how many customers each RFM segment holds and how much of the spend is theirs.
+
+    One row per segment, over the customers that have a profile. Those who never bought form the null segment.
+    """
     customers = conform(read_table(spark, data_dir, "raw_customers"), RUN_START)
     return segments.segment_summary(customers, score_buyers(read_table(spark, data_dir, "order_lines")))
 
 
 def rfm_segment_migration(spark: SparkSession, data_dir: str, quarter_ends: Sequence[date] = QUARTER_ENDS) -> DataFrame:
-    """Rescore buyers at each quarter's end and count how many moved between segments."""
+    """Show how buyers flow between the RFM segments from quarter to quarter.
+
+    Buyers are scored on the lines sold up to each of the `quarter_ends`. One row per later quarter end and pair of
+    segments; new buyers come from the null segment.
+    """
     return segments.segment_migration(read_table(spark, data_dir, "order_lines"), quarter_ends)
 
 
 def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which categories each RFM segment buys, and how far that departs from the overall mix."""
+    """Show which categories to promote to which RFM segment.
+
+    One row per segment and category. A `mix_index` above 1 means that the segment spends a larger share there than
+    all known buyers do.
+    """
     return segments.category_mix(*read_sales(spark, data_dir))
 
 
 def customer_ticket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute order count, basket size, order value and time between orders from whole tickets."""
+    """Describe each known buyer by visits to the till, where the customer 360 counts lines.
+
+    One row per buyer: tickets, their mean size and value, the dearest one, and the median and longest gap between
+    days with a ticket.
+    """
     return behaviour.ticket_stats(read_table(spark, data_dir, "order_lines"))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report retention and revenue of buyers grouped by the month of their first purchase."""
+    """Show how long the buyers won in each month keep coming back, and what they bring in.
+
+    One row per month of first purchase and later month in which any of those buyers were active.
+    """
     return behaviour.cohort_retention(read_table(spark, data_dir, "order_lines"))
 
 
 def customer_rolling_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute point-in-time recency, frequency and spend for every day on which a customer bought."""
+    """Provide features that describe a buyer on a given day without knowing anything later.
+
+    One row per known buyer and sale day: spend that day, over 90 days and to date, active days in those 90, and
+    days since the sale before.
+    """
     return behaviour.rolling_spend(read_table(spark, data_dir, "order_lines"))
 
 
 def revenue_by_segment_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report monthly revenue by the source segment that each customer had when the sale was made."""
+    """Credit revenue to the source segment that the buyer was in at the time, not the one they are in now.
+
+    One row per month and segment. Anonymous lines, and those sold before a buyer's first known version, are shown
+    as having none.
+    """
     lines = read_table(spark, data_dir, "order_lines")
     return behaviour.revenue_by_segment_at_sale(lines, read_table(spark, data_dir, "customer_extracts"))
 
 
 def country_age_spend(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
-    """Report customers, buyers and spend by birth country and age band, with subtotals and a grand total."""
+    """Describe the customer base by country of birth and decade of age.
+
+    Customers, buyers and spend for each pair of the two, for each by itself, and in all. Everyone counts once, with
+    their newest profile.
+    """
     profiles = conform(newest_profiles(read_table(spark, data_dir, "raw_customers")), started_at)
     return audiences.spend_by_country_and_age(profiles, read_table(spark, data_dir, "order_lines"))
 
@@ -61,7 +91,11 @@ def country_age_spend(spark: SparkSession, data_dir: str, started_at: datetime =
 def winback_audience(
     spark: SparkSession, data_dir: str, started_at: datetime = RUN_START, export_to: str | None = None
 ) -> DataFrame:
-    """Export a mailing list of high spenders who have stopped buying, one entry per email address."""
+    """Export the mailing list for a campaign to win back good customers who stay away.
+
+    They are in the top two fifths by spend and the bottom two by recency. One row per email address, for its
+    biggest spender; the list is also written to `export_to` as comma-separated files.
+    """
     profiles = conform(newest_profiles(read_table(spark, data_dir, "raw_customers")), started_at)
     audience = materialize(audiences.winback_audience(profiles, *read_sales(spark, data_dir)))
     write_delimited(audience, export_to or scratch_path(spark, "winback"))
@@ -69,50 +103,86 @@ def winback_audience(
 
 
 def campaign_holdout_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Draw a repeatable random tenth of every RFM segment as the control group of a campaign."""
+    """Set a control group aside, so that the effect of a campaign can be measured in every segment.
+
+    One row per known buyer. A tenth of each RFM segment is marked at random, and the same `seed` marks the same
+    buyers.
+    """
     return audiences.holdout_sample(score_buyers(read_table(spark, data_dir, "order_lines")), seed)
 
 
 def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report revenue, profit, tickets and buyers by category, year and month, with subtotals."""
+    """Feed a revenue report that drills from the grand total down to category, year and month.
+
+    One row per group at each of those four levels, with lines, revenue, gross profit, and exact counts of distinct
+    tickets and buyers.
+    """
     return categories.revenue_rollup(*read_sales(spark, data_dir))
 
 
 def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a gap-free monthly revenue series per category, with moving average and yearly growth."""
+    """Chart how each category's revenue develops.
+
+    One row per category and month, months without sales included, with the three-month average and the growth on
+    the same month a year earlier.
+    """
     return categories.monthly_trend(*read_sales(spark, data_dir))
 
 
 def discount_band_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how quantity, profit and loss-making lines vary with the depth of discount in each category."""
+    """Show whether deeper discounts pay in each category.
+
+    One row per category and band of discount, with its lines, the loss-making ones among them, mean quantity,
+    revenue and gross profit.
+    """
     return categories.profit_by_discount_band(*read_sales(spark, data_dir))
 
 
 def monthly_category_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten best sellers of each category in each month, with their rank in the month before."""
+    """Publish each category's monthly best-seller chart.
+
+    One row per month and item ranked tenth or better by revenue, ties included, with the rank that it had the month
+    before.
+    """
     return assortment.monthly_top_products(*read_sales(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class products as A, B or C by their place in cumulative revenue."""
+    """Tell the few products that bring most of the revenue from the long tail.
+
+    One row per item with positive revenue, best first. Class A fills the first 80% of all revenue, B the next 15%,
+    and C the rest.
+    """
     return assortment.abc_classes(read_table(spark, data_dir, "order_lines"))
 
 
 def dormant_products(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """List the active products that never sold or have not sold for 90 days."""
+    """Find candidates for delisting, which the product metrics miss because they cover only what sold.
+
+    One row per active product without a sale in the 90 days before `as_of`, with its last sale if it had any.
+    """
     return assortment.dormant_products(*read_sales(spark, data_dir), as_of)
 
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how often each product is returned, and flag those that stand out in their category."""
+    """Find the products that come back more often than chance explains.
+
+    One row per item, with its share of lines that are returns, its category's share, and whether it stands out.
+    """
     return assortment.return_rates(*read_sales(spark, data_dir))
 
 
 def customer_revenue_bridge(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Explain each quarter's revenue by the buyers who were new, returned, grew, shrank or lapsed."""
+    """Explain each quarter's change in revenue by what the buyers did.
+
+    One row per finished quarter and movement: new, returned, grew, shrank, steady or lapsed.
+    """
     return growth.revenue_bridge(read_table(spark, data_dir, "order_lines"), as_of)
 
 
 def category_price_volume_mix(spark: SparkSession, data_dir: str, year: int = AS_OF.year - 1) -> DataFrame:
-    """Split each category's yearly change in revenue into the effects of volume, mix, price and range."""
+    """Explain each category's change in revenue on the year before.
+
+    One row per category, with the effects of volume, mix, price and range, which add up to that change.
+    """
     return growth.price_volume_mix(*read_sales(spark, data_dir), year)

@@ -8,10 +8,15 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.versioned import VersionedTable
 
+FILES_PER_BATCH = 10_000
 
-def landed_files(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+def landed_files(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH, named: str = "*"
+) -> DataFrame:
+    """The Parquet files that arrive in a folder and match the pattern `named`, as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder, pathGlobFilter=named)
 
 
 def run_until_caught_up(writer: DataStreamWriter, root: str) -> None:

@@ -75,7 +75,7 @@ def track_segment_changes(extracts: DataFrame, root: str) -> VersionedTable:
         years = {(year,) for (year,) in table.version().partitions() if int(year) >= first_year}
 
         arrived = versions.read_staged(staged).select("customer_id").distinct()
-        changes = segment_changes(having_keys(versions.read(), arrived, "customer_id"))
+        changes = segment_changes(materialize(having_keys(versions.read(), arrived, "customer_id")))
         renewed = changes.withColumn("year", F.year("changed_at")).where(F.col("year") >= first_year)
         others = lacking_keys(table.read(years), arrived, "customer_id")
         table.overwrite(others.unionByName(renewed), years, batch_id=batch_id)

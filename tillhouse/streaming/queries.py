@@ -1,4 +1,8 @@
-"""The streaming jobs, fed by a replay of a folder of input tables. Each returns its final table as read back."""
+"""The streaming jobs, fed by a replay of a folder of input tables.
+
+Each reads its whole input in several batches, stops once and resumes, and returns its final table as read back.
+No result depends on the order in which rows arrive.
+"""
 
 from datetime import datetime
 from functools import partial
@@ -6,58 +10,83 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import RUN_START
-from tillhouse.schemas import TILL_FIELDS
-from tillhouse.sources.tables import read_table
+from tillhouse.schemas import INPUT_TABLES, TILL_FIELDS
+from tillhouse.sources.tables import read_table, table_path
 from tillhouse.streaming import customers, orders, totals
 from tillhouse.streaming.replay import Feed, replay
 
 
-def _order_loads(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(read_table(spark, data_dir, "order_lines"), "processed_at")
-
-
-def _ingest_batches(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(read_table(spark, data_dir, "customer_extracts"), "extracted_at")
-
-
 def stream_conform_customers(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
-    """Conform raw customer files as they land and append them to the processed table exactly once."""
-    deliveries = Feed(read_table(spark, data_dir, "raw_customers"), "col0")
-    return replay(partial(customers.conform_arrivals, started_at=started_at), deliveries).read()
+    """Clean delivery files as they land, so that nobody waits for the nightly conform.
+
+    Every raw row gives one processed customer. The later parts of a delivery add to its partition.
+    """
+    job = partial(customers.conform_arrivals, started_at=started_at)
+    return replay(job, _feed(spark, data_dir, "raw_customers")).read()
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the customer table current from changed rows, never letting a late old version win."""
-    return replay(customers.keep_customers_current, _ingest_batches(spark, data_dir)).read()
+    """Hold each customer's newest version while changes arrive in any order.
+
+    One row per customer: the one changed last and, among equal stamps, read last. The table is partitioned by
+    the month of that change.
+    """
+    return replay(customers.keep_customers_current, _feed(spark, data_dir, "customer_extracts")).read()
 
 
 def stream_segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track customers moving between source segments, from changes that arrive out of order."""
-    table = replay(customers.track_segment_changes, _ingest_batches(spark, data_dir))
+    """Report who moves between the source's segments, and who gains or loses premium status by it.
+
+    One row per move. A version that turns up late corrects the moves that were reported without it.
+    """
+    table = replay(customers.track_segment_changes, _feed(spark, data_dir, "customer_extracts"))
     return table.read().select(customers.SEGMENT_CHANGES.names)
 
 
 def stream_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each buyer's recency, frequency and spend up to date as order lines arrive."""
-    return replay(totals.keep_customer_stats, _order_loads(spark, data_dir))
+    """Maintain running order figures per buyer between the nightly curations.
+
+    One row per buyer, the anonymous one included: lines, spend, units, and first and last sale day.
+    """
+    return replay(totals.keep_customer_stats, _feed(spark, data_dir, "order_lines"))
 
 
 def stream_daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily revenue and profit per category, correcting past days for late lines."""
+    """Maintain the daily trading figures of each category.
+
+    One row per sale day and category, with lines, units, revenue and gross profit. A late line counts for the
+    day on which it was sold.
+    """
     job = partial(totals.keep_daily_revenue, products=read_table(spark, data_dir, "products"))
-    return replay(job, _order_loads(spark, data_dir)).read()
+    return replay(job, _feed(spark, data_dir, "order_lines")).read()
 
 
 def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each order line on once, dropping copies that come in the same or any later load."""
-    return replay(orders.drop_copies, _order_loads(spark, data_dir)).read().select(TILL_FIELDS.names)
+    """Keep a till line that is loaded several times from being counted several times.
+
+    One row per distinct line. Lines are copies if they differ in nothing but the time of their load.
+    """
+    table = replay(orders.drop_copies, _feed(spark, data_dir, "order_lines"))
+    return table.read().select(TILL_FIELDS.names)
 
 
 def stream_purchase_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each customer's spells of buying, which end after more than 30 days without a purchase."""
-    return replay(orders.track_spells, _order_loads(spark, data_dir)).read().select(orders.SPELLS.names)
+    """Follow the stretches in which each known buyer keeps coming back within 30 days.
+
+    One row per spell, open or over, with its first and last day, lines and spend.
+    """
+    table = replay(orders.track_spells, _feed(spark, data_dir, "order_lines"))
+    return table.read().select(orders.SPELLS.names)
 
 
 def stream_orders_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag large purchases made right after an account was opened or edited."""
-    return replay(orders.flag_orders_after_updates, _ingest_batches(spark, data_dir), _order_loads(spark, data_dir))
+    """Flag possible account takeovers: a line of 100 or more within three days of a change to the account.
+
+    One row per change, ticket and sale day, whichever of the two streams brings its part first.
+    """
+    feeds = (_feed(spark, data_dir, name) for name in ("customer_extracts", "order_lines"))
+    return replay(orders.flag_orders_after_updates, *feeds)
+
+
+def _feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
+    return Feed.of(spark, table_path(data_dir, name), INPUT_TABLES[name])

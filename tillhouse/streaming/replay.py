@@ -1,37 +1,57 @@
 """Feeding stored tables through a streaming job, to fill its tables with history or to rehearse it."""
 
 from collections.abc import Callable
-from typing import NamedTuple, TypeVar
+from dataclasses import dataclass
+from math import ceil
+from typing import TypeVar
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tillhouse.sources.filesystem import literal_path
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.streaming.batches import landed_files
+from tillhouse.streaming.batches import FILES_PER_BATCH, landed_files
 
 Result = TypeVar("Result")
 
+_BATCHES_AFTER_TRIAL = 2
 
-class Feed(NamedTuple):
-    """A table to replay. Rows with the same value in `load_column` arrive together."""
 
-    rows: DataFrame
-    load_column: str
+@dataclass(frozen=True)
+class Feed:
+    """A folder of Parquet files that is read as a stream."""
 
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    file_names: list[str]
 
-def replay(job: Callable[..., Result], *feeds: Feed, waves: int = 3) -> Result:
-    """Land every row once, in several waves, and call `job(*streams, root)` after each. Returns its last result.
+    @classmethod
+    def of(cls, spark: SparkSession, path: str, schema: StructType) -> "Feed":
+        """The table at `path`, read where it lies. One with too few files for several batches is cut up first."""
+        rows, least_files = spark.read.schema(schema).parquet(path), 1 + _BATCHES_AFTER_TRIAL
+        files = rows.inputFiles()
+        if len(files) < least_files:
+            path = scratch_path(spark, "landing")
+            rows.write.option("maxRecordsPerFile", ceil(rows.count() / least_files)).parquet(path)
+            files = spark.read.schema(schema).parquet(path).inputFiles()
+        return cls(spark, path, schema, [unquote(file.rpartition("/")[2]) for file in files])
 
-    The job stops between waves and resumes from its checkpoint. Loads are dealt to the waves by hash, so they
-    arrive out of order.
+    def first_file(self) -> DataFrame:
+        return landed_files(self.spark, self.folder, self.schema, named=literal_path(min(self.file_names)))
+
+    def all_files(self) -> DataFrame:
+        per_batch = ceil(max(len(self.file_names) - 1, 1) / _BATCHES_AFTER_TRIAL)
+        return landed_files(self.spark, self.folder, self.schema, min(per_batch, FILES_PER_BATCH))
+
+
+def replay(job: Callable[..., Result], *feeds: Feed) -> Result:
+    """Pass every row once through `job(*streams, root)`, in several batches, and return the job's last result.
+
+    The job is first tried on one file of each feed, so that a mistake shows early. It then stops, and resumes
+    from its checkpoint with the remaining files.
     """
-    spark = feeds[0].rows.sparkSession
-    root = scratch_path(spark, "stream")
-    for wave in range(waves):
-        streams = []
-        for place, (rows, load_column) in enumerate(feeds):
-            folder = f"{root}/landing-{place}"
-            rows.where(F.pmod(F.xxhash64(load_column), F.lit(waves)) == wave).write.parquet(folder, mode="append")
-            streams.append(landed_files(spark, folder, rows.schema))
-        result = job(*streams, root)
-    return result
+    root = scratch_path(feeds[0].spark, "stream")
+    job(*(feed.first_file() for feed in feeds), root)
+    return job(*(feed.all_files() for feed in feeds), root)
