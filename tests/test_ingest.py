@@ -27,7 +27,7 @@ def lake(spark, tmp_path):
 
 def ingest(lake, rows, started_at, **options):
     source = frame(lake.spark, SOURCE_CUSTOMERS, rows)
-    return run_ingest(lambda: source, lake.ingested_customers, lake.control, started_at, **options)
+    return run_ingest(lambda _: source, lake.ingested_customers, lake.control, started_at, **options)
 
 
 def stored(table, *columns):

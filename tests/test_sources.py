@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, executed_plan
 from tests.tables import frame
 from tillhouse.plans.ingest.job import changed_since
-from tillhouse.schemas import BIGINT, SOURCE_CUSTOMERS, TEXT, SchemaError, layout
+from tillhouse.schemas import BIGINT, SOURCE_CUSTOMERS, TEXT, TIME, SchemaError, layout
 from tillhouse.sources import filesystem
 from tillhouse.sources.catalog import expose, unused_name
 from tillhouse.sources.database import Database
@@ -162,13 +162,28 @@ def test_database_read_is_parallel_complete_and_filtered_in_the_database(spark,
     watermark = datetime(2024, 10, 10, 2, 0, 10)
     database = Database(url, connections=3, sparse_keys=sparse_keys)
     everything = database.read(spark, "customers", SOURCE_CUSTOMERS, "customer_id")
-    changes = changed_since(everything, watermark)
+    changes = database.read(spark, "customers", SOURCE_CUSTOMERS, "customer_id", {"updated_at": watermark})
     assert_same_rows(everything, source)
     assert_same_rows(changes, changed_since(source, watermark))
     plan = executed_plan(changes)
     assert "numPartitions=3" in plan and "*GreaterThan(UPDATED_AT" in plan and "UNWANTED" not in plan
 
 
+def test_database_times_do_not_depend_on_the_zone_of_the_reading_jvm(spark):
+    schema, url = layout(ID=BIGINT, SEEN=TIME), "jdbc:derby:memory:times"
+    rows = frame(spark, schema, [(1, datetime(2024, 1, 1, 2)), (2, datetime(2024, 1, 1, 2, 0, 0, 1))])
+    zones = spark._jvm.java.util.TimeZone
+    own_zone = zones.getDefault()
+    try:
+        zones.setDefault(zones.getTimeZone("UTC"))
+        rows.write.jdbc(f"{url};create=true", "visits")
+        zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
+        later = Database(url).read(spark, "visits", schema, "ID", {"SEEN": datetime(2024, 1, 1, 2)})
+        assert_same_rows(later, rows.where("ID = 2"))
+    finally:
+        zones.setDefault(own_zone)
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_only_they_are_discarded(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     (part, *_) = materialize(spark.range(3)).inputFiles()

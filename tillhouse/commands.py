@@ -2,6 +2,7 @@
 
 import os
 from argparse import Namespace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -183,9 +184,10 @@ def _read(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
     return read_dataset(spark, _location(args, name), INPUT_TABLES[name])
 
 
-def _open_source(spark: SparkSession, args: Namespace) -> DataFrame:
+def _open_source(spark: SparkSession, args: Namespace, watermark: datetime | None = None) -> DataFrame:
     if not args.source.startswith("jdbc:"):
         return read_dataset(spark, args.source, SOURCE_CUSTOMERS)
     credentials = {key: os.environ[name] for key, name in _CREDENTIAL_VARIABLES.items() if name in os.environ}
     database = Database(args.source, credentials, args.connections, args.sparse_keys)
-    return database.read(spark, args.table, SOURCE_CUSTOMERS, "customer_id")
+    later_than = {"updated_at": watermark} if watermark else None
+    return database.read(spark, args.table, SOURCE_CUSTOMERS, "customer_id", later_than)

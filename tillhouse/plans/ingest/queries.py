@@ -27,7 +27,7 @@ def ingest_customers(spark: SparkSession, data_dir: str, started_at: datetime =
     """
     target, control = _empty_lake(spark)
     job.adopt_ingest(target, control, *read_tables(spark, data_dir, "lake_customers", "ingest_runs"))
-    job.run_ingest(lambda: read_table(spark, data_dir, "source_customers"), target, control, started_at)
+    job.run_ingest(lambda _: read_table(spark, data_dir, "source_customers"), target, control, started_at)
     return target.read()
 
 
@@ -38,7 +38,7 @@ def ingest_first_load(spark: SparkSession, data_dir: str, started_at: datetime =
     full synchronisation.
     """
     target, control = _empty_lake(spark)
-    job.run_ingest(lambda: read_table(spark, data_dir, "source_customers"), target, control, started_at)
+    job.run_ingest(lambda _: read_table(spark, data_dir, "source_customers"), target, control, started_at)
     return target.read()
 
 
@@ -55,9 +55,7 @@ def ingest_with_lookback(
     """
     target, control = _empty_lake(spark)
     job.adopt_customers(target, read_table(spark, data_dir, "lake_customers"))
-    job.run_ingest(
-        lambda: read_table(spark, data_dir, "source_customers"), target, control, started_at, lookback
-    )
+    job.run_ingest(lambda _: read_table(spark, data_dir, "source_customers"), target, control, started_at, lookback)
     return target.read()
 
 

@@ -122,8 +122,13 @@ class Lake:
     def _ingest(self, inputs: Inputs, started_at: datetime) -> bool:
         if self.control.has_succeeded(started_at):
             return False
-        open_source = partial(inputs.read, self.spark, "source_customers")
-        ingest.run_ingest(open_source, self.ingested_customers, self.control, started_at, extracts=self.extracts)
+        ingest.run_ingest(
+            lambda _: inputs.read(self.spark, "source_customers"),
+            self.ingested_customers,
+            self.control,
+            started_at,
+            extracts=self.extracts,
+        )
         return True
 
     def _conform(self, inputs: Inputs, started_at: datetime) -> bool:
