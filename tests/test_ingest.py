@@ -102,6 +102,11 @@ def test_lookback_catches_a_late_commit_and_its_watermark_never_recedes(lake):
     assert lake.control.newest_change() == datetime(2024, 1, 5, 12)
 
 
+def test_lookback_from_a_placeholder_stamp_stops_at_the_start_of_the_calendar(spark, lake):
+    adopt_customers(lake.ingested_customers, frame(spark, LAKE_CUSTOMERS, [customer(1, "0001-01-01")]))
+    assert ingest(lake, [customer(2, "2024-01-05")], NOW, lookback=HOUR).watermark == datetime.min
+
+
 def test_the_control_table_is_compacted_without_losing_records(lake, monkeypatch):
     monkeypatch.setattr(control, "_COMPACT_AFTER_WRITES", 2)
     for hours in range(5):

@@ -102,6 +102,11 @@ def test_equal_buyers_share_a_cluster(spark):
     assert {row.cluster_id for row in cluster_buyers(lines, AS_OF).collect()} == {0}
 
 
+def test_fewer_buyers_than_groups_get_one_each(spark):
+    lines = frame(spark, ORDER_LINES, [line(0, paid="1", day="2024-06-01"), line(1, paid="9")])
+    assert dict(cluster_buyers(lines, AS_OF).select("ss_customer_sk", "cluster_id").collect()) == {0: 0, 1: 1}
+
+
 def test_offers_are_taken_up_more_than_best_sellers(spark, medium_dir):
     lines, products = read_sales(spark, medium_dir)
     model = Recommender.learn(lines, products, MODEL_CUTOFF)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import comparable, names_that_hold
+from tillhouse.functions.text import comparable, empty_to_null, names_that_hold
 from tillhouse.plans.curate.products import sales_per_item, total_profit
+from tillhouse.schemas import YEAR_MONTH
 
 # The fields that both the source system and the deliveries hold, under the name that each gives them.
 SHARED_FIELDS = {"first_name": "c_first_name", "last_name": "c_last_name", "email": "c_email_address"}
@@ -19,9 +20,10 @@ def profile_mismatches(source: DataFrame, profiles: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("field_name"), F.col(name).alias("source_value"), F.col(twin).alias("profile_value"))
         for name, twin in SHARED_FIELDS.items()
     ]
+    delivery = [empty_to_null(name).alias(name) for name in YEAR_MONTH.names]
     return (
         source.join(profiles, F.col("customer_id") == F.col("c_customer_sk"))
-        .select("customer_id", F.inline(F.array(comparisons)), "updated_at", "year", "month")
+        .select("customer_id", F.inline(F.array(comparisons)), "updated_at", *delivery)
         .where(comparable("source_value") != comparable("profile_value"))
     )
 

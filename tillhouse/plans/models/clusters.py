@@ -33,7 +33,8 @@ def cluster_buyers(lines: DataFrame, as_of: date, groups: int = 5, seed: int = 0
     scales = zip(axes, overall["means"], overall["spreads"])
     standardised = [(axis - mean) / (spread or 1) for axis, mean, spread in scales]
     points = buyers.withColumn("features", array_to_vector(F.array(standardised)))
-    model = KMeans(k=groups, seed=seed, maxIter=100, tol=0.01).fit(points)
+    # The block solver fails when there are fewer distinct points than groups.
+    model = KMeans(k=groups, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: centres[cluster][-1])
     cluster_id = F.get(F.lit([by_spend.index(cluster) for cluster in range(len(centres))]), "prediction")
