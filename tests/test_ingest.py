@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.tables import NOW, customer, frame
 from tillhouse.operators.gates import QualityGateError
-from tillhouse.plans.ingest import purge, upkeep
+from tillhouse.plans.ingest import job, purge, upkeep
 from tillhouse.plans.ingest.job import adopt_customers, pending_changes, run_ingest, with_change_type
 from tillhouse.plans.layers import Lake
 from tillhouse.schemas import LAKE_CUSTOMERS, SOURCE_CUSTOMERS
@@ -85,6 +85,17 @@ def test_a_run_that_dies_before_its_record_is_repeated_without_doubling(lake, mo
     assert stored(lake.ingested_customers) == [(1,)] and outcomes(lake) == [("SUCCESS", 1)]
 
 
+def test_a_retry_with_the_same_start_leaves_one_record_and_one_batch(lake, monkeypatch, configure):
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    skipped_in_new_york = datetime(2024, 3, 10, 2, 30, 0, 250)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(job, "upsert_into", fail)
+        ingest(lake, [customer(1, "2024-01-05")], skipped_in_new_york, extracts=lake.extracts)
+    ingest(lake, [customer(1, "2024-01-06")], skipped_in_new_york, extracts=lake.extracts)
+    assert outcomes(lake) == [("SUCCESS", 1)]
+    assert stored(lake.extracts, "updated_at", "extracted_at") == [(1, datetime(2024, 1, 6), skipped_in_new_york)]
+
+
 def test_a_damaged_target_fails_the_run(lake):
     ingest(lake, [customer(1, "2024-01-05")], NOW)
     for part in Path(lake.ingested_customers.root).rglob("*.parquet"):

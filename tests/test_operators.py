@@ -10,9 +10,9 @@ from tests.comparison import assert_same_rows, edit_distance, executed_plan, lar
 from tests.tables import frame
 from tillhouse.operators import gates
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.joins import lookup_by, lookup_join, tiled_join
 from tillhouse.operators.merge import latest_per_key, unseen_rows, upsert
-from tillhouse.operators.overlap import side_by_side
 from tillhouse.operators.similarity import candidate_pairs, close_pairs
 from tillhouse.operators.totals import rollup
 

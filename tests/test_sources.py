@@ -18,7 +18,7 @@ from tillhouse.sources.catalog import expose, unused_name
 from tillhouse.sources.database import Database
 from tillhouse.sources.scratch import discard_scratch, materialize, scratch_path
 from tillhouse.sources.tables import read_dataset, read_table, write_delimited
-from tillhouse.sources.versioned import UnreadableTableError, VersionedTable
+from tillhouse.sources.versioned import ConcurrentWriteError, UnreadableTableError, VersionedTable
 
 SCHEMA = layout(key=BIGINT, part=TEXT)
 ODD_VALUES = ["01", "1", "a/b", "A/B", " padded ", "50%", "x=y", "{a,b}", *"}*[\\'", "c:d", "a+b", "Küche", None]
@@ -56,6 +56,14 @@ def test_replacing_partitions_leaves_the_others_files_in_place(spark, table):
     assert earlier.count() == 3
 
 
+def test_a_write_that_another_overtook_is_not_published(spark, table):
+    slow = table.stage(frame(spark, SCHEMA, [(1, "a")]))
+    table.append(frame(spark, SCHEMA, [(2, "a")]))
+    with pytest.raises(ConcurrentWriteError):
+        table.publish(slow)
+    assert content(table.read()) == [(2, "a")]
+
+
 def test_every_earlier_version_can_be_read(spark, table):
     table.append(frame(spark, SCHEMA, [(1, "a")]))
     table.overwrite(frame(spark, SCHEMA, [(2, "b")]))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_or_zero, money_total
 from tillhouse.functions.text import names_that_hold
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.gates import retains_enough
 from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.overlap import side_by_side
 from tillhouse.schemas import ORDER_LINES, TEXT, layout
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedTable

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import RUN_START
-from tillhouse.operators.overlap import side_by_side
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.plans.audit import ingest, master_data, order_lines
 from tillhouse.plans.audit.loads import judge_loads
 from tillhouse.plans.audit.profile import profile_columns

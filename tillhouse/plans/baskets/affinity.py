@@ -6,8 +6,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.joins import having_keys, lookup_join
-from tillhouse.operators.overlap import side_by_side
 from tillhouse.plans.baskets.contents import Baskets, ticket_items
 from tillhouse.sources.scratch import materialize, materialize_with_totals
 

@@ -13,8 +13,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.overlap import side_by_side
 from tillhouse.operators.skew import most_frequent_keys
 from tillhouse.plans.baskets.contents import Baskets
 from tillhouse.sources.scratch import materialize, materialize_with_totals

@@ -42,5 +42,7 @@ def load_lines(lines: DataFrame, table_name: str, table_path: str, quarantine: V
     quarantine.append(parsed.where(~is_valid).join(quarantine.read(), "line_id", "left_anti"))
     rows = parsed.where(is_valid).select("line_id", *RAW_CUSTOMERS.names)
     if spark.catalog.tableExists(table_name):
-        rows = rows.join(spark.table(table_name), "line_id", "left_anti")
+        # Ids are given in order of receipt, so this bound lets the scan skip the files of earlier loads.
+        (first_id,) = lines.agg(F.min("line_id")).first()
+        rows = rows.join(spark.table(table_name).where(F.col("line_id") >= first_id), "line_id", "left_anti")
     rows.write.saveAsTable(table_name, "parquet", "append", YEAR_MONTH.names, path=qualified(spark, table_path))

@@ -12,8 +12,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.gates import require_retention, require_rows, retains_enough
-from tillhouse.operators.overlap import side_by_side
 from tillhouse.plans.conform.customers import conform
 from tillhouse.schemas import PROCESSED_CUSTOMERS, RAW_CUSTOMERS, YEAR_MONTH
 from tillhouse.sources.scratch import materialize

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.overlap import side_by_side
 from tillhouse.plans.curate import buyers, rfm
 from tillhouse.schemas import CUSTOMER_360, CUSTOMER_PROFILE
 from tillhouse.sources.scratch import materialize

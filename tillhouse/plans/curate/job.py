@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import run_id_at
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.gates import require_unique
-from tillhouse.operators.overlap import side_by_side
 from tillhouse.plans.curate.buyers import category_totals
 from tillhouse.plans.curate.customer_360 import customer_360_from
 from tillhouse.plans.curate.products import build_product_metrics, product_metrics_from

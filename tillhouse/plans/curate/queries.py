@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import RUN_START
 from tillhouse.functions.dates import run_id_at, time_literal
-from tillhouse.operators.overlap import side_by_side
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.plans.conform.customers import conform, delivery_month, newest_profiles
 from tillhouse.plans.conform.job import processed_customers
 from tillhouse.plans.curate import buyers, job, rfm, sales

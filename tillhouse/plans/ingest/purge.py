@@ -6,9 +6,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.gates import QualityGateError
 from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.overlap import side_by_side
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedTable
 

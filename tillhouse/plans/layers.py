@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import RUN_START
-from tillhouse.operators.overlap import side_by_side
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.plans.conform import job as conform
 from tillhouse.plans.curate import job as curate
 from tillhouse.plans.curate.incremental import BuyerTotals, ProductTotals
 from tillhouse.plans.ingest import job as ingest
-from tillhouse.schemas import CUSTOMER_EXTRACTS, INPUT_TABLES
+from tillhouse.schemas import INPUT_TABLES
 from tillhouse.sources.control import ControlTable
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.tables import read_dataset, read_tables, table_path
-from tillhouse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +54,7 @@ class Lake:
             raise ValueError("no location is given for the lake")
         self.spark = spark
         self.control = ControlTable(spark, f"{root}/ingest_runs", ingest.JOB_NAME)
-        self.extracts = VersionedTable(spark, f"{root}/customer_extracts", CUSTOMER_EXTRACTS)
+        self.extracts = ingest.kept_batches(spark, f"{root}/customer_extracts")
         self.ingested_customers = ingest.ingested_customers(spark, f"{root}/ingested_customers")
         self.processed_customers = conform.processed_customers(spark, f"{root}/processed_customers")
         self.customer_360 = curate.customer_360_table(spark, f"{root}/customer_360")

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import AS_OF, MODEL_CUTOFF
-from tillhouse.operators.overlap import side_by_side
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.plans.models import category_fill, churn, demand, spend
 from tillhouse.plans.models.clusters import cluster_buyers
 from tillhouse.plans.models.recommendations import Recommender, count_hits

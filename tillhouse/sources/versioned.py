@@ -39,20 +39,25 @@ class UnreadableTableError(RuntimeError):
     """A table's folder holds something that cannot be read as that table."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job published the table while this one was writing, and its change could have been lost."""
+
+
 @dataclass(frozen=True)
 class Write:
-    """One Spark write and those of its partition folders that are in use."""
+    """One Spark write, those of its partition folders that are in use, and the version at which it began."""
 
     write_id: str
     folders: list[str]
     whole: bool = True
+    began_at: int = 0
 
     def partitions(self) -> list[Partition]:
         return [_partition_of(folder) for folder in self.folders]
 
     def keeping(self, partitions: Collection[Partition]) -> "Write":
         kept = [folder for folder in self.folders if _partition_of(folder) in partitions]
-        return self if kept == self.folders else Write(self.write_id, kept, whole=False)
+        return self if kept == self.folders else replace(self, folders=kept, whole=False)
 
 
 @dataclass(frozen=True)
@@ -167,10 +172,10 @@ class VersionedTable:
 
     def stage(self, rows: DataFrame) -> Write:
         """Write rows that no reader sees until they are published."""
-        write_id = uuid4().hex
+        write_id, began_at = uuid4().hex, self.version().number
         declared = require_columns(rows, self.schema)
         self._clustered(declared).write.parquet(self._path(write_id), partitionBy=list(self.partition_by))
-        return Write(write_id, self._folders_of(write_id))
+        return Write(write_id, self._folders_of(write_id), began_at=began_at)
 
     def read_staged(self, staged: Write) -> DataFrame:
         return self._scan([staged])
@@ -178,6 +183,8 @@ class VersionedTable:
     def publish(self, staged: Write, replacing: Collection[Partition] | None = None, **marks) -> None:
         """Make staged rows current in place of the given partitions, or of all, and record the marks."""
         current = self.version()
+        if current.number != staged.began_at:
+            raise ConcurrentWriteError(f"{self.root} went from version {staged.began_at} to {current.number} meanwhile")
         remaining = set() if replacing is None else current.partitions() - set(replacing)
         writes = [write.keeping(remaining) for write in current.writes] + [staged]
         version = Version(
@@ -246,6 +253,6 @@ class VersionedTable:
             for folder in ([""] if write.whole else write.folders)
         ]
         reader = self.spark.read.schema(layout(self.schema, write_id=TEXT))
-        if paths:
-            reader = reader.option("basePath", self.data_folder)
-        return reader.parquet(*paths).select(self.schema.names)
+        # The limit tells the optimiser that there are no rows, so that it drops the joins with them.
+        rows = reader.option("basePath", self.data_folder).parquet(*paths) if paths else reader.parquet().limit(0)
+        return rows.select(self.schema.names)
