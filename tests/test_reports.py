@@ -6,7 +6,7 @@ import pytest
 
 from tests.tables import frame, line
 from tillhouse.defaults import AS_OF
-from tillhouse.plans.audit.loads import judge_loads
+from tillhouse.plans.audit.loads import assess_loads
 from tillhouse.plans.reports.assortment import return_rates
 from tillhouse.plans.reports.growth import price_volume_mix, revenue_bridge
 from tillhouse.plans.reports.queries import category_price_volume_mix
@@ -18,7 +18,7 @@ def test_missing_short_and_doubled_loads_are_told_from_normal_ones(spark):
     sizes = [10, 10, 10, 0, 4, 21, 20, 5]
     sundays = [datetime(2024, 1, 7) + timedelta(weeks=week) for week in range(len(sizes))]
     rows = [line(1) | {"processed_at": night} for night, size in zip(sundays, sizes) for _ in range(size)]
-    verdicts = dict(judge_loads(frame(spark, ORDER_LINES, rows)).select("load_date", "verdict").collect())
+    verdicts = dict(assess_loads(frame(spark, ORDER_LINES, rows)).select("load_date", "verdict").collect())
     expected = ["unknown", "normal", "normal", "missing", "low", "high", "normal", "normal"]
     assert [verdicts.pop(night.date()) for night in sundays] == expected
     assert set(verdicts.values()) == {"unknown"} and len(verdicts) == 6 * (len(sizes) - 1)

@@ -10,7 +10,7 @@ _SAMPLE_SHARE = 0.01
 def most_frequent_keys(rows: DataFrame, key: Column | str, min_rows: int = 0) -> list:
     """Up to a hundred of the commonest non-null keys that seem to have `min_rows` rows or more.
 
-    They are judged from a sample, so use them only to choose how work is divided, never for what it computes.
+    They come from a sample, so use them only to choose how work is divided, never for what it computes.
     """
     sampled = rows.select(key).toDF("key").sample(_SAMPLE_SHARE, seed=0).dropna()
     counts = sampled.groupBy("key").count().where(F.col("count") >= min_rows * _SAMPLE_SHARE)

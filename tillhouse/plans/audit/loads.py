@@ -12,7 +12,7 @@ COMPARED_WEEKS = 8
 ALLOWED_FACTOR = 2
 
 
-def judge_loads(lines: DataFrame) -> DataFrame:
+def assess_loads(lines: DataFrame) -> DataFrame:
     """Every night from the first load to the last, with its size, the usual size and a `verdict`.
 
     The usual size is a median, so that one bad night does not make the following weeks look odd.

@@ -3,14 +3,15 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_or_zero, money_total
 from tillhouse.functions.text import names_that_hold
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.gates import retains_enough
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import having_keys, lookup_join
+from tillhouse.plans.curate.sales import dated
 from tillhouse.schemas import ORDER_LINES, TEXT, layout
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedTable
@@ -93,5 +94,30 @@ def audit_join_keys(lines: DataFrame, raw_customers: DataFrame, products: DataFr
     )
 
 
+def unmatched_returns(lines: DataFrame) -> DataFrame:
+    """The days on which a known buyer returned an item, having by then returned more of it than they had bought."""
+    units = F.col("ss_quantity").cast("bigint")
+    purchase = ["ss_customer_sk", "ss_item_sk"]
+    known = dated(lines).dropna(subset=purchase).withColumn("purchase", F.xxhash64(*purchase))
+    # Returns are rare, so only the lines of a buyer and item that have one need to be put in order.
+    returned = materialize(known.where(units < 0).select("purchase").distinct())
+    days = (
+        having_keys(known, returned, "purchase")
+        .groupBy(*purchase, "sale_date")
+        .agg(
+            F.sum(F.greatest(units, F.lit(0))).alias("bought_units"),
+            F.sum(F.greatest(-units, F.lit(0))).alias("returned_units"),
+            money_total(F.when(units < 0, -F.col("ss_net_paid"))).alias("refunded"),
+        )
+    )
+    so_far = Window.partitionBy(*purchase).orderBy("sale_date")
+    return (
+        days.withColumn("bought_to_date", F.sum("bought_units").over(so_far))
+        .withColumn("returned_to_date", F.sum("returned_units").over(so_far))
+        .where("returned_units > 0 AND returned_to_date > bought_to_date")
+        .drop("bought_units")
+    )
+
+
 def _unlisted(items: DataFrame, products: DataFrame) -> DataFrame:
     return items.join(products, F.col("ss_item_sk") == F.col("i_item_sk"), "left_anti")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.defaults import RUN_START
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.plans.audit import ingest, master_data, order_lines
-from tillhouse.plans.audit.loads import judge_loads
+from tillhouse.plans.audit.deliveries import audit_deliveries
+from tillhouse.plans.audit.loads import assess_loads
 from tillhouse.plans.audit.profile import profile_columns
 from tillhouse.plans.audit.revenue import late_restatements, reconcile_revenue
 from tillhouse.plans.conform.customers import conform, newest_profiles
@@ -100,7 +101,7 @@ def order_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per night, with its size, the median of the same weekday in the eight weeks before, and a verdict.
     """
-    return judge_loads(read_table(spark, data_dir, "order_lines"))
+    return assess_loads(read_table(spark, data_dir, "order_lines"))
 
 
 def profile_source_mismatches(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
@@ -120,3 +121,21 @@ def product_margin_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     money.
     """
     return master_data.audit_margins(*read_sales(spark, data_dir))
+
+
+def delivery_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notice a delivery that is an old file sent again, or that contradicts itself.
+
+    One row per month delivered, with its customers counted as new, changed or sent again unchanged, and those
+    that have differing rows within it.
+    """
+    return audit_deliveries(read_table(spark, data_dir, "raw_customers"))
+
+
+def unmatched_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find refunds that no purchase accounts for, which point to fraud or to lines that were never loaded.
+
+    One row per known buyer, item and day with a return, if by the end of that day the buyer had returned more
+    units of the item than they had bought.
+    """
+    return order_lines.unmatched_returns(read_table(spark, data_dir, "order_lines"))

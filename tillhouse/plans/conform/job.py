@@ -42,7 +42,7 @@ def publish_deliveries(
 ) -> list[DeliveryCounts]:
     """Conform the deliveries and publish them in place of their earlier rows.
 
-    The gates judge the rows that actually reached storage. If a delivery fails one, nothing is published.
+    The gates count the rows that actually reached storage. If a delivery fails one, nothing is published.
     The options are those of `conform`.
     """
     selected = raw.where(is_among(deliveries))

@@ -31,13 +31,13 @@ def rfm_measures(lines: DataFrame) -> DataFrame:
     return lines.groupBy("ss_customer_sk").agg(*rfm_aggregates())
 
 
-def combine_measures(parts: DataFrame, *keys: str) -> DataFrame:
-    """The RFM measures per key, from those of parts of its lines."""
-    return parts.groupBy(*keys).agg(
+def combined_measures() -> list[Column]:
+    """The three RFM measures over rows that each hold those of a part of the lines."""
+    return [
         F.sum("total_orders").alias("total_orders"),
         money_sum("total_spend").alias("total_spend"),
         F.max("last_purchase_date_sk").alias("last_purchase_date_sk"),
-    )
+    ]
 
 
 def score_orders(recent_is_best: bool = False) -> dict[str, Column]:

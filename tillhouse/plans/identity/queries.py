@@ -8,6 +8,7 @@ from tillhouse.defaults import RUN_START
 from tillhouse.plans.identity.clusters import identity_clusters
 from tillhouse.plans.identity.duplicates import near_duplicates
 from tillhouse.plans.identity.golden import resolve_people
+from tillhouse.plans.identity.households import score_households
 from tillhouse.sources.tables import read_table
 
 
@@ -37,3 +38,13 @@ def golden_customer_records(spark: SparkSession, data_dir: str, started_at: date
     """
     source = read_table(spark, data_dir, "source_customers")
     return resolve_people(source, read_table(spark, data_dir, "raw_customers"), started_at).records
+
+
+def household_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment people rather than accounts, so that a good customer with several accounts is seen as one.
+
+    One row per cluster of `customer_identity_clusters` that has bought anything, scored on all its accounts'
+    lines in the manner of `rfm_scores_recent_best`.
+    """
+    clusters = identity_clusters(read_table(spark, data_dir, "source_customers"))
+    return score_households(read_table(spark, data_dir, "order_lines"), clusters)

@@ -1,18 +1,26 @@
 """Who the customers are, and whom a campaign should and should not reach."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import money_total
+from tillhouse.functions.dates import day_key
+from tillhouse.functions.numbers import money_total, ratio
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.operators.ranking import at_or_after, rows_at, same_group
 from tillhouse.plans.conform.customers import has_plausible_age
 from tillhouse.plans.curate.buyers import category_totals
 from tillhouse.plans.curate.customer_360 import buyer_summaries
 from tillhouse.plans.curate.rfm import MEASURES, with_scores
-from tillhouse.plans.curate.sales import identified
+from tillhouse.plans.curate.sales import dated, identified
 from tillhouse.sources.scratch import materialize
 
+# An item bought on this many days is a habit, and its buyer is reminded this many days before it is due.
+HABIT_PURCHASE_DAYS = 3
+REMINDER_LEAD_DAYS = 7
+
 
 def spend_by_country_and_age(profiles: DataFrame, lines: DataFrame) -> DataFrame:
     """Customers, buyers and spend by birth country and decade of age, with subtotals. Needs one profile per key."""
@@ -52,6 +60,31 @@ def winback_audience(profiles: DataFrame, lines: DataFrame, products: DataFrame)
     return latest_per_key(candidates, ["c_email_address"], best_first, accounts=F.count("*"))
 
 
+def replenishment_reminders(lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
+    """The active items that a buyer gets regularly and is about to need again, or should have bought by now.
+
+    An item is due one mean interval after it was last bought. A further interval later the habit counts as over.
+    """
+    habits = (
+        identified(dated(lines))
+        .where((F.col("ss_quantity") > 0) & (F.col("ss_sold_date_sk") < day_key(as_of)))
+        .groupBy("ss_customer_sk", "ss_item_sk")
+        .agg(
+            F.count_distinct("sale_date").alias("purchase_days"),
+            F.min("sale_date").alias("first_bought"),
+            F.max("sale_date").alias("last_bought"),
+        )
+        .where(F.col("purchase_days") >= HABIT_PURCHASE_DAYS)
+    )
+    interval = F.ceil(ratio(F.datediff("last_bought", "first_bought"), F.col("purchase_days") - 1)).cast("int")
+    timed = habits.withColumns({"interval_days": interval, "due_date": F.date_add("last_bought", interval)})
+    due = materialize(timed.where(F.datediff(F.lit(as_of), "due_date").between(-REMINDER_LEAD_DAYS, interval)))
+    on_sale = products.where("is_active").select("i_item_sk", "i_product_name")
+    return lookup_join(due, on_sale, "ss_item_sk", "i_item_sk", "inner").select(
+        "ss_customer_sk", "ss_item_sk", "i_product_name", "purchase_days", "last_bought", "interval_days", "due_date"
+    )
+
+
 def holdout_sample(scores: DataFrame, seed: int, share: float = 0.1) -> DataFrame:
     """Mark `share` of every segment, to the nearest buyer, as a campaign's control group.
 

@@ -102,6 +102,15 @@ def winback_audience(
     return audience
 
 
+def replenishment_reminders(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """List whom to remind that a product they buy regularly is running out.
+
+    One row per known buyer and active item bought on three days or more, from a week before the next purchase
+    is due until it is a whole interval late.
+    """
+    return audiences.replenishment_reminders(*read_sales(spark, data_dir), as_of)
+
+
 def campaign_holdout_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Set a control group aside, so that the effect of a campaign can be measured in every segment.
 

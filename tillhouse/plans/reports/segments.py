@@ -53,7 +53,7 @@ def segment_migration(lines: DataFrame, period_ends: Sequence[date]) -> DataFram
         .agg(*rfm.rfm_aggregates())
     )
     passed_on = per_period.withColumn("period", F.explode(F.sequence("first_period", F.lit(len(period_ends) - 1))))
-    to_date = materialize(rfm.combine_measures(passed_on, "ss_customer_sk", "period"))
+    to_date = materialize(passed_on.groupBy("ss_customer_sk", "period").agg(*rfm.combined_measures()))
 
     previous = F.lag("rfm_segment").over(Window.partitionBy("ss_customer_sk").orderBy("period"))
     moves = identified(rfm.with_scores(to_date, within=["period"])).withColumn("from_segment", previous)
@@ -70,7 +70,7 @@ def category_mix(lines: DataFrame, products: DataFrame) -> DataFrame:
     by_category = materialize(
         with_category(lines, products).groupBy("ss_customer_sk", "i_category").agg(*rfm.rfm_aggregates())
     )
-    scores = rfm.with_scores(materialize(rfm.combine_measures(by_category, "ss_customer_sk")))
+    scores = rfm.with_scores(materialize(by_category.groupBy("ss_customer_sk").agg(*rfm.combined_measures())))
     cells = (
         by_category.join(scores.select("ss_customer_sk", "rfm_segment"), "ss_customer_sk")
         .groupBy("rfm_segment", "i_category")
