@@ -1,11 +1,14 @@
 """The command line, from its arguments to the published tables. All rows are made up."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.tables import NOW, customer, frame, line, write_tables
 from tillhouse import cli
 from tillhouse.plans.layers import Lake
+from tillhouse.registry import named_queries
 from tillhouse.schemas import CUSTOMER_PROFILE, ORDER_LINES, PROCESSED_CUSTOMERS
 from tillhouse.sources.catalog import registered, unused_name
 from tillhouse.sources.tables import table_path
@@ -123,6 +126,11 @@ def test_a_stream_takes_up_where_it_stopped(spark, job, empty_dir, tmp_path):
         job("stream", "segment-changes")
 
 
+def test_every_named_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"**`{name}`**" not in guide] == []
+
+
 def test_a_named_query_can_be_listed_and_exported(spark, command, small_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "dormant_products" in capsys.readouterr().out

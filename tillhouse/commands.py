@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.plans.conform import files
 from tillhouse.plans.conform.job import run_backfill, run_conform
 from tillhouse.plans.curate.changes import changes_between
@@ -47,7 +48,7 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
     stored, runs = _read(spark, args, "lake_customers"), _read(spark, args, "ingest_runs")
     adopt_ingest(lake.ingested_customers, lake.control, stored, runs)
     if args.customer_extracts:
-        lake.extracts.append(_read(spark, args, "customer_extracts"))
+        lake.extracts.append(_read(spark, args, "customer_extracts").hint("rebalance", "extracted_at"))
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -105,23 +106,19 @@ def curate(spark: SparkSession, args: Namespace) -> None:
     """Publish the customer 360 and the product metrics."""
     lake = Lake(spark, args.lake)
     lines, products = _read(spark, args, "order_lines"), _read(spark, args, "products")
-    publish_customer_360(
-        read_dataset(spark, args.customers or lake.processed_customers.root, CUSTOMER_PROFILE),
-        identified(lines) if args.without_anonymous else lines,
-        products,
-        lake.customer_360,
-        args.started_at,
-        one_row_each=args.one_row_each,
-        recent_is_best=args.recent_is_best,
+    profiles = read_dataset(spark, args.customers or lake.processed_customers.root, CUSTOMER_PROFILE)
+    scored = identified(lines) if args.without_anonymous else lines
+    side_by_side(
+        spark,
+        lambda: publish_customer_360(profiles, scored, products, lake.customer_360, args.started_at, **_scoring(args)),
+        lambda: publish_product_metrics(lines, products, lake.product_metrics, args.started_at),
     )
-    publish_product_metrics(lines, products, lake.product_metrics, args.started_at)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Add one load of order lines to the stored totals, and publish both curated tables from those."""
     lines, products = _read(spark, args, "order_lines"), _read(spark, args, "products")
-    options = {"one_row_each": args.one_row_each, "recent_is_best": args.recent_is_best}
-    Lake(spark, args.lake).curate_load(args.load_id, lines, products, args.started_at, **options)
+    Lake(spark, args.lake).curate_load(args.load_id, lines, products, args.started_at, **_scoring(args))
 
 
 def changes(spark: SparkSession, args: Namespace) -> None:
@@ -174,6 +171,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=40)
 
 
+def _scoring(args: Namespace) -> dict[str, bool]:
+    return {"one_row_each": args.one_row_each, "recent_is_best": args.recent_is_best}
+
+
 def _location(args: Namespace, name: str) -> str:
     if not (path := getattr(args, name)):
         raise ValueError(f"no location is given for {name}")

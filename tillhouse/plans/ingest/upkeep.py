@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import format_run_id, time_literal
+from tillhouse.operators.joins import having_keys
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.plans.ingest.job import JOB_NAME, with_derived_columns
 from tillhouse.schemas import FLAG, LAKE_CUSTOMERS, SOURCE_CUSTOMERS, TEXT, layout
@@ -66,8 +67,8 @@ def customers_as_of(extracts: DataFrame, runs: DataFrame, moment: datetime) -> D
     Replaying the upserts in order would leave each customer's row of the last batch, so that is picked directly.
     """
     succeeded = runs.where((F.col("job_name") == JOB_NAME) & (F.col("status") == SUCCESS))
-    applied = extracts.where(F.col("extracted_at") <= time_literal(moment)).join(
-        succeeded, format_run_id(F.col("extracted_at")) == F.col("run_id"), "left_semi"
-    )
+    read_at = F.col("extracted_at")
+    batches = extracts.where(read_at <= time_literal(moment)).withColumn("run_id", format_run_id(read_at))
+    applied = having_keys(batches, succeeded, "run_id").drop("run_id")
     last = latest_per_key(applied, ["customer_id"], ["extracted_at"])
     return with_derived_columns(last.withColumnRenamed("extracted_at", "processed_at"))
