@@ -1,5 +1,6 @@
 """The streaming jobs after each batch, with late rows, and when Spark offers a batch a second time."""
 
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import partial
 
@@ -11,7 +12,7 @@ from tillhouse.schemas import CUSTOMER_EXTRACTS, ORDER_LINES
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.sqlspec import statement
-from tillhouse.streaming import customers, orders, totals
+from tillhouse.streaming import customers, orders, takeovers, totals
 from tillhouse.streaming.batches import landed_files, run_until_caught_up
 from tillhouse.streaming.replay import Feed, replay
 
@@ -29,6 +30,20 @@ def deliver(spark, tmp_path):
     return run
 
 
+@contextmanager
+def crash_after_publishing():
+    """The job that runs inside dies as soon as it has published a table, before its checkpoint is written."""
+    publish = VersionedTable.publish
+
+    def publish_and_crash(*args, **marks):
+        publish(*args, **marks)
+        raise OSError("lost before the checkpoint")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="lost before the checkpoint"):
+        patch.setattr(VersionedTable, "publish", publish_and_crash)
+        yield
+
+
 def versions(spark, segments, extracted_at=NOW):
     rows = [customer(1, day, customer_segment=segment, extracted_at=extracted_at) for day, segment in segments.items()]
     return frame(spark, CUSTOMER_EXTRACTS, rows)
@@ -76,16 +91,9 @@ def test_compaction_keeps_the_current_stats(spark, deliver):
         (orders.track_spells, "order_lines", "purchase_spells"),
     ],
 )
-def test_a_crash_right_after_publishing_doubles_nothing(spark, small_dir, deliver, monkeypatch, job, table, result):
+def test_a_crash_right_after_publishing_doubles_nothing(spark, small_dir, deliver, job, table, result):
     first, second = read_table(spark, small_dir, table).randomSplit([1.0, 1.0], seed=1)
-    publish = VersionedTable.publish
-
-    def publish_and_crash(*args, **marks):
-        publish(*args, **marks)
-        raise OSError("lost before the checkpoint")
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost before the checkpoint"):
-        patch.setattr(VersionedTable, "publish", publish_and_crash)
+    with crash_after_publishing():
         deliver(job, first)
     expected = run_sql(statement(result), small_dir)
     assert_same_rows(deliver(job, second).select(expected.column_names), expected)
@@ -106,16 +114,18 @@ def test_a_replay_brings_every_row_once_in_several_batches_with_one_stop(spark,
     assert (feed.folder == path) == (files > 1)
 
 
-def test_a_purchase_meets_its_account_change_whichever_arrives_first(spark, tmp_path):
+def test_a_purchase_meets_its_account_change_whichever_arrives_first_and_across_a_crash(spark, tmp_path):
     def matches(changes, purchases):
         streams = []
         for name, schema, rows in (("changes", CUSTOMER_EXTRACTS, changes), ("lines", ORDER_LINES, purchases)):
             frame(spark, schema, rows).write.parquet(str(tmp_path / name), mode="append")
             streams.append(landed_files(spark, str(tmp_path / name), schema))
-        flagged = orders.flag_orders_after_updates(*streams, str(tmp_path))
+        flagged = takeovers.flag_orders_after_updates(*streams, str(tmp_path)).read()
         return sorted((row.customer_id, row.days_after) for row in flagged.collect())
 
     changes = [customer(key, "2024-01-01T23:00", extracted_at=NOW) for key in (1, 2)]
     purchases = [line(1, paid="100", day="2024-01-04"), line(2, paid="100"), line(2, paid="100", day="2024-01-05")]
     assert matches(changes[:1], purchases[1:]) == []
+    with crash_after_publishing():
+        matches(changes, purchases)
     assert matches(changes, purchases) == [(1, 3), (2, 0)]

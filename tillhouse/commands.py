@@ -23,7 +23,7 @@ from tillhouse.sources import catalog
 from tillhouse.sources.database import Database
 from tillhouse.sources.tables import read_dataset
 from tillhouse.sources.versioned import VersionedTable
-from tillhouse.streaming import customers, orders, totals
+from tillhouse.streaming import customers, orders, takeovers, totals
 from tillhouse.streaming.batches import landed_files
 
 # Credentials come from the environment, so that they never show in a process list or a job definition.
@@ -38,7 +38,7 @@ STREAMS = {
     "daily-revenue": (totals.keep_daily_revenue, ["order_lines"]),
     "distinct-lines": (orders.drop_copies, ["order_lines"]),
     "spells": (orders.track_spells, ["order_lines"]),
-    "orders-after-updates": (orders.flag_orders_after_updates, ["customer_extracts", "order_lines"]),
+    "orders-after-updates": (takeovers.flag_orders_after_updates, ["customer_extracts", "order_lines"]),
 }
 
 

@@ -19,7 +19,7 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A sketch per category and month fits in a task's memory, so the lines need not be sorted for it.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # No stream may forget a row, so its state lives on disk and only the changes are checkpointed.
+    # Streaming state grows with the number of buyers, so it lives on disk and only its changes are checkpointed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

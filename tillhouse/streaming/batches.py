@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.versioned import VersionedTable
+from tillhouse.sources.versioned import VersionedTable, Write
 
 FILES_PER_BATCH = 10_000
 
@@ -28,6 +28,13 @@ def has_batch(table: VersionedTable, batch_id: int) -> bool:
     return table.version().marks.get("batch_id", -1) >= batch_id
 
 
+def keep_once(state: VersionedTable, staged: Write, batch_id: int) -> None:
+    """Append a batch's staged rows to a table of state, unless an earlier attempt at the batch already did."""
+    if not has_batch(state, batch_id):
+        state.publish(staged, replacing=(), batch_id=batch_id)
+        state.compact()
+
+
 def apply_batches(
     stream: DataFrame,
     table: VersionedTable,

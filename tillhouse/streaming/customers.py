@@ -17,7 +17,7 @@ from tillhouse.plans.ingest.job import with_derived_columns
 from tillhouse.schemas import BIGINT, CUSTOMER_EXTRACTS, FLAG, INT, TEXT, TIME, YEAR_MONTH, layout
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedTable
-from tillhouse.streaming.batches import apply_batches, has_batch
+from tillhouse.streaming.batches import apply_batches, keep_once
 
 log = logging.getLogger(__name__)
 
@@ -68,9 +68,7 @@ def track_segment_changes(extracts: DataFrame, root: str) -> VersionedTable:
 
     def correct(batch: DataFrame, batch_id: int) -> None:
         staged = versions.stage(batch.withColumn("year", F.year("updated_at")))
-        if not has_batch(versions, batch_id):
-            versions.publish(staged, replacing=(), batch_id=batch_id)
-            versions.compact()
+        keep_once(versions, staged, batch_id)
         first_year = min((int(year) for (year,) in staged.partitions()), default=math.inf)
         years = {(year,) for (year,) in table.version().partitions() if int(year) >= first_year}
 

@@ -1,4 +1,4 @@
-"""Streams of order lines: dropping copies, following spells of buying, and matching account changes."""
+"""Streams of order lines: dropping copies, and following spells of buying."""
 
 import math
 
@@ -12,13 +12,11 @@ from tillhouse.plans.curate.sales import dated, identified
 from tillhouse.schemas import BIGINT, DATE, INT, MONEY, TILL_FIELDS, YEAR_MONTH, layout
 from tillhouse.sources.scratch import materialize_with_totals
 from tillhouse.sources.versioned import VersionedTable
-from tillhouse.streaming.batches import apply_batches, run_until_caught_up
+from tillhouse.streaming.batches import apply_batches
 
 SPELLS = layout(ss_customer_sk=BIGINT, first_day=DATE, last_day=DATE, line_count=BIGINT, spend=MONEY)
 
 MAX_GAP_DAYS = 30
-LARGE_AMOUNT = 100
-DAYS_AFTER_UPDATE = 3
 
 
 def drop_copies(lines: DataFrame, root: str) -> VersionedTable:
@@ -79,33 +77,3 @@ def track_spells(lines: DataFrame, root: str, max_gap_days: int = MAX_GAP_DAYS)
 
     purchases = identified(dated(lines)).select("ss_customer_sk", "sale_date", "ss_net_paid")
     return apply_batches(purchases, table, root, correct)
-
-
-def purchases_after_updates(extracts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The tickets with a large line on the day of an account change or the three after it, once each.
-
-    Each change is listed under its four days, which turns the range condition into an equality and spreads a
-    house account's join state over the calendar. Works on streams and on tables alike.
-    """
-    days_after = F.explode(F.sequence(F.lit(0), F.lit(DAYS_AFTER_UPDATE)))
-    watched_days = (
-        extracts.select("customer_id", "updated_at")
-        .dropDuplicates()
-        .withColumn("days_after", days_after)
-        .withColumn("sale_date", F.date_add(F.col("updated_at").cast("date"), "days_after"))
-    )
-    purchases = (
-        dated(lines.where(F.col("ss_net_paid") >= LARGE_AMOUNT))
-        .select(F.col("ss_customer_sk").alias("customer_id"), "ss_ticket_number", "sale_date")
-        .dropna()
-        .dropDuplicates()
-    )
-    matches = watched_days.join(purchases, ["customer_id", "sale_date"])
-    return matches.select("customer_id", "updated_at", "ss_ticket_number", "sale_date", "days_after")
-
-
-def flag_orders_after_updates(extracts: DataFrame, lines: DataFrame, root: str) -> DataFrame:
-    """Join the two streams, whichever side comes first, append each match to Parquet, and return all matches."""
-    matches, path = purchases_after_updates(extracts, lines), f"{root}/matches"
-    run_until_caught_up(matches.writeStream.format("parquet").option("path", path), root)
-    return lines.sparkSession.read.schema(matches.schema).parquet(path)

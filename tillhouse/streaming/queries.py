@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.defaults import RUN_START
 from tillhouse.schemas import INPUT_TABLES, TILL_FIELDS
 from tillhouse.sources.tables import read_table, table_path
-from tillhouse.streaming import customers, orders, totals
+from tillhouse.streaming import customers, orders, takeovers, totals
 from tillhouse.streaming.replay import Feed, replay
 
 
@@ -85,7 +85,7 @@ def stream_orders_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per change, ticket and sale day, whichever of the two streams brings its part first.
     """
     feeds = (_feed(spark, data_dir, name) for name in ("customer_extracts", "order_lines"))
-    return replay(orders.flag_orders_after_updates, *feeds)
+    return replay(takeovers.flag_orders_after_updates, *feeds).read()
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
