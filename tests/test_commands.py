@@ -11,7 +11,7 @@ from tillhouse.plans.layers import Lake
 from tillhouse.registry import named_queries
 from tillhouse.schemas import CUSTOMER_PROFILE, ORDER_LINES, PROCESSED_CUSTOMERS
 from tillhouse.sources.catalog import registered, unused_name
-from tillhouse.sources.tables import table_path
+from tillhouse.sources.tables import read_table, table_path
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.sqlspec import statement
 
@@ -57,6 +57,15 @@ def test_the_single_commands_build_the_whole_lake(spark, small_dir, job, lake):
     assert_same_rows(lake.inventory(), run_sql(statement("published_partitions"), small_dir))
 
 
+def test_a_nightly_run_takes_its_changes_from_a_database(spark, small_dir, job, lake):
+    source, url = read_table(spark, small_dir, "source_customers"), "jdbc:derby:memory:nightly"
+    source.toDF(*map(str.upper, source.columns)).write.jdbc(f"{url};create=true", "customers")
+    job("adopt", *paths(small_dir, "lake_customers", "ingest_runs", "customer_extracts"))
+    job("run", "--source", url, *paths(small_dir, "raw_customers", "order_lines", "products"))
+    assert_same_rows(lake.ingested_customers.read(), run_sql(statement("ingest_customers"), small_dir))
+    assert lake.product_metrics.version().number == 1
+
+
 def test_an_ingested_lake_can_be_synced_repaired_restored_and_purged(spark, job, lake, tmp_path):
     earlier = write_tables(tmp_path / "earlier", source_customers=[customer(key, "2024-01-01") for key in (1, 2)])
     now = write_tables(tmp_path / "now", source_customers=[customer(1, "2024-02-01")], order_lines=[line(2)])

@@ -64,7 +64,7 @@ def build_parser() -> ArgumentParser:
     command = add(commands.changes, "--lake", "--output")
     command.add_argument("--since-version", type=int, help="by default the one before the current")
 
-    command = add_job(commands.run, "--source-customers", "--raw-customers", "--order-lines", "--products")
+    command = _with_source(add_job(commands.run, "--raw-customers", "--order-lines", "--products"))
     command.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
 
     stream_inputs = ["--raw-customers", "--customer-extracts", "--order-lines", "--products"]

@@ -2,7 +2,6 @@
 
 import os
 from argparse import Namespace
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +13,11 @@ from tillhouse.plans.curate.changes import changes_between
 from tillhouse.plans.curate.job import publish_customer_360, publish_product_metrics
 from tillhouse.plans.curate.sales import identified
 from tillhouse.plans.ingest import upkeep
-from tillhouse.plans.ingest.job import adopt_ingest, ingested_customers, run_ingest
+from tillhouse.plans.ingest.job import adopt_ingest, ingested_customers, read_source, run_ingest
 from tillhouse.plans.ingest.purge import CustomerData, purge_customers
 from tillhouse.plans.layers import Inputs, Lake
 from tillhouse.registry import named_queries
-from tillhouse.schemas import CUSTOMER_PROFILE, INPUT_TABLES, SOURCE_CUSTOMERS
+from tillhouse.schemas import CUSTOMER_PROFILE, INPUT_TABLES
 from tillhouse.sources import catalog
 from tillhouse.sources.database import Database
 from tillhouse.sources.tables import read_dataset
@@ -54,13 +53,13 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Upsert the customers changed since the last successful run, from a database or Parquet."""
     lake = Lake(spark, args.lake)
-    open_source = partial(_open_source, spark, args)
+    open_source = partial(read_source, spark, *_source(args))
     run_ingest(open_source, lake.ingested_customers, lake.control, args.started_at, args.lookback, lake.extracts)
 
 
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Merge the whole source into the ingested customers, marking deletes and catching unstamped edits."""
-    upkeep.sync_table(Lake(spark, args.lake).ingested_customers, _open_source(spark, args), args.started_at)
+    upkeep.sync_table(Lake(spark, args.lake).ingested_customers, read_source(spark, *_source(args)), args.started_at)
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
@@ -84,7 +83,7 @@ def purge(spark: SparkSession, args: Namespace) -> None:
         raw_customers=_read(spark, args, "raw_customers"),
         order_lines=_read(spark, args, "order_lines"),
     )
-    purge_customers(_open_source(spark, args), data, args.output).write.parquet(f"{args.output}/report")
+    purge_customers(read_source(spark, *_source(args)), data, args.output).write.parquet(f"{args.output}/report")
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -130,7 +129,8 @@ def changes(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run ingest, conform and curate in order. Repeat with the same --started-at to resume."""
-    inputs = Inputs(args.source_customers, args.raw_customers, args.order_lines, args.products)
+    location, database = _source(args)
+    inputs = Inputs(location, args.raw_customers, args.order_lines, args.products, database)
     Lake(spark, args.lake).run(inputs, args.started_at, args.layers)
 
 
@@ -185,10 +185,9 @@ def _read(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
     return read_dataset(spark, _location(args, name), INPUT_TABLES[name])
 
 
-def _open_source(spark: SparkSession, args: Namespace, watermark: datetime | None = None) -> DataFrame:
+def _source(args: Namespace) -> tuple[str, Database | None]:
+    """Where the source customers are: a table and its database, or a Parquet path and none."""
     if not args.source.startswith("jdbc:"):
-        return read_dataset(spark, args.source, SOURCE_CUSTOMERS)
+        return args.source, None
     credentials = {key: os.environ[name] for key, name in _CREDENTIAL_VARIABLES.items() if name in os.environ}
-    database = Database(args.source, credentials, args.connections, args.sparse_keys)
-    later_than = {"updated_at": watermark} if watermark else None
-    return database.read(spark, args.table, SOURCE_CUSTOMERS, "customer_id", later_than)
+    return args.table, Database(args.source, credentials, args.connections, args.sparse_keys)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
@@ -17,30 +17,33 @@ from tillhouse.plans.curate.incremental import BuyerTotals, ProductTotals
 from tillhouse.plans.ingest import job as ingest
 from tillhouse.schemas import INPUT_TABLES
 from tillhouse.sources.control import ControlTable
+from tillhouse.sources.database import Database
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.tables import read_dataset, read_tables, table_path
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("ingest", "conform", "curate")
+_INPUTS = ("source_customers", "raw_customers", "order_lines", "products")
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Where the nightly run finds its four Parquet inputs."""
+    """The Parquet paths of the nightly run's inputs. With a `database`, `source_customers` names a table there."""
 
     source_customers: str
     raw_customers: str
     order_lines: str
     products: str
+    database: Database | None = None
 
     def __post_init__(self) -> None:
-        if missing := [name for name, path in asdict(self).items() if not path]:
+        if missing := [name for name in _INPUTS if not getattr(self, name)]:
             raise ValueError(f"no location is given for {', '.join(missing)}")
 
     @classmethod
     def in_folder(cls, data_dir: str) -> "Inputs":
-        return cls(**{name: table_path(data_dir, name) for name in cls.__dataclass_fields__})
+        return cls(**{name: table_path(data_dir, name) for name in _INPUTS})
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return read_dataset(spark, getattr(self, name), INPUT_TABLES[name])
@@ -121,13 +124,8 @@ class Lake:
     def _ingest(self, inputs: Inputs, started_at: datetime) -> bool:
         if self.control.has_succeeded(started_at):
             return False
-        ingest.run_ingest(
-            lambda _: inputs.read(self.spark, "source_customers"),
-            self.ingested_customers,
-            self.control,
-            started_at,
-            extracts=self.extracts,
-        )
+        open_source = partial(ingest.read_source, self.spark, inputs.source_customers, inputs.database)
+        ingest.run_ingest(open_source, self.ingested_customers, self.control, started_at, extracts=self.extracts)
         return True
 
     def _conform(self, inputs: Inputs, started_at: datetime) -> bool:
