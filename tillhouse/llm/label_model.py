@@ -20,6 +20,8 @@ MAX_VOTERS = 20
 
 # Before the data is seen, each voter is credited with one vote that is right with this probability.
 _PRIOR_ACCURACY = 0.8
+_MIN_CORRELATION = 0.05
+_STRUCTURE_STEPS = 4
 _MAX_STEPS = 200
 _TOLERANCE = 1e-6
 
@@ -71,10 +73,9 @@ def fit_label_model(
 
     classes = np.array(list(voters.values()))
     belief = np.where(known, labels, sigmoid(2.0 * (fired @ (2 * classes - 1))))
-    parents = np.full(len(voters), -1)
-    prior, firing, belief = _expectation_maximisation(fired, weights, belief, known, classes, parents)
-    if correlated:
-        parents = _dependency_tree(fired, _class_weights(counts, belief))
+    # Dependencies are sought first, as a fit without them would take two voters that echo each other for the truth.
+    for _ in range(_STRUCTURE_STEPS if correlated else 1):
+        parents = _dependency_tree(fired, _class_weights(counts, belief)) if correlated else np.full(len(voters), -1)
         prior, firing, belief = _expectation_maximisation(fired, weights, belief, known, classes, parents)
 
     by_class, names = _class_weights(counts, belief), list(voters)
@@ -138,16 +139,17 @@ def _if_independent(joint: np.ndarray) -> np.ndarray:
 def _correlation(joint: np.ndarray) -> float:
     sizes = joint.sum(axis=(0, 1)) + 1e-9
     variances = [(joint.sum(axis=axis).prod(axis=0) / sizes).sum() for axis in (0, 1)]
-    return float((joint - _if_independent(joint))[1, 1].sum() / np.sqrt(np.prod(variances)))
+    return float((joint - _if_independent(joint))[1, 1].sum() / (np.sqrt(np.prod(variances)) + 1e-9))
 
 
 def _dependency_tree(fired: np.ndarray, by_class: np.ndarray) -> np.ndarray:
-    """Parents in the forest of greatest mutual information given the class, without links that chance could explain."""
+    """Parents in the forest of greatest mutual information given the class, without faint or chance links."""
     size = fired.shape[1]
     information = np.zeros((size, size))
     for one, other in combinations(range(size), 2):
         joint = _joint_counts(fired[:, one], fired[:, other], by_class) + 1e-9
-        information[one, other] = information[other, one] = (joint * np.log(joint / _if_independent(joint))).sum()
+        if abs(_correlation(joint)) >= _MIN_CORRELATION:
+            information[one, other] = information[other, one] = (joint * np.log(joint / _if_independent(joint))).sum()
     parents, attached = np.full(size, -1), np.arange(size) == 0
     while not attached.all():
         reachable = np.where(np.outer(attached, ~attached), information, -np.inf)
