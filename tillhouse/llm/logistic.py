@@ -26,6 +26,10 @@ class Features(NamedTuple):
         size, each = values.shape
         return cls(np.repeat(np.arange(size), each), columns.ravel(), values.ravel(), (size, width))
 
+    @classmethod
+    def dense(cls, values: np.ndarray) -> "Features":
+        return cls.of_equal_length(np.indices(values.shape)[1], values, values.shape[1])
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
 

@@ -2,8 +2,8 @@
 
 One logistic model sees only what a text is like, another only the metadata of its page. In each round both score all
 unlabelled documents, and each hands those it is sure of to the other as further examples. Both are calibrated on
-labels that they were not trained on, so a view that knows little is never sure and teaches nothing. Their evidence is
-then added up, which treats the views as independent given the class.
+labels that they were not trained on, so a view that knows little is never sure and teaches nothing. Their log-odds are
+then added up, with weights that the same labels lower where the views tell the same thing twice.
 """
 
 import logging
@@ -31,15 +31,16 @@ THRESHOLD = 0.5
 
 _HASHED_CATEGORIES = 4096
 _CALIBRATION_EVERY = 4
-_PENALTY = 1.0
+_CALIBRATION_PENALTY = 1.0
 
 
 class View(NamedTuple):
-    """What one classifier sees of a document: a (column, value) pair for each of its features."""
+    """What one classifier sees of a document: a (column, value) pair per feature. `penalty` restrains its weights."""
 
     name: str
     entries: list[tuple[Column, Column]]
     width: int
+    penalty: float
 
     def stored(self) -> Column:
         columns, values = zip(*self.entries)
@@ -56,18 +57,21 @@ class View(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """Calibrated weights for each view, and how many pseudo-labels each view received in each round."""
+    """Each view's calibrated `weights`, and their `blend`: a constant and a factor for each view's log-odds.
+
+    `received` tells how many pseudo-labels each view was given in each round.
+    """
 
     metadata_columns: tuple[str, ...]
     views: tuple[View, View]
     weights: dict[str, np.ndarray]
-    prior_log_odds: float
+    blend: list[float]
     received: list[dict[str, int]]
 
     def scores(self) -> dict[str, Column]:
         """The probability of being good by each view and, as `quality`, by both."""
         log_odds = {f"{view.name}_quality": weighted_sum(self.weights[view.name], view.entries) for view in self.views}
-        log_odds["quality"] = sum(log_odds.values()) - self.prior_log_odds
+        log_odds["quality"] = sum(factor * value for factor, value in zip(self.blend, [1, *log_odds.values()]))
         return {name: to_probability(value) for name, value in log_odds.items()}
 
 
@@ -75,14 +79,15 @@ def content_view() -> View:
     """The text's length and its measures per word. Square roots spread out the small shares, which matter most."""
     shares = [3 * F.sqrt(F.least(share(name), F.lit(16))) for name in MEASURES if name != "n_words"]
     values = [F.lit(1.0), F.log1p("n_words") / 4, *shares]
-    return View("content", [(F.lit(column), value) for column, value in enumerate(values)], len(values))
+    return View("content", [(F.lit(column), value) for column, value in enumerate(values)], len(values), penalty=0.05)
 
 
 def metadata_view(categories: Sequence[str], sizes: Sequence[str]) -> View:
     """Hashed indicators of each category's value and each size's order of magnitude; null is a value of its own."""
     levels = {name: F.col(name) for name in categories} | {name: F.floor(F.log2(name)) for name in sizes}
     hashed = [1 + F.pmod(F.hash(F.lit(name), level), F.lit(_HASHED_CATEGORIES)) for name, level in levels.items()]
-    return View("metadata", [(column, F.lit(1.0)) for column in (F.lit(0), *hashed)], 1 + _HASHED_CATEGORIES)
+    entries = [(column, F.lit(1.0)) for column in (F.lit(0), *hashed)]
+    return View("metadata", entries, 1 + _HASHED_CATEGORIES, penalty=1.0)
 
 
 def fit_quality_classifier(
@@ -125,8 +130,11 @@ def fit_quality_classifier(
             weights[view.name] = _fit_view(view, examples, calibration)
         received.append({name: len(examples) for name, examples in lessons.items()})
     log.info("co-training on %d labels: pseudo-labels received %s", len(labelled), received)
-    prior_log_odds = float(np.log(good_share / (1 - good_share)))
-    return QualityClassifier((*categories, *sizes), views, weights, prior_log_odds, received)
+
+    log_odds = [view.features(calibration).times(weights[view.name]) for view in views]
+    if_independent = [np.log((1 - good_share) / good_share), 1, 1]
+    blend = _calibrate(log_odds, calibration, if_independent).tolist()
+    return QualityClassifier((*categories, *sizes), views, weights, blend, received)
 
 
 def score_quality(measured: DataFrame, classifier: QualityClassifier) -> DataFrame:
@@ -146,13 +154,17 @@ def drop_low_quality(documents: DataFrame, classifier: QualityClassifier, thresh
 
 def _fit_view(view: View, training: pa.Table, calibration: pa.Table) -> np.ndarray:
     """The view's weights after Platt scaling, which is folded into them; column 0 is the constant."""
-    weights = fit_logistic(view.features(training), training["label"].to_numpy(), _PENALTY)
-    inputs = np.column_stack([np.ones(len(calibration)), view.features(calibration).times(weights)])
-    features = Features.of_equal_length(np.indices(inputs.shape)[1], inputs, 2)
-    offset, slope = fit_logistic(features, calibration["label"].to_numpy(), _PENALTY, default=np.array([0.0, 1.0]))
+    weights = fit_logistic(view.features(training), training["label"].to_numpy(), view.penalty)
+    offset, slope = _calibrate([view.features(calibration).times(weights)], calibration, default=[0, 1])
     return slope * weights + offset * (np.arange(view.width) == 0)
 
 
+def _calibrate(log_odds: list[np.ndarray], examples: pa.Table, default: Sequence[float]) -> np.ndarray:
+    """A constant and a factor for each array of log-odds; few examples move them little from `default`."""
+    features = Features.dense(np.column_stack([np.ones(len(examples)), *log_odds]))
+    return fit_logistic(features, examples["label"].to_numpy(), _CALIBRATION_PENALTY, np.array(default, dtype=float))
+
+
 def _pseudo_labels(
     unlabelled: DataFrame, teacher: View, weights: np.ndarray, confidence: float, quotas: Sequence[int]
 ) -> DataFrame:
