@@ -1,12 +1,16 @@
 """Running SQL over a folder of input tables, and comparing results regardless of row order."""
 
+import json
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
+from tempfile import TemporaryDirectory
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 from numpy.testing import assert_allclose
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import INPUT_TABLES
@@ -49,6 +53,38 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(Counter(tasks.to_pylist()).values()) / len(tasks)
 
 
+class Work(NamedTuple):
+    jobs: int
+    shuffled_rows: int
+    written_rows: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """What an action makes Spark do, according to an event log that is kept just for it."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        listener.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(listener)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(listener)
+            listener.stop()
+        events = list(map(json.loads, Path(folder, "events").read_bytes().splitlines()))
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return Work(
+        sum(event["Event"] == "SparkListenerJobStart" for event in events),
+        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        sum(task["Output Metrics"]["Records Written"] for task in tasks),
+    )
+
+
 def edit_distance(one: str, other: str) -> int:
     costs = list(range(len(other) + 1))
     for row, letter in enumerate(one, 1):

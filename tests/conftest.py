@@ -1,5 +1,6 @@
 """The Spark session and the folders of input tables that the tests share."""
 
+import logging
 import os
 from collections.abc import Callable, Iterator
 
@@ -55,19 +56,32 @@ def as_if_large(configure) -> None:
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def logged(caplog) -> pytest.LogCaptureFixture:
+    """What the jobs report."""
+    caplog.set_level(logging.INFO, "tillhouse")
+    return caplog
+
+
+def sample_dir(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

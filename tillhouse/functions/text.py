@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +40,8 @@ def parse_integer(text: Column) -> Column:
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """The names of the conditions that hold for a row, in order and joined by commas; empty if none does."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+
+
+def json_literal(value: object, kind: str) -> Column:
+    """A long list as a constant of the given type; `F.lit` would send its items to the JVM one by one."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), kind)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.skew import most_frequent_keys
-from tillhouse.sources.scratch import materialize, materialize_with_totals
+from tillhouse.sources.scratch import materialize, materialize_with_totals, release
 from tillhouse.sources.sizing import fits_broadcast
 
 
@@ -23,8 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(ordered.where("high != low").distinct())
     while True:
         hubs = [] if fits_broadcast(links) else most_frequent_keys(links, F.explode(F.array("high", "low")))
-        relinked = _small_star(_large_star(links, hubs), hubs)
+        earlier, relinked = links, _small_star(_large_star(links, hubs), hubs)
         links, outcome = materialize_with_totals(relinked, moved=F.bool_or("moved"))
+        release(earlier)
         if not outcome["moved"]:
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 

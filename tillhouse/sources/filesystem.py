@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _path(spark: SparkSession, path: str) -> JavaObject:
@@ -67,3 +67,31 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if files.exists(location) or not files.rename(pending, location):
         raise FileExistsError(path)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder within its file system; nothing at the new path is ever replaced."""
+    files, target = resolve(spark, new_path)
+    files.mkdirs(target.getParent())
+    if files.exists(target) or not files.rename(_path(spark, path), target):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
+def stored_columns(scan: DataFrame) -> set[str] | None:
+    """The columns in the footer and the partition folders of a Parquet scan's first file, if it has any file.
+
+    This is what Spark's schema inference looks at, but it takes no job.
+    """
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(files):
+        return None
+    parquet = getattr(spark._jvm, "org.apache.parquet.hadoop")
+    location = _path(spark, spark._jvm.java.net.URI(files[0]))
+    reader = parquet.ParquetFileReader.open(
+        parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    )
+    try:
+        in_footer = {column.getName() for column in reader.getFileMetaData().getSchema().getFields().toArray()}
+    finally:
+        reader.close()
+    return in_footer | set(re.findall(r"/([^/=]+)=", files[0]))

@@ -5,7 +5,11 @@ size of the rows, which is what decides whether they are broadcast.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -16,6 +20,9 @@ _OWN_FOLDER = f"tillhouse-{uuid4().hex}"
 # Scratch rows are narrow and compress well; a row group of the usual size would be too much for one task.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
 
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_block: ContextVar[list[DataFrame]] = ContextVar("made_in_block")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -38,7 +45,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    return spark.read.schema(rows.schema).parquet(filesystem.literal_path(path))
+    stored = spark.read.schema(rows.schema).parquet(filesystem.literal_path(path))
+    _paths[stored] = path
+    _made_in_block.get([]).append(stored)
+    return stored
 
 
 def materialize_with_totals(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -48,7 +58,33 @@ def materialize_with_totals(rows: DataFrame, /, **aggregates: Column) -> tuple[D
     return materialize(rows.observe(totals, *named)), totals.get
 
 
+def release(stored: DataFrame) -> None:
+    """Remove the scratch table of a result of `materialize` that nothing will read again."""
+    if path := _paths.pop(stored, None):
+        discard(stored.sparkSession, path)
+
+
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Release the scratch tables that this thread makes inside the block, once the block has succeeded."""
+    made = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+    for stored in made:
+        release(stored)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process made below a `scratch_path`; any other path is refused."""
+    if not path.startswith(f"{_shared_folder(spark)}/{_OWN_FOLDER}/") or "/.." in path.partition(_OWN_FOLDER)[2]:
+        raise ValueError(f"{path} is not in this process's scratch folder")
+    files, location = filesystem.resolve(spark, path)
+    files.delete(location, True)
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the folder that this process made for its scratch tables, once no result needs them."""
-    files, own_folder = filesystem.resolve(spark, f"{_shared_folder(spark)}/{_OWN_FOLDER}")
-    files.delete(own_folder, True)
+    discard(spark, f"{_shared_folder(spark)}/{_OWN_FOLDER}/")

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import INPUT_TABLES, SchemaError, require_columns
+from tillhouse.sources.filesystem import stored_columns
 from tillhouse.sources.versioned import VersionedTable, is_published
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table `name` from a folder that holds one `<name>.parquet` per table."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return _read_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -26,16 +27,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a versioned table or a plain Parquet dataset.
-
-    The declared schema keeps partition values such as month=1 as text. It would also turn an absent column
-    into nulls, so the names are first checked against the files.
-    """
+    """The declared columns of a versioned table or a plain Parquet dataset."""
     if is_published(spark, path):
         return require_columns(VersionedTable.open(spark, path).read(), schema)
-    if missing := set(schema.names) - set(spark.read.parquet(path).columns):
+    return _read_parquet(spark, path, schema)
+
+
+def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The declared schema keeps partition values such as month=1 as text.
+
+    It would also turn an absent column into nulls, so the names are checked against the files.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    if missing := set(schema.names) - set(stored_columns(rows) or schema.names):
         raise SchemaError(f"{path} lacks the columns {sorted(missing)}")
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+    return require_columns(rows, schema)
 
 
 def write_delimited(rows: DataFrame, path: str) -> None:

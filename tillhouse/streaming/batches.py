@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.scratch import released_afterwards
 from tillhouse.sources.versioned import VersionedTable, Write
 
 FILES_PER_BATCH = 10_000
@@ -45,7 +46,8 @@ def apply_batches(
     """Call `apply` for each new micro-batch; it must end by publishing `table` with the mark `batch_id`.
 
     Spark offers a batch again if it stopped before noting it in the checkpoint. The mark tells whether the
-    table has it already. Partitions that many batches have appended to are compacted on the way.
+    table has it already. A batch's scratch tables are released once it is published, and partitions that many
+    batches have appended to are compacted on the way.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -53,7 +55,8 @@ def apply_batches(
             # A stateful stream saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            apply(batch, batch_id)
+            with released_afterwards():
+                apply(batch, batch_id)
             table.compact()
 
     run_until_caught_up(stream.writeStream.outputMode(output_mode).foreachBatch(apply_once), root)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.filesystem import literal_path
 from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.tables import read_dataset
 from tillhouse.streaming.batches import FILES_PER_BATCH, landed_files
 
 Result = TypeVar("Result")
@@ -30,7 +31,7 @@ class Feed:
     @classmethod
     def of(cls, spark: SparkSession, path: str, schema: StructType) -> "Feed":
         """The table at `path`, read where it lies. One with too few files for several batches is cut up first."""
-        rows, least_files = spark.read.schema(schema).parquet(path), 1 + _BATCHES_AFTER_TRIAL
+        rows, least_files = read_dataset(spark, path, schema), 1 + _BATCHES_AFTER_TRIAL
         files = rows.inputFiles()
         if len(files) < least_files:
             path = scratch_path(spark, "landing")
