@@ -1,12 +1,16 @@
 """Choosing among versions of a row, and merging new rows into stored ones."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bloom import possibly_listed
 from tillhouse.operators.joins import having_keys, lacking_keys
-from tillhouse.sources.sizing import estimated_bytes, fits_broadcast
+from tillhouse.schemas import require_columns
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizing import fits_broadcast
 from tillhouse.sources.versioned import VersionedTable
 
 
@@ -28,6 +32,14 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return lacking_keys(stored, batch, key).unionByName(batch, allowMissingColumns=True)
 
 
+def rows_for_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows that have one of the batch's keys. At any size of batch, few others are shuffled."""
+    if not fits_broadcast(batch.select(key)):
+        fingerprint = F.xxhash64(F.col(key).cast(stored.schema[key].dataType))
+        stored = materialize(possibly_listed(stored, fingerprint, batch.select(fingerprint)))
+    return having_keys(stored, batch, key)
+
+
 def upsert_into(table: VersionedTable, batch: DataFrame, key: str, **marks) -> VersionedTable:
     """Publish the batch, which is read more than once, in place of all stored rows that have one of its keys.
 
@@ -38,22 +50,25 @@ def upsert_into(table: VersionedTable, batch: DataFrame, key: str, **marks) -> V
     table = table.widened(batch.schema)
     stored, touched = table.read(), None
     if table.partition_by and table.version().writes:
-        replaced = having_keys(stored, batch, key)
+        replaced = rows_for_batch(stored.select(key, *table.partition_by), batch, key)
         touched = table.partitions_of(replaced.unionByName(batch, allowMissingColumns=True))
         stored = stored.where(table.lies_in(touched))
-    table.overwrite(upsert(stored, batch, key), touched, **marks)
+    if fits_broadcast(batch.select(key)):
+        # The rows that stay are then still together by partition, so only the batch has to move.
+        merged = lacking_keys(stored, batch, key).unionByName(table.clustered(batch), allowMissingColumns=True)
+        replace(table, scattered=False).overwrite(merged, touched, **marks)
+    else:
+        table.overwrite(upsert(stored, batch, key), touched, **marks)
     return table
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct batch rows that no stored row equals in all the batch's columns, null equalling null.
 
-    One aggregation both drops the copies within the batch and meets the stored rows. Where those are many and
-    the batch is small, its fingerprints are broadcast to thin them out, so that they are scanned but not shuffled.
+    A Bloom filter of the batch thins the stored rows out, so that they are scanned but hardly any are shuffled. One
+    aggregation then both drops the copies within the batch and compares it with the stored rows that are left.
     """
     fingerprint = F.xxhash64(*batch.columns)
-    fingerprints = batch.select(fingerprint.alias("_fingerprint"))
-    if fits_broadcast(batch) and estimated_bytes(batch) < estimated_bytes(stored):
-        stored = stored.join(fingerprints, fingerprint == F.col("_fingerprint"), "left_semi")
-    both = batch.withColumn("_is_new", F.lit(True)).union(stored.select(*batch.columns, F.lit(False)))
+    stored = possibly_listed(require_columns(stored, batch.schema), fingerprint, batch.select(fingerprint))
+    both = batch.withColumn("_is_new", F.lit(True)).union(stored.withColumn("_is_new", F.lit(False)))
     return both.groupBy(batch.columns).agg(F.every("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.text import empty_to_null
+from tillhouse.functions.text import empty_to_null, json_literal
 from tillhouse.schemas import TEXT, SchemaError, layout, require_columns
 from tillhouse.sources import filesystem
 from tillhouse.sources.sizing import estimated_bytes
@@ -53,10 +53,10 @@ class Write:
     began_at: int = 0
 
     def partitions(self) -> list[Partition]:
-        return [_partition_of(folder) for folder in self.folders]
+        return [partition_of(folder) for folder in self.folders]
 
     def keeping(self, partitions: Collection[Partition]) -> "Write":
-        kept = [folder for folder in self.folders if _partition_of(folder) in partitions]
+        kept = [folder for folder in self.folders if partition_of(folder) in partitions]
         return self if kept == self.folders else replace(self, folders=kept, whole=False)
 
 
@@ -74,7 +74,7 @@ class Version:
         return {partition for write in self.writes for partition in write.partitions()}
 
 
-def _partition_of(folder: str) -> Partition:
+def partition_of(folder: str) -> Partition:
     values = (level.partition("=")[2] for level in folder.split("/") if level)
     return tuple(None if value == _NULL_PARTITION else unquote(value) for value in values)
 
@@ -155,11 +155,14 @@ class VersionedTable:
 
     def read_version(self, number: int) -> DataFrame:
         """The rows of an earlier version, for as long as its folders are kept. Version 0 is the empty table."""
-        return self._scan(_load_version(self.spark, self._version_path(number)).writes if number else [])
+        return self._scan(self.earlier_version(number).writes)
+
+    def earlier_version(self, number: int) -> Version:
+        return _load_version(self.spark, self._version_path(number)) if number else Version()
 
     def lies_in(self, partitions: Collection[Partition]) -> Column:
         """Whether a row belongs in one of the partitions. As a filter it keeps the others from being scanned."""
-        listed = F.from_json(F.lit(json.dumps(list(partitions))), "array<array<string>>")
+        listed = json_literal(list(partitions), "array<array<string>>")
         return F.array_contains(listed, F.array(self._partition_values()))
 
     def rows_per_partition(self, rows: DataFrame) -> Counter[Partition]:
@@ -174,7 +177,7 @@ class VersionedTable:
         """Write rows that no reader sees until they are published."""
         write_id, began_at = uuid4().hex, self.version().number
         declared = require_columns(rows, self.schema)
-        self._clustered(declared).write.parquet(self._path(write_id), partitionBy=list(self.partition_by))
+        self.clustered(declared).write.parquet(self._path(write_id), partitionBy=list(self.partition_by))
         return Write(write_id, self._folders_of(write_id), began_at=began_at)
 
     def read_staged(self, staged: Write) -> DataFrame:
@@ -214,27 +217,19 @@ class VersionedTable:
     def unused_folders(self) -> list[str]:
         """What replaced and failed writes left behind. It may be deleted while no job is using the table."""
         in_use = {write.write_id: write.folders for write in self.version().writes}
-        unused = []
+        unused = [f"{self.root}/{name}" for name in filesystem.list_below(self.spark, self.root, "exchanged/*")]
         for name in filesystem.list_below(self.spark, self.data_folder, "write_id=*"):
             write_id = name.partition("=")[2]
             folders = set(self._folders_of(write_id)) - set(in_use[write_id]) if write_id in in_use else {""}
             unused += [self._path(write_id, folder) for folder in sorted(folders)]
         return unused
 
-    def _partition_values(self) -> list[Column]:
-        return [empty_to_null(F.col(name).cast("string")) for name in self.partition_by]
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.root}/versions/{number:010d}.json"
-
-    def _path(self, write_id: str, folder: str = "") -> str:
-        return f"{self.data_folder}/write_id={write_id}/{folder}".rstrip("/")
-
-    def _folders_of(self, write_id: str) -> list[str]:
+    def partition_folders(self, path: str) -> list[str]:
+        """The partition folders that lie below a path; a table without partitions has the one folder ''."""
         levels = "/".join(f"{name}=*" for name in self.partition_by)
-        return filesystem.list_below(self.spark, self._path(write_id), levels) if levels else [""]
+        return filesystem.list_below(self.spark, path, levels) if levels else [""]
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets a few large files rather than one per task.
 
         Rebalancing splits a dominant partition over many tasks. A small write is bound by the time it takes
@@ -246,6 +241,18 @@ class VersionedTable:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
         return rows.hint("rebalance", *self.partition_by)
 
+    def _partition_values(self) -> list[Column]:
+        return [empty_to_null(F.col(name).cast("string")) for name in self.partition_by]
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.root}/versions/{number:010d}.json"
+
+    def _path(self, write_id: str, folder: str = "") -> str:
+        return f"{self.data_folder}/write_id={write_id}/{folder}".rstrip("/")
+
+    def _folders_of(self, write_id: str) -> list[str]:
+        return self.partition_folders(self._path(write_id))
+
     def _scan(self, writes: list[Write]) -> DataFrame:
         paths = [
             filesystem.literal_path(self._path(write.write_id, folder))
