@@ -83,6 +83,12 @@ def test_a_backfill_resumes_with_the_unpublished_deliveries(spark, target):
     assert rows_by_month(target) == {"9": 2, "10": 1, "11": 1}
 
 
+def test_rows_that_join_a_published_month_are_conformed_by_the_next_backfill(spark, target):
+    job.run_backfill(deliveries(spark, {"1": [1], "2": [2]}), target, NOW)
+    (redone,) = job.run_backfill(deliveries(spark, {"1": [1, 3], "2": [2]}), target, NOW)
+    assert redone.delivery == ("2024", "1") and rows_by_month(target) == {"1": 2, "2": 1}
+
+
 def test_only_passing_deliveries_are_published(spark, target, tmp_path):
     raw = deliveries(spark, {"1": [None, *range(19)], "2": [None, *range(18)], "3": [None]})
     quarantine = job.rejected_customers(spark, str(tmp_path / "rejected"))

@@ -15,7 +15,7 @@ from tillhouse.plans.layers import Lake
 from tillhouse.schemas import LAKE_CUSTOMERS, SOURCE_CUSTOMERS
 from tillhouse.sources import control
 from tillhouse.sources.tables import read_table
-from tillhouse.sources.versioned import VersionedTable, is_published
+from tillhouse.sources.versioned import UnreadableTableError, VersionedTable, is_published
 
 HOUR = timedelta(hours=1)
 
@@ -106,6 +106,21 @@ def test_a_damaged_target_fails_the_run(lake):
     assert outcomes(lake) == [("SUCCESS", 1), ("FAILED", 0)] and lake.ingested_customers.version().number == 1
 
 
+def test_a_target_that_lost_its_version_files_is_not_taken_for_a_first_run(lake, tmp_path):
+    ingest(lake, [customer(1, "2024-01-05")], NOW)
+    Path(lake.ingested_customers.root, "versions").rename(tmp_path / "mislaid")
+    with pytest.raises(UnreadableTableError, match="no published version"):
+        ingest(lake, [customer(2, "2025-02-01")], NOW + HOUR)
+    assert outcomes(lake) == [("SUCCESS", 1), ("FAILED", 0)]
+
+
+def test_a_run_reports_the_existing_batch_and_final_rows(lake, logged):
+    ingest(lake, [customer(key, "2024-01-05") for key in (1, 2, 3)], NOW)
+    counts = ingest(lake, [customer(key, "2025-02-01") for key in (3, 4)], NOW + HOUR)
+    assert (counts.existing_rows, counts.batch_rows, counts.final_rows) == (3, 2, 4)
+    assert f"2 customers changed after {NOW}" in logged.messages
+
+
 def test_lookback_catches_a_late_commit_and_its_watermark_never_recedes(lake):
     ingest(lake, [customer(1, "2024-01-05T12:00")], NOW, lookback=2 * HOUR)
     ingest(lake, [customer(2, "2024-01-05T11:00"), customer(3, "2024-01-05T10:00")], NOW + HOUR, lookback=2 * HOUR)
@@ -172,7 +187,7 @@ def test_the_ingest_goes_on_after_a_sync(spark, lake):
     ingest(lake, [customer(1, "2024-01-01")], NOW)
     table = upkeep.sync_table(lake.ingested_customers, frame(spark, SOURCE_CUSTOMERS, []), NOW + HOUR)
     ingest(lake, [customer(2, "2025-02-01")], NOW + 2 * HOUR)
-    assert stored(table, "is_deleted") == [(1, True), (2, None)]
+    assert stored(table, "is_deleted") == [(1, True), (2, False)]
 
 
 @pytest.fixture

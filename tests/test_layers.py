@@ -3,9 +3,10 @@
 from dataclasses import replace
 from datetime import timedelta
 
+import pyarrow.dataset as ds
 import pytest
 
-from tests.tables import NOW
+from tests.tables import NOW, customer, line, write_tables
 from tillhouse.operators.gates import QualityGateError
 from tillhouse.plans.conform import job as conform_job
 from tillhouse.plans.conform.customers import conform
@@ -28,6 +29,49 @@ def test_a_run_halts_at_a_failed_gate_and_resumes_there(spark, small_dir, tmp_pa
         patch.setattr(conform_job, "conform", lambda rows, at: conform(rows.where("col0 > 100"), at))
         lake.run(inputs, NOW)
     assert lake.customer_360.version().number == 0
-    assert lake.run(inputs, NOW) == ["conform", "curate"]
-    assert lake.run(inputs, NOW) == []
-    assert lake.run(inputs, NOW + timedelta(days=1)) == ["ingest", "curate"]
+    assert list(lake.run(inputs, NOW)) == ["conform", "curate"]
+    assert lake.run(inputs, NOW) == {}
+    assert list(lake.run(inputs, NOW + timedelta(days=1))) == ["ingest", "curate"]
+
+
+def test_other_tools_read_exactly_the_current_rows_after_each_night(spark, tmp_path, logged):
+    def delivered(*keys):
+        return [{"col0": key, "year": "2024", "month": "1"} for key in keys]
+
+    def plainly_read(folder, *columns):
+        path = tmp_path / "lake" / folder
+        rows = sorted(map(tuple, spark.read.parquet(str(path)).select(*columns).collect()))
+        assert ds.dataset(path).count_rows() == len(rows)
+        return rows
+
+    lake, tomorrow = Lake(spark, str(tmp_path / "lake")), NOW + timedelta(days=1)
+    first = write_tables(
+        tmp_path / "first",
+        source_customers=[customer(1, "2024-01-05"), customer(2, "2024-06-01")],
+        raw_customers=delivered(1),
+        order_lines=[line(1, paid="3")],
+        products=[{"i_item_sk": 1, "i_category": "Toys"}],
+    )
+    lake.run(Inputs.in_folder(first), NOW)
+    assert plainly_read("cdc/customers", "customer_id", "year") == [(1, 2024), (2, 2024)]
+    assert plainly_read("curated/product_metrics", "i_category", "total_revenue") == [("Toys", 3)]
+
+    second = write_tables(
+        tmp_path / "second",
+        source_customers=[customer(1, "2025-01-01T12:00"), customer(2, "2024-06-01")],
+        raw_customers=delivered(1, 2),
+        order_lines=[line(1, paid="3"), line(2, paid="4")],
+        products=[{"i_item_sk": 1, "i_category": "A/B"}],
+    )
+    assert sorted(map(tuple, lake.run_and_count(Inputs.in_folder(second), tomorrow).collect())) == [
+        ("customer_360", 1, None, 2, 2, 7),
+        ("ingested_customers", 2, 1, 2, 2, 0),
+        ("processed_customers", 1, None, 2, 2, 0),
+        ("product_metrics", 1, None, 1, 1, 7),
+    ]
+    assert plainly_read("cdc/customers", "customer_id", "year") == [(1, 2025), (2, 2024)]
+    assert plainly_read("processed/customers", "c_customer_sk", "month") == [(1, 1), (2, 1)]
+    assert plainly_read("curated/customer_360", "c_customer_sk", "total_spend") == [(1, 3), (2, 4)]
+    assert plainly_read("curated/product_metrics", "i_category", "total_revenue") == [("A/B", 7)]
+    assert "curated 2 customer rows with 1 products" in logged.messages
+    assert "delivery ('2024', '1'): 2 raw rows, 2 written" in logged.messages

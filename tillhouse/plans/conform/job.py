@@ -56,7 +56,8 @@ def publish_deliveries(
         log.info("delivery %s: %d raw rows, %d written", counts.delivery, counts.raw_rows, counts.written_rows)
         require_retention(f"delivery {counts.delivery}", counts.raw_rows, counts.written_rows)
         require_rows(f"delivery {counts.delivery}", counts.written_rows)
-    target.publish(staged, replacing=deliveries)
+    sizes = _published_sizes(target) | {counts.delivery: counts.raw_rows for counts in report}
+    target.publish(staged, replacing=deliveries, raw_rows=list(sizes.items()))
     return report
 
 
@@ -71,12 +72,13 @@ def run_conform(
 def run_backfill(
     raw: DataFrame, target: VersionedTable, started_at: datetime, at_most: int | None = None, **options: bool
 ) -> list[DeliveryCounts]:
-    """Publish the deliveries that the target's current version does not list yet, oldest first.
+    """Publish, oldest first, the deliveries that are new or whose number of rows has changed since they were published.
 
-    A long backfill can be taken `at_most` so many deliveries at a time; each call continues where the last
-    one stopped.
+    So a part that arrives late is picked up by the next run. A long backfill can be taken `at_most` so many deliveries
+    at a time; each call continues where the last one stopped.
     """
-    unpublished = target.partitions_of(raw) - target.version().partitions()
+    published = _published_sizes(target)
+    unpublished = [each for each, rows in target.rows_per_partition(raw).items() if published.get(each) != rows]
     pending = sorted(unpublished, key=lambda delivery: [(part or "").zfill(4) for part in delivery])[:at_most]
     return publish_deliveries(raw, target, pending, started_at, **options) if pending else []
 
@@ -123,3 +125,8 @@ def is_among(deliveries: Collection[Partition]) -> Column:
         months = {month for its_year, month in deliveries if its_year == year}
         wanted |= has_value("year", {year}) & has_value("month", months)
     return wanted
+
+
+def _published_sizes(target: VersionedTable) -> dict[Partition, int]:
+    """How many raw rows each delivery had when it was last published."""
+    return {tuple(delivery): rows for delivery, rows in target.version().marks.get("raw_rows", [])}

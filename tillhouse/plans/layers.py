@@ -1,7 +1,7 @@
 """The nightly run: ingest, conform and curate in order, under one root folder."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import RUN_START
+from tillhouse.functions.numbers import money_total
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.plans.conform import job as conform
 from tillhouse.plans.curate import job as curate
@@ -18,13 +19,16 @@ from tillhouse.plans.ingest import job as ingest
 from tillhouse.schemas import INPUT_TABLES
 from tillhouse.sources.control import ControlTable
 from tillhouse.sources.database import Database
-from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.open_folders import OpenTable
+from tillhouse.sources.scratch import materialize, scratch_path
 from tillhouse.sources.tables import read_dataset, read_tables, table_path
+from tillhouse.sources.versioned import VersionedTable, is_published
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("ingest", "conform", "curate")
 _INPUTS = ("source_customers", "raw_customers", "order_lines", "products")
+_AMOUNTS = {"ingested_customers": "lifetime_value", "customer_360": "total_spend", "product_metrics": "total_revenue"}
 
 
 @dataclass(frozen=True)
@@ -50,38 +54,70 @@ class Inputs:
 
 
 class Lake:
-    """The four published datasets under one root, with the state that the jobs keep between runs."""
+    """The four published datasets under one root, with the state that the jobs keep between runs.
+
+    Whichever job publishes a dataset also renews its plain Parquet folder, which is where other tools read it.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         if not root:
             raise ValueError("no location is given for the lake")
+
+        def dataset(table_at: Callable[[SparkSession, str], VersionedTable], name: str, folder: str) -> OpenTable:
+            return OpenTable.of(table_at(spark, f"{root}/{name}"), f"{root}/{folder}")
+
         self.spark = spark
         self.control = ControlTable(spark, f"{root}/ingest_runs", ingest.JOB_NAME)
         self.extracts = ingest.kept_batches(spark, f"{root}/customer_extracts")
-        self.ingested_customers = ingest.ingested_customers(spark, f"{root}/ingested_customers")
-        self.processed_customers = conform.processed_customers(spark, f"{root}/processed_customers")
-        self.customer_360 = curate.customer_360_table(spark, f"{root}/customer_360")
-        self.product_metrics = curate.product_metrics_table(spark, f"{root}/product_metrics")
+        self.ingested_customers = dataset(ingest.ingested_customers, "ingested_customers", "cdc/customers")
+        self.processed_customers = dataset(conform.processed_customers, "processed_customers", "processed/customers")
+        self.customer_360 = dataset(curate.customer_360_table, "customer_360", "curated/customer_360")
+        self.product_metrics = dataset(curate.product_metrics_table, "product_metrics", "curated/product_metrics")
         self.buyer_totals = BuyerTotals(spark, f"{root}/buyer_totals")
         self.product_totals = ProductTotals(spark, f"{root}/product_totals")
 
-    def run(self, inputs: Inputs, started_at: datetime, layers: Collection[str] = LAYERS) -> list[str]:
-        """Run the layers in order and return those that had work to do; an error halts the run.
+    def run(self, inputs: Inputs, started_at: datetime, layers: Collection[str] = LAYERS) -> dict[str, object]:
+        """Run the layers in order and return the report of each that had work to do; an error halts the run.
 
-        What is finished is read from the published tables themselves, so calling this again with the same
-        `started_at` resumes a run wherever it stopped.
+        The reports are the ingest's counts, each delivery's counts, and the folders of the curated tables. What is
+        finished is read from the published tables themselves, so calling this again with the same `started_at`
+        resumes a run wherever it stopped.
         """
         if started_at is None:
             raise ValueError("no start time is given for the run")
         if unknown := set(layers) - set(LAYERS):
             raise ValueError(f"unknown layers: {sorted(unknown)}")
         steps = {"ingest": self._ingest, "conform": self._conform, "curate": self._curate}
-        worked = []
+        for table in (self.ingested_customers, self.processed_customers, self.customer_360, self.product_metrics):
+            if is_published(self.spark, table.root):
+                table.as_stored().catch_up()
+        reports = {}
         for name in LAYERS:
-            if name in layers and steps[name](inputs, started_at):
+            if name in layers and (report := steps[name](inputs, started_at)):
                 log.info("layer %s is published", name)
-                worked.append(name)
-        return worked
+                reports[name] = report
+        return reports
+
+    def run_and_count(self, inputs: Inputs, started_at: datetime) -> DataFrame:
+        """Run all layers, and return a row for each dataset with what its plain folder held before and holds now.
+
+        `batch_rows` is the ingest's, and `amount` totals the dataset's money column, if it has one.
+        """
+        existing_rows = {name: table.read_folder().count() for name, (table, _) in self.datasets().items()}
+        ingested = self.run(inputs, started_at).get("ingest")
+        batch_rows = {"ingested_customers": ingested and ingested.batch_rows}
+        counts = (
+            table.read_folder().agg(
+                F.lit(name).alias("dataset"),
+                F.lit(existing_rows[name]).cast("bigint").alias("existing_rows"),
+                F.lit(batch_rows.get(name)).cast("bigint").alias("batch_rows"),
+                F.count("*").alias("final_rows"),
+                F.count_distinct(key).alias("distinct_keys"),
+                money_total(_AMOUNTS.get(name, F.lit(0))).alias("amount"),
+            )
+            for name, (table, key) in self.datasets().items()
+        )
+        return materialize(reduce(DataFrame.union, counts))
 
     def curate_load(
         self, load_id: str, lines: DataFrame, products: DataFrame, started_at: datetime, **options: bool
@@ -104,16 +140,21 @@ class Lake:
 
         side_by_side(self.spark, curate_customers, curate_products)
 
-    def inventory(self) -> DataFrame:
-        """Rows and distinct keys in every partition of the four datasets, counted from what is published."""
-        month = F.concat("year", F.lit("/"), "month")
-        datasets = {
-            "ingested_customers": (self.ingested_customers.as_stored(), month, "customer_id"),
-            "processed_customers": (self.processed_customers, month, "c_customer_sk"),
-            "customer_360": (self.customer_360, F.col("rfm_segment"), "c_customer_sk"),
-            "product_metrics": (self.product_metrics, F.col("i_category"), "ss_item_sk"),
+    def datasets(self) -> dict[str, tuple[OpenTable, str]]:
+        """Each published dataset with its key."""
+        return {
+            "ingested_customers": (self.ingested_customers.as_stored(), "customer_id"),
+            "processed_customers": (self.processed_customers, "c_customer_sk"),
+            "customer_360": (self.customer_360, "c_customer_sk"),
+            "product_metrics": (self.product_metrics, "ss_item_sk"),
         }
-        keys = [table.read().select(F.lit(name), partition, key) for name, (table, partition, key) in datasets.items()]
+
+    def inventory(self) -> DataFrame:
+        """Rows and distinct keys in every partition of the four datasets, counted from their plain folders."""
+        keys = [
+            table.read_folder().select(F.lit(name), F.expr(" || '/' || ".join(table.partition_by)), key)
+            for name, (table, key) in self.datasets().items()
+        ]
         return (
             reduce(DataFrame.union, keys)
             .toDF("dataset", "partition_value", "key")
@@ -121,27 +162,25 @@ class Lake:
             .agg(F.count("*").alias("row_count"), F.count_distinct("key").alias("distinct_keys"))
         )
 
-    def _ingest(self, inputs: Inputs, started_at: datetime) -> bool:
+    def _ingest(self, inputs: Inputs, started_at: datetime) -> ingest.IngestCounts | None:
         if self.control.has_succeeded(started_at):
-            return False
+            return None
         open_source = partial(ingest.read_source, self.spark, inputs.source_customers, inputs.database)
-        ingest.run_ingest(open_source, self.ingested_customers, self.control, started_at, extracts=self.extracts)
-        return True
+        return ingest.run_ingest(open_source, self.ingested_customers, self.control, started_at, extracts=self.extracts)
 
-    def _conform(self, inputs: Inputs, started_at: datetime) -> bool:
-        raw = inputs.read(self.spark, "raw_customers")
-        return bool(conform.run_backfill(raw, self.processed_customers, started_at))
+    def _conform(self, inputs: Inputs, started_at: datetime) -> list[conform.DeliveryCounts]:
+        return conform.run_backfill(inputs.read(self.spark, "raw_customers"), self.processed_customers, started_at)
 
-    def _curate(self, inputs: Inputs, started_at: datetime) -> bool:
+    def _curate(self, inputs: Inputs, started_at: datetime) -> list[str]:
         publishers = [
-            (self.customer_360, partial(curate.publish_customer_360, self.processed_customers.read())),
+            (self.customer_360, partial(curate.publish_customer_360, self.processed_customers.read_folder())),
             (self.product_metrics, curate.publish_product_metrics),
         ]
         pending = [(table, publish) for table, publish in publishers if not curate.is_from_run(table, started_at)]
         if pending:
             sales = [inputs.read(self.spark, name) for name in ("order_lines", "products")]
             side_by_side(self.spark, *(partial(publish, *sales, table, started_at) for table, publish in pending))
-        return bool(pending)
+        return [table.folder for table, _ in pending]
 
 
 def run_all_layers(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
