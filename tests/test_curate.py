@@ -73,13 +73,14 @@ def test_reconciliation_fails_on_one_unexplained_cent(spark, shop, in_360, in_me
         reconcile_revenue(lines, customers, customer_360, product_metrics)
 
 
-def test_every_line_is_either_clean_or_quarantined(spark, awkward_dir, tmp_path):
+def test_every_line_is_either_clean_or_quarantined(spark, awkward_dir, tmp_path, logged):
     lines, products = read_sales(spark, awkward_dir)
     clean = VersionedTable(spark, str(tmp_path / "clean"), ORDER_LINES)
     quarantine = VersionedTable(spark, str(tmp_path / "quarantine"), QUARANTINED_LINES)
     outcome = split_lines(lines, products, clean, quarantine)
     assert_same_rows(clean.read().union(quarantine.read().drop("reasons")), lines)
     assert outcome.clean_rows + outcome.quarantined_rows == lines.count() and not outcome.passed
+    assert f"{outcome}; retention gate passed: False" in logged.messages
 
 
 def test_a_load_counts_once_however_often_it_is_offered_or_interrupted(spark, tmp_path, monkeypatch):
@@ -111,6 +112,17 @@ def test_buyer_totals_equal_one_pass_whether_appended_or_folded(spark, awkward_d
     assert_same_rows(totals.read(), category_totals(lines, products))
 
 
+def test_buyer_totals_follow_a_change_of_cost_and_category(spark, awkward_dir, tmp_path, as_if_large):
+    lines, products = read_sales(spark, awkward_dir)
+    moved = F.when(F.col("i_item_sk") % 4 == 0, "Elsewhere").otherwise(F.col("i_category"))
+    cheaper = F.when(F.col("i_item_sk") % 4 == 1, F.col("i_margin")).otherwise(F.col("i_wholesale_cost"))
+    earlier = products.where("i_item_sk % 7 != 2").withColumns({"i_category": moved, "i_wholesale_cost": cheaper})
+    totals = BuyerTotals(spark, str(tmp_path))
+    totals.merge_load("history", lines.where("month(processed_at) > 1"), earlier)
+    totals.merge_load("tonight", lines.where("month(processed_at) = 1"), products)
+    assert_same_rows(totals.read(), category_totals(lines, products))
+
+
 def test_changes_name_the_fields_that_differ(spark):
     def version(*rows):
         return frame(spark, "c_customer_sk bigint, email string, segment string", list(rows))

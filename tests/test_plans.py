@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.comparison import executed_plan
+from tests.comparison import executed_plan, work_of
 from tillhouse.registry import named_queries
+from tillhouse.sources.tables import read_table
 
 
 def plan_of(spark, data_dir, name):
@@ -16,7 +17,7 @@ def plan_of(spark, data_dir, name):
     "name, shuffles",
     [
         ("enrich_order_lines", 0),
-        ("discount_band_profit", 1),
+        ("discount_band_profit", 2),
         ("customer_order_stats", 2),
         ("customer_rolling_spend", 2),
         ("customer_field_changes", 2),
@@ -46,3 +47,13 @@ def test_the_date_range_reaches_the_scan(spark, small_dir):
 
 def test_a_large_catalogue_is_not_broadcast(spark, small_dir, as_if_large):
     assert "Broadcast" not in plan_of(spark, small_dir, "enrich_order_lines")
+
+
+def test_lines_are_added_up_before_they_meet_a_large_catalogue(spark, medium_dir, as_if_large):
+    lines = read_table(spark, medium_dir, "order_lines").count()
+    assert work_of(spark, named_queries()["discount_band_profit"](spark, medium_dir).collect).shuffled_rows < lines / 4
+
+
+@pytest.mark.parametrize("name, most_jobs", [("curate_customer_360", 22), ("curate_product_metrics", 10)])
+def test_number_of_jobs(spark, small_dir, name, most_jobs):
+    assert work_of(spark, lambda: named_queries()[name](spark, small_dir)).jobs <= most_jobs

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, largest_task_share, work_of
 from tests.tables import frame
-from tillhouse.operators.ranking import ntile_columns, rows_at, with_percent_rank, with_rank, with_running_total
+from tillhouse.operators.ranking import Ranking, ntile_columns, rows_at, with_rank, with_running_total
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -51,7 +51,9 @@ def test_ntiles(spark, size, values, within):
 def test_percent_rank(spark, size):
     rows, in_order = scores(spark, size, VALUES["long_ties"]), Window.orderBy(F.desc("value"))
     native = {"place": F.rank().over(in_order).cast("bigint"), "share": F.percent_rank().over(in_order)}
-    assert_same_rows(with_percent_rank(rows, "place", "share", "value", "key"), rows.withColumns(native))
+    ranking = Ranking.of(rows, "value")
+    found = ranking.with_rank("place", "key").withColumn("share", ranking.percent_rank("place"))
+    assert_same_rows(found, rows.withColumns(native))
 
 
 def test_running_total(spark):
@@ -71,7 +73,12 @@ def test_order_statistics(spark):
     assert sorted(row.value for row in found) == [0, 500, 999]
 
 
-def test_one_long_tie_is_spread_over_the_tasks(spark):
-    ranked = with_rank(spark.range(8000).withColumn("value", F.lit(1)), "place", "value", "id")
-    rows_per_task = [spark.read.parquet(part).count() for part in ranked.inputFiles()]
-    assert max(rows_per_task) < 2000
+@pytest.mark.parametrize("value", ["1", "int(null)", "id"], ids=["one_tie", "all_null", "distinct"])
+def test_the_rows_are_spread_over_the_tasks(spark, value):
+    ranked = with_rank(spark.range(8000).withColumn("value", F.expr(value)), "place", "value", "id")
+    assert largest_task_share(ranked) < 0.25
+
+
+def test_the_rows_are_shuffled_once(spark):
+    ranking = Ranking.of(spark.range(50_000).withColumn("value", F.hash("id")), "value")
+    assert work_of(spark, ranking.with_rank("place", "id").toArrow).shuffled_rows < 51_000

@@ -1,80 +1,100 @@
 """Exact ranks, running totals and n-tiles of a whole table, or of groups of any size.
 
-A plain window sends a whole group through one task. Here Spark first cuts the ordered rows into ranges of
-similar size, using a unique key to split runs of equal values. Each task works within one range, and a
-summary with one row per range and group carries the counts over. The ranges are written to a scratch table,
-because Spark would draw other boundaries for every action.
+A plain window sends a whole group through one task. Here the ordered rows are first cut into ranges of similar size,
+with a unique key to split runs of equal values. Each task works within its ranges, and a summary with one row per
+range and group carries the counts over.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import json_literal
 from tillhouse.sources.scratch import materialize, materialize_with_totals
 from tillhouse.sources.sizing import shuffle_partitions
 
+# Ranges are dealt to the tasks by a hash, which is even only if there are several for each.
+_RANGES_PER_TASK = 8
 
-def with_rank(rows: DataFrame, name: str, value: str, key: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add SQL's `rank()` by `value` descending, nulls last. `key` must tell the rows of a group apart."""
-    ranked, _ = _ranked(rows, name, value, key, within)
-    return ranked
-
-
-def with_percent_rank(rows: DataFrame, name: str, percent_name: str, value: str, key: str) -> DataFrame:
-    """Add the rank among all rows as `with_rank` does, and SQL's `percent_rank()`, which is 0 for the first."""
-    ranked, size = _ranked(rows, name, value, key, within=())
-    return ranked.withColumn(percent_name, (F.col(name) - 1) / max(size - 1, 1))
-
-
-def _ranked(rows: DataFrame, name: str, value: str, key: str, within: Sequence[str]) -> tuple[DataFrame, int]:
-    """The rows with their rank, and how many there are."""
-    local_order = Window.partitionBy("_range", *within).orderBy(F.desc(value))
-    ranged = _in_ranges(rows, within, [F.desc(value), key])
-    local, totals = materialize_with_totals(ranged.withColumn("_rank", F.rank().over(local_order)), size=F.count("*"))
-    slices = local.groupBy("_group", "_range").agg(
-        F.count("*").alias("size"),
-        F.max(value).alias("first_value"),
-        F.max_by(value, "_rank").alias("last_value"),
-        F.max("_rank").alias("last_rank"),
-    )
 
-    # A tie can span ranges: it keeps the rank it got in the range where it began.
-    before = F.coalesce(F.sum("size").over(_earlier_ranges()), F.lit(0))
-    continues_tie = (before > 0) & F.col("first_value").eqNullSafe(F.last("last_value").over(_earlier_ranges()))
-    begins_last_tie = ~continues_tie | (F.col("last_rank") > 1)
-    slices = slices.withColumns(
-        {
-            "_before": before,
-            "continues_tie": continues_tie,
-            "tie_rank": F.when(begins_last_tie, before + F.col("last_rank")),
-        }
-    )
-    inherited = F.when(F.col("continues_tie"), F.last("tie_rank", ignorenulls=True).over(_earlier_ranges()))
-    carried = slices.select("_group", "_range", "_before", inherited.alias("_inherited"))
+@dataclass(frozen=True)
+class Ranking:
+    """Stored `rows`, their number, and quantiles of their numeric `value` that were measured while storing them."""
 
-    # Only a range's first group can have begun earlier, so at most one row per range is broadcast.
-    joined = local.join(F.broadcast(carried.where(F.col("_before") > 0)), ["_group", "_range"], "left")
-    rank = F.coalesce(
-        F.when(F.col("_rank") == 1, F.col("_inherited")), F.col("_before") + F.col("_rank"), F.col("_rank")
-    )
-    return joined.select(*rows.columns, rank.alias(name)), totals["size"]
+    rows: DataFrame
+    value: str
+    size: int
+    cuts: list
+
+    @classmethod
+    def of(cls, rows: DataFrame, value: str) -> "Ranking":
+        ranges = _RANGES_PER_TASK * shuffle_partitions(rows)
+        fractions = F.expr(f"array({', '.join(str(number / ranges) for number in range(1, ranges))})")
+        stored, totals = materialize_with_totals(
+            rows, size=F.count("*"), cuts=F.percentile_approx(value, fractions, accuracy=2 * ranges)
+        )
+        return cls(stored, value, totals["size"], sorted(totals["cuts"] or []))
+
+    def with_rank(self, name: str, key: str, within: Sequence[str] = ()) -> DataFrame:
+        """The rows with SQL's `rank()` by value descending, nulls last. They are shuffled once.
+
+        A range is either the values between two cuts, or one value that is a cut. The rows of the second kind all tie,
+        so `key` can spread them over as many windows as there are equal cuts.
+        """
+        value, cuts = F.col(self.value), json_literal(self.cuts, f"array<{dict(self.rows.dtypes)[self.value]}>")
+        below = _count_leading(cuts, len(self.cuts), lambda cut: cut < value)
+        reached = _count_leading(cuts, len(self.cuts), lambda cut: cut <= value)
+        pieces = F.when(value.isNull(), _RANGES_PER_TASK * shuffle_partitions(self.rows)).otherwise(reached - below)
+        ranged = self.rows.withColumns(
+            {
+                "_range": F.when(value.isNull(), -1).otherwise(below + reached),
+                "_piece": F.pmod(F.xxhash64(key), F.greatest(pieces, F.lit(1))),
+            }
+        )
+
+        # Each window gets one extra row, which tells how many rows of its group lie in higher ranges.
+        window_keys = [*within, "_range", "_piece"]
+        higher = Window.partitionBy("_group").orderBy(F.desc("_range")).rangeBetween(Window.unboundedPreceding, -1)
+        # The first field is always true. Unlike a constant, it keeps Spark from warning about this small window.
+        sizes = ranged.groupBy(window_keys).count().withColumn("_group", F.struct(F.col("count") > 0, *within))
+        openers = sizes.select(*window_keys, F.zeroifnull(F.sum("count").over(higher)).alias("_before"))
+        in_order = Window.partitionBy(window_keys).orderBy(F.isnull("_before"), value.desc())
+        ranked = ranged.unionByName(openers, allowMissingColumns=True).withColumn(
+            name, F.max("_before").over(in_order) + F.rank().over(in_order) - 1
+        )
+        return ranked.where(F.isnull("_before")).select(*self.rows.columns, name)
+
+    def percent_rank(self, rank: str) -> Column:
+        """SQL's `percent_rank()`, which is 0 for the first, from the rank among all rows."""
+        return (F.col(rank) - 1) / max(self.size - 1, 1)
+
+
+def with_rank(rows: DataFrame, name: str, value: str, key: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add SQL's `rank()` by a numeric `value` descending, nulls last. `key` must tell the rows of a group apart."""
+    return Ranking.of(rows, value).with_rank(name, key, within)
 
 
 def with_running_total(rows: DataFrame, amount: str, order: Sequence[Column | str]) -> DataFrame:
-    """Add `position` in a total order, and the `running_total` and `grand_total` of a non-null amount."""
+    """Add `position` in a total order, and the `running_total` and `grand_total` of a non-null amount.
+
+    The ranges are written to a scratch table, because Spark would draw other boundaries for every action.
+    """
+    ranged = rows.repartitionByRange(*order).withColumns({"_range": F.spark_partition_id(), "_group": F.lit(0)})
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = materialize(
-        _in_ranges(rows, (), order).withColumns(
+        ranged.repartitionById(shuffle_partitions(rows), "_range").withColumns(
             {"_position": F.row_number().over(so_far), "_total": F.sum(amount).over(so_far)}
         )
     )
     slices = local.groupBy("_group", "_range").agg(F.count("*").alias("size"), F.sum(amount).alias("amount"))
+    earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     one_row_per_range = slices.select(
         "_range",
-        F.coalesce(F.sum("size").over(_earlier_ranges()), F.lit(0)).alias("_rows_before"),
-        F.coalesce(F.sum("amount").over(_earlier_ranges()), F.lit(0)).alias("_amount_before"),
+        F.zeroifnull(F.sum("size").over(earlier_ranges)).alias("_rows_before"),
+        F.zeroifnull(F.sum("amount").over(earlier_ranges)).alias("_amount_before"),
         F.sum("amount").over(Window.partitionBy("_group")).alias("grand_total"),
     )
     return local.join(F.broadcast(one_row_per_range), "_range").select(
@@ -152,13 +172,10 @@ def _nth(runs: list[range], place: int) -> int:
     raise IndexError("position beyond the end of the group")
 
 
-def _in_ranges(rows: DataFrame, within: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The rows with their `_range` and `_group`, laid out one range per task for a window over `_range`."""
-    group = F.struct(*within) if within else F.lit(0)
-    ranged = rows.repartitionByRange(*within, *order)
-    labelled = ranged.withColumns({"_range": F.spark_partition_id(), "_group": group})
-    return labelled.repartitionById(shuffle_partitions(rows), "_range")
+def _count_leading(ordered: Column, size: int, holds: Callable[[Column], Column]) -> Column:
+    """By bisection, for how many of an array's first `size` items a condition holds that is false from some item on."""
 
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(holds(F.get(ordered, found + step - 1)), found + step).otherwise(found)
 
-def _earlier_ranges() -> WindowSpec:
-    return Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return F.aggregate(F.lit([1 << bit for bit in range(size.bit_length(), -1, -1)]), F.lit(0), advance)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import comparable, empty_to_null, names_that_hold
-from tillhouse.plans.curate.products import sales_per_item, total_profit
+from tillhouse.plans.curate.products import sales_per_item
+from tillhouse.plans.curate.sales import total_profit
 from tillhouse.schemas import YEAR_MONTH
 
 # The fields that both the source system and the deliveries hold, under the name that each gives them.

@@ -9,39 +9,55 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum, ratio
-from tillhouse.operators.ranking import with_percent_rank
-from tillhouse.plans.curate.sales import with_category_and_profit
+from tillhouse.operators.ranking import Ranking
+from tillhouse.plans.curate.sales import costed_totals, total_profit, with_category_and_profit, with_products
 from tillhouse.schemas import BIGINT, INT, MONEY, TEXT, layout
 
-_ADDITIVE = layout(
+_FROM_LINES = layout(
     category_spend=MONEY,
     paid_lines=BIGINT,
     ticketed_lines=BIGINT,
     unprofitable_lines=BIGINT,
     anonymous_lines=BIGINT,
     units=BIGINT,
-    profit=MONEY,
 )
-CATEGORY_TOTALS = layout(layout(ss_customer_sk=BIGINT, i_category=TEXT), _ADDITIVE, first_day=INT, last_day=INT)
+_ADDITIVE = layout(_FROM_LINES, profit=MONEY)
+_DAYS = layout(first_day=INT, last_day=INT)
+CATEGORY_TOTALS = layout(layout(ss_customer_sk=BIGINT, i_category=TEXT), _ADDITIVE, _DAYS)
+PURCHASE_TOTALS = layout(
+    layout(ss_customer_sk=BIGINT, ss_item_sk=BIGINT), _FROM_LINES, _DAYS, costed_revenue=MONEY, costed_units=BIGINT
+)
+
+
+def _line_totals(*profit: Column) -> list[Column]:
+    return [
+        money_sum("ss_net_paid").alias("category_spend"),
+        F.count("ss_net_paid").alias("paid_lines"),
+        F.count("ss_ticket_number").alias("ticketed_lines"),
+        F.count_if(~F.col("is_profitable")).alias("unprofitable_lines"),
+        F.count_if("has_missing_customer").alias("anonymous_lines"),
+        F.sum("ss_quantity").alias("units"),
+        *profit,
+        F.min("ss_sold_date_sk").alias("first_day"),
+        F.max("ss_sold_date_sk").alias("last_day"),
+    ]
 
 
 def category_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Figures per buyer and category that can be added up further. Spark computes only those that are used."""
-    return (
-        with_category_and_profit(lines, products)
-        .groupBy("ss_customer_sk", "i_category")
-        .agg(
-            money_sum("ss_net_paid").alias("category_spend"),
-            F.count("ss_net_paid").alias("paid_lines"),
-            F.count("ss_ticket_number").alias("ticketed_lines"),
-            F.count_if(~F.col("is_profitable")).alias("unprofitable_lines"),
-            F.count_if("has_missing_customer").alias("anonymous_lines"),
-            F.sum("ss_quantity").alias("units"),
-            money_sum("ss_gross_profit").alias("profit"),
-            F.min("ss_sold_date_sk").alias("first_day"),
-            F.max("ss_sold_date_sk").alias("last_day"),
-        )
-    )
+    by_category = with_category_and_profit(lines, products).groupBy("ss_customer_sk", "i_category")
+    return by_category.agg(*_line_totals(money_sum("ss_gross_profit").alias("profit")))
+
+
+def purchase_totals(lines: DataFrame) -> DataFrame:
+    """Figures per buyer and item, which hold whatever the catalogue says."""
+    return lines.groupBy("ss_customer_sk", "ss_item_sk").agg(*_line_totals(*costed_totals()))
+
+
+def priced(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows of `purchase_totals` as parts of `category_totals`, by the given catalogue."""
+    described = with_products(purchases, products, "i_category", "i_wholesale_cost")
+    return described.withColumn("profit", total_profit()).select(CATEGORY_TOTALS.names)
 
 
 def combine_category_totals(parts: DataFrame) -> DataFrame:
@@ -95,7 +111,8 @@ def preferred_categories(by_category: DataFrame) -> DataFrame:
     return first.toDF("ss_customer_sk", "preferred_category", "preferred_category_spend")
 
 
-def with_revenue_rank(buyers: DataFrame) -> DataFrame:
-    """Add each buyer's exact rank by `total_spend`, and that rank as a fraction with the best at 0."""
-    ranked = with_percent_rank(buyers, "revenue_rank", "revenue_percentile", "total_spend", "ss_customer_sk")
-    return ranked.withColumn("revenue_rank", F.col("revenue_rank").cast("int"))
+def with_revenue_rank(by_spend: Ranking) -> DataFrame:
+    """The buyers with their exact rank by spend, and that rank as a fraction with the best at 0."""
+    return by_spend.with_rank("revenue_rank", "ss_customer_sk").withColumns(
+        {"revenue_rank": F.col("revenue_rank").cast("int"), "revenue_percentile": by_spend.percent_rank("revenue_rank")}
+    )

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
-from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.ranking import Ranking
 from tillhouse.plans.curate import buyers, rfm
 from tillhouse.schemas import CUSTOMER_360, CUSTOMER_PROFILE
-from tillhouse.sources.scratch import materialize
 
 
 def buyer_summaries(by_category: DataFrame) -> DataFrame:
@@ -44,13 +43,10 @@ def customer_360_from(
     profile without lines gets nulls, also for its segment. A buyer with several preferred categories gets a
     row for each, or only for the first without `keep_ties`. `recent_is_best` gives recent buyers the high r_score.
     """
-    summaries = materialize(buyer_summaries(by_category).drop("first_purchase_date_sk", "anonymous_orders"))
-    ranked, scores = side_by_side(
-        customers.sparkSession,
-        lambda: buyers.with_revenue_rank(summaries),
-        lambda: rfm.quintile_scores(summaries, recent_is_best),
-    )
-    scored = rfm.with_segment(ranked.withColumns(scores))
+    summaries = buyer_summaries(by_category).drop("first_purchase_date_sk", "anonymous_orders")
+    by_spend = Ranking.of(summaries, "total_spend")
+    scores = rfm.quintile_scores(by_spend.rows, recent_is_best)
+    scored = rfm.with_segment(buyers.with_revenue_rank(by_spend).withColumns(scores))
     profiles = lookup_join(customers.select(CUSTOMER_PROFILE.names), scored, "c_customer_sk", "ss_customer_sk")
     preferred = F.explode_outer("preferred_categories") if keep_ties else F.get("preferred_categories", 0)
     return (

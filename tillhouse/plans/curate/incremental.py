@@ -11,17 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio
-from tillhouse.operators.merge import unseen_rows
-from tillhouse.plans.curate.buyers import CATEGORY_TOTALS, category_totals, combine_category_totals
+from tillhouse.operators.joins import lacking_keys
+from tillhouse.operators.merge import rows_for_batch, unseen_rows
+from tillhouse.plans.curate.buyers import (
+    CATEGORY_TOTALS,
+    PURCHASE_TOTALS,
+    combine_category_totals,
+    priced,
+    purchase_totals,
+)
 from tillhouse.plans.curate.products import ITEM_TOTALS, item_totals, sales_per_item
 from tillhouse.plans.curate.sales import identified
-from tillhouse.schemas import BIGINT, TEXT, layout
+from tillhouse.schemas import BIGINT, PRICE, TEXT, layout
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 _FIRST_PURCHASES = layout(ss_item_sk=BIGINT, ss_customer_sk=BIGINT, load_id=TEXT)
+_PURCHASES = layout(PURCHASE_TOTALS, load_id=TEXT)
+_COSTING = layout(i_item_sk=BIGINT, i_category=TEXT, i_wholesale_cost=PRICE)
+_CATALOGUES = layout(_COSTING, load_id=TEXT)
 
 
 @dataclass(frozen=True)
@@ -68,10 +78,11 @@ class ProductTotals:
 
 @dataclass(frozen=True)
 class BuyerTotals:
-    """The totals per buyer and category under `root`.
+    """The totals per buyer and category under `root`, always by the catalogue that came with the last load.
 
-    A load only appends its own totals; once in `fold_every` loads they are all added up into one row each.
-    A line keeps the category and cost that its item had when the load was merged.
+    A load only appends its own totals; once in `fold_every` loads they are all added up into one row each. Totals per
+    buyer and item are kept beside them, and are read only when an item's category or cost has changed: the buyers of
+    that item are then worked out anew.
     """
 
     spark: SparkSession
@@ -80,17 +91,31 @@ class BuyerTotals:
 
     @property
     def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.root, CATEGORY_TOTALS)
+        return VersionedTable(self.spark, f"{self.root}/totals", CATEGORY_TOTALS)
 
     def merge_load(self, load_id: str, lines: DataFrame, products: DataFrame) -> bool:
-        """Add a load of order lines, unless one with this id was added before. Returns whether it was added."""
+        """Add a load of order lines, unless one with this id was added before. Returns whether it was added.
+
+        The totals are published last, so a merge that stopped halfway can simply be offered again.
+        """
         if (earlier := _loads_before(self.table, load_id)) is None:
             return False
-        arrived, loads = category_totals(lines, products), [*earlier, load_id]
-        if len(loads) % self.fold_every:
-            self.table.append(arrived, loads=loads)
+        purchases = VersionedTable(self.spark, f"{self.root}/purchases", _PURCHASES, ["load_id"])
+        catalogues = VersionedTable(self.spark, f"{self.root}/catalogues", _CATALOGUES, ["load_id"])
+        this, last, loads = {(load_id,)}, {(each,) for each in earlier[-1:]}, [*earlier, load_id]
+        purchases.overwrite(purchase_totals(lines).withColumn("load_id", F.lit(load_id)), this)
+        catalogues.overwrite(products.withColumn("load_id", F.lit(load_id)), catalogues.version().partitions() - last)
+
+        catalogue, totals = catalogues.read(this), self.table.read()
+        in_one_only = catalogues.read(this | last).groupBy(_COSTING.names).count().where("count = 1")
+        is_restated = bool(earlier) and not in_one_only.isEmpty()
+        if is_restated:
+            totals = _restated(totals, purchases.read({(each,) for each in earlier}), catalogue, in_one_only)
+        arrived = priced(purchases.read(this), catalogue)
+        if is_restated or len(loads) % self.fold_every == 0:
+            self.table.overwrite(combine_category_totals(totals.unionByName(arrived)), loads=loads)
         else:
-            self.table.overwrite(combine_category_totals(self.table.read().unionByName(arrived)), loads=loads)
+            self.table.append(combine_category_totals(arrived), loads=loads)
         return True
 
     def read(self) -> DataFrame:
@@ -99,6 +124,17 @@ class BuyerTotals:
         return combine_category_totals(self.table.read().repartition("ss_customer_sk"))
 
 
+def _restated(totals: DataFrame, purchases: DataFrame, catalogue: DataFrame, changed: DataFrame) -> DataFrame:
+    """Parts of the totals in which all purchases of the changed items' buyers are priced anew."""
+    items = materialize(changed.select(F.col("i_item_sk").alias("ss_item_sk")).distinct())
+    # Unlike the key itself, its hash lets the anonymous buyer be joined too.
+    totals, purchases = (rows.withColumn("buyer", F.xxhash64("ss_customer_sk")) for rows in (totals, purchases))
+    bought = rows_for_batch(purchases.select("ss_item_sk", "buyer"), items, "ss_item_sk")
+    affected = materialize(bought.select("buyer").distinct())
+    renewed = priced(materialize(rows_for_batch(purchases, affected, "buyer")), catalogue)
+    return lacking_keys(totals, affected, "buyer").drop("buyer").unionByName(renewed)
+
+
 def _loads_before(table: VersionedTable, load_id: str) -> list[str] | None:
     """The loads that the table holds, or None if this one is among them."""
     if not load_id:

@@ -5,12 +5,13 @@ An item has one cost and one category, so its lines are aggregated first and onl
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
 from tillhouse.functions.numbers import money_sum, percentage, ratio
 from tillhouse.operators.ranking import with_rank
+from tillhouse.plans.curate.sales import costed_totals, total_profit, with_catalogue
 from tillhouse.schemas import BIGINT, INT, MONEY, PRODUCT_METRICS, layout
 
 TOP_PRODUCTS = 10
@@ -31,15 +32,13 @@ ITEM_TOTALS = layout(layout(ss_item_sk=BIGINT, last_sold_date_sk=INT), _ADDITIVE
 
 
 def sales_per_item(lines: DataFrame) -> DataFrame:
-    """The sums and counts of `ITEM_TOTALS`. The costed ones cover the lines with both an amount and a quantity."""
-    paid, units = F.col("ss_net_paid"), F.col("ss_quantity")
+    """The sums and counts of `ITEM_TOTALS`."""
     return lines.groupBy("ss_item_sk").agg(
         F.max("ss_sold_date_sk").alias("last_sold_date_sk"),
         F.count("ss_ticket_number").alias("total_sales"),
-        F.sum(units).alias("total_units_sold"),
-        money_sum(paid).alias("total_revenue"),
-        money_sum(F.when(units.isNotNull(), paid)).alias("costed_revenue"),
-        F.sum(F.when(paid.isNotNull(), units)).alias("costed_units"),
+        F.sum("ss_quantity").alias("total_units_sold"),
+        money_sum("ss_net_paid").alias("total_revenue"),
+        *costed_totals(),
         money_sum("ss_sales_price").alias("price_sum"),
         F.count("ss_sales_price").alias("priced_lines"),
         money_sum("ss_discount_pct").alias("discount_sum"),
@@ -49,7 +48,7 @@ def sales_per_item(lines: DataFrame) -> DataFrame:
 
 def item_totals(sales: DataFrame, first_purchases: DataFrame) -> DataFrame:
     """One row of `ITEM_TOTALS` per item, from any number of partial ones and a row per further buyer of an item."""
-    reach = first_purchases.groupBy("ss_item_sk").agg(F.count("*").alias("unique_customers"))
+    reach = first_purchases.select("ss_item_sk", F.lit(1).alias("unique_customers"))
     return (
         sales.unionByName(reach, allowMissingColumns=True)
         .groupBy("ss_item_sk")
@@ -61,12 +60,6 @@ def item_totals(sales: DataFrame, first_purchases: DataFrame) -> DataFrame:
     )
 
 
-def total_profit() -> Column:
-    """An item's profit, from its totals and its catalogue row."""
-    cost_of_goods = F.col("costed_units") * F.col("i_wholesale_cost")
-    return (F.col("costed_revenue") - cost_of_goods).cast(MONEY)
-
-
 def build_product_metrics(lines: DataFrame, products: DataFrame, curated_at: datetime) -> DataFrame:
     """One row per item that has lines, listed or not."""
     # Counted by themselves, the buyers cost a shuffle of two keys per purchase instead of all the sums with them.
@@ -76,7 +69,7 @@ def build_product_metrics(lines: DataFrame, products: DataFrame, curated_at: dat
 
 def product_metrics_from(totals: DataFrame, products: DataFrame, curated_at: datetime) -> DataFrame:
     """The product metrics from one row of `ITEM_TOTALS` per item and the current catalogue."""
-    metrics = totals.join(products, F.col("ss_item_sk") == F.col("i_item_sk"), "left").withColumns(
+    metrics = with_catalogue(totals, products).withColumns(
         {
             "total_profit": total_profit(),
             "avg_selling_price": ratio("price_sum", "priced_lines"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import RUN_START
 from tillhouse.functions.dates import run_id_at, time_literal
 from tillhouse.operators.concurrency import side_by_side
+from tillhouse.operators.ranking import Ranking
 from tillhouse.plans.conform.customers import conform, delivery_month, newest_profiles
 from tillhouse.plans.conform.job import processed_customers
 from tillhouse.plans.curate import buyers, job, rfm, sales
@@ -61,7 +62,7 @@ def customer_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per buyer. Equal spends share a rank, and the percentile runs from 0 for the biggest spender to 1.
     """
     spend = rfm.rfm_measures(read_table(spark, data_dir, "order_lines")).select("ss_customer_sk", "total_spend")
-    return buyers.with_revenue_rank(spend)
+    return buyers.with_revenue_rank(Ranking.of(spend, "total_spend"))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

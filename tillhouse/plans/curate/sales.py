@@ -1,9 +1,10 @@
 """Order lines prepared for analysis: with their products, their profit and their calendar day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_of_key, is_sale_day
+from tillhouse.functions.numbers import money_sum
 from tillhouse.operators.joins import lookup_join
 from tillhouse.schemas import MONEY, PRODUCTS
 
@@ -21,15 +22,35 @@ def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def with_category_and_profit(lines: DataFrame, products: DataFrame) -> DataFrame:
-    return _with_gross_profit(with_products(lines, products, "i_category", "i_wholesale_cost"))
+    return with_gross_profit(with_products(lines, products, "i_category", "i_wholesale_cost"))
 
 
 def enrich(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Every line with all its product's attributes and its gross profit."""
-    enriched = _with_gross_profit(with_products(lines, products, *PRODUCTS.names[1:]))
+    enriched = with_gross_profit(with_products(lines, products, *PRODUCTS.names[1:]))
     return enriched.withColumn("ss_gross_profit", F.col("ss_gross_profit").cast(MONEY))
 
 
+def with_catalogue(item_totals: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the catalogue's columns to lines that were aggregated by item, among which no item is frequent any more."""
+    return item_totals.join(products, F.col("ss_item_sk") == F.col("i_item_sk"), "left")
+
+
+def costed_totals() -> list[Column]:
+    """What `total_profit` needs of a group of one item's lines: sums over those with both an amount and a quantity."""
+    paid, units = F.col("ss_net_paid"), F.col("ss_quantity")
+    return [
+        money_sum(F.when(units.isNotNull(), paid)).alias("costed_revenue"),
+        F.sum(F.when(paid.isNotNull(), units)).alias("costed_units"),
+    ]
+
+
+def total_profit() -> Column:
+    """The profit of such a group, from its totals and the item's catalogue row."""
+    cost_of_goods = F.col("costed_units") * F.col("i_wholesale_cost")
+    return (F.col("costed_revenue") - cost_of_goods).cast(MONEY)
+
+
 def dated(lines: DataFrame) -> DataFrame:
     """The lines whose date key is a plausible day, with that `sale_date` and its `sale_month`'s first day."""
     key = F.col("ss_sold_date_sk")
@@ -42,6 +63,6 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("ss_customer_sk").isNotNull())
 
 
-def _with_gross_profit(lines: DataFrame) -> DataFrame:
+def with_gross_profit(lines: DataFrame) -> DataFrame:
     cost_of_goods = F.col("ss_quantity") * F.col("i_wholesale_cost")
     return lines.withColumn("ss_gross_profit", F.col("ss_net_paid") - cost_of_goods)

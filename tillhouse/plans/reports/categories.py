@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import every_period
 from tillhouse.functions.numbers import money_or_zero, money_total, ratio
 from tillhouse.operators.totals import rollup
-from tillhouse.plans.curate.sales import dated, with_category, with_category_and_profit
+from tillhouse.plans.curate.sales import costed_totals, dated, total_profit, with_catalogue, with_category_and_profit
 from tillhouse.sources.scratch import materialize_with_totals
 
 # Each discount band with the greatest percentage that it includes.
@@ -41,9 +41,10 @@ def revenue_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def monthly_trend(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Every category's revenue in every month, with a three-month average and growth on the year before."""
-    months = with_category(dated(lines), products).groupBy("i_category", "sale_month")
+    items = dated(lines).groupBy("ss_item_sk", "sale_month").agg(F.sum("ss_net_paid").alias("paid"))
+    months = with_catalogue(items, products).groupBy("i_category", "sale_month")
     sold, span = materialize_with_totals(
-        months.agg(F.sum("ss_net_paid").alias("paid")), first=F.min("sale_month"), last=F.max("sale_month")
+        months.agg(F.sum("paid").alias("paid")), first=F.min("sale_month"), last=F.max("sale_month")
     )
     every_month = every_period(span["first"], span["last"], "MONTH")
     calendar = sold.select("i_category").distinct().withColumn("sale_month", every_month)
@@ -72,14 +73,22 @@ def discount_band(percent: Column) -> Column:
 
 def profit_by_discount_band(lines: DataFrame, products: DataFrame) -> DataFrame:
     """How quantity, profit and loss-making lines vary with the depth of discount in each category."""
+    items = lines.groupBy("ss_item_sk", discount_band(F.col("ss_discount_pct")).alias("discount_band")).agg(
+        F.count("*").alias("lines"),
+        F.count_if(~F.col("is_profitable")).alias("unprofitable"),
+        F.sum("ss_quantity").alias("units"),
+        F.count("ss_quantity").alias("lines_with_units"),
+        F.sum("ss_net_paid").alias("paid"),
+        *costed_totals(),
+    )
     return (
-        with_category_and_profit(lines, products)
-        .groupBy("i_category", discount_band(F.col("ss_discount_pct")).alias("discount_band"))
+        with_catalogue(items, products)
+        .groupBy("i_category", "discount_band")
         .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(~F.col("is_profitable")).alias("unprofitable_lines"),
-            F.avg("ss_quantity").alias("avg_quantity"),
-            money_total("ss_net_paid").alias("revenue"),
-            money_total("ss_gross_profit").alias("gross_profit"),
+            F.sum("lines").alias("line_count"),
+            F.sum("unprofitable").alias("unprofitable_lines"),
+            ratio(F.sum("units"), F.sum("lines_with_units")).alias("avg_quantity"),
+            money_total("paid").alias("revenue"),
+            money_total(total_profit()).alias("gross_profit"),
         )
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import mean, money_sum, money_total
 from tillhouse.operators.merge import latest_per_key
-from tillhouse.plans.curate.sales import dated, with_category_and_profit
+from tillhouse.plans.curate.sales import costed_totals, dated, total_profit, with_catalogue
 from tillhouse.schemas import BIGINT, DATE, MONEY, TEXT, layout
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.batches import apply_batches
@@ -48,17 +48,15 @@ def keep_customer_stats(lines: DataFrame, root: str, compact_every: int = 16) ->
 def keep_daily_revenue(lines: DataFrame, root: str, products: DataFrame) -> VersionedTable:
     """Keep revenue and profit per sale day and category; late lines correct the days they belong to.
 
-    The table is small and is its own state. Joining inside the batch lets the lookup salt best sellers once
-    the catalogue is too large to broadcast, which a stream-static join cannot.
+    The table is small and is its own state. A batch is added up by item and day before it meets the catalogue,
+    so a best seller weighs no more there than any other item.
     """
     table = VersionedTable(lines.sparkSession, f"{root}/daily_revenue", DAILY_REVENUE)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        arrived = (
-            with_category_and_profit(dated(batch), products)
-            .groupBy("sale_date", "i_category")
-            .agg(F.count("*"), F.sum("ss_quantity"), money_sum("ss_net_paid"), money_sum("ss_gross_profit"))
-        )
+        sums = F.count("*").alias("lines"), F.sum("ss_quantity").alias("units"), money_sum("ss_net_paid").alias("paid")
+        items = with_catalogue(dated(batch).groupBy("sale_date", "ss_item_sk").agg(*sums, *costed_totals()), products)
+        arrived = items.select("sale_date", "i_category", "lines", "units", "paid", total_profit())
         days = (
             table.read()
             .union(arrived)
