@@ -1,7 +1,8 @@
 """The models beat their baselines on held-out data, never see that data, and cope with odd rows."""
 
+import re
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -152,3 +153,26 @@ def test_the_only_categorised_product_gets_no_prediction(spark):
     products = frame(spark, PRODUCTS, [{"i_item_sk": 1, "i_category": " Toys"}, {"i_item_sk": 2, "i_category": " "}])
     predictions = category_fill.predict_categories(products).collect()
     assert sorted(map(tuple, predictions)) == [(1, "toys", None, None), (2, None, "toys", 1.0)]
+
+
+def test_weekday_factors_come_from_the_whole_history(spark):
+    days = [MODEL_CUTOFF - timedelta(days=back) for back in range(1, 701)]
+    long_ago = [MODEL_CUTOFF - timedelta(days=700)] * 100
+    lines = frame(spark, ORDER_LINES, [line(1, day=day.isoformat()) for day in days + long_ago])
+    first, second = demand.forecast_demand(lines, frame(spark, PRODUCTS, []), MODEL_CUTOFF).sort("sale_date").take(2)
+    assert first.predicted_units == pytest.approx(2 * second.predicted_units)
+
+
+@pytest.mark.parametrize(
+    "query, report",
+    [
+        (queries.churn_scores, r"area under the ROC curve 0\.\d"),
+        (queries.customer_spend_forecast, r"'model': [\d.]+, 'baseline': [\d.]+"),
+        (queries.category_demand_forecast, r"'model': [\d.]+, 'baseline': [\d.]+"),
+        (queries.product_recommendations, r"taken up by \d+ buyers, best sellers by \d+"),
+        (queries.product_category_fill, r"accuracy 0\.\d"),
+    ],
+)
+def test_each_model_reports_how_well_it_did(spark, small_dir, logged, query, report):
+    query(spark, small_dir)
+    assert re.search(report, logged.text)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_key
-from tillhouse.plans.curate.sales import dated, with_category
+from tillhouse.plans.curate.sales import dated, with_catalogue
 from tillhouse.sources.scratch import materialize
 
 FORECAST_DAYS = 28
@@ -25,11 +25,13 @@ def forecast_demand(lines: DataFrame, products: DataFrame, cutoff: date) -> Data
     The baseline is the category's mean over the four weeks before the cutoff.
     """
     ahead, units = F.col("ahead"), F.col("units")
-    daily = materialize(
-        with_category(dated(lines).where(F.col("ss_sold_date_sk") < day_key(cutoff) + FORECAST_DAYS), products)
-        .groupBy("i_category", F.datediff("sale_date", F.lit(cutoff)).alias("ahead"))
+    items = (
+        dated(lines)
+        .where(F.col("ss_sold_date_sk") < day_key(cutoff) + FORECAST_DAYS)
+        .groupBy("ss_item_sk", F.datediff("sale_date", F.lit(cutoff)).alias("ahead"))
         .agg(F.zeroifnull(F.sum("ss_quantity")).alias("units"))
     )
+    daily = materialize(with_catalogue(items, products).groupBy("i_category", "ahead").agg(F.sum(units).alias("units")))
     history = _total_units(daily)
     level_days = min(_LEVEL_DAYS, len(history))
     levels = (
@@ -41,7 +43,7 @@ def forecast_demand(lines: DataFrame, products: DataFrame, cutoff: date) -> Data
         )
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(FORECAST_DAYS - 1))))
     )
-    factor = F.get(F.lit((_weekday_factors(history) * _seasonal_factors(history)).tolist()), "day")
+    factor = F.get(F.lit((_weekday_factors(daily) * _seasonal_factors(history)).tolist()), "day")
     same_cell = F.col("category").eqNullSafe(F.col("i_category")) & (F.col("day") == ahead)
     return levels.join(daily, same_cell, "left").select(
         F.col("category").alias("i_category"),
@@ -60,16 +62,21 @@ def absolute_errors(forecast: DataFrame) -> dict[str, float | None]:
 
 
 def _total_units(daily: DataFrame) -> np.ndarray:
-    """All categories' units on each of the last 420 days at most, ending the day before the cutoff."""
+    """All categories' units on each day from the start of last year's level window to the day before the cutoff."""
     totals = dict(daily.where(F.col("ahead").between(-_YEAR - _LEVEL_DAYS, -1)).groupBy("ahead").sum("units").collect())
     return np.array([max(totals.get(ahead, 0), 0) for ahead in range(min(totals, default=-1), 0)], dtype=float)
 
 
-def _weekday_factors(history: np.ndarray) -> np.ndarray:
-    whole_weeks = history[len(history) % 7 :].reshape(-1, 7)
-    if not whole_weeks.any():
+def _weekday_factors(daily: DataFrame) -> np.ndarray:
+    """Each weekday's mean units over the whole history, relative to those of all weekdays; 1 without a whole week."""
+    days = daily.where("ahead < 0").groupBy("ahead").agg(F.greatest(F.sum("units"), F.lit(0)).alias("units"))
+    weekdays = days.groupBy(F.pmod("ahead", F.lit(7))).agg(F.sum("units"), F.min("ahead")).collect()
+    totals = {weekday: units for weekday, units, _ in weekdays}
+    span = -min((first for _, _, first in weekdays), default=0)
+    if span < 7 or not any(totals.values()):
         return np.ones(FORECAST_DAYS)
-    return np.resize(whole_weeks.mean(axis=0) / whole_weeks.mean(), FORECAST_DAYS)
+    means = np.array([totals.get(weekday, 0) / ((span + weekday) // 7) for weekday in range(7)])
+    return np.resize(means / means.mean(), FORECAST_DAYS)
 
 
 def _seasonal_factors(history: np.ndarray) -> np.ndarray:
