@@ -3,17 +3,20 @@
 from contextlib import contextmanager
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, run_sql, work_of
+from tests.conftest import AS_IF_LARGE
 from tests.tables import NOW, customer, frame, line
-from tillhouse.schemas import CUSTOMER_EXTRACTS, ORDER_LINES
+from tillhouse.schemas import CUSTOMER_EXTRACTS, ORDER_LINES, RAW_CUSTOMERS
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.sqlspec import statement
 from tillhouse.streaming import customers, orders, takeovers, totals
 from tillhouse.streaming.batches import landed_files, run_until_caught_up
+from tillhouse.streaming.corrections import CorrectedTable
 from tillhouse.streaming.replay import Feed, replay
 
 
@@ -75,6 +78,36 @@ def test_a_late_line_joins_two_spells(spark, deliver):
     assert spells("2024-01-19") == [(date(2021, 6, 1), date(2021, 6, 1), 1), (date(2023, 12, 20), date(2024, 2, 18), 3)]
 
 
+@pytest.mark.parametrize(
+    "job", [orders.track_spells, customers.track_segment_changes, customers.keep_customers_current]
+)
+def test_a_one_row_batch_moves_no_other_customer_and_leaves_no_scratch_table(spark, deliver, configure, job):
+    def rows(keys, *days):
+        if job is orders.track_spells:
+            return frame(spark, ORDER_LINES, [line(key, day=day) for key in keys for day in days])
+        changes = [customer(key, day, customer_segment=day, extracted_at=NOW) for key in keys for day in days]
+        return frame(spark, CUSTOMER_EXTRACTS, changes)
+
+    def scratch_tables():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rows-*"))
+
+    rewrites_partitions, earlier_tables = job is customers.keep_customers_current, scratch_tables()
+    configure({} if rewrites_partitions else AS_IF_LARGE)
+    deliver(job, rows(range(2000), "2024-01-01", "2024-03-01"))
+    work = work_of(spark, lambda: deliver(job, rows([7], "2024-03-09")))
+    assert work.shuffled_rows < 50 and (rewrites_partitions or work.written_rows < 50)
+    assert scratch_tables() == earlier_tables
+
+
+def test_corrections_are_folded_by_compaction(spark, tmp_path):
+    table = CorrectedTable.at(spark, str(tmp_path), spark.range(0).schema, [])
+    table.correct(spark.range(0), spark.range(3))
+    table.correct(spark.range(1, 3), spark.range(2, 4))
+    assert sorted(table.read().collect()) == [(0, 1), (2, 1), (3, 1)] and table.read_version(2).count() == 5
+    table.compact(max_writes=1)
+    assert sorted(table.read_version(3).collect()) == [(0, 1), (2, 1), (3, 1)]
+
+
 def test_compaction_keeps_the_current_stats(spark, deliver):
     job = partial(totals.keep_customer_stats, compact_every=2)
     for buyers in ([1, 2], [1, None], [1]):
@@ -129,3 +162,9 @@ def test_a_purchase_meets_its_account_change_whichever_arrives_first_and_across_
     with crash_after_publishing():
         matches(changes, purchases)
     assert matches(changes, purchases) == [(1, 3), (2, 0)]
+
+
+def test_each_conformed_batch_is_reported(spark, deliver, logged):
+    delivered = frame(spark, RAW_CUSTOMERS, [{"col0": key, "year": "2024", "month": "1"} for key in (1, None)])
+    deliver(partial(customers.conform_arrivals, started_at=NOW), delivered)
+    assert "batch 0: 2 rows read, 2 written" in logged.messages

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.gates import require_retention
-from tillhouse.operators.joins import having_keys, lacking_keys
-from tillhouse.operators.merge import latest_per_key, upsert_into
+from tillhouse.operators.merge import latest_per_key, rows_for_batch, upsert_into
 from tillhouse.plans.conform.customers import conform
 from tillhouse.plans.conform.job import processed_customers
 from tillhouse.plans.ingest.history import segment_changes
@@ -18,6 +17,7 @@ from tillhouse.schemas import BIGINT, CUSTOMER_EXTRACTS, FLAG, INT, TEXT, TIME,
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.batches import apply_batches, keep_once
+from tillhouse.streaming.corrections import CorrectedTable
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +48,11 @@ def keep_customers_current(extracts: DataFrame, root: str) -> VersionedTable:
     recency = ["updated_at", "extracted_at"]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read().select(F.col("customer_id").alias("stored_id"), F.struct(recency).alias("stored_at"))
+        arrived = materialize(latest_per_key(batch, ["customer_id"], recency))
+        stamps = table.read().select("customer_id", F.struct(recency).alias("stored_at"))
+        stored = rows_for_batch(stamps, arrived, "customer_id").withColumnRenamed("customer_id", "stored_id")
         is_outdated = (F.col("customer_id") == F.col("stored_id")) & (F.struct(recency) <= F.col("stored_at"))
-        newer = materialize(latest_per_key(batch, ["customer_id"], recency).join(stored, is_outdated, "left_anti"))
+        newer = arrived.join(materialize(stored), is_outdated, "left_anti")
         upsert_into(table, with_derived_columns(newer), "customer_id", batch_id=batch_id)
 
     return apply_batches(extracts, table, root, upsert)
@@ -59,12 +61,12 @@ def keep_customers_current(extracts: DataFrame, root: str) -> VersionedTable:
 def track_segment_changes(extracts: DataFrame, root: str) -> VersionedTable:
     """Keep the moves between source segments, by year. A late version adds, alters or withdraws later moves.
 
-    All versions are kept, but only appended. A batch recomputes the moves of its own customers, and leaves
-    alone the years before its earliest version, which it cannot affect.
+    All versions are kept, but only appended. A batch recomputes the moves of its own customers and appends those that
+    differ. It leaves alone the years before its earliest version, which it cannot affect.
     """
     spark = extracts.sparkSession
     versions = VersionedTable(spark, f"{root}/segment_versions", layout(_SEGMENT_VERSIONS, year=INT), ["year"])
-    table = VersionedTable(spark, f"{root}/changes", layout(SEGMENT_CHANGES, year=INT), ["year"])
+    table = CorrectedTable.at(spark, f"{root}/changes", layout(SEGMENT_CHANGES, year=INT), ["year"])
 
     def correct(batch: DataFrame, batch_id: int) -> None:
         staged = versions.stage(batch.withColumn("year", F.year("updated_at")))
@@ -73,9 +75,8 @@ def track_segment_changes(extracts: DataFrame, root: str) -> VersionedTable:
         years = {(year,) for (year,) in table.version().partitions() if int(year) >= first_year}
 
         arrived = versions.read_staged(staged).select("customer_id").distinct()
-        changes = segment_changes(materialize(having_keys(versions.read(), arrived, "customer_id")))
+        changes = segment_changes(materialize(rows_for_batch(versions.read(), arrived, "customer_id")))
         renewed = changes.withColumn("year", F.year("changed_at")).where(F.col("year") >= first_year)
-        others = lacking_keys(table.read(years), arrived, "customer_id")
-        table.overwrite(others.unionByName(renewed), years, batch_id=batch_id)
+        table.correct(table.read_for(arrived, "customer_id", years), renewed, batch_id=batch_id)
 
     return apply_batches(extracts.select(_SEGMENT_VERSIONS.names), table, root, correct)

@@ -10,9 +10,10 @@ from tillhouse.functions.numbers import money_total
 from tillhouse.operators.merge import unseen_rows
 from tillhouse.plans.curate.sales import dated, identified
 from tillhouse.schemas import BIGINT, DATE, INT, MONEY, TILL_FIELDS, YEAR_MONTH, layout
-from tillhouse.sources.scratch import materialize_with_totals
+from tillhouse.sources.scratch import materialize, materialize_with_totals
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.batches import apply_batches
+from tillhouse.streaming.corrections import CorrectedTable
 
 SPELLS = layout(ss_customer_sk=BIGINT, first_day=DATE, last_day=DATE, line_count=BIGINT, spend=MONEY)
 
@@ -57,10 +58,11 @@ def join_spells(spells: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFram
 def track_spells(lines: DataFrame, root: str, max_gap_days: int = MAX_GAP_DAYS) -> VersionedTable:
     """Keep each customer's spells of buying, open ones included; a late line can join two into one.
 
-    Each new sale day is a one-day spell to be joined with the stored ones. These are partitioned by the year
-    in which they end, and years that are over before the batch could reach them are not read.
+    Each new sale day is a one-day spell to be joined with that customer's stored ones, and only the spells that change
+    are written. Spells are partitioned by the year in which they end, and years that are over before the batch could
+    reach them are not read.
     """
-    table = VersionedTable(lines.sparkSession, f"{root}/spells", layout(SPELLS, end_year=INT), ["end_year"])
+    table = CorrectedTable.at(lines.sparkSession, f"{root}/spells", layout(SPELLS, end_year=INT), ["end_year"])
 
     def correct(batch: DataFrame, batch_id: int) -> None:
         days, totals = materialize_with_totals(
@@ -71,9 +73,10 @@ def track_spells(lines: DataFrame, root: str, max_gap_days: int = MAX_GAP_DAYS)
         )
         reach = totals["reach"] or math.inf
         years = {(year,) for (year,) in table.version().partitions() if int(year) >= reach}
-        spells = table.read(years).drop("end_year").unionByName(days.withColumn("last_day", F.col("first_day")))
+        stored = materialize(table.read_for(days, "ss_customer_sk", years))
+        spells = stored.drop("end_year").unionByName(days.withColumn("last_day", F.col("first_day")))
         joined = join_spells(spells, max_gap_days).withColumn("end_year", F.year("last_day"))
-        table.overwrite(joined, years, batch_id=batch_id)
+        table.correct(stored, joined, batch_id=batch_id)
 
     purchases = identified(dated(lines)).select("ss_customer_sk", "sale_date", "ss_net_paid")
     return apply_batches(purchases, table, root, correct)
