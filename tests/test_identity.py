@@ -1,15 +1,18 @@
 """Near duplicates, clusters and master records. Every name, address and number here is made up."""
 
 from datetime import date
+from hashlib import md5
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import edit_distance, run_sql
 from tests.tables import NOW, customer, frame
 from tillhouse.plans.identity.clusters import identity_clusters
-from tillhouse.plans.identity.golden import resolve_people
+from tillhouse.plans.identity.golden import candidate_accounts, resolve_people
 from tillhouse.plans.identity.queries import customer_near_duplicates
+from tillhouse.plans.identity.survivorship import account_values, best_values, customer_records
 from tillhouse.schemas import RAW_CUSTOMERS, SOURCE_CUSTOMERS
 from tillhouse.sources.tables import read_table
 from tillhouse.sqlspec import statement
@@ -84,3 +87,31 @@ def test_every_record_belongs_to_exactly_one_person(spark, awkward_dir, as_if_la
     source, raw = (read_table(spark, awkward_dir, name) for name in ("source_customers", "raw_customers"))
     people = resolve_people(source, raw, NOW).records.toPandas()
     assert people.person_id.is_unique and people.records.sum() == source.count() + raw.count()
+
+
+def born_on_one_day(key, first_name, last_name, email=None):
+    born = {"col11": "7", "col12": "5", "col13": "1981", "year": "2024", "month": "1"}
+    return {"col0": key, "col8": first_name, "col9": last_name, "col16": email, **born}
+
+
+@pytest.mark.parametrize("names", [2, 33, 5000])
+def test_whether_two_accounts_are_compared_does_not_depend_on_the_strangers_around_them(spark, names):
+    strangers = [born_on_one_day(key, "Ann", md5(bytes(key)).hexdigest()[:14]) for key in range(2, names)]
+    raw = [born_on_one_day(0, "Quilla", "Featherstone"), born_on_one_day(1, "Quilla", "Fetherstoan"), *strangers]
+    values = account_values(customer_records(frame(spark, SOURCE_CUSTOMERS, []), frame(spark, RAW_CUSTOMERS, raw), NOW))
+    (pair,) = candidate_accounts(values, best_values(values, "account")).collect()
+    assert (int(pair.account_a[1:], 16), int(pair.account_b[1:], 16), pair.shared) == (0, 1, ["birth_date"])
+
+
+def test_a_contact_survives_with_eleven_accounts_of_one_person_but_not_with_eleven_people(spark, small_dir):
+    raw = [born_on_one_day(key, "Quilla", "Featherby", "quilla@mail.example") for key in range(9000, 9011)]
+    source = [customer(key, None, phone="+999 555 0100") for key in range(9000, 9011)]
+    source += [customer(key, None, first_name=f"{key}" * 3, email="none@mail.example") for key in range(9100, 9111)]
+    people = resolve_people(
+        read_table(spark, small_dir, "source_customers").union(frame(spark, SOURCE_CUSTOMERS, source)),
+        read_table(spark, small_dir, "raw_customers").union(frame(spark, RAW_CUSTOMERS, raw)),
+        NOW,
+    )
+    quilla, *others = people.records.where("customer_id >= 9000").orderBy("customer_id").collect()
+    assert (quilla.accounts, quilla.email, quilla.phone) == (11, "quilla@mail.example", "9995550100")
+    assert [person.email for person in others] == [None] * 11

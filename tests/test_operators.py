@@ -2,19 +2,22 @@
 
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, edit_distance, executed_plan, largest_task_share
+from tests.comparison import assert_same_rows, edit_distance, executed_plan, largest_task_share, work_of
 from tests.tables import frame
 from tillhouse.operators import gates
+from tillhouse.operators.bloom import possibly_listed
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.joins import lookup_by, lookup_join, tiled_join
 from tillhouse.operators.merge import latest_per_key, unseen_rows, upsert
 from tillhouse.operators.similarity import candidate_pairs, close_pairs
 from tillhouse.operators.totals import rollup
+from tillhouse.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -84,7 +87,7 @@ def test_unseen_rows_take_null_to_equal_null(spark, configure, broadcast_limit):
     stored = frame(spark, "a int, b int", [(1, None), (None, None), *((2, b) for b in range(3, 50))])
     unseen = unseen_rows(batch, stored)
     assert list(map(tuple, unseen.orderBy("b").collect())) == [(None, 1), (2, 2)]
-    assert ("Broadcast" in executed_plan(unseen)) == (broadcast_limit != "-1")
+    assert "BroadcastHashJoin LeftSemi" in executed_plan(unseen)
 
 
 def test_rollup_equals_sparks_own(spark):
@@ -143,13 +146,35 @@ def misspellings(random, count):
     return sorted(words)
 
 
-@pytest.mark.parametrize("small_block", [0, 1000], ids=["by_signature", "listed"])
-def test_close_pairs_miss_nothing(spark, small_block):
+@pytest.mark.parametrize(("small_group", "edits"), [(0, 2), (1000, 2), (4, 3)], ids=["signed", "listed", "three_edits"])
+def test_close_pairs_miss_nothing(spark, small_group, edits):
     words = misspellings(Random(5), 400)
     texts = frame(spark, "block int, text string", [(1, word) for word in words] + [(2, words[3])])
-    found = [(row.text_a, row.text_b, row.distance) for row in close_pairs(texts, ["block"], small_block).collect()]
+    found = [row[1:] for row in close_pairs(texts, ["block"], small_group, edits).collect()]
     distances = ((one, other, edit_distance(one, other)) for one, other in combinations(words, 2))
-    assert sorted(found) == [pair for pair in distances if pair[2] <= 2]
+    assert sorted(found) == [pair for pair in distances if pair[2] <= edits]
+
+
+def test_bearers_of_one_long_surname_are_not_all_compared(spark, as_if_large):
+    """These made-up names form 50 million pairs."""
+    random = Random(6)
+    names = {"".join(random.choices(ascii_lowercase, k=random.randint(5, 8))) for _ in range(10_000)}
+    texts = frame(spark, "block int, text string", [(1, f"{name} featherstonehaugh-cholmondeley") for name in names])
+    compared = candidate_pairs(texts, ["block"])
+    assert compared.count() < 2 * (len(names) + compared.where("levenshtein(text_a, text_b) <= 2").count())
+    assert largest_task_share(compared) < 0.25
+
+
+def test_a_bloom_filter_passes_all_listed_rows_and_few_others(spark):
+    listed = spark.range(0, 1_000_000, 10).select(F.xxhash64("id"))
+    passed = possibly_listed(spark.range(1_000_000), F.xxhash64("id"), listed)
+    assert passed.where("id % 10 = 0").count() == 100_000 <= passed.count() < 100_100
+
+
+def test_finding_unseen_rows_shuffles_the_batch_but_not_the_stored_table(spark, as_if_large):
+    stored, batch = materialize(spark.range(500_000)), materialize(spark.range(499_900, 500_100))
+    assert unseen_rows(batch, stored).count() == 100
+    assert work_of(spark, unseen_rows(batch, stored).collect).shuffled_rows < 3 * 200
 
 
 def test_a_crowded_block_of_unlike_texts_gives_few_candidates(spark):

@@ -1,82 +1,146 @@
-"""Finding texts that are at most two edits apart, without comparing all texts of a crowded block.
+"""Finding texts that are at most a few edits apart, without comparing all texts of a crowded block.
 
-Cut a text into six segments, and two edits leave at least four of them intact. Every way to leave out two
-segments gives a signature, and only texts that share one are compared. No close pair is missed, and the number
-of signatures does not depend on a text's length. The idea is that of partition-based similarity joins (Arasu
-et al., 2006; Li et al., 2011).
+Cut a text into six segments, and `k` edits leave all but `k` of them intact. Every way to leave out `k` segments gives
+a signature, and only texts that share one are compared. No close pair is missed, and the number of signatures does not
+depend on a text's length. The idea is that of partition-based similarity joins (Arasu et al., 2006; Li et al., 2011).
+
+Many texts may share a signature, as the bearers of one long surname do. They differ only in the segments left out, so
+that rest is cut and signed in the same way, until the group is small or its members can hardly fail to match. A
+beginning or end that all of a group have is taken off first, which changes no distance.
 """
 
 from collections.abc import Sequence
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_by
-from tillhouse.sources.scratch import materialize
+from tillhouse.functions.text import json_literal
+from tillhouse.operators.joins import lookup_by, tiled_join
+from tillhouse.sources.scratch import materialize, materialize_with_totals
+from tillhouse.sources.sizing import shuffle_partitions
 
 MAX_EDITS = 2
-SMALL_BLOCK = 32
+SMALL_GROUP = 32
 _SEGMENTS = 6
 
 
 class _Cut(NamedTuple):
-    """Two segments to leave out, as seen from a text that is `longer_by` characters longer than its partner.
+    """The segments to leave out, as seen from a text that is `longer_by` characters longer than its partner.
 
-    The edit in the first gap moves what lies between the two gaps by `shift`.
+    Segments are measured on the partner. `shifts` tells how far the edits have moved each of their seven bounds.
     """
 
-    first_gap: int
-    second_gap: int
     longer_by: int
-    shift: int
-
-
-_CUTS = [
-    _Cut(first, second, longer_by, shift)
-    for first, second in combinations(range(_SEGMENTS), 2)
-    for longer_by in range(MAX_EDITS + 1)
-    for shift in ([0] if second == first + 1 else range(longer_by - 1, 2))
-]
-_OWN_CUTS = [cut for cut in _CUTS if cut.longer_by == cut.shift == 0]
+    is_gap: tuple[bool, ...]
+    shifts: tuple[int, ...]
 
 
-def candidate_pairs(texts: DataFrame, block: Sequence[str], small_block: int = SMALL_BLOCK) -> DataFrame:
-    """Distinct (block columns, text_a, text_b) with text_a < text_b, including every close pair of a block.
+def close_pairs(
+    texts: DataFrame, block: Sequence[str], small_group: int = SMALL_GROUP, max_edits: int = MAX_EDITS
+) -> DataFrame:
+    """Every (block columns, text_a, text_b, distance) with text_a < text_b that is within `max_edits` code points.
 
-    `texts` holds distinct, non-null rows of the block columns and `text`. In a block of up to `small_block`
-    texts, listing its pairs is cheaper than making signatures.
+    `texts` holds distinct, non-null rows of the block columns and `text`. The result does not depend on `small_group`.
     """
-    sizes = texts.groupBy(*block).count().where(F.col("count") > 1)
-    sized = materialize(lookup_by(texts.select(*block, "text"), sizes, block))
-    small, crowded = sized.where(F.col("count") <= small_block), sized.where(F.col("count") > small_block)
-
-    listed = small.withColumnRenamed("text", "one").join(small.select(*block, F.col("text").alias("other")), [*block])
-    signed = _signatures(crowded, block, _OWN_CUTS, "one").join(
-        _signatures(crowded, block, _CUTS, "other"), [*block, "signature"]
-    )
-    in_order = [*block, F.least("one", "other").alias("text_a"), F.greatest("one", "other").alias("text_b")]
-    return listed.where("one < other").select(in_order).union(signed.where("one != other").select(in_order).distinct())
-
+    distance = F.levenshtein("text_a", "text_b", max_edits)
+    compared = candidate_pairs(texts, block, small_group, max_edits).withColumn("distance", distance)
+    return compared.where("distance >= 0").distinct()
 
-def close_pairs(texts: DataFrame, block: Sequence[str], small_block: int = SMALL_BLOCK) -> DataFrame:
-    """The pairs of different texts in a block that are within two edits, with their `distance` in code points."""
-    distance = F.levenshtein("text_a", "text_b", MAX_EDITS)
-    return candidate_pairs(texts, block, small_block).withColumn("distance", distance).where("distance >= 0")
 
+def candidate_pairs(
+    texts: DataFrame, block: Sequence[str], small_group: int = SMALL_GROUP, max_edits: int = MAX_EDITS
+) -> DataFrame:
+    """The comparisons that `close_pairs` makes; a pair that shares several signatures comes once for each.
 
-def _signatures(texts: DataFrame, block: Sequence[str], cuts: list[_Cut], text_name: str) -> DataFrame:
-    listing = ", ".join(f"struct{tuple(cut)}" for cut in cuts)
-    cut = texts.select(*block, "text", F.inline(F.expr(f"array({listing})")).alias(*_Cut._fields))
-    text, first, second = F.col("text"), F.col("first_gap"), F.col("second_gap")
-    length = F.length(text) - F.col("longer_by")
-
-    def start(segment: Column) -> Column:
-        return (segment * length / _SEGMENTS).cast("int")
-
-    before = F.left(text, start(first))
-    between = text.substr(start(first + 1) + F.col("shift") + 1, start(second) - start(first + 1))
-    after = F.right(text, length - start(second + 1))
-    signature = F.xxhash64(length, first, second, before, between, after)
-    return cut.select(*block, text.alias(text_name), signature.alias("signature"))
+    In a group of up to `small_group` texts, listing its pairs is cheaper than making signatures.
+    """
+    if not 0 < max_edits <= _SEGMENTS // 2:
+        raise ValueError(f"max_edits must be between 1 and {_SEGMENTS // 2}")
+    group = [*block, "signature"]
+    entries = texts.select(*block, "text").withColumns(
+        {"signature": F.lit(0), "rest": F.col("text"), "is_own": F.lit(True), "longer_by": F.lit(None).cast("int")}
+    )
+    found = []
+    while True:
+        sizes = entries.groupBy(group).agg(
+            F.count("*").alias("size"),
+            F.count_if("is_own").alias("owners"),
+            F.max(F.when(F.col("is_own"), F.length("rest"))).alias("rest_length"),
+        )
+        is_crowded = (F.col("owners") > small_group) & (F.col("rest_length") > max_edits)
+        shared = materialize(sizes.where("size > 1 AND owners > 0").select(*group, "size", is_crowded.alias("crowded")))
+        sized, totals = materialize_with_totals(lookup_by(entries, shared, group), crowded=F.count_if("crowded"))
+        found.append(_pairs(sized.where("NOT crowded"), block))
+        if not totals["crowded"]:
+            return reduce(DataFrame.union, found)
+        entries = _signed(materialize(_trimmed(sized.where("crowded"), block)), block, max_edits)
+
+
+def _pairs(entries: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Each text that has a signature as its own, unshifted, with every other text that has it at all."""
+    group = [*block, "signature"]
+    holders = entries.select(*group, "size", "text", "is_own")
+    owners = entries.where("is_own").select(*group, "size", F.col("text").alias("owner"))
+    met = tiled_join(holders, owners, group, "size").where("owner < text OR (owner > text AND NOT is_own)")
+    return met.select(*block, F.least("owner", "text").alias("text_a"), F.greatest("owner", "text").alias("text_b"))
+
+
+def _trimmed(entries: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The entries without the ends that their whole group shares. Groups of the same texts then become one."""
+
+    def shared_start(text: Column) -> Column:
+        least, greatest = F.split(F.min(text), ""), F.split(F.max(text), "")
+        agreeing = F.zip_with(least, greatest, lambda one, other: one.eqNullSafe(other))
+        return F.least(F.array_position(F.array_append(agreeing, False), False) - 1, F.min(F.length(text))).cast("int")
+
+    group, rest = [*block, "signature"], F.col("rest")
+    ends = entries.groupBy(group).agg(
+        shared_start(rest).alias("head"),
+        F.least(shared_start(F.reverse(rest)), F.min(F.length(rest)) - shared_start(rest)).alias("tail"),
+        F.bit_xor(F.xxhash64("text")).alias("members"),
+    )
+    middle = rest.substr(F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
+    trimmed = lookup_by(entries, materialize(ends), group).withColumns({"rest": middle, "signature": F.col("members")})
+    return trimmed.select(*block, "text", "signature", "rest", "is_own", "longer_by").distinct()
+
+
+def _cuts(edits: int) -> list[_Cut]:
+    """Each gap may shrink or grow by one character. A bound inside a run of gaps matters to no signature."""
+    cuts = set()
+    for gaps, changes in product(combinations(range(_SEGMENTS), edits), product((-1, 0, 1), repeat=edits)):
+        shifts, moved = [0], dict(zip(gaps, changes))
+        for bound in range(1, _SEGMENTS + 1):
+            shifts.append(shifts[-1] if bound in gaps else sum(moved.get(segment, 0) for segment in range(bound)))
+        cuts.add(_Cut(sum(changes), tuple(segment in gaps for segment in range(_SEGMENTS)), tuple(shifts)))
+    return sorted(cut for cut in cuts if cut.longer_by >= 0)
+
+
+def _signed(entries: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
+    """An entry for every cut of each entry's `rest`, whose signature extends the earlier one."""
+    listing = [cut._asdict() for cut in _cuts(max_edits)]
+    cuts = json_literal(listing, "array<struct<longer_by: int, is_gap: array<boolean>, shifts: array<int>>>")
+    cut, rest = F.col("cut"), F.col("rest")
+    length = F.length(rest) - cut["longer_by"]
+    fits = (length >= 0) & (F.isnull("longer_by") | (F.col("longer_by") == cut["longer_by"]))
+    bounds = [(length * bound / _SEGMENTS).cast("int") + cut["shifts"][bound] for bound in range(_SEGMENTS + 1)]
+    # A run of gaps that shrinks can end before the bounds inside it.
+    rising = F.array([F.least(*bounds[bound:], F.length(rest)) for bound in range(_SEGMENTS + 1)])
+    spread = entries.repartition(shuffle_partitions(entries), "text")
+    bounded = spread.withColumn("cut", F.explode(cuts)).where(fits).withColumn("bounds", rising).where("bounds[0] = 0")
+
+    def segments(is_gap: bool) -> list[Column]:
+        starts = F.col("bounds")
+        parts = (rest.substr(starts[each] + 1, starts[each + 1] - starts[each]) for each in range(_SEGMENTS))
+        return [F.when(cut["is_gap"][each] == is_gap, part) for each, part in enumerate(parts)]
+
+    return bounded.select(
+        *block,
+        "text",
+        F.xxhash64("signature", length, cut["is_gap"], *segments(is_gap=False)).alias("signature"),
+        F.concat_ws("", *segments(is_gap=True)).alias("rest"),
+        (F.col("is_own") & (cut["shifts"] == F.lit([0] * (_SEGMENTS + 1)))).alias("is_own"),
+        cut["longer_by"].alias("longer_by"),
+    )

@@ -1,7 +1,11 @@
 """Master records: one row per person, merged from the source table and all deliveries.
 
-Accounts that share an email address, phone number, birth date or full name are compared, a learned model
-decides which are the same person, and chains of such matches are followed to their end.
+Two accounts are compared if they share an email address, a phone number or their full name, or share a birth date and
+have full names within three edits. Whether they are does not depend on who else has that name or birth date. A learned
+model decides which are the same person, and chains of such matches are followed to their end.
+
+A contact that many accounts hold is no evidence for linking them. It is still a person's contact, unless many
+different people turn out to hold it.
 """
 
 from dataclasses import dataclass
@@ -12,12 +16,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup_by, lookup_join
-from tillhouse.operators.similarity import candidate_pairs
+from tillhouse.operators.similarity import close_pairs
 from tillhouse.plans.identity import linkage
-from tillhouse.plans.identity.survivorship import account_values, best_values, customer_records, pooled
+from tillhouse.plans.identity.survivorship import (
+    account_values,
+    best_values,
+    customer_records,
+    pooled,
+    without_placeholders,
+)
 from tillhouse.sources.scratch import materialize, materialize_with_totals
 
 _IDENTIFYING = (*linkage.CONTACTS, "birth_date")
+_NAME_EDITS = 3
 
 
 @dataclass(frozen=True)
@@ -31,10 +42,11 @@ class People:
 def resolve_people(source: DataFrame, raw: DataFrame, started_at: datetime, min_probability: float = 0.9) -> People:
     """Link the accounts and merge each person's values. A person is named after their least account."""
     records = materialize(customer_records(source, raw, started_at))
-    values = account_values(records)
+    all_values = materialize(account_values(records))
+    values = without_placeholders(all_values)
     profiles, totals = materialize_with_totals(best_values(values, "account"), accounts=F.count("*"))
 
-    candidates = materialize(_compare(_candidates(values, profiles), profiles))
+    candidates = materialize(_compare(candidate_accounts(values, profiles), profiles))
     model = linkage.fit_linkage(candidates, _random_pairs(profiles, totals["accounts"]), totals["accounts"])
     # Members of a household share much, but not their first name.
     matches = candidates.where((model.probability() >= min_probability) & (F.col("first_name") != linkage.DIFFERENT))
@@ -51,14 +63,13 @@ def resolve_people(source: DataFrame, raw: DataFrame, started_at: datetime, min_
     people = accounts.groupBy("person_id").agg(
         F.min("customer_id").alias("customer_id"), F.count("*").alias("accounts"), F.sum("records").alias("records")
     )
-    # Most people have a single account, whose profile is their master record already.
-    single = profiles.join(linked, is_linked, "left_anti").withColumnRenamed("account", "person_id")
-    shared = pooled(lookup_join(values, linked, "account", "linked_account", "inner"), "person_id")
-    merged = people.join(single.unionByName(best_values(shared, "person_id")), "person_id", "left")
+    owned = lookup_join(all_values, linked, "account", "linked_account")
+    by_person = materialize(pooled(owned.withColumn("person_id", F.coalesce("person_id", "account")), "person_id"))
+    merged = people.join(best_values(without_placeholders(by_person), "person_id"), "person_id", "left")
     return People(merged.withColumn("birth_date", F.col("birth_date").cast("date")), accounts)
 
 
-def _candidates(values: DataFrame, profiles: DataFrame) -> DataFrame:
+def candidate_accounts(values: DataFrame, profiles: DataFrame) -> DataFrame:
     """Pairs of accounts worth comparing, with the identifying fields in which they were found to share a value.
 
     Accounts that have the value under the very same name are each paired with the first of them, which then
@@ -74,13 +85,17 @@ def _candidates(values: DataFrame, profiles: DataFrame) -> DataFrame:
     firsts = materialize(holders.groupBy(spelling).agg(F.min("account").alias("first")))
 
     namesakes = lookup_by(holders, firsts, spelling).where("account != first").select("field", "account", "first")
-    others = (
-        candidate_pairs(firsts, block)
-        .join(firsts.toDF(*block, "text_a", "account"), [*block, "text_a"])
-        .join(firsts.toDF(*block, "text_b", "first"), [*block, "text_b"])
+    ones, others = firsts.toDF(*block, "text_a", "account"), firsts.toDF(*block, "text_b", "first")
+    # Placeholders are gone, so a contact has only a few holders.
+    same_contact = ones.where(F.col("field").isin(*linkage.CONTACTS)).join(others, block).where("account < first")
+    same_birth_date = (
+        close_pairs(firsts.where(F.col("field") == "birth_date"), block, max_edits=_NAME_EDITS)
+        .join(ones, [*block, "text_a"])
+        .join(others, [*block, "text_b"])
     )
     return (
-        namesakes.union(others.select(namesakes.columns))
+        namesakes.union(same_contact.select(namesakes.columns))
+        .union(same_birth_date.select(namesakes.columns))
         .groupBy(F.least("account", "first").alias("account_a"), F.greatest("account", "first").alias("account_b"))
         .agg(F.collect_set("field").alias("shared"))
     )
@@ -94,7 +109,7 @@ def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         for field in linkage.FIELDS
     ]
     return (
-        pairs.join(packed.toDF("account_a", "one"), "account_a")
+        lookup_join(materialize(pairs), packed.toDF("least_account", "one"), "account_a", "least_account", "inner")
         .join(packed.toDF("account_b", "other"), "account_b")
         .select("account_a", "account_b", *levels)
     )

@@ -50,13 +50,14 @@ def customer_records(source: DataFrame, raw: DataFrame, started_at: datetime) ->
 
 
 def account_values(records: DataFrame) -> DataFrame:
-    """Every `value` that an account has had in a `field`, with its `votes` and the `trust` of its best record.
-
-    Placeholders, the email addresses and phone numbers that many accounts hold, are left out.
-    """
+    """Every `value` that an account has had in a `field`, with its `votes` and the `trust` of its best record."""
     cells = records.unpivot(["account", "trust"], list(FIELDS), "field", "value").dropna(subset="value")
-    contact = F.when(F.col("field").isin(*CONTACTS), F.concat_ws(":", "field", "value"))
-    values = materialize(pooled(cells.withColumn("votes", F.lit(1)), "account")).withColumn("contact", contact)
+    return pooled(cells.withColumn("votes", F.lit(1)), "account")
+
+
+def without_placeholders(values: DataFrame) -> DataFrame:
+    """Stored values that are pooled by owner, without the email addresses and phone numbers that many owners hold."""
+    values = values.withColumn("contact", F.when(F.col("field").isin(*CONTACTS), F.concat_ws(":", "field", "value")))
     holders = values.dropna(subset="contact").groupBy("contact").count()
     placeholders = materialize(holders.where(F.col("count") > MAX_ACCOUNTS_PER_CONTACT))
     return lacking_keys(values, placeholders, "contact").drop("contact")
