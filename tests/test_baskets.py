@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import work_of
 from tests.tables import frame
 from tillhouse.plans.baskets.affinity import frequent_sets, pair_affinity
 from tillhouse.plans.baskets.centrality import DAMPING, product_centrality
@@ -85,3 +86,25 @@ def test_a_giant_basket_is_never_paired_up(spark):
     assert list(map(tuple, baskets.frequent_pairs(5).collect())) == [(1, 2, 5)]
     items_by_neighbours = dict(baskets.neighbour_counts().groupBy("neighbours").count().collect())
     assert items_by_neighbours == {99_999: 99_999, 100_000: 1, 1: 1}
+
+
+def test_nor_are_two_that_overlap(spark, as_if_large):
+    giants = spark.range(200_000).selectExpr("-1 - id div 100000", "id - id div 100000 * 50000")
+    baskets = Baskets.gather(ticket_items(as_lines(spark, [[0, 149_999]]).union(giants)))
+    found = product_centrality(baskets, tolerance=1e-6).groupBy("neighbours").agg(F.count("*"), F.sum("centrality"))
+    assert {row[0]: row[1] for row in found.collect()} == {99_999: 99_998, 100_000: 2, 149_999: 50_000}
+    assert sum(row[2] for row in found.collect()) == pytest.approx(1)
+    assert work_of(spark, lambda: baskets.neighbour_counts().count()).shuffled_rows < 20 * 200_000
+
+
+def test_neighbours_of_items_in_more_wide_baskets_than_they_set_aside(spark):
+    baskets = Baskets.gather(ticket_items(as_lines(spark, BASKETS)), wide_lines=2)
+    expected = Counter(item for pair in WEIGHTS for item in pair)
+    assert dict(baskets.neighbour_counts(set_aside_each=2).collect()) == expected
+
+
+def test_copies_of_a_basket_share_their_scratch_rows(spark):
+    lines, found = as_lines(spark, [list(range(7))] * 2000), []
+    work = work_of(spark, lambda: found.extend(frequent_sets(lines).collect()))
+    assert [row.tickets for row in found] == [2000] * (2**7 - 7 - 1)
+    assert work.written_rows < 2000 + 3 * len(found)

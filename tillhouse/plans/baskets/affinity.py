@@ -1,5 +1,6 @@
 """Pairs and larger sets of products that are often on the same ticket."""
 
+from collections.abc import Callable
 from functools import reduce
 from math import ceil
 
@@ -7,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.concurrency import side_by_side
-from tillhouse.operators.joins import having_keys, lookup_join
+from tillhouse.operators.joins import having_keys, lookup_by, lookup_join
+from tillhouse.operators.skew import most_frequent_keys
 from tillhouse.plans.baskets.contents import Baskets, ticket_items
-from tillhouse.sources.scratch import materialize, materialize_with_totals
+from tillhouse.sources.scratch import materialize, materialize_with_totals, release
 
 MIN_TICKETS = 5
 ONE_BASKET_IN = 2000
@@ -41,7 +43,8 @@ def frequent_sets(lines: DataFrame, min_tickets: int = MIN_TICKETS, one_basket_i
     """All sets of two or more items that reach both thresholds, found one size at a time.
 
     Each basket carries its frequent sets along with the later items that could extend them: those that form a
-    frequent pair with every member. Nothing else is ever generated, so a wide basket does not branch out.
+    frequent pair with every member. Nothing else is ever generated, so a wide basket does not branch out. Baskets
+    that agree in both go on as one row with a weight.
     """
     rows = ticket_items(lines)
     all_baskets = rows.select("ticket").distinct().count()
@@ -51,17 +54,26 @@ def frequent_sets(lines: DataFrame, min_tickets: int = MIN_TICKETS, one_basket_i
     baskets = Baskets.gather(having_keys(rows, common_items, "item"))
 
     pairs = materialize(baskets.frequent_pairs(needed))
-    partners = pairs.groupBy("item_a").agg(F.collect_list("item_b").alias("partners"))
+    partners = materialize(
+        pairs.groupBy(F.col("item_a").alias("partnered")).agg(F.sort_array(F.collect_list("item_b")).alias("partners"))
+    )
+    best_sellers = most_frequent_keys(baskets.members(), "item")
+
+    def with_partners(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, partners, "item", "partnered", "inner", best_sellers)
+
     found = [pairs.select(F.array("item_a", "item_b").alias("members"), F.col("pair_tickets").alias("tickets"))]
-    empty_sets = _whole(baskets).select(F.array().cast("array<bigint>").alias("members"), F.col("items").alias("open"))
-    growing = _extend(_extend(empty_sets, partners), partners)
+    stored = materialize(_single_items(baskets, with_partners))
+    extended = _with_next_item(stored)
     while True:
-        growing, totals = materialize_with_totals(growing, rows=F.count("*"))
-        if not totals["rows"]:
+        earlier = stored
+        stored, totals = materialize_with_totals(_still_open(with_partners(extended)), n=F.count("*"))
+        release(earlier)
+        if not totals["n"]:
             break
-        counted = _with_next_item(growing).groupBy("members").agg(F.count("*").alias("tickets"))
+        counted = _with_next_item(stored).groupBy("members").agg(F.sum("weight").alias("tickets"))
         found.append(materialize(counted.where(F.col("tickets") >= needed)))
-        growing = _extend(growing, partners).join(found[-1], "members", "left_semi")
+        extended = lookup_by(_with_next_item(stored), found[-1].select("members"), ["members"])
 
     return reduce(DataFrame.union, found).select(
         F.array_join(F.col("members").cast("array<string>"), ",").alias("item_set"),
@@ -71,20 +83,25 @@ def frequent_sets(lines: DataFrame, min_tickets: int = MIN_TICKETS, one_basket_i
     )
 
 
-def _whole(baskets: Baskets) -> DataFrame:
-    """One array per basket. The common items number at most `one_basket_in` times a ticket's mean lines."""
+def _single_items(baskets: Baskets, with_partners: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The sets of one item. A wide basket is never one row: its items look their partners up in it."""
+    nothing_yet = F.array().cast("array<bigint>").alias("members")
+    empty_sets = baskets.narrow.select(nothing_yet, F.col("items").alias("open"), F.lit(1).alias("weight"))
+    narrow = _still_open(with_partners(_with_next_item(empty_sets)))
     if baskets.wide is None:
-        return baskets.narrow
-    return baskets.narrow.union(baskets.wide.groupBy("ticket").agg(F.collect_list("item")))
+        return narrow
+    wanted = with_partners(baskets.wide).select("ticket", "item", F.explode("partners").alias("partner"))
+    held = wanted.join(baskets.wide.withColumnRenamed("item", "partner"), ["ticket", "partner"], "left_semi")
+    wide = held.groupBy("ticket", "item").agg(F.sort_array(F.collect_list("partner")).alias("open"))
+    return narrow.union(wide.groupBy(F.array("item"), "open").count())
 
 
 def _with_next_item(growing: DataFrame) -> DataFrame:
-    added = growing.withColumn("item_a", F.explode("open"))
-    return added.withColumn("members", F.array_append("members", F.col("item_a")))
+    added = growing.withColumn("item", F.explode("open"))
+    return added.withColumn("members", F.array_append("members", F.col("item")))
 
 
-def _extend(growing: DataFrame, partners: DataFrame) -> DataFrame:
-    """The sets with one more item that can themselves still be extended."""
-    extended = _with_next_item(growing).join(partners, "item_a")
-    still_open = F.array_intersect("partners", "open")
-    return extended.select("members", still_open.alias("open")).where(F.size("open") > 0)
+def _still_open(extended: DataFrame) -> DataFrame:
+    """Those of the sets that the `partners` of their newest item can extend further, with equal ones merged."""
+    narrowed = extended.select("members", F.array_intersect("partners", "open").alias("open"), "weight")
+    return narrowed.where(F.size("open") > 0).groupBy("members", "open").agg(F.sum("weight").alias("weight"))

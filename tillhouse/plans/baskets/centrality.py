@@ -17,7 +17,7 @@ from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.skew import most_frequent_keys
 from tillhouse.plans.baskets.contents import Baskets
-from tillhouse.sources.scratch import materialize, materialize_with_totals
+from tillhouse.sources.scratch import materialize, materialize_with_totals, release
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def _page_rank(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
     state = nodes.withColumns(
         {"x": F.lit(1 / network["strength"]), "residual": first_residual, "direction": first_residual / strength}
     )
-    error = math.inf
+    error, stored = math.inf, nodes
     while error > tolerance:
         directed = lookup_join(members, state.select("node", "direction"), "item", "node", "inner", best_sellers)
         state, sums = materialize_with_totals(
@@ -67,6 +67,8 @@ def _page_rank(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
             mixed=F.sum(residual * image / strength),
             image=F.sum(image * image / strength),
         )
+        release(stored)
+        stored = state
         if not sums["residual"]:
             break
         step = sums["residual"] / sums["curvature"]

@@ -10,11 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join, tiled_join
+from tillhouse.operators.joins import lookup_by, lookup_join, tiled_join
+from tillhouse.operators.skew import most_frequent_keys
 from tillhouse.sources.scratch import materialize, materialize_with_totals
 
 WIDE_TICKET_LINES = 256
 
+# How many wide baskets an item sets aside when its neighbours are counted.
+_SET_ASIDE = 64
+
 
 def ticket_items(lines: DataFrame) -> DataFrame:
     """The `ticket` and `item` of every line that has both."""
@@ -23,27 +27,33 @@ def ticket_items(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Baskets:
-    """`narrow` has a row (ticket, items) per basket; `wide`, if there are any, a row (ticket, size, item) per item."""
+    """`narrow` has a row (ticket, items) per basket; `wide`, if there are any, a row (ticket, size, item) per item.
+
+    Joins on the `largest_tickets` are salted.
+    """
 
     narrow: DataFrame
     wide: DataFrame | None
     count: int
+    largest_tickets: list[int]
 
     @classmethod
     def gather(cls, rows: DataFrame, wide_lines: int = WIDE_TICKET_LINES) -> "Baskets":
         """Store the baskets of (ticket, item) rows. Tickets are measured first, so every array is bounded."""
         measured = rows.groupBy(F.col("ticket").alias("wide_ticket")).count()
         wide_tickets, found = materialize_with_totals(measured.where(F.col("count") > wide_lines), n=F.count("*"))
-        wide = None
+        wide, largest_tickets = None, []
         if found["n"]:
             held = materialize(lookup_join(rows, wide_tickets, "ticket", "wide_ticket", "left_semi").distinct())
             sizes = materialize(held.groupBy(F.col("ticket").alias("wide_ticket")).agg(F.count("*").alias("size")))
-            wide = lookup_join(held, sizes, "ticket", "wide_ticket", "inner").select("ticket", "size", "item")
+            largest_tickets = most_frequent_keys(held, "ticket")
+            sized = lookup_join(held, sizes, "ticket", "wide_ticket", "inner", largest_tickets)
+            wide = materialize(sized.select("ticket", "size", "item"))
             rows = lookup_join(rows, wide_tickets, "ticket", "wide_ticket", "left_anti")
         narrow, others = materialize_with_totals(
             rows.groupBy("ticket").agg(F.sort_array(F.collect_set("item")).alias("items")), n=F.count("*")
         )
-        return cls(narrow, wide, found["n"] + others["n"])
+        return cls(narrow, wide, found["n"] + others["n"], largest_tickets)
 
     def members(self) -> DataFrame:
         """A row (ticket, size, item) for every item of every basket."""
@@ -55,7 +65,9 @@ class Baskets:
         narrow = self.narrow.join(per_ticket, "ticket").select(*per_ticket.columns, F.explode("items").alias("item"))
         if self.wide is None:
             return narrow
-        return narrow.union(self.wide.join(per_ticket, "ticket").select(narrow.columns))
+        members = self.wide.withColumnRenamed("ticket", "wide_ticket")
+        wide = lookup_join(members, per_ticket, "wide_ticket", "ticket", "inner", self.largest_tickets)
+        return narrow.union(wide.select(narrow.columns))
 
     def frequent_pairs(self, min_tickets: int) -> DataFrame:
         """All (item_a, item_b, pair_tickets) with item_a < item_b that share at least `min_tickets` baskets.
@@ -74,23 +86,27 @@ class Baskets:
             counted = candidates.union(looked_up).groupBy(pair).agg(F.sum("count").alias("pair_tickets"))
         return counted.where(F.col("pair_tickets") >= min_tickets)
 
-    def neighbour_counts(self) -> DataFrame:
+    def neighbour_counts(self, set_aside_each: int = _SET_ASIDE) -> DataFrame:
         """For each item, the number of other items that it shares a basket with.
 
-        That is the size of its largest wide basket, plus the partners found elsewhere that are not in it.
+        Those that set aside one of the same baskets are counted by groups. Only partners found elsewhere are listed.
         """
         meetings = self._narrow_meetings()
         if self.wide is None:
             return _both_ways(meetings.distinct()).groupBy(F.col("item_a").alias("item")).agg(
                 F.count("*").alias("neighbours")
             )
-        largest = self._largest_per_item(1)
-        in_wide = self._wide_meetings(largest).select(F.least("item_a", "item_b"), F.greatest("item_a", "item_b"))
-        partners = _both_ways(materialize(meetings.union(in_wide).distinct()))
-        tickets = lookup_join(partners, largest, "item_a", "item").select("item_a", "item_b", "ticket")
-        outside = self._holding(tickets, "item_b", "left_anti").select("item_a", F.lit(1))
-        inside = largest.select("item", (F.col("size") - 1).alias("others"))
-        return inside.union(outside).groupBy("item").agg(F.sum("others").alias("neighbours"))
+        set_aside = self._largest_per_item(set_aside_each)
+        largest_first = F.sort_array(F.collect_list(F.struct(-F.col("size"), "ticket")))["ticket"]
+        tickets = materialize(set_aside.groupBy("item").agg(largest_first.alias("tickets")))
+
+        in_wide = self._wide_meetings(set_aside).select(F.least("item_a", "item_b"), F.greatest("item_a", "item_b"))
+        pairs = materialize(meetings.union(in_wide).distinct())
+        for side in ("a", "b"):
+            pairs = lookup_join(pairs, tickets.toDF(side, f"tickets_{side}"), f"item_{side}", side)
+        outside = _both_ways(pairs.where(~F.arrays_overlap("tickets_a", "tickets_b").eqNullSafe(True)))
+        counts = _sharing_a_ticket(tickets).union(outside.select("item_a", F.lit(1)))
+        return counts.groupBy("item").agg(F.sum("others").alias("neighbours")).where("neighbours > 0")
 
     def _narrow_meetings(self) -> DataFrame:
         firsts = self.narrow.select("items", F.posexplode("items").alias("place", "item_a"))
@@ -103,13 +119,33 @@ class Baskets:
 
     def _wide_meetings(self, set_aside: DataFrame) -> DataFrame:
         """Each item with the others of the wide baskets that it did not set aside."""
-        searching = self.wide.join(set_aside, ["ticket", "item"], "left_anti").withColumnRenamed("item", "item_a")
-        met = tiled_join(searching, self.wide.withColumnRenamed("item", "item_b"), ["ticket"], "size")
-        return met.select("item_a", "item_b").where("item_a != item_b")
+        members = self.wide.select("ticket", "item")
+        searching = materialize(members.join(set_aside, ["ticket", "item"], "left_anti"))
+        searchers = materialize(searching.groupBy("ticket").count())
+        ones, others = (lookup_by(rows, searchers, ["ticket"]) for rows in (searching, members))
+        met = tiled_join(ones.withColumnRenamed("item", "item_a"), others, ["ticket"], "count")
+        return met.select("item_a", F.col("item").alias("item_b")).where("item_a != item_b")
 
     def _holding(self, rows: DataFrame, item: str, how: str) -> DataFrame:
         return rows.join(self.wide.withColumnRenamed("item", item), ["ticket", item], how)
 
 
+def _sharing_a_ticket(items: DataFrame) -> DataFrame:
+    """Rows (item, others) that add up to the number of other items with one of an item's `tickets`, largest first.
+
+    Two items count for each other in the first ticket that they share. Within a ticket, the items with the same earlier
+    tickets are alike and form one group. A giant ticket comes early in every list, and so has only a few groups.
+    """
+    places = items.select("item", "tickets", F.posexplode("tickets").alias("place", "ticket"))
+    places = places.select("item", "place", "ticket", F.slice("tickets", 1, F.col("place")).alias("earlier"))
+    groups = materialize(places.groupBy("ticket", "earlier").agg(F.count("*").alias("items")))
+    sized = materialize(lookup_by(groups, groups.groupBy("ticket").count(), ["ticket"]))
+    met = tiled_join(sized.drop("items"), sized.withColumnRenamed("earlier", "their_earlier"), ["ticket"], "count")
+    first_met = F.when(~F.arrays_overlap("earlier", "their_earlier"), F.col("items")).otherwise(0)
+    totals = materialize(met.groupBy("ticket", "earlier").agg(F.sum(first_met).alias("met")))
+    itself = (F.col("place") == 0).cast("int")
+    return lookup_by(places, totals, ["ticket", "earlier"]).select("item", (F.col("met") - itself).alias("others"))
+
+
 def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (item_a, item_b)")
