@@ -15,11 +15,12 @@ from tillhouse.sources.tables import read_table
 
 
 def test_missing_short_and_doubled_loads_are_told_from_normal_ones(spark):
-    sizes = [10, 10, 10, 0, 4, 21, 20, 5]
+    sizes = [10, 10, 10, 0, 4, 21, 20, 5, 0, 0]
     sundays = [datetime(2024, 1, 7) + timedelta(weeks=week) for week in range(len(sizes))]
     rows = [line(1) | {"processed_at": night} for night, size in zip(sundays, sizes) for _ in range(size)]
-    verdicts = dict(assess_loads(frame(spark, ORDER_LINES, rows)).select("load_date", "verdict").collect())
-    expected = ["unknown", "normal", "normal", "missing", "low", "high", "normal", "normal"]
+    assessed = assess_loads(frame(spark, ORDER_LINES, rows), sundays[-1].date())
+    verdicts = dict(assessed.select("load_date", "verdict").collect())
+    expected = ["unknown", "normal", "normal", "missing", "low", "high", "normal", "normal", "missing", "missing"]
     assert [verdicts.pop(night.date()) for night in sundays] == expected
     assert set(verdicts.values()) == {"unknown"} and len(verdicts) == 6 * (len(sizes) - 1)
 

@@ -11,18 +11,18 @@ def audit_deliveries(raw: DataFrame) -> DataFrame:
     """Count each month's customers as new, changed or merely sent again, and those with conflicting rows.
 
     A customer has changed if any of their rows differs from all that were delivered for them before. Rows without
-    a key, and deliveries whose year and month name no month, are left out.
+    a key belong to no customer. Deliveries whose year and month name no month share a null month, which comes before
+    all others. So every input row is in one `row_count`.
     """
     month = F.col("delivery_month")
 
     def is_first_month_of(*columns: str) -> Column:
-        return month == F.min(month).over(Window.partitionBy(*columns))
+        return F.rank().over(Window.partitionBy(*columns).orderBy(month)) == 1
 
     # Copies and then variants are aggregated away, so that neither window has more than a row per month.
     variants = (
         with_field_names(raw)
         .withColumn("delivery_month", delivery_month())
-        .dropna(subset=["c_customer_sk", "delivery_month"])
         .groupBy(month, *DELIVERY_FIELDS.names)
         .agg(F.count("*").alias("copies"))
         .withColumn("is_unseen", is_first_month_of(*DELIVERY_FIELDS.names))
@@ -32,11 +32,13 @@ def audit_deliveries(raw: DataFrame) -> DataFrame:
         .agg(F.sum("copies").alias("rows"), F.count("*").alias("variants"), F.bool_or("is_unseen").alias("has_news"))
         .withColumn("is_new", is_first_month_of("c_customer_sk"))
     )
+    has_key = F.isnotnull("c_customer_sk")
     return customers.groupBy(month).agg(
         F.sum("rows").alias("row_count"),
-        F.count("*").alias("customers"),
-        F.count_if("is_new").alias("new_customers"),
-        F.count_if(F.col("has_news") & ~F.col("is_new")).alias("changed_customers"),
-        F.count_if(~F.col("has_news")).alias("resent_customers"),
-        F.count_if(F.col("variants") > 1).alias("conflicting_customers"),
+        F.sum(F.when(has_key, 0).otherwise(F.col("rows"))).alias("keyless_rows"),
+        F.count_if(has_key).alias("customers"),
+        F.count_if(has_key & F.col("is_new")).alias("new_customers"),
+        F.count_if(has_key & F.col("has_news") & ~F.col("is_new")).alias("changed_customers"),
+        F.count_if(has_key & ~F.col("has_news")).alias("resent_customers"),
+        F.count_if(has_key & (F.col("variants") > 1)).alias("conflicting_customers"),
     )

@@ -1,5 +1,7 @@
 """Watching the nightly loads of order lines for ones that are missing, cut short or doubled."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ COMPARED_WEEKS = 8
 ALLOWED_FACTOR = 2
 
 
-def assess_loads(lines: DataFrame) -> DataFrame:
-    """Every night from the first load to the last, with its size, the usual size and a `verdict`.
+def assess_loads(lines: DataFrame, as_of: date) -> DataFrame:
+    """Every night from the first load through `as_of`, or a later load, with its size, the usual size and a `verdict`.
 
     The usual size is a median, so that one bad night does not make the following weeks look odd.
     """
@@ -26,7 +28,8 @@ def assess_loads(lines: DataFrame) -> DataFrame:
         first=F.min("load_date"),
         last=F.max("load_date"),
     )
-    calendar = lines.sparkSession.range(1).select(every_period(span["first"], span["last"], "DAY").alias("load_date"))
+    last_night = max(span["last"] or as_of, as_of)
+    calendar = lines.sparkSession.range(1).select(every_period(span["first"], last_night, "DAY").alias("load_date"))
     nights = (
         loads.unionByName(calendar, allowMissingColumns=True)
         .groupBy("load_date")

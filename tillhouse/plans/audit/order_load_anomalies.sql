@@ -1,5 +1,7 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(processed_at::DATE), max(processed_at::DATE), INTERVAL 1 DAY))::DATE AS load_date
+    SELECT unnest(generate_series(
+               min(processed_at::DATE), greatest(max(processed_at::DATE), DATE '2025-01-01'), INTERVAL 1 DAY
+           ))::DATE AS load_date
     FROM order_lines
 ), nights AS (
     SELECT load_date,

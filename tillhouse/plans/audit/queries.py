@@ -1,10 +1,10 @@
 """The audits, run on a folder of input tables."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.defaults import RUN_START
+from tillhouse.defaults import AS_OF, RUN_START
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.plans.audit import ingest, master_data, order_lines
 from tillhouse.plans.audit.deliveries import audit_deliveries
@@ -96,12 +96,13 @@ def late_order_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_restatements(read_table(spark, data_dir, "order_lines"))
 
 
-def order_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_load_anomalies(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Notice a nightly load of order lines that is missing, cut short or doubled.
 
-    One row per night, with its size, the median of the same weekday in the eight weeks before, and a verdict.
+    One row per night through `as_of`, with its size, the median of the same weekday in the eight weeks before, and a
+    verdict.
     """
-    return assess_loads(read_table(spark, data_dir, "order_lines"))
+    return assess_loads(read_table(spark, data_dir, "order_lines"), as_of)
 
 
 def profile_source_mismatches(spark: SparkSession, data_dir: str, started_at: datetime = RUN_START) -> DataFrame:
@@ -126,8 +127,8 @@ def product_margin_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notice a delivery that is an old file sent again, or that contradicts itself.
 
-    One row per month delivered, with its customers counted as new, changed or sent again unchanged, and those
-    that have differing rows within it.
+    One row per month delivered, with all its rows, those without a key, its customers counted as new, changed or sent
+    again unchanged, and those that have differing rows within it.
     """
     return audit_deliveries(read_table(spark, data_dir, "raw_customers"))
 
