@@ -74,3 +74,9 @@ def _fixed_years(born: Column, day: Column) -> Column:
 
 def _calendar_years(born: Column, day: Column) -> Column:
     return F.floor(F.months_between(day, born) / 12)
+
+
+def age_band() -> Column:
+    """A plausible age rounded down to its decade, else null."""
+    age = F.col("c_age").cast("int")
+    return F.when(has_plausible_age(), age - age % 10)

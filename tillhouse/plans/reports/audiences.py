@@ -10,7 +10,7 @@ from tillhouse.functions.numbers import money_total, ratio
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.operators.ranking import at_or_after, rows_at, same_group
-from tillhouse.plans.conform.customers import has_plausible_age
+from tillhouse.plans.conform.customers import age_band
 from tillhouse.plans.curate.buyers import category_totals
 from tillhouse.plans.curate.customer_360 import buyer_summaries
 from tillhouse.plans.curate.rfm import MEASURES, with_scores
@@ -25,8 +25,7 @@ REMINDER_LEAD_DAYS = 7
 def spend_by_country_and_age(profiles: DataFrame, lines: DataFrame) -> DataFrame:
     """Customers, buyers and spend by birth country and decade of age, with subtotals. Needs one profile per key."""
     spend = identified(lines).groupBy("ss_customer_sk").agg(F.sum("ss_net_paid").alias("spend"))
-    age = F.col("c_age").cast("int")
-    customers = profiles.withColumn("age_band", F.when(has_plausible_age(), age - age % 10))
+    customers = profiles.withColumn("age_band", age_band())
     level = F.get(F.lit(["country_age", "country", "age", "total"]), F.grouping_id().cast("int"))
     return (
         customers.join(spend, F.col("c_customer_sk") == F.col("ss_customer_sk"), "left")

@@ -1,11 +1,14 @@
 """How customers buy over time: tickets, cohorts and running spend."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import day_key
 from tillhouse.functions.numbers import money_total, ratio
 from tillhouse.operators.merge import latest_per_key
-from tillhouse.plans.curate.sales import dated, identified
+from tillhouse.plans.curate.sales import dated, identified, with_category
 
 ROLLING_DAYS = 90
 
@@ -65,6 +68,32 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     )
 
 
+def repeat_curves(lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
+    """Per category bought on a customer's first day, the Kaplan-Meier curve of the days until they bought again.
+
+    A buyer who has not come back before `as_of` is censored: they count as waiting only for as long as they were seen.
+    """
+    last_day, day = day_key(as_of - timedelta(days=1)), F.col("ss_sold_date_sk")
+    purchases = identified(dated(lines)).where((F.col("ss_quantity") > 0) & (day <= last_day))
+    in_order = Window.partitionBy("ss_customer_sk").orderBy(day)
+    days = purchases.select("ss_customer_sk", day).distinct()
+    firsts = days.withColumns({"next_day": F.lead(day).over(in_order), "place": F.row_number().over(in_order)})
+    steps = (
+        with_category(purchases, products)
+        .groupBy("ss_customer_sk", "i_category")
+        .agg(F.min(day).alias("entered"))
+        .join(firsts.where("place = 1"), "ss_customer_sk")
+        .where(F.col("entered") == day)
+        .groupBy("i_category", (F.coalesce("next_day", F.lit(last_day)) - day).alias("wait_days"))
+        .agg(F.count("next_day").alias("repeaters"), F.count_if(F.isnull("next_day")).alias("censored"))
+    )
+    category = Window.partitionBy("i_category")
+    at_risk = F.sum(F.col("repeaters") + F.col("censored")).over(category.orderBy(F.desc("wait_days")))
+    still_waiting = F.product(1 - F.col("repeaters") / F.col("at_risk")).over(category.orderBy("wait_days"))
+    counted = steps.select("i_category", "wait_days", at_risk.alias("at_risk"), "repeaters", "censored")
+    return counted.withColumn("repeat_probability", 1 - still_waiting)
+
+
 def rolling_spend(lines: DataFrame) -> DataFrame:
     """A customer's recency, frequency and spend as they stood at the end of each day on which they bought."""
     days = (

@@ -59,6 +59,15 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.cohort_retention(read_table(spark, data_dir, "order_lines"))
 
 
+def repeat_purchase_curves(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Show how soon the first-time buyers of each category buy again, to time a follow-up offer.
+
+    One row per category and wait in days, with the probability of having come back by then. Buyers who have not yet
+    had that long to return are allowed for.
+    """
+    return behaviour.repeat_curves(*read_sales(spark, data_dir), as_of)
+
+
 def customer_rolling_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provide features that describe a buyer on a given day without knowing anything later.
 

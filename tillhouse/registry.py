@@ -13,13 +13,14 @@ from tillhouse.plans.curate import queries as curate
 from tillhouse.plans.estimates import queries as estimates
 from tillhouse.plans.identity import queries as identity
 from tillhouse.plans.ingest import queries as ingest
+from tillhouse.plans.marts import queries as marts
 from tillhouse.plans.models import queries as models
 from tillhouse.plans.reports import queries as reports
 from tillhouse.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (layers, ingest, conform, curate, audit, reports, baskets, identity, estimates, models, streaming)
+_MODULES = (layers, ingest, conform, curate, marts, audit, reports, baskets, identity, estimates, models, streaming)
 
 
 def named_queries() -> dict[str, Query]:
