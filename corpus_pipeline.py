@@ -13,7 +13,8 @@ from tillhouse.llm.quality_classifier import drop_low_quality, fit_quality_class
 from tillhouse.llm.queries import RANK_FILE, read, stored_measures, training_labels, vocabulary_path
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.toxicity import drop_toxic, fit_toxicity
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.filesystem import literal_path
+from tillhouse.sources.scratch import released_afterwards, scratch_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,6 +66,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     columns unchanged, whatever their names; repeated rows share one fate until deduplication leaves one of them.
     """
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with released_afterwards():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(literal_path(path))
     return docs
