@@ -9,7 +9,13 @@ from tillhouse.llm.label_model import fit_label_model
 from tillhouse.llm.logistic import Features, fit_logistic, sigmoid
 
 # Each voter's class, and how often it fires on class 0 and on class 1.
-VOTERS = {"sharp": (1, 0.02, 0.8), "fair": (1, 0.1, 0.6), "poor": (1, 0.3, 0.4), "no": (0, 0.7, 0.1), "nay": (0, 0.5, 0.05)}
+VOTERS = {
+    "sharp": (1, 0.02, 0.8),
+    "fair": (1, 0.1, 0.6),
+    "poor": (1, 0.3, 0.4),
+    "no": (0, 0.7, 0.1),
+    "nay": (0, 0.5, 0.05),
+}
 CLASSES = {name: vote for name, (vote, *_) in VOTERS.items()}
 
 

@@ -89,7 +89,8 @@ def test_held_out_labels_are_not_trained_on(spark, medium_dir):
 
 def test_documents_that_quote_an_item_are_the_contaminated_ones(with_inputs, medium_dir):
     rows, items = with_inputs(queries.benchmark_overlaps), pd.read_parquet(f"{medium_dir}/benchmark.parquet").text
-    assert rows.contaminated.tolist() == [any(item in text for item in items.str.upper()) for text in rows.text.str.upper()]
+    quoting = [any(item in text for item in items.str.upper()) for text in rows.text.str.upper()]
+    assert rows.contaminated.tolist() == quoting
 
 
 def test_digests(with_inputs):

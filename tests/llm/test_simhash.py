@@ -83,7 +83,7 @@ def test_groups_of_documents(spark, as_if_large):
     expected = list(least_reachable(list(range(44)), near).values())
     assert 7 <= len(set(expected)) < len(set(prints))
     assert column(near_duplicate_groups(documents(spark, texts)), "component_id") == expected
-    assert sorted(row.doc_id for row in drop_near_duplicates(documents(spark, texts)).collect()) == sorted(set(expected))
+    assert column(drop_near_duplicates(documents(spark, texts)), "doc_id") == sorted(set(expected))
 
 
 def test_odd_rows(spark):

@@ -70,8 +70,8 @@ def encode(documents: DataFrame, rank_file: str, round_trip: bool = False, piece
     """Add the `token_ids` of each whole `text` and, with `round_trip`, the bytes `decoded` from those ids.
 
     There are no special tokens: their strings are ordinary text. Null and empty texts have no ids and decode to no
-    bytes. Repeated rows stay repeated, and an empty table gives an empty one. Nothing is shuffled, and the rank file
-    needs to exist only where the job is submitted.
+    bytes. Repeated rows stay repeated, and an empty table gives an empty one. Input columns with a result's name are
+    replaced, and all others stay. Nothing is shuffled, and the rank file is needed only where the job is submitted.
     """
     if piece_chars < 1:
         raise ValueError("piece_chars must be positive")

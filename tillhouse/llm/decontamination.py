@@ -60,7 +60,8 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, seeds: Spaced
     every mask (7 words by default) is too common a phrase to count.
 
     Null and empty texts are clean, and with an empty benchmark all are. Texts of any length are searched in full. The
-    verdict depends on the text alone, so ids may be null or repeated. An empty table gives an empty one.
+    verdict depends on the text alone, so ids may be null and rows repeated. An empty table gives an empty one. Other
+    columns stay as they are, unless they have a result's name.
 
     Only seeds that pass a Bloom filter of the benchmark leave the scan. The joins after it broadcast what is small
     enough, and otherwise salt their commonest keys.

@@ -42,7 +42,7 @@ def scan_licenses(
     unshared ones is reported, and ties go to the earlier passage and then to the template listed first.
 
     Null and empty texts have no notices, and texts of any length are searched in full. Repeated rows stay repeated,
-    and an empty table gives an empty one. Nothing is shuffled.
+    and an empty table gives an empty one. Input columns with a result's name are replaced, and all others stay.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")

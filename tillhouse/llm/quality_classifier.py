@@ -141,7 +141,8 @@ def score_quality(measured: DataFrame, classifier: QualityClassifier) -> DataFra
     """Add to measured documents `content_quality`, `metadata_quality` and their combination `quality`, from 0 to 1.
 
     A null text is scored as an empty one, null metadata as a value of its own, and a long text on all its words. Ids
-    play no part, so they may be null, and repeated rows get equal scores. An empty table gives an empty one.
+    play no part, so they may be null, and repeated rows get equal scores. An empty table gives an empty one. Input
+    columns with a result's name are replaced, and all others stay.
     """
     return measured.withColumns(classifier.scores())
 

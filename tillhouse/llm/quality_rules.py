@@ -73,6 +73,7 @@ def judge_by_rules(measured: DataFrame, model: RuleModel, threshold: float = 0.5
     A text fails the base checks if it has under 20 words, as null and empty ones do, or if over 30% of its words are
     in repeated windows. Any other is kept if its quality is at least the threshold. Texts of any length are judged
     whole and no other column plays a part, so repeated rows get equal results. An empty table gives an empty one.
+    Input columns with a result's name are replaced, and all others stay.
     """
     repeats_too_much = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     objections = [F.when(rule.condition, name) for name, rule in model.rules.items() if rule.vote == BAD]

@@ -39,7 +39,8 @@ def shuffle_into_shards(records: DataFrame, shards: int, seed: int, bucket_bytes
 
     The order follows from the records' values, the seed and the bucket size, not from how the input is partitioned,
     so a retried task writes the same rows. Records may have any columns, nulls and texts of any length. Repeated
-    rows are all kept and are scattered independently. With fewer records than shards some shards stay empty.
+    rows are all kept and are scattered independently. With fewer records than shards, or none, shards stay empty. Input
+    columns named `shard` or `slot` are replaced.
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("shards and bucket_bytes must be positive")

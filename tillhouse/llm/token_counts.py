@@ -33,8 +33,8 @@ def count_tokens(
     """Add `n_tokens`: as many as the library gives for the whole `text`, with nothing added, padded or truncated.
 
     Special strings in a text count as their one token. Null and empty texts have 0 tokens, repeated rows stay
-    repeated, and an empty table gives an empty one. Nothing is shuffled, and the tokenizer file needs to exist only
-    where the job is submitted.
+    repeated, and an empty table gives an empty one. An input column named `n_tokens` is replaced, and all others stay.
+    Nothing is shuffled, and the tokenizer file needs to exist only where the job is submitted.
     """
     if not 0 < overlap_chars < chunk_chars:
         raise ValueError("the overlap must be positive and shorter than a chunk")

@@ -99,7 +99,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `toxicity`, from 0 to 1, which depends on the whole text and on nothing else.
 
     Null and empty texts score 0. Repeated rows and equal texts get equal scores, ids may be null, and an empty table
-    gives an empty one. Nothing is shuffled.
+    gives an empty one. An input column named `toxicity` is replaced, and all others stay. Nothing is shuffled.
     """
     return documents.withColumn("toxicity", model.score())
 

@@ -79,7 +79,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
     The host follows the first `://` and has A-Z in lower case. A URL that is null or lacks `://` has an empty host and
     path and is scored like any other, as are very long ones. Of the rules that fit, the longest wins, and of equally
     long ones the first listed. Without a rule a URL is blocked if it scores above 0.5, so a model that saw no
-    examples allows it. Repeated rows stay repeated, and an empty table gives an empty one.
+    examples allows it. Repeated rows stay repeated, and an empty table gives an empty one. Other columns stay as they
+    are, unless they have a result's name.
     """
     described, _ = _with_features(_parsed(pages), model.suffix_counts)
     scored = described.withColumns({"score": model.trees.probability(), "rule": _winning_rule(rules)})
