@@ -63,14 +63,14 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, seeds: Spaced
     verdict depends on the text alone, so ids may be null and rows repeated. An empty table gives an empty one. Other
     columns stay as they are, unless they have a result's name.
 
-    Only seeds that pass a Bloom filter of the benchmark leave the scan. The joins after it broadcast what is small
-    enough, and otherwise salt their commonest keys.
+    Only seeds that pass a Bloom filter of the benchmark leave the scan, and those of equal texts are merged. The joins
+    after it broadcast what is small enough, and otherwise salt their commonest keys.
     """
     index = materialize(_benchmark_index(benchmark, seeds))
     text_key = F.md5("text")
     in_documents = _seeds(documents.select(text_key.alias("text_key"), _words()), seeds)
     hits = possibly_listed(in_documents, F.col("seed"), index.select("item_seed"))
-    hits = materialize(hits.select("text_key", "position", "seed", _context(seeds).alias("context")))
+    hits = materialize(hits.select("text_key", "position", "seed", _context(seeds).alias("context")).distinct())
     overlaps = materialize(_overlaps(lookup_join(hits, index, "seed", "item_seed", "inner"), seeds))
     return unpacked(
         lookup_join(packed(documents, key=text_key), overlaps, "key", "text_key"),
