@@ -4,6 +4,8 @@ Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the folder
 decides on exactly what the stage before it kept.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from tillhouse.llm.quality_classifier import drop_low_quality, fit_quality_class
 from tillhouse.llm.queries import RANK_FILE, read, stored_measures, training_labels, vocabulary_path
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.toxicity import drop_toxic, fit_toxicity
+from tillhouse.session import build_session
 from tillhouse.sources.filesystem import literal_path
-from tillhouse.sources.scratch import released_afterwards, scratch_path
+from tillhouse.sources.scratch import discard_scratch, released_afterwards, scratch_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +75,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(literal_path(path))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        run(spark, args.data_dir).write.parquet(args.output)
+        discard_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
