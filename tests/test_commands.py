@@ -9,7 +9,7 @@ from tests.tables import NOW, customer, frame, line, write_tables
 from tillhouse import cli
 from tillhouse.plans.layers import Lake
 from tillhouse.registry import named_queries
-from tillhouse.schemas import CUSTOMER_PROFILE, ORDER_LINES, PROCESSED_CUSTOMERS
+from tillhouse.schemas import CUSTOMER_360, CUSTOMER_PROFILE, ORDER_LINES, PROCESSED_CUSTOMERS
 from tillhouse.sources.catalog import registered, unused_name
 from tillhouse.sources.tables import read_table, table_path
 from tillhouse.sources.versioned import VersionedTable
@@ -125,6 +125,19 @@ def test_nightly_loads_refresh_the_curated_tables_and_their_changes_are_listed(s
     assert spark.read.parquet(f"{tmp_path}/plain").select("total_revenue", "unique_customers").collect() == [(7, 2)]
 
 
+def test_the_marts_are_built_from_a_lake(spark, command, lake, tmp_path, monkeypatch):
+    data_dir, in_lake = write_tables(tmp_path / "input", order_lines=[line(1)]), ["--lake", tmp_path / "lake"]
+    command("star", *in_lake, *paths(data_dir, "order_lines", "products"))
+    assert published(spark, tmp_path / "lake/star/fact_sales", "date_key", "product_key") == [(2460311, 0)]
+    command("compact", *in_lake, *paths(data_dir, "order_lines"))
+    assert published(spark, tmp_path / "lake/order_lines/compacted", "ss_customer_sk") == [(1,)]
+
+    lake.customer_360.append(frame(spark, CUSTOMER_360, [{"c_customer_sk": key} for key in range(10)]))
+    monkeypatch.setenv("TILLHOUSE_RELEASE_SECRET", "made up for the test")
+    command("release", *in_lake, "--output", tmp_path / "release")
+    assert published(spark, tmp_path / "release", "masked") == [("none",)] * 10
+
+
 def test_a_stream_takes_up_where_it_stopped(spark, job, empty_dir, tmp_path):
     landing = tmp_path / "landing"
     for paid in ("1", "2"):

@@ -67,6 +67,10 @@ def build_parser() -> ArgumentParser:
     command = _with_source(add_job(commands.run, "--raw-customers", "--order-lines", "--products"))
     command.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
 
+    add(commands.star, "--lake", "--order-lines", "--products")
+    add(commands.release, "--lake", "--output")
+    add(commands.compact, "--lake", optional_paths=["--order-lines"])
+
     stream_inputs = ["--raw-customers", "--customer-extracts", "--order-lines", "--products"]
     add_job(commands.stream, optional_paths=stream_inputs).add_argument("job", choices=commands.STREAMS)
 

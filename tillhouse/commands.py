@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.concurrency import side_by_side
+from tillhouse.operators.gates import require_unique
 from tillhouse.plans.conform import files
 from tillhouse.plans.conform.job import run_backfill, run_conform
 from tillhouse.plans.curate.changes import changes_between
@@ -16,6 +17,9 @@ from tillhouse.plans.ingest import upkeep
 from tillhouse.plans.ingest.job import adopt_ingest, ingested_customers, read_source, run_ingest
 from tillhouse.plans.ingest.purge import CustomerData, purge_customers
 from tillhouse.plans.layers import Inputs, Lake
+from tillhouse.plans.marts.compaction import OrderLineStore
+from tillhouse.plans.marts.release import RELEASE, publish_release
+from tillhouse.plans.marts.star import SalesStar
 from tillhouse.registry import named_queries
 from tillhouse.schemas import CUSTOMER_PROFILE, INPUT_TABLES
 from tillhouse.sources import catalog
@@ -27,6 +31,7 @@ from tillhouse.streaming.batches import landed_files
 
 # Credentials come from the environment, so that they never show in a process list or a job definition.
 _CREDENTIAL_VARIABLES = {"user": "TILLHOUSE_DB_USER", "password": "TILLHOUSE_DB_PASSWORD"}
+_SECRET_VARIABLE = "TILLHOUSE_RELEASE_SECRET"
 
 # Each streaming job, with the inputs that it reads as streams.
 STREAMS = {
@@ -93,7 +98,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def conform(spark: SparkSession, args: Namespace) -> None:
-    """Conform one delivery of a catalog table, or all that are not published yet."""
+    """Conform one delivery of a catalog table, or all that are new or have grown."""
     target = Lake(spark, args.lake).processed_customers
     if args.delivery:
         run_conform(args.table, target, *args.delivery, args.started_at, exact_age=args.exact_age)
@@ -134,6 +139,29 @@ def run(spark: SparkSession, args: Namespace) -> None:
     Lake(spark, args.lake).run(inputs, args.started_at, args.layers)
 
 
+def star(spark: SparkSession, args: Namespace) -> None:
+    """Publish the sales fact and its date, product and customer dimensions."""
+    lines, products = _read(spark, args, "order_lines"), _read(spark, args, "products")
+    SalesStar(spark, f"{args.lake}/star").publish(lines, products, Lake(spark, args.lake).extracts.read())
+
+
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Publish a masked release of a customer 360 that was curated with --one-row-each."""
+    if not (secret := os.environ.get(_SECRET_VARIABLE)):
+        raise ValueError(f"set {_SECRET_VARIABLE} to the secret that pseudonyms are made with")
+    customers = Lake(spark, args.lake).customer_360.read().dropna(subset="c_customer_sk")
+    require_unique("the customer 360", customers, "c_customer_sk")
+    publish_release(customers, VersionedTable(spark, args.output, RELEASE), secret.encode())
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Add order lines, if any are given, to the lake's own, and rewrite those into large files per month of sale."""
+    store = OrderLineStore(spark, f"{args.lake}/order_lines")
+    if args.order_lines:
+        store.land(_read(spark, args, "order_lines"))
+    store.compact()
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Work through the files that have landed since this streaming job last ran."""
     job, inputs = STREAMS[args.job]
