@@ -88,7 +88,7 @@ def test_rules_on_odd_rows_and_an_empty_table(spark):
     assert judge_by_rules(empty, fit_rules(empty)).collect() == []
 
 
-def test_the_classifier_is_right_on_unlabelled_documents_and_idle_metadata_teaches_nothing(spark, corpus, measured):
+def test_unlabelled_documents_are_judged_rightly_and_weak_metadata_does_not_mislead(spark, corpus, measured):
     classifier = fit_quality_classifier(measured, labels(spark, enumerate(map(int, GOOD[:200]))), labels_per_round=50)
     scored = score_quality(measured, classifier)
     assert [quality >= 0.5 for quality in column(scored, "quality")] == GOOD

@@ -41,6 +41,10 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def cross_entropy(log_odds: np.ndarray, targets: np.ndarray) -> float:
+    return float((np.logaddexp(0, log_odds) - targets * log_odds).sum())
+
+
 def to_probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
@@ -62,8 +66,7 @@ def fit_logistic(
     squares = features._replace(values=features.values**2)
 
     def loss(weights: np.ndarray) -> float:
-        margins = features.times(weights)
-        return (np.logaddexp(0, margins) - targets * margins).sum() + penalty / 2 * ((weights - default) ** 2).sum()
+        return cross_entropy(features.times(weights), targets) + penalty / 2 * ((weights - default) ** 2).sum()
 
     def newton_step(weights: np.ndarray) -> np.ndarray:
         predicted = sigmoid(features.times(weights))

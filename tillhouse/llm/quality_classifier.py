@@ -2,8 +2,9 @@
 
 One logistic model sees only what a text is like, another only the metadata of its page. In each round both score all
 unlabelled documents, and each hands those it is sure of to the other as further examples. Both are calibrated on
-labels that they were not trained on, so a view that knows little is never sure and teaches nothing. Their log-odds are
-then added up, with weights that the same labels lower where the views tell the same thing twice.
+labels that they were not trained on, so a view that knows little is seldom sure, and a view refuses a lesson that
+makes it clearly worse on the true labels. Their log-odds are then added up, with weights that the calibration labels
+lower where the views tell the same thing twice.
 """
 
 import logging
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.logistic import Features, fit_logistic, to_probability, weighted_sum
+from tillhouse.llm.logistic import Features, cross_entropy, fit_logistic, to_probability, weighted_sum
 from tillhouse.llm.rows import packed, sample_by_id, unpacked, usable_labels
 from tillhouse.llm.text_measures import MEASURES, share, with_measures
 from tillhouse.operators.joins import lookup_join
@@ -33,6 +34,9 @@ _HASHED_CATEGORIES = 4096
 _CALIBRATION_EVERY = 4
 _CALIBRATION_PENALTY = 1.0
 
+# Pseudo-labels may raise a view's mean loss on the true labels by this factor and this margin.
+_LOSS_FACTOR, _LOSS_MARGIN = 1.1, 0.005
+
 
 class View(NamedTuple):
     """What one classifier sees of a document: a (column, value) pair per feature. `penalty` restrains its weights."""
@@ -59,7 +63,7 @@ class View(NamedTuple):
 class QualityClassifier:
     """Each view's calibrated `weights`, and their `blend`: a constant and a factor for each view's log-odds.
 
-    `received` tells how many pseudo-labels each view was given in each round.
+    `received` tells how many pseudo-labels each view took in each round.
     """
 
     metadata_columns: tuple[str, ...]
@@ -120,15 +124,17 @@ def fit_quality_classifier(
     good_share = float(labelled["label"].to_numpy().sum() + 1) / (len(labelled) + 2)
 
     weights, received = {view.name: _fit_view(view, training, calibration) for view in views}, []
+    allowed = {view.name: _LOSS_FACTOR * _loss(view, weights[view.name], labelled) + _LOSS_MARGIN for view in views}
     for number in range(1, rounds + 1):
         quotas = [ceil(number * labels_per_round * part) for part in (1 - good_share, good_share)]
         offers = [_pseudo_labels(unlabelled, view, weights[view.name], confidence, quotas) for view in views]
         offered = reduce(DataFrame.union, offers).toArrow()
-        lessons = {view.name: offered.filter(pc.field("teacher") != view.name).drop("teacher") for view in views}
+        received.append(dict.fromkeys(weights, 0))
         for view in views:
-            examples = pa.concat_tables([training, lessons[view.name]], promote_options="permissive")
-            weights[view.name] = _fit_view(view, examples, calibration)
-        received.append({name: len(examples) for name, examples in lessons.items()})
+            lesson = offered.filter(pc.field("teacher") != view.name).drop("teacher")
+            taught = _fit_view(view, pa.concat_tables([training, lesson], promote_options="permissive"), calibration)
+            if _loss(view, taught, labelled) <= allowed[view.name]:
+                weights[view.name], received[-1][view.name] = taught, len(lesson)
     log.info("co-training on %d labels: pseudo-labels received %s", len(labelled), received)
 
     log_odds = [view.features(calibration).times(weights[view.name]) for view in views]
@@ -160,6 +166,11 @@ def _fit_view(view: View, training: pa.Table, calibration: pa.Table) -> np.ndarr
     return slope * weights + offset * (np.arange(view.width) == 0)
 
 
+def _loss(view: View, weights: np.ndarray, examples: pa.Table) -> float:
+    total = cross_entropy(view.features(examples).times(weights), examples["label"].to_numpy())
+    return total / max(len(examples), 1)
+
+
 def _calibrate(log_odds: list[np.ndarray], examples: pa.Table, default: Sequence[float]) -> np.ndarray:
     """A constant and a factor for each array of log-odds; few examples move them little from `default`."""
     features = Features.dense(np.column_stack([np.ones(len(examples)), *log_odds]))
