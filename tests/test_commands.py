@@ -95,8 +95,9 @@ def test_loaded_lines_can_be_conformed_and_read_through_a_view(spark, command, j
     command("expose", "--root", lake.processed_customers.root, "--view", view)
     assert spark.sql(f"SELECT c_customer_sk, c_age FROM {view}").collect() == [(5, 24)]
     command("unused", "--root", lake.processed_customers.root)
-    (replaced,) = capsys.readouterr().out.splitlines()
-    assert spark.read.parquet(replaced).first().c_age == 25
+    replaced = spark.read.parquet(*capsys.readouterr().out.splitlines(), recursiveFileLookup=True)
+    # The replaced row is there once for the table and once for its plain folder.
+    assert [row.c_age for row in replaced.collect()] == [25, 25]
 
 
 def test_curation_options(spark, job, lake, tmp_path):
