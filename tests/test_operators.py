@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, edit_distance, executed_plan, largest_task_share, work_of
 from tests.tables import frame
 from tillhouse.operators import gates
-from tillhouse.operators.bloom import possibly_listed
+from tillhouse.operators.bloom import possibly_listed, surely_unlisted
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.joins import lookup_by, lookup_join, tiled_join
@@ -169,6 +169,7 @@ def test_a_bloom_filter_passes_all_listed_rows_and_few_others(spark):
     listed = spark.range(0, 1_000_000, 10).select(F.xxhash64("id"))
     passed = possibly_listed(spark.range(1_000_000), F.xxhash64("id"), listed)
     assert passed.where("id % 10 = 0").count() == 100_000 <= passed.count() < 100_100
+    assert surely_unlisted(spark.range(1_000_000), F.xxhash64("id"), listed).count() == 1_000_000 - passed.count()
 
 
 def test_finding_unseen_rows_shuffles_the_batch_but_not_the_stored_table(spark, as_if_large):

@@ -13,11 +13,20 @@ def possibly_listed(rows: DataFrame, fingerprint: Column, listed: DataFrame) ->
     The rows do not move. Of those that are not listed, one in 10,000 passes a filter of a million values and one in
     30 a filter of 30 million, so an exact comparison must follow.
     """
+    return _filtered(rows, fingerprint, listed, "left_semi")
+
+
+def surely_unlisted(rows: DataFrame, fingerprint: Column, listed: DataFrame) -> DataFrame:
+    """Exactly the rows that `possibly_listed` leaves out."""
+    return _filtered(rows, fingerprint, listed, "left_anti")
+
+
+def _filtered(rows: DataFrame, fingerprint: Column, listed: DataFrame, how: str) -> DataFrame:
     by_word = listed.toDF("value").groupBy(_address(F.col("value")).alias("_address"))
     words = by_word.agg(F.bit_or(_bits(F.col("value"))).alias("_bits"))
     bits = _bits(fingerprint)
     is_set = (_address(fingerprint) == F.col("_address")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(F.broadcast(words), is_set, how)
 
 
 def _address(fingerprint: Column) -> Column:
