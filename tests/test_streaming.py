@@ -8,7 +8,6 @@ from pathlib import Path
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql, work_of
-from tests.conftest import AS_IF_LARGE
 from tests.tables import NOW, customer, frame, line
 from tillhouse.schemas import CUSTOMER_EXTRACTS, ORDER_LINES, RAW_CUSTOMERS
 from tillhouse.sources.tables import read_table
@@ -81,7 +80,7 @@ def test_a_late_line_joins_two_spells(spark, deliver):
 @pytest.mark.parametrize(
     "job", [orders.track_spells, customers.track_segment_changes, customers.keep_customers_current]
 )
-def test_a_one_row_batch_moves_no_other_customer_and_leaves_no_scratch_table(spark, deliver, configure, job):
+def test_a_one_row_batch_moves_no_other_customer_and_leaves_no_scratch_table(spark, deliver, as_if_large, job):
     def rows(keys, *days):
         if job is orders.track_spells:
             return frame(spark, ORDER_LINES, [line(key, day=day) for key in keys for day in days])
@@ -92,7 +91,6 @@ def test_a_one_row_batch_moves_no_other_customer_and_leaves_no_scratch_table(spa
         return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rows-*"))
 
     rewrites_partitions, earlier_tables = job is customers.keep_customers_current, scratch_tables()
-    configure({} if rewrites_partitions else AS_IF_LARGE)
     deliver(job, rows(range(2000), "2024-01-01", "2024-03-01"))
     work = work_of(spark, lambda: deliver(job, rows([7], "2024-03-09")))
     assert work.shuffled_rows < 50 and (rewrites_partitions or work.written_rows < 50)

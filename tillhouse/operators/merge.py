@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.bloom import possibly_listed
+from tillhouse.operators.bloom import possibly_listed, surely_unlisted
 from tillhouse.operators.joins import having_keys, lacking_keys
 from tillhouse.schemas import require_columns
 from tillhouse.sources.scratch import materialize
@@ -35,8 +35,7 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def rows_for_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows that have one of the batch's keys. At any size of batch, few others are shuffled."""
     if not fits_broadcast(batch.select(key)):
-        fingerprint = F.xxhash64(F.col(key).cast(stored.schema[key].dataType))
-        stored = materialize(possibly_listed(stored, fingerprint, batch.select(fingerprint)))
+        stored = materialize(possibly_listed(stored, *_key_filter(stored, batch, key)))
     return having_keys(stored, batch, key)
 
 
@@ -44,8 +43,8 @@ def upsert_into(table: VersionedTable, batch: DataFrame, key: str, **marks) -> V
     """Publish the batch, which is read more than once, in place of all stored rows that have one of its keys.
 
     A scan of the key column finds the partitions that lose a row. Only those and the ones that gain a row
-    are rewritten, so a row that moves to another partition leaves nothing behind. Returns the table, widened
-    by any columns that only the batch has.
+    are rewritten, so a row that moves to another partition leaves nothing behind. Their other rows are copied
+    without a shuffle. Returns the table, widened by any columns that only the batch has.
     """
     table = table.widened(batch.schema)
     stored, touched = table.read(), None
@@ -54,11 +53,12 @@ def upsert_into(table: VersionedTable, batch: DataFrame, key: str, **marks) -> V
         touched = table.partitions_of(replaced.unionByName(batch, allowMissingColumns=True))
         stored = stored.where(table.lies_in(touched))
     if fits_broadcast(batch.select(key)):
-        # The rows that stay are then still together by partition, so only the batch has to move.
-        merged = lacking_keys(stored, batch, key).unionByName(table.clustered(batch), allowMissingColumns=True)
-        replace(table, scattered=False).overwrite(merged, touched, **marks)
+        staying, moving = lacking_keys(stored, batch, key), batch
     else:
-        table.overwrite(upsert(stored, batch, key), touched, **marks)
+        by_key = _key_filter(stored, batch, key)
+        staying, moving = surely_unlisted(stored, *by_key), upsert(possibly_listed(stored, *by_key), batch, key)
+    merged = staying.unionByName(table.clustered(moving), allowMissingColumns=True)
+    replace(table, scattered=False).overwrite(merged, touched, **marks)
     return table
 
 
@@ -72,3 +72,9 @@ def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     stored = possibly_listed(require_columns(stored, batch.schema), fingerprint, batch.select(fingerprint))
     both = batch.withColumn("_is_new", F.lit(True)).union(stored.withColumn("_is_new", F.lit(False)))
     return both.groupBy(batch.columns).agg(F.every("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")
+
+
+def _key_filter(stored: DataFrame, batch: DataFrame, key: str) -> tuple[Column, DataFrame]:
+    """The fingerprint and the listed values for a Bloom filter of the batch's keys."""
+    fingerprint = F.xxhash64(F.col(key).cast(stored.schema[key].dataType))
+    return fingerprint, batch.select(fingerprint)
