@@ -16,8 +16,10 @@ from tillhouse.functions.text import json_literal
 from tillhouse.sources.scratch import materialize, materialize_with_totals
 from tillhouse.sources.sizing import shuffle_partitions
 
-# Ranges are dealt to the tasks by a hash, which is even only if there are several for each.
+# Ranges are dealt to the tasks by a hash, which is even only if there are several for each. The upper limit keeps
+# the quantile sketch that every task reports small.
 _RANGES_PER_TASK = 8
+_MAX_RANGES = 2048
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,7 @@ class Ranking:
 
     @classmethod
     def of(cls, rows: DataFrame, value: str) -> "Ranking":
-        ranges = _RANGES_PER_TASK * shuffle_partitions(rows)
+        ranges = _range_count(rows)
         fractions = F.expr(f"array({', '.join(str(number / ranges) for number in range(1, ranges))})")
         stored, totals = materialize_with_totals(
             rows, size=F.count("*"), cuts=F.percentile_approx(value, fractions, accuracy=2 * ranges)
@@ -47,7 +49,7 @@ class Ranking:
         value, cuts = F.col(self.value), json_literal(self.cuts, f"array<{dict(self.rows.dtypes)[self.value]}>")
         below = _count_leading(cuts, len(self.cuts), lambda cut: cut < value)
         reached = _count_leading(cuts, len(self.cuts), lambda cut: cut <= value)
-        pieces = F.when(value.isNull(), _RANGES_PER_TASK * shuffle_partitions(self.rows)).otherwise(reached - below)
+        pieces = F.when(value.isNull(), _range_count(self.rows)).otherwise(reached - below)
         ranged = self.rows.withColumns(
             {
                 "_range": F.when(value.isNull(), -1).otherwise(below + reached),
@@ -172,6 +174,10 @@ def _nth(runs: list[range], place: int) -> int:
     raise IndexError("position beyond the end of the group")
 
 
+def _range_count(rows: DataFrame) -> int:
+    return min(_RANGES_PER_TASK * shuffle_partitions(rows), _MAX_RANGES)
+
+
 def _count_leading(ordered: Column, size: int, holds: Callable[[Column], Column]) -> Column:
     """By bisection, for how many of an array's first `size` items a condition holds that is false from some item on."""
 
