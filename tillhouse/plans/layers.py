@@ -22,7 +22,7 @@ from tillhouse.sources.database import Database
 from tillhouse.sources.open_folders import OpenTable
 from tillhouse.sources.scratch import materialize, scratch_path
 from tillhouse.sources.tables import read_dataset, read_tables, table_path
-from tillhouse.sources.versioned import VersionedTable, is_published
+from tillhouse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -88,14 +88,13 @@ class Lake:
         if unknown := set(layers) - set(LAYERS):
             raise ValueError(f"unknown layers: {sorted(unknown)}")
         steps = {"ingest": self._ingest, "conform": self._conform, "curate": self._curate}
-        for table in (self.ingested_customers, self.processed_customers, self.customer_360, self.product_metrics):
-            if is_published(self.spark, table.root):
-                table.as_stored().catch_up()
         reports = {}
         for name in LAYERS:
             if name in layers and (report := steps[name](inputs, started_at)):
                 log.info("layer %s is published", name)
                 reports[name] = report
+        for table, _ in self.datasets().values():
+            table.catch_up()
         return reports
 
     def run_and_count(self, inputs: Inputs, started_at: datetime) -> DataFrame:
@@ -172,6 +171,7 @@ class Lake:
         return conform.run_backfill(inputs.read(self.spark, "raw_customers"), self.processed_customers, started_at)
 
     def _curate(self, inputs: Inputs, started_at: datetime) -> list[str]:
+        self.processed_customers.catch_up()
         publishers = [
             (self.customer_360, partial(curate.publish_customer_360, self.processed_customers.read_folder())),
             (self.product_metrics, curate.publish_product_metrics),
