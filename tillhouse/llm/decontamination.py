@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.rows import packed, unpacked
+from tillhouse.llm.rows import packed, unpacked, with_findings
 from tillhouse.operators.bloom import possibly_listed
 from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.scratch import materialize
@@ -73,7 +73,7 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, seeds: Spaced
     hits = materialize(hits.select("text_key", "position", "seed", _context(seeds).alias("context")).distinct())
     overlaps = materialize(_overlaps(lookup_join(hits, index, "seed", "item_seed", "inner"), seeds))
     return unpacked(
-        lookup_join(packed(documents, key=text_key), overlaps, "key", "text_key"),
+        with_findings(packed(documents, key=text_key), overlaps),
         contaminated=F.isnotnull("text_key"),
         benchmark_item=F.col("item_id"),
         overlap_words=F.coalesce("overlap_words", F.array()),

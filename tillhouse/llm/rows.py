@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bloom import possibly_listed, surely_unlisted
+from tillhouse.operators.joins import lookup_join
+from tillhouse.sources.sizing import fits_broadcast
+
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """The whole of each row in the struct `row`, beside working columns whose names then cannot clash with its own."""
@@ -17,6 +21,19 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     )
 
 
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add to each row the stored finding whose `text_key` is its `key`, or nulls.
+
+    Most documents have none. So where the findings are too many to broadcast, a Bloom filter picks the rows that may
+    have one, and only those are shuffled.
+    """
+    if fits_broadcast(findings):
+        return lookup_join(rows, findings, "key", "text_key")
+    fingerprint, listed = F.xxhash64("key"), findings.select(F.xxhash64("text_key"))
+    suspects = lookup_join(possibly_listed(rows, fingerprint, listed), findings, "key", "text_key")
+    return suspects.unionByName(surely_unlisted(rows, fingerprint, listed), allowMissingColumns=True)
+
+
 def usable_labels(labels: DataFrame) -> DataFrame:
     """One (`doc_id`, `label`) per document. Nulls, values other than 0 and 1, and contradictions count as no label."""
     known = labels.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))

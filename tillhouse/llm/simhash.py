@@ -13,9 +13,9 @@ from xxhash import xxh64_intdigest
 
 from tillhouse.llm.batches import over_texts
 from tillhouse.llm.byte_index import near_fingerprint_links
-from tillhouse.llm.rows import packed, unpacked
+from tillhouse.llm.rows import packed, unpacked, with_findings
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lacking_keys, lookup_join
+from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.scratch import materialize
 
 _SEED = 42
@@ -55,8 +55,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     key = F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text"))
     prints = materialize(documents.select("doc_id", key.alias("key"), fingerprint(shingle_words).alias("fingerprint")))
     grouped = _with_first_of_group(prints, F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "key"), max_distance)
-    surplus = materialize(grouped.where(F.col("key") != F.col("first.key")).select("key").distinct())
-    kept = lacking_keys(packed(documents, key=key), surplus, "key")
+    surplus = materialize(grouped.where("key != first.key").select(F.col("key").alias("text_key")).distinct())
+    kept = with_findings(packed(documents, key=key), surplus).where(F.isnull("text_key"))
     has_repeated_rows = not prints.groupBy("key").count().where("count > 1").isEmpty()
     return unpacked(kept.dropDuplicates(["key"]) if has_repeated_rows else kept)
 
