@@ -9,6 +9,7 @@ import pytest
 from tests.comparison import executed_plan
 from tests.llm.corpus import ODD_ROWS, assert_keeps_odd_rows, column, documents, odd_documents, prose
 from tests.tables import frame
+from tillhouse.llm import decontamination
 from tillhouse.llm.decontamination import SpacedSeeds, drop_contaminated, flag_contamination
 
 ITEM = [f"w{number}" for number in range(13)]
@@ -53,6 +54,27 @@ def test_overlaps_equal_brute_force_without_broadcasts(spark, as_if_large):
     assert 30 < sum(row.contaminated for row in flagged) < 90
 
 
+def test_a_phrase_that_many_items_share_is_not_compared_with_each_of_them(spark, monkeypatch):
+    random, phrase = Random(5), "which of the following is true of"
+    items = [f"{prose(seed, seed % 4)} {phrase} {prose(-seed, 1 + seed % 9)}" for seed in range(1, 601)]
+    texts = [f"one two three {phrase} thing{number} and others" for number in range(40)]
+    for seed in range(60):
+        edited = ["other" if random.random() < seed % 3 / 10 else word for word in random.choice(items).split()]
+        texts.append(" ".join([prose(1000 + seed, seed % 3 * 4), *edited, prose(2000 + seed, seed % 2 * 4)]))
+
+    compared, verify = [], decontamination._overlaps
+
+    def count_and_verify(candidates, seeds):
+        compared.append(candidates.count())
+        return verify(candidates, seeds)
+
+    monkeypatch.setattr(decontamination, "_overlaps", count_and_verify)
+    flagged = flag_contamination(documents(spark, texts), benchmark(spark, items)).sort("doc_id").collect()
+    assert [(row.benchmark_item, row.overlap_words) for row in flagged] == [brute_force(text, items) for text in texts]
+    assert 25 < sum(row.contaminated for row in flagged) < 60
+    assert compared[0] < 30 * len(texts)
+
+
 def test_case_and_punctuation_do_not_hide_a_passage(spark):
     item = "Die große Straße führt über den Fluss nach Süden"
     docs = documents(spark, ["!!\n".join(item.upper().split()), item.replace("Fluss", "Berg")])

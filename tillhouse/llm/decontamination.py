@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.rows import packed, unpacked, with_findings
 from tillhouse.operators.bloom import possibly_listed
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import having_keys, lacking_keys, lookup_join
 from tillhouse.sources.scratch import materialize
 
 
@@ -50,6 +50,21 @@ class SpacedSeeds:
         """How many words before a seed a window that holds it can begin."""
         return self.window - min(map(len, self.masks))
 
+    def long_masks(self) -> list[int]:
+        """Every least set of agreeing words that makes an overlap around a seed; bit `reach` is the seed's first word.
+
+        These are the windows less their substitutions, and the items too short for that, which begin with the seed.
+        """
+        found = set()
+        for mask in self.masks:
+            seed = {self.reach + offset for offset in _compared(mask)}
+            for start in range(self.reach + len(mask) - self.window, self.reach + 1):
+                window = frozenset(range(start, start + self.window))
+                found.update(window - set(replaced) for replaced in combinations(window - seed, self.substitutions))
+            for length in range(len(mask), self.window - self.substitutions):
+                found.add(frozenset(range(self.reach, self.reach + length)))
+        return sorted(sum(1 << place for place in places) for places in found)
+
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Add whether a document is `contaminated` by an item of `benchmark` (`item_id`, `text`).
@@ -64,14 +79,15 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, seeds: Spaced
     columns stay as they are, unless they have a result's name.
 
     Only seeds that pass a Bloom filter of the benchmark leave the scan, and those of equal texts are merged. The joins
-    after it broadcast what is small enough, and otherwise salt their commonest keys.
+    after it broadcast what is small enough, and otherwise salt their commonest keys. A hit is verified against a
+    bounded number of passages, however many items share its seed.
     """
     index = materialize(_benchmark_index(benchmark, seeds))
     text_key = F.md5("text")
     in_documents = _seeds(documents.select(text_key.alias("text_key"), _words()), seeds)
     hits = possibly_listed(in_documents, F.col("seed"), index.select("item_seed"))
     hits = materialize(hits.select("text_key", "position", "seed", _context(seeds).alias("context")).distinct())
-    overlaps = materialize(_overlaps(lookup_join(hits, index, "seed", "item_seed", "inner"), seeds))
+    overlaps = materialize(_overlaps(_candidates(hits, index, seeds), seeds))
     return unpacked(
         with_findings(packed(documents, key=text_key), overlaps),
         contaminated=F.isnotnull("text_key"),
@@ -122,6 +138,39 @@ def _benchmark_index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     return entries.agg(F.min("item_id").alias("item_id"))
 
 
+def _candidates(hits: DataFrame, index: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each hit beside the benchmark passages that it must be compared with.
+
+    A stock phrase that goes on differently in every item would pair all its hits with all those items. So a seed with
+    more passages than there are long masks is replaced, on both sides, by one seed for each long mask. The passages
+    that agree under such a mask become one entry, and the same overlaps are found.
+    """
+    masks = seeds.long_masks()
+    passages = index.groupBy("item_seed").count()
+    crowded = materialize(passages.where(F.col("count") > len(masks)).withColumn("seed", F.col("item_seed")))
+    if crowded.isEmpty():
+        return lookup_join(hits, index, "seed", "item_seed", "inner")
+
+    entries = _under_masks(having_keys(index, crowded, "item_seed"), "item_seed", "item_context", masks)
+    entries = entries.where(F.bit_count("mask") == F.col("needed")).groupBy("item_seed", "item_context", "needed")
+    entries = materialize(entries.agg(F.min("item_id").alias("item_id")))
+    long_hits = _under_masks(having_keys(hits, crowded, "seed"), "seed", "context", masks).drop("mask")
+    long_hits = possibly_listed(long_hits, F.col("seed"), entries.select("item_seed"))
+    hits = materialize(lacking_keys(hits, crowded, "seed").unionByName(long_hits))
+    index = materialize(lacking_keys(index, crowded, "item_seed").unionByName(entries))
+    return lookup_join(hits, index, "seed", "item_seed", "inner")
+
+
+def _under_masks(rows: DataFrame, seed: str, context: str, masks: list[int]) -> DataFrame:
+    """A row for each `mask` that lies within the text, with only its words in the context and in the seed."""
+    places = range(max(masks).bit_length())
+    present = sum(F.when(F.isnotnull(F.col(context)[place]), 1 << place).otherwise(0).cast("long") for place in places)
+    fitting = rows.withColumn("present", present).withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
+    fitting = fitting.where("mask & present = mask").drop("present")
+    kept = F.transform(context, lambda word, place: F.when(F.getbit("mask", place) == 1, word))
+    return fitting.withColumn(context, kept).withColumn(seed, F.xxhash64(seed, "mask", context))
+
+
 def _overlaps(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Per text, the words that agree within a verified window. Bit `i` of a mask stands for word `i` of a context."""
     places = range(seeds.reach + seeds.window)
