@@ -71,6 +71,14 @@ def test_the_harmless_words_of_a_much_copied_text_stay_out_of_a_lexicon(spark):
     assert learn_lexicons(examples, count=1, max_terms=100) == [["grum*"]]
 
 
+def test_a_stem_is_learned_although_single_forms_stray_into_harmless_texts(spark):
+    forms = [f"grum{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"]
+    abusive = [with_words(prose(seed), forms[6 * seed : 6 * seed + 6]) for seed in range(4)]
+    harmless = [with_words(prose(seed), forms[seed : seed + 1] if seed < 3 else []) for seed in range(100)]
+    examples = documents(spark, [*abusive, *harmless]).withColumn("label", (F.col("doc_id") < 4).cast("double"))
+    assert learn_lexicons(examples, count=1, max_terms=100) == [["grum*"]]
+
+
 def test_odd_rows(spark, model):
     rows = assert_keeps_odd_rows(score_toxicity(odd_documents(spark), model))
     assert [rows[doc_id].toxicity for doc_id in (9001, 9002, 9003)] == [0, 0, 0]

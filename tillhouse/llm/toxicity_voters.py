@@ -1,7 +1,8 @@
 """The voters that call a text toxic: fixed lexicons, lexicons learned from labelled examples, and patterns.
 
 A *term* is a lower-case word, or a stem: the first letters of a longer word followed by `*`, which stands for all its
-inflections.
+inflections. When terms are learned, a text counts once for each inflection that it uses. So a stem that runs through
+abusive texts is not given up because one of its forms strays into a few harmless ones.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -75,8 +76,7 @@ class Voters:
 
 def find_terms(words: Words, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """For every occurrence of one of the terms, the position of the word and the index of the term."""
-    listed = pa.array(terms, pa.string())
-    found = np.array([places_in(form, listed)[words.ids] for form in _term_forms(words.vocabulary)])
+    found = _term_indices(words.vocabulary, terms)[:, words.ids]
     forms, positions = np.nonzero(found >= 0)
     return positions, found[forms, positions]
 
@@ -88,10 +88,15 @@ def as_lists(owners: np.ndarray, values: pa.Array, n_texts: int) -> pa.ListArray
 
 def indicative_terms(examples: DataFrame, limit: int) -> list[str]:
     """The `limit` commonest terms that occur almost only in toxic examples; `label` is a probability of being one."""
-    occurrences = examples.select("label", F.explode(over_texts(_distinct_terms, "array<string>")).alias("term"))
-    counts = occurrences.groupBy("term").agg(F.count("*").alias("texts"), F.round(F.sum("label"), 3).alias("toxic"))
-    telling = counts.where(F.col("toxic") >= F.greatest(F.lit(_MIN_SUPPORT), _MIN_PRECISION * (F.col("texts") + 0.5)))
-    return [row.term for row in telling.orderBy(F.desc("toxic"), "texts", "term").take(limit)]
+    uses = examples.select("label", F.inline(over_texts(_all_terms, "array<struct<term: string, forms: bigint>>")))
+    counts = uses.groupBy("term").agg(
+        F.sum("forms").alias("uses"),
+        F.round(F.sum(F.col("label") * F.col("forms")), 3).alias("toxic_uses"),
+        F.round(F.sum("label"), 3).alias("toxic_texts"),
+    )
+    is_precise = F.col("toxic_uses") >= _MIN_PRECISION * (F.col("uses") + 0.5)
+    telling = counts.where(is_precise & (F.col("toxic_texts") >= _MIN_SUPPORT))
+    return [row.term for row in telling.orderBy(F.desc("toxic_uses"), "uses", "term").take(limit)]
 
 
 def learn_lexicons(examples: DataFrame, count: int, max_terms: int) -> list[list[str]]:
@@ -104,32 +109,33 @@ def learn_lexicons(examples: DataFrame, count: int, max_terms: int) -> list[list
 
     def terms_present(texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
-        positions, found = find_terms(words, terms)
-        owners, present = distinct_pairs(words.owners[positions], found)
-        return as_lists(owners, pa.array(present, pa.int32()), len(texts))
+        owners, present, forms = _count_forms(words, _term_indices(words.vocabulary, terms))
+        return as_lists(owners, pa.StructArray.from_arrays([present, forms], ["term", "forms"]), len(texts))
 
-    table = examples.select("label", over_texts(terms_present, "array<int>").alias("terms")).toArrow()
-    texts, found = pc.list_parent_indices(table["terms"]).to_numpy(), pc.list_flatten(table["terms"]).to_numpy()
+    uses = over_texts(terms_present, "array<struct<term: bigint, forms: bigint>>")
+    table = examples.select("label", uses.alias("uses")).toArrow()
+    texts = pc.list_parent_indices(table["uses"]).to_numpy()
+    found, forms = (part.to_numpy() for part in pc.list_flatten(table["uses"]).flatten())
     toxic = table["label"].to_numpy()[texts] == 1
-    costs = np.bincount(found[~toxic], minlength=len(terms)) * _MIN_PRECISION / (1 - _MIN_PRECISION)
+    costs = np.bincount(found[~toxic], forms[~toxic], len(terms)) * _MIN_PRECISION / (1 - _MIN_PRECISION)
     lexicons = []
     for _ in range(count):
-        chosen = list(_greedy_cover(texts[toxic], found[toxic], costs))
+        chosen = list(_greedy_cover(texts[toxic], found[toxic], forms[toxic], costs))
         costs[chosen] = np.inf
         lexicons.append([terms[index] for index in chosen])
     return lexicons
 
 
-def _greedy_cover(texts: np.ndarray, terms: np.ndarray, costs: np.ndarray) -> Iterator[int]:
-    """Given which text has which term: terms in turn, as long as one covers more new texts than it costs."""
+def _greedy_cover(texts: np.ndarray, terms: np.ndarray, forms: np.ndarray, costs: np.ndarray) -> Iterator[int]:
+    """Given which text has which term in how many forms: terms in turn, while one covers more anew than it costs."""
     while len(texts):
-        covered = np.bincount(terms, minlength=len(costs))
-        best = int(np.argmax(covered - costs))
-        if covered[best] - costs[best] < _MIN_SUPPORT:
+        gains = np.bincount(terms, forms, len(costs)) - costs
+        best = int(np.argmax(gains))
+        if gains[best] < _MIN_SUPPORT:
             return
         yield best
         remaining = ~np.isin(texts, texts[terms == best])
-        texts, terms = texts[remaining], terms[remaining]
+        texts, terms, forms = texts[remaining], terms[remaining], forms[remaining]
 
 
 def _term_forms(vocabulary: pa.Array) -> list[pa.Array]:
@@ -139,10 +145,24 @@ def _term_forms(vocabulary: pa.Array) -> list[pa.Array]:
     return [vocabulary, *(pc.if_else(pc.greater(lengths, n), stem, None) for n, stem in zip(_STEM_LETTERS, stems))]
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
+def _term_indices(vocabulary: pa.Array, terms: Sequence[str]) -> np.ndarray:
+    """The index among `terms`, or -1, of each of the `_term_forms`."""
+    listed = pa.array(terms, pa.string())
+    return np.array([places_in(form, listed) for form in _term_forms(vocabulary)])
+
+
+def _count_forms(words: Words, term_indices: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """In the order of the texts: a text, a term, and how many different words of the text the term stands for."""
+    owners, ids = distinct_pairs(words.owners, words.ids)
+    found = term_indices[:, ids]
+    pairs, counts = np.unique((owners << 32 | found)[found >= 0], return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
+def _all_terms(texts: pa.Array) -> pa.Array:
     words = plain_words(texts)
     forms = _term_forms(words.vocabulary)
     encoded = pa.concat_arrays(forms).dictionary_encode()
-    found = encoded.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)[:, words.ids]
-    owners, present = distinct_pairs(np.broadcast_to(words.owners, found.shape)[found >= 0], found[found >= 0])
-    return as_lists(owners, encoded.dictionary.take(present), len(texts))
+    owners, present, counts = _count_forms(words, encoded.indices.fill_null(-1).to_numpy().reshape(len(forms), -1))
+    uses = pa.StructArray.from_arrays([encoded.dictionary.take(present), counts], ["term", "forms"])
+    return as_lists(owners, uses, len(texts))
