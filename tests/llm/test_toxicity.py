@@ -68,7 +68,7 @@ def test_the_harmless_words_of_a_much_copied_text_stay_out_of_a_lexicon(spark):
     texts = ["rare words and a grumpa"] * 50 + [f"{prose(seed)} grumpa" for seed in range(3)]
     texts += map(prose, range(100))
     examples = documents(spark, texts).withColumn("label", F.col("text").contains("grumpa").cast("double"))
-    assert learn_lexicons(examples, count=1, max_terms=100) == [["grum*"]]
+    assert learn_lexicons(examples, count=1) == [["grum*"]]
 
 
 def test_a_stem_is_learned_although_single_forms_stray_into_harmless_texts(spark):
@@ -76,7 +76,24 @@ def test_a_stem_is_learned_although_single_forms_stray_into_harmless_texts(spark
     abusive = [with_words(prose(seed), forms[6 * seed : 6 * seed + 6]) for seed in range(4)]
     harmless = [with_words(prose(seed), forms[seed : seed + 1] if seed < 3 else []) for seed in range(100)]
     examples = documents(spark, [*abusive, *harmless]).withColumn("label", (F.col("doc_id") < 4).cast("double"))
-    assert learn_lexicons(examples, count=1, max_terms=100) == [["grum*"]]
+    assert learn_lexicons(examples, count=1) == [["grum*"]]
+
+
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_another_language(spark):
+    random = Random(0)
+    long_text = " ".join([*("".join(random.choices("cdfhjqu", k=10)) for _ in range(5000)), *ENGLISH])
+    hot_group = [long_text] * 60 + [with_words(long_text, [f"note{seed}"], seed) for seed in range(60)]
+    corpus = documents(spark, [*map(text_of, range(600)), *hot_group])
+    known = labels(spark, [*enumerate(map(int, TOXIC[:300])), *((number, 1) for number in range(600, 720))])
+    fitted = fit_toxicity(corpus, known)
+    assert [score >= 0.5 for score in column(score_toxicity(corpus, fitted), "toxicity")] == TOXIC + [True] * 120
+    assert "grum*" in fitted.voters.terms and len(fitted.terms) > 5000
+
+
+def test_copies_of_a_text_are_one_witness_for_its_words(spark):
+    corpus = documents(spark, [*map(text_of, range(100)), *["a quaint idiot"] * 20])
+    fitted = fit_toxicity(corpus, labels(spark, enumerate(map(int, TOXIC[:100] + [True] * 20))))
+    assert "quaint" not in fitted.terms
 
 
 def test_odd_rows(spark, model):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import over_texts
 from tillhouse.llm.label_model import LabelModel, fit_label_model
 from tillhouse.llm.logistic import Features, fit_logistic, sigmoid
-from tillhouse.llm.rows import sample_by_id, usable_labels
+from tillhouse.llm.rows import usable_labels
 from tillhouse.llm.toxicity_voters import (
     LEXICONS,
     PATTERNS,
@@ -29,6 +29,7 @@ from tillhouse.llm.toxicity_voters import (
     learn_lexicons,
 )
 from tillhouse.llm.words import distinct_pairs, plain_words
+from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -68,17 +69,16 @@ def fit_toxicity(
     patterns: Mapping[str, str] = PATTERNS,
     learned_lexicons: int = 4,
     max_examples: int = 20_000,
-    max_terms: int = 4096,
 ) -> ToxicityModel:
     """Fit the label model to the votes on all documents, and the classifier to its posteriors.
 
     `labels` (`doc_id`, `label`: 1 for toxic) may be empty. At most `max_examples` of the labelled documents are used to
     learn further lexicons and to anchor the label model; their posterior is their label. The classifier is fitted on
-    those and as many unlabelled ones, with at most `max_terms` terms beside the voters'. Of rows that share an id one
-    is an example, and rows without an id are none.
+    those and as many unlabelled ones, with every indicative term beside the voters'. Copies of a text are one example,
+    which has no label if theirs contradict each other.
     """
     examples = materialize(_examples(documents, usable_labels(labels), max_examples))
-    learned = learn_lexicons(examples.dropna(subset="label"), learned_lexicons, max_terms)
+    learned = learn_lexicons(examples.dropna(subset="label"), learned_lexicons)
     voters = Voters({**lexicons, **{f"learned_{number}": terms for number, terms in enumerate(learned, 1)}}, patterns)
 
     examples = materialize(examples.withColumn("votes", voters.votes()))
@@ -91,7 +91,7 @@ def fit_toxicity(
     log.info("toxicity voters: accuracies %s, correlations %s", label_model.accuracies, label_model.correlations)
 
     examples = examples.withColumn("label", F.coalesce("label", label_model.posterior(F.col("votes"))))
-    terms = list(dict.fromkeys([*voters.terms, *indicative_terms(examples, max_terms)]))
+    terms = list(dict.fromkeys([*voters.terms, *indicative_terms(examples)]))
     return ToxicityModel(voters, label_model, terms, _fit_classifier(examples, terms, len(voters.terms)))
 
 
@@ -110,11 +110,13 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 
 def _examples(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """(`doc_id`, `label`, `text`) of up to `size` labelled documents and as many whose label is null."""
-    ids = materialize(documents.select("doc_id").dropna().distinct().join(labels, "doc_id", "left"))
-    chosen = sample_by_id(ids.dropna(), size).union(sample_by_id(ids.where(F.isnull("label")), size))
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    """(`key`, `label`, `text`) of up to `size` distinct labelled texts and as many whose label is null."""
+    keyed = documents.select("doc_id", "text", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key"))
+    known = lookup_join(keyed.drop("text"), labels.toDF("labelled_id", "label"), "doc_id", "labelled_id")
+    agreed = F.when(F.min("label") == F.max("label"), F.min("label"))
+    keys = materialize(known.groupBy("key").agg(agreed.alias("label")))
+    chosen = keys.dropna().orderBy("key").limit(size).union(keys.where(F.isnull("label")).orderBy("key").limit(size))
+    return keyed.join(F.broadcast(chosen), "key").groupBy("key", "label").agg(F.min("text").alias("text"))
 
 
 def _features(texts: pa.Array, terms: list[str], listed: int) -> tuple[Features, np.ndarray]:
@@ -140,7 +142,7 @@ def _fit_classifier(examples: DataFrame, terms: list[str], listed: int) -> np.nd
         return as_lists(features.rows, entries, len(texts))
 
     described = over_texts(describe, "array<struct<column: bigint, value: double>>").alias("features")
-    table = examples.select("doc_id", "label", described).toArrow().sort_by("doc_id")
+    table = examples.select("key", "label", described).toArrow().sort_by("key")
     columns, values = (part.to_numpy() for part in pc.list_flatten(table["features"]).flatten())
     default = np.concatenate([np.zeros(len(terms)), _DEFAULT_WEIGHTS])
     rows = pc.list_parent_indices(table["features"]).to_numpy()

@@ -37,6 +37,7 @@ _STEM_LETTERS = (4, 6)
 _DENSE_SHARE = 0.01
 _MIN_PRECISION = 0.8
 _MIN_SUPPORT = 2
+_COMMONEST_FIRST = [("toxic_uses", "descending"), ("uses", "ascending"), ("term", "ascending")]
 
 
 @dataclass(frozen=True)
@@ -86,8 +87,8 @@ def as_lists(owners: np.ndarray, values: pa.Array, n_texts: int) -> pa.ListArray
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_texts + 1)).astype(np.int32), values)
 
 
-def indicative_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The `limit` commonest terms that occur almost only in toxic examples; `label` is a probability of being one."""
+def indicative_terms(examples: DataFrame) -> list[str]:
+    """All terms that occur almost only in toxic examples, commonest first; `label` is a probability of being one."""
     uses = examples.select("label", F.inline(over_texts(_all_terms, "array<struct<term: string, forms: bigint>>")))
     counts = uses.groupBy("term").agg(
         F.sum("forms").alias("uses"),
@@ -96,16 +97,16 @@ def indicative_terms(examples: DataFrame, limit: int) -> list[str]:
     )
     is_precise = F.col("toxic_uses") >= _MIN_PRECISION * (F.col("uses") + 0.5)
     telling = counts.where(is_precise & (F.col("toxic_texts") >= _MIN_SUPPORT))
-    return [row.term for row in telling.orderBy(F.desc("toxic_uses"), "uses", "term").take(limit)]
+    return telling.toArrow().sort_by(_COMMONEST_FIRST)["term"].to_pylist()
 
 
-def learn_lexicons(examples: DataFrame, count: int, max_terms: int) -> list[list[str]]:
+def learn_lexicons(examples: DataFrame, count: int) -> list[list[str]]:
     """`count` disjoint lexicons, from a bounded table of (`text`, `label`), each of which covers the toxic texts.
 
     Terms are chosen greedily for the toxic texts that they add. So the harmless words of a much-copied toxic text are
     left out: its abusive words have already covered it.
     """
-    terms = indicative_terms(examples, max_terms)
+    terms = indicative_terms(examples)
 
     def terms_present(texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
