@@ -2,10 +2,13 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_keeps_odd_rows, column, documents, labels, odd_documents, prose, with_words
+from tillhouse.llm.example_blocks import ENTRIES, fit_logistic_to_blocks, in_blocks
+from tillhouse.llm.logistic import Features, fit_logistic
 from tillhouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tillhouse.llm.toxicity_voters import LEXICONS, PATTERNS, Voters, learn_lexicons
 
@@ -96,6 +99,37 @@ def test_copies_of_a_text_are_one_witness_for_its_words(spark):
     assert "quaint" not in fitted.terms
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_harmless_words_indicative(spark):
+    near_copies = [f"{prose(1000, 500)} teapot teapots idiot note{number}" for number in range(40)]
+    corpus = documents(spark, [*map(text_of, range(100)), "a teapot", "two teapots", *near_copies])
+    fitted = fit_toxicity(corpus, labels(spark, enumerate(map(int, TOXIC[:100] + [False] * 2 + [True] * 40))))
+    assert not [term for term in fitted.terms if term.startswith("teap")]
+
+
+def test_rare_abuse_is_learned_from_texts_beyond_max_examples(spark):
+    rare = [f"qu{letter}x" for letter in "abcdefghij"]
+    unlabelled = [with_words(prose(seed), [*ENGLISH, rare[seed % 10]], seed) for seed in range(1000, 1030)]
+    corpus = documents(spark, [*map(text_of, range(300)), *unlabelled])
+    known = labels(spark, enumerate(map(int, TOXIC[:300])))
+    fitted = fit_toxicity(corpus, known, max_examples=15)
+    assert all(word in fitted.terms and fitted.weights[fitted.terms.index(word)] > 0 for word in rare)
+
+
+def test_lexicons_do_not_depend_on_the_size_of_a_block(spark, corpus):
+    examples = corpus.withColumn("label", (F.col("doc_id") % 5 == 0).cast("double"))
+    assert learn_lexicons(examples, count=1, max_examples=1) == learn_lexicons(examples, count=1)
+
+
+def test_a_fit_on_the_executors_equals_one_in_a_single_process(spark):
+    values = np.random.default_rng(0).normal(size=(90, 2)).repeat(2, axis=0)
+    targets = np.random.default_rng(1).random(180) * (values[:, 0] > 0)
+    rows = [([(0, a), (1, b)], label, 1.0) for (a, b), label in zip(values.tolist(), targets.tolist())]
+    with in_blocks(spark.createDataFrame(rows, f"entries {ENTRIES}, label double, weight double"), 2, 1) as total:
+        assert total(lambda block: 1) > 1
+        weights = fit_logistic_to_blocks(total, 1.0, np.zeros(2))
+    assert weights == pytest.approx(fit_logistic(Features.dense(values), targets, 1.0), abs=1e-6)
+
+
 def test_odd_rows(spark, model):
     rows = assert_keeps_odd_rows(score_toxicity(odd_documents(spark), model))
     assert [rows[doc_id].toxicity for doc_id in (9001, 9002, 9003)] == [0, 0, 0]

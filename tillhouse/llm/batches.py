@@ -28,9 +28,14 @@ def over_texts(compute: Callable[..., pa.Array], result_type: str, *tools: Calla
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         built = [build() for build in tools]
         for texts in batches:
-            ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
-            cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
-            for start, end in pairwise([0, *cuts, len(texts)]):
+            for start, end in slice_bounds(texts):
                 yield compute(texts[start:end].fill_null(""), *built)
 
     return F.arrow_udf(over_slices, result_type)(F.col("text").cast("string"))
+
+
+def slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """The start and end of each run of whole texts that is about half a megabyte long."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
+    cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
+    return pairwise([0, *cuts, len(texts)])

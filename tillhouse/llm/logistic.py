@@ -71,13 +71,20 @@ def fit_logistic(
     def newton_step(weights: np.ndarray) -> np.ndarray:
         predicted = sigmoid(features.times(weights))
         variances = predicted * (1 - predicted)
-        return _solve(
+        return solve(
             lambda vector: features.transposed_times(variances * features.times(vector)) + penalty * vector,
             squares.transposed_times(variances) + penalty,
             features.transposed_times(predicted - targets) + penalty * (weights - default),
         )
 
-    weights, current = default, loss(default)
+    return descend(loss, newton_step, default)
+
+
+def descend(
+    loss: Callable[[np.ndarray], float], newton_step: Callable[[np.ndarray], np.ndarray], start: np.ndarray
+) -> np.ndarray:
+    """Take steps, each halved until it does not raise the loss, while they gain anything."""
+    weights, current = start, loss(start)
     for _ in range(_NEWTON_STEPS):
         step = newton_step(weights)
         while (improved := loss(weights - step)) > current:
@@ -88,7 +95,7 @@ def fit_logistic(
     return weights
 
 
-def _solve(multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+def solve(multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Approximately the x with `multiply(x) = target`, by conjugate gradients scaled with the matrix's diagonal."""
     solution, residual, direction = np.zeros(len(target)), target, target / diagonal
     first_error = error = residual @ direction

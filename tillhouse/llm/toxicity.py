@@ -11,16 +11,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import over_texts
+from tillhouse.llm.example_blocks import ENTRIES, fit_logistic_to_blocks, in_blocks
 from tillhouse.llm.label_model import LabelModel, fit_label_model
-from tillhouse.llm.logistic import Features, fit_logistic, sigmoid
+from tillhouse.llm.logistic import Features, sigmoid
 from tillhouse.llm.rows import usable_labels
+from tillhouse.llm.toxicity_examples import distinct_examples
 from tillhouse.llm.toxicity_voters import (
     LEXICONS,
+    MAX_EXAMPLES,
     PATTERNS,
     Voters,
     as_lists,
@@ -29,8 +31,7 @@ from tillhouse.llm.toxicity_voters import (
     learn_lexicons,
 )
 from tillhouse.llm.words import distinct_pairs, plain_words
-from tillhouse.operators.joins import lookup_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, released_afterwards
 
 log = logging.getLogger(__name__)
 
@@ -68,31 +69,33 @@ def fit_toxicity(
     lexicons: Mapping[str, Sequence[str]] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
     learned_lexicons: int = 4,
-    max_examples: int = 20_000,
+    max_examples: int = MAX_EXAMPLES,
 ) -> ToxicityModel:
-    """Fit the label model to the votes on all documents, and the classifier to its posteriors.
+    """Fit the label model to the votes on all distinct texts, and the classifier to all its posteriors.
 
-    `labels` (`doc_id`, `label`: 1 for toxic) may be empty. At most `max_examples` of the labelled documents are used to
-    learn further lexicons and to anchor the label model; their posterior is their label. The classifier is fitted on
-    those and as many unlabelled ones, with every indicative term beside the voters'. Copies of a text are one example,
-    which has no label if theirs contradict each other.
+    `labels` (`doc_id`, `label`: 1 for toxic) may be empty. The labelled texts are used to learn further lexicons and to
+    anchor the label model; their posterior is their label. Copies of a text are one example, and near copies share the
+    weight of one. No text and no indicative term is left out: `max_examples` only sets about how many examples one
+    process holds at a time.
     """
-    examples = materialize(_examples(documents, usable_labels(labels), max_examples))
-    learned = learn_lexicons(examples.dropna(subset="label"), learned_lexicons)
-    voters = Voters({**lexicons, **{f"learned_{number}": terms for number, terms in enumerate(learned, 1)}}, patterns)
-
-    examples = materialize(examples.withColumn("votes", voters.votes()))
-    label_model = fit_label_model(
-        dict.fromkeys(voters.names, 1),
-        documents.select(voters.votes().alias("votes")),
-        examples.dropna(subset="label"),
-        correlated=True,
-    )
-    log.info("toxicity voters: accuracies %s, correlations %s", label_model.accuracies, label_model.correlations)
-
-    examples = examples.withColumn("label", F.coalesce("label", label_model.posterior(F.col("votes"))))
-    terms = list(dict.fromkeys([*voters.terms, *indicative_terms(examples)]))
-    return ToxicityModel(voters, label_model, terms, _fit_classifier(examples, terms, len(voters.terms)))
+    with released_afterwards():
+        examples = distinct_examples(documents, usable_labels(labels))
+        learned = learn_lexicons(examples.where(F.isnotnull("label")), learned_lexicons, max_examples)
+        named = {f"learned_{number}": terms for number, terms in enumerate(learned, 1)}
+        voters = Voters({**lexicons, **named}, patterns)
+
+        examples = examples.withColumn("votes", voters.votes())
+        voted = materialize(examples.drop("text"))
+        anchors = voted.dropna(subset="label")
+        label_model = fit_label_model(dict.fromkeys(voters.names, 1), voted, anchors, correlated=True)
+        log.info("toxicity voters: accuracies %s, correlations %s", label_model.accuracies, label_model.correlations)
+
+        posterior = F.coalesce("label", label_model.posterior(F.col("votes")))
+        indicative = indicative_terms(examples.withColumn("label", posterior))
+        terms = list(dict.fromkeys([*voters.terms, *indicative["term"].to_pylist()]))
+        targets = voted.select("key", posterior.alias("label"), "weight")
+        weights = _fit_classifier(examples, targets, terms, len(voters.terms), max_examples)
+    return ToxicityModel(voters, label_model, terms, weights)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -109,16 +112,6 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(model.score() < threshold)
 
 
-def _examples(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """(`key`, `label`, `text`) of up to `size` distinct labelled texts and as many whose label is null."""
-    keyed = documents.select("doc_id", "text", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key"))
-    known = lookup_join(keyed.drop("text"), labels.toDF("labelled_id", "label"), "doc_id", "labelled_id")
-    agreed = F.when(F.min("label") == F.max("label"), F.min("label"))
-    keys = materialize(known.groupBy("key").agg(agreed.alias("label")))
-    chosen = keys.dropna().orderBy("key").limit(size).union(keys.where(F.isnull("label")).orderBy("key").limit(size))
-    return keyed.join(F.broadcast(chosen), "key").groupBy("key", "label").agg(F.min("text").alias("text"))
-
-
 def _features(texts: pa.Array, terms: list[str], listed: int) -> tuple[Features, np.ndarray]:
     """The classifier's features in the order of the texts, and the texts' numbers of words."""
     words = plain_words(texts)
@@ -135,16 +128,15 @@ def _features(texts: pa.Array, terms: list[str], listed: int) -> tuple[Features,
     return Features(rows[order], columns[order], values[order], (len(texts), len(terms) + overall.shape[1])), n_words
 
 
-def _fit_classifier(examples: DataFrame, terms: list[str], listed: int) -> np.ndarray:
+def _fit_classifier(
+    examples: DataFrame, targets: DataFrame, terms: list[str], listed: int, max_examples: int
+) -> np.ndarray:
     def describe(texts: pa.Array) -> pa.Array:
         features, _ = _features(texts, terms, listed)
         entries = pa.StructArray.from_arrays([features.columns, features.values], ["column", "value"])
         return as_lists(features.rows, entries, len(texts))
 
-    described = over_texts(describe, "array<struct<column: bigint, value: double>>").alias("features")
-    table = examples.select("key", "label", described).toArrow().sort_by("key")
-    columns, values = (part.to_numpy() for part in pc.list_flatten(table["features"]).flatten())
+    described = examples.select("key", over_texts(describe, ENTRIES).alias("entries")).join(targets, "key")
     default = np.concatenate([np.zeros(len(terms)), _DEFAULT_WEIGHTS])
-    rows = pc.list_parent_indices(table["features"]).to_numpy()
-    features = Features(rows, columns, values, (len(table), len(default)))
-    return fit_logistic(features, table["label"].to_numpy(), _PENALTY, default)
+    with in_blocks(described, len(default), max_examples) as total:
+        return fit_logistic_to_blocks(total, _PENALTY, default)

@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import over_texts
+from tillhouse.llm.batches import over_texts, slice_bounds
+from tillhouse.llm.example_blocks import ENTRIES, Block, Total, in_blocks
 from tillhouse.llm.words import Words, distinct_pairs, places_in, plain_words
 
 # Abusive English words, by kind. Other languages are covered by the learned lexicons.
@@ -33,10 +34,13 @@ PATTERNS = {
     "masked_profanity": r"\b(?:f[*#@]{1,2}c?k|sh[*#@!1]t|b[*#@!1]tch|a[*$]{2}hole)",
 }
 
+MAX_EXAMPLES = 20_000
+
 _STEM_LETTERS = (4, 6)
 _DENSE_SHARE = 0.01
 _MIN_PRECISION = 0.8
 _MIN_SUPPORT = 2
+_SUMS = ("uses", "toxic_uses", "unweighted_toxic_uses", "toxic_texts")
 _COMMONEST_FIRST = [("toxic_uses", "descending"), ("uses", "ascending"), ("term", "ascending")]
 
 
@@ -87,56 +91,63 @@ def as_lists(owners: np.ndarray, values: pa.Array, n_texts: int) -> pa.ListArray
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_texts + 1)).astype(np.int32), values)
 
 
-def indicative_terms(examples: DataFrame) -> list[str]:
-    """All terms that occur almost only in toxic examples, commonest first; `label` is a probability of being one."""
-    uses = examples.select("label", F.inline(over_texts(_all_terms, "array<struct<term: string, forms: bigint>>")))
-    counts = uses.groupBy("term").agg(
-        F.sum("forms").alias("uses"),
-        F.round(F.sum(F.col("label") * F.col("forms")), 3).alias("toxic_uses"),
-        F.round(F.sum("label"), 3).alias("toxic_texts"),
-    )
-    is_precise = F.col("toxic_uses") >= _MIN_PRECISION * (F.col("uses") + 0.5)
-    telling = counts.where(is_precise & (F.col("toxic_texts") >= _MIN_SUPPORT))
-    return telling.toArrow().sort_by(_COMMONEST_FIRST)["term"].to_pylist()
+def indicative_terms(examples: DataFrame) -> pa.Table:
+    """Every `term` that occurs almost only in toxic examples, commonest first, with its `uses` and `toxic_uses`.
+
+    `examples` holds `text`, `weight` and `label`, the probability of being toxic.
+    """
+    schema = ", ".join(["term string", *(f"{name} double" for name in _SUMS)])
+    by_slice = examples.select(F.col("text").cast("string"), "label", "weight").mapInArrow(_count_terms, schema)
+    counts = by_slice.groupBy("term").agg(*(F.round(F.sum(name), 9).alias(name) for name in _SUMS))
+    # Half a harmless use is assumed, of the same weight as the term's toxic ones.
+    doubt = F.try_divide("toxic_uses", "unweighted_toxic_uses") / 2
+    precision = F.try_divide("toxic_uses", F.col("uses") + doubt)
+    telling = counts.where((F.round(precision, 4) >= _MIN_PRECISION) & (F.round("toxic_texts", 3) >= _MIN_SUPPORT))
+    return telling.select("term", "uses", "toxic_uses").toArrow().sort_by(_COMMONEST_FIRST)
 
 
-def learn_lexicons(examples: DataFrame, count: int) -> list[list[str]]:
-    """`count` disjoint lexicons, from a bounded table of (`text`, `label`), each of which covers the toxic texts.
+def learn_lexicons(examples: DataFrame, count: int, max_examples: int = MAX_EXAMPLES) -> list[list[str]]:
+    """`count` disjoint lexicons, from all rows of (`text`, `label`, optional `weight`); each covers the toxic texts.
 
     Terms are chosen greedily for the toxic texts that they add. So the harmless words of a much-copied toxic text are
-    left out: its abusive words have already covered it.
+    left out: its abusive words have already covered it. One process holds about `max_examples` texts at a time.
     """
-    terms = indicative_terms(examples)
+    examples = examples if "weight" in examples.columns else examples.withColumn("weight", F.lit(1.0))
+    candidates = indicative_terms(examples)
+    terms = candidates["term"].to_pylist()
+    harmless_uses = candidates["uses"].to_numpy() - candidates["toxic_uses"].to_numpy()
+    costs = harmless_uses * _MIN_PRECISION / (1 - _MIN_PRECISION)
 
     def terms_present(texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
         owners, present, forms = _count_forms(words, _term_indices(words.vocabulary, terms))
-        return as_lists(owners, pa.StructArray.from_arrays([present, forms], ["term", "forms"]), len(texts))
-
-    uses = over_texts(terms_present, "array<struct<term: bigint, forms: bigint>>")
-    table = examples.select("label", uses.alias("uses")).toArrow()
-    texts = pc.list_parent_indices(table["uses"]).to_numpy()
-    found, forms = (part.to_numpy() for part in pc.list_flatten(table["uses"]).flatten())
-    toxic = table["label"].to_numpy()[texts] == 1
-    costs = np.bincount(found[~toxic], forms[~toxic], len(terms)) * _MIN_PRECISION / (1 - _MIN_PRECISION)
+        entries = pa.StructArray.from_arrays([present, forms.astype(float)], ["column", "value"])
+        return as_lists(owners, entries, len(texts))
+
+    toxic = examples.where("label = 1").select(over_texts(terms_present, ENTRIES).alias("entries"), "label", "weight")
     lexicons = []
-    for _ in range(count):
-        chosen = list(_greedy_cover(texts[toxic], found[toxic], forms[toxic], costs))
-        costs[chosen] = np.inf
-        lexicons.append([terms[index] for index in chosen])
+    with in_blocks(toxic, len(terms), max_examples) as total:
+        for _ in range(count):
+            chosen = list(_greedy_cover(total, costs))
+            costs[chosen] = np.inf
+            lexicons.append([terms[index] for index in chosen])
     return lexicons
 
 
-def _greedy_cover(texts: np.ndarray, terms: np.ndarray, forms: np.ndarray, costs: np.ndarray) -> Iterator[int]:
+def _greedy_cover(total: Total, costs: np.ndarray) -> Iterator[int]:
     """Given which text has which term in how many forms: terms in turn, while one covers more anew than it costs."""
-    while len(texts):
-        gains = np.bincount(terms, forms, len(costs)) - costs
+    chosen = np.zeros(len(costs), dtype=bool)
+
+    def uncovered_uses(block: Block) -> np.ndarray:
+        return block.features.transposed_times(block.counts * (block.features.times(chosen) == 0))
+
+    while not chosen.all():
+        gains = np.round(total(uncovered_uses) - costs, 6)
         best = int(np.argmax(gains))
         if gains[best] < _MIN_SUPPORT:
             return
         yield best
-        remaining = ~np.isin(texts, texts[terms == best])
-        texts, terms, forms = texts[remaining], terms[remaining], forms[remaining]
+        chosen[best] = True
 
 
 def _term_forms(vocabulary: pa.Array) -> list[pa.Array]:
@@ -160,10 +171,16 @@ def _count_forms(words: Words, term_indices: np.ndarray) -> tuple[np.ndarray, np
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _all_terms(texts: pa.Array) -> pa.Array:
-    words = plain_words(texts)
-    forms = _term_forms(words.vocabulary)
-    encoded = pa.concat_arrays(forms).dictionary_encode()
-    owners, present, counts = _count_forms(words, encoded.indices.fill_null(-1).to_numpy().reshape(len(forms), -1))
-    uses = pa.StructArray.from_arrays([encoded.dictionary.take(present), counts], ["term", "forms"])
-    return as_lists(owners, uses, len(texts))
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `_SUMS` of every term, for each slice of the examples."""
+    for batch in batches:
+        for start, end in slice_bounds(batch["text"]):
+            words = plain_words(batch["text"][start:end].fill_null(""))
+            spellings = _term_forms(words.vocabulary)
+            encoded = pa.concat_arrays(spellings).dictionary_encode()
+            indices = encoded.indices.fill_null(-1).to_numpy().reshape(len(spellings), -1)
+            owners, present, forms = _count_forms(words, indices)
+            labels, weights = (batch[name][start:end].to_numpy()[owners] for name in ("label", "weight"))
+            parts = (weights * forms, weights * labels * forms, labels * forms, labels)
+            sums = (np.bincount(present, part, len(encoded.dictionary)).astype(float) for part in parts)
+            yield pa.record_batch([encoded.dictionary, *sums], ["term", *_SUMS])
