@@ -103,6 +103,21 @@ def test_whether_two_accounts_are_compared_does_not_depend_on_the_strangers_arou
     assert (int(pair.account_a[1:], 16), int(pair.account_b[1:], 16), pair.shared) == (0, 1, ["birth_date"])
 
 
+def test_accounts_with_one_birth_date_are_compared_if_each_name_is_at_most_a_third_off(spark):
+    names = [
+        ("Isorezen", "Halamendicksen"),
+        ("Isorezen", "Haamendick"),
+        ("Bartholomew", "Featherstone"),
+        ("Bartolomeu", "Fetherstoan"),
+        ("Quilla", "Wintersgillham"),
+        ("Quilla", "Wintersgi"),
+    ]
+    raw = [born_on_one_day(key, *name) for key, name in enumerate(names)]
+    values = account_values(customer_records(frame(spark, SOURCE_CUSTOMERS, []), frame(spark, RAW_CUSTOMERS, raw), NOW))
+    pairs = candidate_accounts(values, best_values(values, "account")).collect()
+    assert sorted((int(pair.account_a[1:], 16), int(pair.account_b[1:], 16)) for pair in pairs) == [(0, 1), (2, 3)]
+
+
 def test_a_contact_survives_with_eleven_accounts_of_one_person_but_not_with_eleven_people(spark, small_dir):
     raw = [born_on_one_day(key, "Quilla", "Featherby", "quilla@mail.example") for key in range(9000, 9011)]
     source = [customer(key, None, phone="+999 555 0100") for key in range(9000, 9011)]

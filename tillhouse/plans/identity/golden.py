@@ -1,8 +1,9 @@
 """Master records: one row per person, merged from the source table and all deliveries.
 
 Two accounts are compared if they share an email address, a phone number or their full name, or share a birth date and
-have full names within three edits. Whether they are does not depend on who else has that name or birth date. A learned
-model decides which are the same person, and chains of such matches are followed to their end.
+have similar names: first and last name each as close as the model asks, which is a third of its length, or full names
+within three edits. Whether they are does not depend on who else has that name or birth date. A learned model decides
+which are the same person, and chains of such matches are followed to their end.
 
 A contact that many accounts hold is no evidence for linking them. It is still a person's contact, unless many
 different people turn out to hold it.
@@ -11,11 +12,11 @@ different people turn out to hold it.
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup_by, lookup_join
+from tillhouse.operators.joins import lookup_by, lookup_join, tiled_join
 from tillhouse.operators.similarity import close_pairs
 from tillhouse.plans.identity import linkage
 from tillhouse.plans.identity.survivorship import (
@@ -96,11 +97,55 @@ def candidate_accounts(values: DataFrame, profiles: DataFrame) -> DataFrame:
     return (
         namesakes.union(same_contact.select(namesakes.columns))
         .union(same_birth_date.select(namesakes.columns))
+        .union(_similarly_named(values.where(F.col("field") == "birth_date"), profiles))
         .groupBy(F.least("account", "first").alias("account_a"), F.greatest("account", "first").alias("account_b"))
         .agg(F.collect_set("field").alias("shared"))
     )
 
 
+def _similarly_named(values: DataFrame, profiles: DataFrame) -> DataFrame:
+    """(`field`, `account`, `first`) for all spellings that share a value and are similar or equal in both names.
+
+    The least account stands for its spelling. All pairs of a value's spellings meet, in tiles. Each letter that only
+    one of two names has takes an edit, which rules out most pairs before a distance is computed.
+    """
+
+    def letters(name: str) -> Column:
+        def with_letter(seen: Column, letter: Column) -> Column:
+            return seen.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64))
+
+        return F.aggregate(F.split(name, ""), F.lit(0).cast("long"), with_letter)
+
+    def allowed(name: str) -> Column:
+        return F.greatest(f"one.{name}_edits", f"other.{name}_edits")
+
+    def may_agree(name: str) -> Column:
+        one, other = F.col(f"one.{name}_letters"), F.col(f"other.{name}_letters")
+        own = (F.bit_count(a.bitwiseAND(F.bitwise_not(b))) for a, b in ((one, other), (other, one)))
+        return F.greatest(*own) <= allowed(name)
+
+    block = ["field", "value"]
+    lowered = (F.lower(name).alias(name) for name in linkage.NAMES)
+    names = profiles.select(F.col("account").alias("named_account"), *lowered).dropna()
+    named = lookup_join(values, names, "account", "named_account", "inner")
+    described = F.struct(
+        F.min("account").alias("account"),
+        *linkage.NAMES,
+        *(letters(name).alias(f"{name}_letters") for name in linkage.NAMES),
+        *(linkage.allowed_edits(F.col(name)).alias(f"{name}_edits") for name in linkage.NAMES),
+    )
+    spellings = materialize(named.groupBy(*block, *linkage.NAMES).agg(described.alias("one")))
+    sizes = materialize(spellings.groupBy(block).agg(F.count("*").alias("size")).where("size > 1"))
+    ones = lookup_by(spellings, sizes, block)
+    is_similar = F.col("one.account") < F.col("other.account")
+    for name in linkage.NAMES:
+        is_similar &= may_agree(name)
+    for name in linkage.NAMES:
+        is_similar &= F.call_function("levenshtein", F.col("one")[name], F.col("other")[name], allowed(name)) >= 0
+    pairs = tiled_join(ones, ones.withColumnRenamed("one", "other"), block, "size").where(is_similar)
+    return pairs.select("field", "one.account", F.col("other.account").alias("first"))
+
+
 def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """The level of agreement in every field. A value that two accounts shared at any time counts as equal."""
     packed = profiles.select("account", F.struct(*linkage.FIELDS))

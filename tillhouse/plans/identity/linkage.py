@@ -26,12 +26,17 @@ _PRIOR_STRANGERS = 0.5
 _FITTING_STEPS = 50
 
 
+def allowed_edits(name: Column) -> Column:
+    """By how many edits a name that is no longer than this one may differ from it and still be similar."""
+    return (F.length(name) / 3).cast("int")
+
+
 def agreement(field: str) -> Column:
     """The level at which the structs `one` and `other` agree in a field; names may be a third off."""
     one, other = F.lower(F.col("one")[field]), F.lower(F.col("other")[field])
     level = F.when(one.isNull() | other.isNull(), MISSING).when(one == other, EQUAL)
     if field in NAMES:
-        allowed = (F.greatest(F.length(one), F.length(other)) / 3).cast("int")
+        allowed = F.greatest(allowed_edits(one), allowed_edits(other))
         level = level.when(F.call_function("levenshtein", one, other, allowed) >= 0, SIMILAR)
     return level.otherwise(DIFFERENT)
 
