@@ -181,3 +181,12 @@ def test_finding_unseen_rows_shuffles_the_batch_but_not_the_stored_table(spark,
 def test_a_crowded_block_of_unlike_texts_gives_few_candidates(spark):
     texts = spark.range(3000).selectExpr("1 AS block", "concat('ann ', md5(string(id))) AS text")
     assert candidate_pairs(texts, ["block"]).count() < 3000
+
+
+@pytest.mark.parametrize("edits", [2, 3])
+def test_blocks_of_a_hundred_texts_are_compared_without_multiplying_their_rows(spark, edits):
+    unlike = spark.range(1000).selectExpr("id % 10 AS block", "left(md5(string(id)), 16) AS text")
+    texts, found = unlike.union(unlike.where("block = 0").withColumn("text", F.expr("concat(text, 'zz')"))), []
+    work = work_of(spark, lambda: found.extend(close_pairs(texts, ["block"], max_edits=edits).collect()))
+    assert [(row.block, row.text_b.removeprefix(row.text_a), row.distance) for row in found] == [(0, "zz", 2)] * 100
+    assert work.shuffled_rows + work.written_rows < 10 * 1100

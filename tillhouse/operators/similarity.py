@@ -7,6 +7,9 @@ depend on a text's length. The idea is that of partition-based similarity joins
 Many texts may share a signature, as the bearers of one long surname do. They differ only in the segments left out, so
 that rest is cut and signed in the same way, until the group is small or its members can hardly fail to match. A
 beginning or end that all of a group have is taken off first, which changes no distance.
+
+Signing turns a text into dozens or hundreds of shuffled rows, while two texts that meet in a task can mostly be told
+apart by comparing one number. So only blocks with many more texts than a text has signatures are signed at all.
 """
 
 from collections.abc import Sequence
@@ -26,6 +29,9 @@ MAX_EDITS = 2
 SMALL_GROUP = 32
 _SEGMENTS = 6
 
+# Turning down this many pairs within a task costs less than shuffling and storing one signature.
+_PAIRS_PER_SIGNATURE = 16
+
 
 class _Cut(NamedTuple):
     """The segments to leave out, as seen from a text that is `longer_by` characters longer than its partner.
@@ -39,28 +45,32 @@ class _Cut(NamedTuple):
 
 
 def close_pairs(
-    texts: DataFrame, block: Sequence[str], small_group: int = SMALL_GROUP, max_edits: int = MAX_EDITS
+    texts: DataFrame, block: Sequence[str], small_group: int | None = None, max_edits: int = MAX_EDITS
 ) -> DataFrame:
     """Every (block columns, text_a, text_b, distance) with text_a < text_b that is within `max_edits` code points.
 
     `texts` holds distinct, non-null rows of the block columns and `text`. The result does not depend on `small_group`.
     """
     distance = F.levenshtein("text_a", "text_b", max_edits)
-    compared = candidate_pairs(texts, block, small_group, max_edits).withColumn("distance", distance)
-    return compared.where("distance >= 0").distinct()
+    possible = candidate_pairs(texts, block, small_group, max_edits).where(F.col("unshared") <= 2 * max_edits)
+    return possible.drop("unshared").withColumn("distance", distance).where("distance >= 0").distinct()
 
 
 def candidate_pairs(
-    texts: DataFrame, block: Sequence[str], small_group: int = SMALL_GROUP, max_edits: int = MAX_EDITS
+    texts: DataFrame, block: Sequence[str], small_group: int | None = None, max_edits: int = MAX_EDITS
 ) -> DataFrame:
     """The comparisons that `close_pairs` makes; a pair that shares several signatures comes once for each.
 
-    In a group of up to `small_group` texts, listing its pairs is cheaper than making signatures.
+    `unshared` is at most the number of bigrams that one of the two texts has and the other lacks.
+
+    In a group of up to `small_group` texts, listing its pairs is cheaper than making signatures. By default that limit
+    follows from the number of signatures for a whole block, and is `SMALL_GROUP` for texts that share a signature.
     """
     if not 0 < max_edits <= _SEGMENTS // 2:
         raise ValueError(f"max_edits must be between 1 and {_SEGMENTS // 2}")
     group = [*block, "signature"]
-    entries = texts.select(*block, "text").withColumns(
+    limit = _PAIRS_PER_SIGNATURE * len(_cuts(max_edits)) if small_group is None else small_group
+    entries = texts.select(*block, "text", _bigram_bits(F.col("text")).alias("bigrams")).withColumns(
         {"signature": F.lit(0), "rest": F.col("text"), "is_own": F.lit(True), "longer_by": F.lit(None).cast("int")}
     )
     found = []
@@ -70,22 +80,39 @@ def candidate_pairs(
             F.count_if("is_own").alias("owners"),
             F.max(F.when(F.col("is_own"), F.length("rest"))).alias("rest_length"),
         )
-        is_crowded = (F.col("owners") > small_group) & (F.col("rest_length") > max_edits)
+        is_crowded = (F.col("owners") > limit) & (F.col("rest_length") > max_edits)
         shared = materialize(sizes.where("size > 1 AND owners > 0").select(*group, "size", is_crowded.alias("crowded")))
         sized, totals = materialize_with_totals(lookup_by(entries, shared, group), crowded=F.count_if("crowded"))
         found.append(_pairs(sized.where("NOT crowded"), block))
         if not totals["crowded"]:
             return reduce(DataFrame.union, found)
         entries = _signed(materialize(_trimmed(sized.where("crowded"), block)), block, max_edits)
+        limit = SMALL_GROUP if small_group is None else small_group
+
+
+def _bigram_bits(text: Column) -> Column:
+    """A number with one bit set for every two neighbouring characters. An edit clears two of its bits at most."""
+
+    def bit(character: Column, following: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(character, following), F.lit(64)))
+
+    characters = F.split(text, "")
+    bits = F.zip_with(characters, F.slice(characters, 2, F.length(text)), bit)
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda seen, each: seen.bitwiseOR(each))
 
 
 def _pairs(entries: DataFrame, block: Sequence[str]) -> DataFrame:
     """Each text that has a signature as its own, unshifted, with every other text that has it at all."""
     group = [*block, "signature"]
-    holders = entries.select(*group, "size", "text", "is_own")
-    owners = entries.where("is_own").select(*group, "size", F.col("text").alias("owner"))
+    holders = entries.select(*group, "size", "text", "bigrams", "is_own")
+    owners = holders.where("is_own").drop("is_own").withColumnsRenamed({"text": "owner", "bigrams": "owned"})
     met = tiled_join(holders, owners, group, "size").where("owner < text OR (owner > text AND NOT is_own)")
-    return met.select(*block, F.least("owner", "text").alias("text_a"), F.greatest("owner", "text").alias("text_b"))
+    return met.select(
+        *block,
+        F.least("owner", "text").alias("text_a"),
+        F.greatest("owner", "text").alias("text_b"),
+        F.expr("greatest(bit_count(bigrams & ~owned), bit_count(owned & ~bigrams))").alias("unshared"),
+    )
 
 
 def _trimmed(entries: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -104,7 +131,7 @@ def _trimmed(entries: DataFrame, block: Sequence[str]) -> DataFrame:
     )
     middle = rest.substr(F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
     trimmed = lookup_by(entries, materialize(ends), group).withColumns({"rest": middle, "signature": F.col("members")})
-    return trimmed.select(*block, "text", "signature", "rest", "is_own", "longer_by").distinct()
+    return trimmed.select(*block, "text", "bigrams", "signature", "rest", "is_own", "longer_by").distinct()
 
 
 def _cuts(edits: int) -> list[_Cut]:
@@ -139,6 +166,7 @@ def _signed(entries: DataFrame, block: Sequence[str], max_edits: int) -> DataFra
     return bounded.select(
         *block,
         "text",
+        "bigrams",
         F.xxhash64("signature", length, cut["is_gap"], *segments(is_gap=False)).alias("signature"),
         F.concat_ws("", *segments(is_gap=True)).alias("rest"),
         (F.col("is_own") & (cut["shifts"] == F.lit([0] * (_SEGMENTS + 1)))).alias("is_own"),
