@@ -108,3 +108,11 @@ def test_copies_of_a_basket_share_their_scratch_rows(spark):
     work = work_of(spark, lambda: found.extend(frequent_sets(lines).collect()))
     assert [row.tickets for row in found] == [2000] * (2**7 - 7 - 1)
     assert work.written_rows < 2000 + 3 * len(found)
+
+
+def test_the_passes_of_centrality_do_not_shuffle_the_baskets_again(spark, as_if_large):
+    lines = spark.range(60_000).selectExpr("id div 3 AS ticket", "bigint(sqrt(pmod(xxhash64(id), 900))) AS item")
+    baskets, found = Baskets.gather(lines), []
+    work = work_of(spark, lambda: found.extend(product_centrality(baskets).collect()))
+    assert len(found) == 30 and sum(row.centrality for row in found) == pytest.approx(1)
+    assert work.shuffled_rows < 5 * 20_000

@@ -1,7 +1,8 @@
 """PageRank of products in the network whose edges count the tickets that two items share.
 
 The network is never built. What an item receives from its neighbours is the total of each of its baskets less
-its own part, so a pass costs as much as there are basket members, not pairs.
+its own part, so a pass costs as much as there are basket members, not pairs. Ordinary baskets are dealt into
+blocks once and stay there: a pass sends each block one number per distinct item in it, and gets one back.
 
 With W the edge weights, S their sums per item and x = centrality / S, PageRank is the symmetric linear system
 (S - damping * W) x = (1 - damping) / N. Conjugate gradients solves it in far fewer passes than power iteration.
@@ -9,8 +10,11 @@ With W the edge weights, S their sums per item and x = centrality / S, PageRank
 
 import logging
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.concurrency import side_by_side
@@ -18,6 +22,7 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.skew import most_frequent_keys
 from tillhouse.plans.baskets.contents import Baskets
 from tillhouse.sources.scratch import materialize, materialize_with_totals, release
+from tillhouse.sources.sizing import tasks_for
 
 log = logging.getLogger(__name__)
 
@@ -29,25 +34,79 @@ def product_centrality(baskets: Baskets, damping: float = DAMPING, tolerance: fl
 
     The errors of all centralities together are below `tolerance`.
     """
-    ranked, neighbours = side_by_side(
-        baskets.narrow.sparkSession,
-        lambda: _page_rank(baskets, damping, tolerance),
-        lambda: materialize(baskets.neighbour_counts()),
-    )
+    with _held_in_blocks(baskets) as blocks:
+        ranked, neighbours = side_by_side(
+            baskets.narrow.sparkSession,
+            lambda: _page_rank(blocks, damping, tolerance),
+            lambda: materialize(baskets.neighbour_counts()),
+        )
     return ranked.join(neighbours, F.col("node") == F.col("item")).select(
         F.col("item").alias("ss_item_sk"), "neighbours", "strength", "centrality"
     )
 
 
-def _page_rank(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
-    """The `strength` and `centrality` of every `node`, by conjugate gradients with one Spark write per step."""
-    members = baskets.members().where(F.col("size") > 1)
-    best_sellers = most_frequent_keys(members, "item")
-    nodes, network = materialize_with_totals(
-        members.groupBy(F.col("item").alias("node")).agg(F.sum(F.col("size") - 1).alias("strength")),
-        nodes=F.count("*"),
-        strength=F.sum("strength"),
+@dataclass(frozen=True)
+class _Blocks:
+    """The baskets with several items. The `members` of the narrow ones are cached, a partition for each `block`."""
+
+    baskets: Baskets
+    members: DataFrame
+    count: int
+    wide_best_sellers: list[int]
+
+    def nodes(self) -> DataFrame:
+        """Each `node` with its `strength`, its number of `baskets` and the `blocks` that it occurs in."""
+        totals = F.sum(F.col("size") - 1).alias("strength"), F.count("*").alias("baskets")
+        parts = self.members.groupBy("block", "item").agg(*totals)
+        if self.baskets.wide is not None:
+            parts = parts.unionByName(self._wide().groupBy("item").agg(*totals), allowMissingColumns=True)
+        return parts.groupBy(F.col("item").alias("node")).agg(
+            F.sum("strength").alias("strength"),
+            F.sum("baskets").alias("baskets"),
+            F.sort_array(F.collect_list("block")).alias("blocks"),
+        )
+
+    def basket_totals(self, state: DataFrame) -> DataFrame:
+        """Every basket member's `item`, with the `total` of the nodes' `direction` over that basket."""
+        sent = state.select(F.explode("blocks").alias("block"), F.col("node").alias("item"), "direction")
+        directed = self.members.join(sent.repartitionById(self.count, "block").hint("shuffle_hash"), ["block", "item"])
+        narrow = directed.select("item", F.sum("direction").over(Window.partitionBy("block", "ticket")).alias("total"))
+        if self.baskets.wide is None:
+            return narrow
+        wide = self._wide()
+        directed = lookup_join(wide, state.select("node", "direction"), "item", "node", "inner", self.wide_best_sellers)
+        totals = directed.groupBy(F.col("ticket").alias("wide_ticket")).agg(F.sum("direction").alias("total"))
+        handed = lookup_join(wide, totals, "ticket", "wide_ticket", "inner", self.baskets.largest_tickets)
+        return narrow.union(handed.select(narrow.columns))
+
+    def _wide(self) -> DataFrame:
+        return self.baskets.wide.where(F.col("size") > 1)
+
+
+@contextmanager
+def _held_in_blocks(baskets: Baskets) -> Iterator[_Blocks]:
+    """Unlike a scratch table, cached rows keep their partitions and order, so no pass shuffles or sorts them."""
+    narrow = baskets.narrow.where(F.size("items") > 1)
+    # The larger a block, the more of its members share the number that is sent for their item.
+    count = tasks_for(narrow.sparkSession, narrow.agg(F.sum(F.size("items"))).first()[0] or 0, loads=6)
+    members = (
+        narrow.withColumn("block", F.pmod(F.xxhash64("ticket"), F.lit(count)).cast("int"))
+        .repartitionById(count, "block")
+        .select("block", "ticket", F.size("items").alias("size"), F.explode("items").alias("item"))
+        .sortWithinPartitions("block", "ticket")
+        .persist()
     )
+    try:
+        # The planner learns the layout of a cache only once it is filled.
+        members.count()
+        yield _Blocks(baskets, members, count, [] if baskets.wide is None else most_frequent_keys(baskets.wide, "item"))
+    finally:
+        members.unpersist()
+
+
+def _page_rank(blocks: _Blocks, damping: float, tolerance: float) -> DataFrame:
+    """The `strength` and `centrality` of every `node`, by conjugate gradients with one Spark write per step."""
+    nodes, network = materialize_with_totals(blocks.nodes(), nodes=F.count("*"), strength=F.sum("strength"))
     if not network["nodes"]:
         return nodes.withColumn("centrality", F.lit(0.0))
 
@@ -59,9 +118,8 @@ def _page_rank(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
     )
     error, stored = math.inf, nodes
     while error > tolerance:
-        directed = lookup_join(members, state.select("node", "direction"), "item", "node", "inner", best_sellers)
         state, sums = materialize_with_totals(
-            _with_image(state, directed, baskets, damping),
+            _with_image(state, blocks, damping),
             curvature=F.sum(direction * image),
             residual=F.sum(residual * residual / strength),
             mixed=F.sum(residual * image / strength),
@@ -81,14 +139,9 @@ def _page_rank(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
     return state.select("node", "strength", (x * strength).alias("centrality"))
 
 
-def _with_image(state: DataFrame, directed: DataFrame, baskets: Baskets, damping: float) -> DataFrame:
-    """Add `image`, (S - damping * W) times the `direction`, which `directed` holds for every basket member."""
-    basket_totals = directed.groupBy("ticket").agg(F.sum("direction").alias("total"))
-    received = (
-        baskets.handed_to_members(basket_totals)
-        .groupBy(F.col("item").alias("node"))
-        .agg(F.sum("total").alias("totals"), F.count("*").alias("baskets"))
-    )
+def _with_image(state: DataFrame, blocks: _Blocks, damping: float) -> DataFrame:
+    """Add `image`, (S - damping * W) times the `direction`."""
+    received = blocks.basket_totals(state).groupBy(F.col("item").alias("node")).agg(F.sum("total").alias("totals"))
     from_neighbours = F.col("totals") - F.col("baskets") * F.col("direction")
     image = F.col("strength") * F.col("direction") - damping * from_neighbours
-    return state.join(received, "node").withColumn("image", image).drop("totals", "baskets")
+    return state.join(received, "node").withColumn("image", image).drop("totals")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup_by, lookup_join, tiled_join
 from tillhouse.operators.skew import most_frequent_keys
 from tillhouse.sources.scratch import materialize, materialize_with_totals
+from tillhouse.sources.sizing import tasks_for
 
 WIDE_TICKET_LINES = 256
 
@@ -60,15 +61,6 @@ class Baskets:
         narrow = self.narrow.select("ticket", F.size("items").alias("size"), F.explode("items").alias("item"))
         return narrow if self.wide is None else narrow.unionByName(self.wide)
 
-    def handed_to_members(self, per_ticket: DataFrame) -> DataFrame:
-        """The columns of `per_ticket` with each `item` of that basket. A narrow basket is joined as one row."""
-        narrow = self.narrow.join(per_ticket, "ticket").select(*per_ticket.columns, F.explode("items").alias("item"))
-        if self.wide is None:
-            return narrow
-        members = self.wide.withColumnRenamed("ticket", "wide_ticket")
-        wide = lookup_join(members, per_ticket, "wide_ticket", "ticket", "inner", self.largest_tickets)
-        return narrow.union(wide.select(narrow.columns))
-
     def frequent_pairs(self, min_tickets: int) -> DataFrame:
         """All (item_a, item_b, pair_tickets) with item_a < item_b that share at least `min_tickets` baskets.
 
@@ -91,17 +83,18 @@ class Baskets:
 
         Those that set aside one of the same baskets are counted by groups. Only partners found elsewhere are listed.
         """
-        meetings = self._narrow_meetings()
+        meetings, size = self._narrow_meetings(), F.size("items").cast("bigint")
+        listed = self.narrow.agg(F.sum(size * (size - 1))).first()[0] or 0
+        tasks = tasks_for(meetings.sparkSession, listed // 2, loads=4)
         if self.wide is None:
-            return _both_ways(meetings.distinct()).groupBy(F.col("item_a").alias("item")).agg(
-                F.count("*").alias("neighbours")
-            )
+            pairs = meetings.repartition(tasks, "item_a", "item_b").distinct()
+            return _both_ways(pairs).groupBy(F.col("item_a").alias("item")).agg(F.count("*").alias("neighbours"))
         set_aside = self._largest_per_item(set_aside_each)
         largest_first = F.sort_array(F.collect_list(F.struct(-F.col("size"), "ticket")))["ticket"]
         tickets = materialize(set_aside.groupBy("item").agg(largest_first.alias("tickets")))
 
         in_wide = self._wide_meetings(set_aside).select(F.least("item_a", "item_b"), F.greatest("item_a", "item_b"))
-        pairs = materialize(meetings.union(in_wide).distinct())
+        pairs = materialize(meetings.union(in_wide).repartition(tasks, "item_a", "item_b").distinct())
         for side in ("a", "b"):
             pairs = lookup_join(pairs, tickets.toDF(side, f"tickets_{side}"), f"item_{side}", side)
         outside = _both_ways(pairs.where(~F.arrays_overlap("tickets_a", "tickets_b").eqNullSafe(True)))

@@ -1,6 +1,11 @@
-"""How large Spark takes a DataFrame to be, for choosing between two ways to run a step."""
+"""How large Spark takes a DataFrame to be, for choosing how to run a step and in how many tasks."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+# So many narrow rows take one or two hundred MB while they are sorted or grouped.
+ROWS_PER_TASK = 1_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -16,3 +21,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int, loads: int = 1) -> int:
+    """Enough tasks to use every core, and to give each at most `loads` times `ROWS_PER_TASK` of so many rows.
+
+    Spark sizes its own partitions by compressed bytes, which say little about the memory that narrow rows take.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / (loads * ROWS_PER_TASK)))
