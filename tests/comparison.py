@@ -57,6 +57,7 @@ class Work(NamedTuple):
     jobs: int
     shuffled_rows: int
     written_rows: int
+    most_rows_shuffled_to_a_task: int
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
@@ -82,6 +83,7 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
         sum(event["Event"] == "SparkListenerJobStart" for event in events),
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         sum(task["Output Metrics"]["Records Written"] for task in tasks),
+        max((task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks), default=0),
     )
 
 

@@ -4,13 +4,18 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from tests.comparison import work_of
 from tests.tables import frame, line
 from tillhouse.defaults import AS_OF
+from tillhouse.functions.dates import day_key
 from tillhouse.plans.audit.loads import assess_loads
 from tillhouse.plans.reports.assortment import return_rates
+from tillhouse.plans.reports.audiences import replenishment_reminders
 from tillhouse.plans.reports.growth import price_volume_mix, revenue_bridge
 from tillhouse.plans.reports.queries import category_price_volume_mix
 from tillhouse.schemas import ORDER_LINES, PRODUCTS
+from tillhouse.sources import sizing
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_table
 
 
@@ -72,3 +77,15 @@ def test_the_effects_add_up_to_the_change_on_awkward_tables(spark, awkward_dir):
     for _, before, after, *effects in categories:
         rounding = max(map(abs, effects)) * 1e-12 + 1e-9
         assert sum(effects) == pytest.approx(float(after - before), abs=rounding)
+
+
+def test_more_lines_give_the_reminders_more_tasks_and_not_larger_ones(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1000, raising=False)
+    day = f"int({day_key(AS_OF)} - 10 * (1 + id % 3)) AS ss_sold_date_sk"
+    lines = spark.range(30_000).selectExpr("id div 6 AS ss_customer_sk", "1L AS ss_item_sk", "1 AS ss_quantity", day)
+    lines, found = materialize(lines), []
+    products = materialize(frame(spark, PRODUCTS, [{"i_item_sk": 1, "is_active": True}]))
+    work = work_of(spark, lambda: found.extend(replenishment_reminders(lines, products, AS_OF).collect()))
+    assert [(row.purchase_days, row.interval_days, row.due_date) for row in found] == [(3, 10, AS_OF)] * 5000
+    assert work.most_rows_shuffled_to_a_task < 1500

@@ -16,6 +16,7 @@ from tillhouse.plans.curate.customer_360 import buyer_summaries
 from tillhouse.plans.curate.rfm import MEASURES, with_scores
 from tillhouse.plans.curate.sales import dated, identified
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizing import tasks_for
 
 # An item bought on this many days is a habit, and its buyer is reminded this many days before it is due.
 HABIT_PURCHASE_DAYS = 3
@@ -64,12 +65,15 @@ def replenishment_reminders(lines: DataFrame, products: DataFrame, as_of: date)
 
     An item is due one mean interval after it was last bought. A further interval later the habit counts as over.
     """
+    bought = identified(dated(lines)).where((F.col("ss_quantity") > 0) & (F.col("ss_sold_date_sk") < day_key(as_of)))
+    # There are nearly as many groups as lines, so they are shared out before any task gathers them.
+    habit, tasks = ["ss_customer_sk", "ss_item_sk"], tasks_for(lines.sparkSession, lines.count())
+    days = bought.select(*habit, "sale_date").repartition(tasks, *habit, "sale_date").distinct()
     habits = (
-        identified(dated(lines))
-        .where((F.col("ss_quantity") > 0) & (F.col("ss_sold_date_sk") < day_key(as_of)))
-        .groupBy("ss_customer_sk", "ss_item_sk")
+        days.repartition(tasks, *habit)
+        .groupBy(habit)
         .agg(
-            F.count_distinct("sale_date").alias("purchase_days"),
+            F.count("*").alias("purchase_days"),
             F.min("sale_date").alias("first_bought"),
             F.max("sale_date").alias("last_bought"),
         )
