@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, run_sql, work_of
 from tests.tables import frame, line
 from tillhouse.defaults import AS_OF, MODEL_CUTOFF
 from tillhouse.functions.dates import day_key
@@ -16,6 +16,7 @@ from tillhouse.plans.models import category_fill, churn, demand, queries, spend
 from tillhouse.plans.models.clusters import cluster_buyers
 from tillhouse.plans.models.recommendations import SHARED_TASTE, Recommender, count_hits
 from tillhouse.schemas import ORDER_LINES, PRODUCTS
+from tillhouse.sources import sizing
 from tillhouse.sources.tables import read_sales, read_table
 from tillhouse.sqlspec import statement
 
@@ -114,6 +115,16 @@ def test_offers_are_taken_up_more_than_best_sellers(spark, medium_dir):
     assert count_hits(model.offers(), lines, MODEL_CUTOFF) > count_hits(model.best_sellers(), lines, MODEL_CUTOFF)
 
 
+def test_more_candidates_give_the_offers_more_tasks_and_not_larger_ones(spark, medium_dir, configure, monkeypatch):
+    model, found = Recommender.learn(*read_sales(spark, medium_dir), MODEL_CUTOFF), []
+    expected = model.best_sellers().collect()
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 2000, raising=False)
+    work = work_of(spark, lambda: found.extend(model.best_sellers().collect()))
+    assert sorted(found) == sorted(expected)
+    assert work.most_rows_shuffled_to_a_task < 2 * 2000
+
+
 def test_offers_are_the_best_of_all_candidates(spark, awkward_dir, as_if_large):
     category, active, bought = {}, set(), defaultdict(set)
     for row in run_sql(statement("dated_lines"), awkward_dir).to_pylist():

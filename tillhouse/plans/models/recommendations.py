@@ -20,7 +20,7 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import with_running_total
 from tillhouse.plans.curate.sales import dated, identified, with_category
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.sizing import shuffle_partitions
+from tillhouse.sources.sizing import tasks_for
 
 OFFERS = 10
 
@@ -73,7 +73,8 @@ class Recommender:
         assured = F.when(F.col("is_enough"), F.col("weight") * F.col("buyers")).otherwise(0)
         least_score = F.max(assured).over(Window.partitionBy("ss_customer_sk"))
         promising = deepest_items.withColumn("least_score", least_score).where("weight * top_buyers >= least_score")
-        return self._best(promising, how_many)
+        stored = materialize(promising.select("ss_customer_sk", "weight", "least_score", "first_slot", "deepest"))
+        return self._best(stored, how_many)
 
     def best_sellers(self, how_many: int = OFFERS) -> DataFrame:
         """The baseline: the products with the most buyers that are new to each buyer."""
@@ -82,22 +83,39 @@ class Recommender:
 
     def _best(self, reaches: DataFrame, how_many: int) -> DataFrame:
         """Score the items within each buyer's reach on each shelf, and rank those that are new to the buyer."""
+        spark, pair = reaches.sparkSession, ["ss_customer_sk", "i_item_sk"]
+        within_reach = reaches.agg(F.sum(F.col("deepest") - F.col("first_slot") + 1)).first()[0]
+        tasks = tasks_for(spark, (within_reach or 0) + self.history.count())
+
         # A house account looks deep into every shelf, so long stretches are shared out before they are listed.
         start = F.explode(F.sequence("first_slot", "deepest", F.lit(_SLOTS_PER_ROW)))
         stretches = reaches.select("ss_customer_sk", "weight", "least_score", "deepest", start.alias("start"))
-        shared_out = stretches.repartition(shuffle_partitions(reaches), "ss_customer_sk", "start")
+        shared_out = stretches.repartition(tasks, "ss_customer_sk", "start")
         slot = F.explode(F.sequence("start", F.least("deepest", F.col("start") + _SLOTS_PER_ROW - 1)))
         items, score = self.slots.select("position", "i_item_sk", "buyers"), F.col("weight") * F.col("buyers")
-        candidates = (
+        scored = (
             lookup_join(shared_out.withColumn("slot", slot), items, "slot", "position", "inner")
             .where(score >= F.col("least_score"))
-            .groupBy("ss_customer_sk", "i_item_sk")
-            .agg(F.max(score).alias("score"))
-            .join(self.history.toDF("ss_customer_sk", "i_item_sk"), ["ss_customer_sk", "i_item_sk"], "left_anti")
+            .select(*pair, score.alias("score"))
+        )
+        # Owned items come along without a score. Spark would move an anti join to before the rows are dealt out.
+        candidates = (
+            scored.unionByName(self.history.toDF(*pair), allowMissingColumns=True)
+            .withColumn("task", F.pmod(F.hash(*pair), F.lit(tasks)))
+            .repartitionById(tasks, "task")
+            .groupBy("task", *pair)
+            .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
+            .where("NOT is_owned")
         )
-        rank = F.row_number().over(Window.partitionBy("ss_customer_sk").orderBy(F.desc("score"), "i_item_sk"))
-        ranked = candidates.select("ss_customer_sk", rank.alias("offer_rank"), "i_item_sk", "score")
-        return ranked.where(F.col("offer_rank") <= how_many)
+        # Each task passes on only its own best, so the candidates of a house account never meet in one.
+        finalists = _ranked(candidates, how_many, "task", "ss_customer_sk")
+        return _ranked(finalists.repartition(tasks, "ss_customer_sk"), how_many, "ss_customer_sk")
+
+
+def _ranked(candidates: DataFrame, how_many: int, *within: str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("score"), "i_item_sk"))
+    ranked = candidates.select("ss_customer_sk", rank.alias("offer_rank"), "i_item_sk", "score")
+    return ranked.where(F.col("offer_rank") <= how_many)
 
 
 def _with_reach(tastes: DataFrame, how_many: int) -> DataFrame:
