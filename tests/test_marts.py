@@ -9,11 +9,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, executed_plan, run_sql
+from tests.comparison import assert_same_rows, executed_plan, largest_task_share, run_sql, work_of
 from tests.tables import NOW, customer, frame, line
 from tillhouse.operators.gates import QualityGateError
 from tillhouse.plans.marts import compaction, queries, release, star
 from tillhouse.schemas import CUSTOMER_360, CUSTOMER_EXTRACTS, ORDER_LINES, PRODUCTS
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.sqlspec import statement
 
@@ -41,6 +42,22 @@ def test_the_star_has_stable_keys_and_unknown_members_and_refuses_a_stray_key(sp
     assert sales.read_joined().count() == 3
 
 
+@pytest.mark.parametrize("ticket", ["id div 4", "bigint(1)"], ids=["many_tickets", "one_giant_ticket"])
+def test_the_star_shuffles_its_lines_once_to_write_and_once_to_read(spark, tmp_path, as_if_large, ticket):
+    varying = spark.range(0, 40_000, 1, 2).selectExpr("id % 200 AS ss_item_sk", f"{ticket} AS ss_ticket_number")
+    lines = materialize(varying.crossJoin(F.broadcast(frame(spark, ORDER_LINES, [line(1)]).drop(*varying.columns))))
+    products = frame(spark, PRODUCTS, [{"i_item_sk": key, "i_category": "Toys"} for key in range(150)])
+    versions = [customer(1, day, country=day, extracted_at=NOW) for day in ("2023-12-01", "2024-01-02")]
+    sales, found = star.SalesStar(spark, str(tmp_path)), []
+    writing = work_of(spark, lambda: sales.publish(lines, products, frame(spark, CUSTOMER_EXTRACTS, versions)))
+    totals = sales.read_joined().groupBy("sale_date", "country", "i_category").count()
+    reading = work_of(spark, lambda: found.extend(map(tuple, totals.collect())))
+    day = date(2024, 1, 1)
+    assert set(found) == {(day, "2023-12-01", "Toys", 30_000), (day, "2023-12-01", None, 10_000)}
+    assert max(writing.shuffled_rows, reading.shuffled_rows) < 1.75 * 40_000
+    assert largest_task_share(sales.read_joined()) < 2 / spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("secret", [b"", SECRET, SECRET * 9])
 def test_a_pseudonym_is_an_hmac_whose_secret_no_plan_shows(spark, secret):
     named = spark.range(-5, -4).select(release.pseudonym(spark, F.col("id"), secret))

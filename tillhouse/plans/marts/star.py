@@ -2,26 +2,34 @@
 
 Surrogate keys number a dimension's members in the order of their natural keys, so a rerun gives the same ones. Key 0 is
 the unknown member, which lines without a day, a listed item or a known customer refer to.
+
+However large the dimensions are, the lines are shuffled once to be written, and at most once to be joined to them.
 """
 
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_of_key, every_period
+from tillhouse.functions.text import json_literal
 from tillhouse.operators.concurrency import side_by_side
+from tillhouse.operators.dealing import DealtFacts
 from tillhouse.operators.gates import QualityGateError, require_unique
-from tillhouse.operators.joins import lacking_keys, lookup_by
+from tillhouse.operators.joins import lacking_keys
 from tillhouse.operators.ranking import with_running_total
-from tillhouse.plans.curate.sales import dated, identified, with_gross_profit, with_products
+from tillhouse.operators.skew import most_frequent_keys
+from tillhouse.plans.curate.sales import dated, identified, with_gross_profit
 from tillhouse.plans.ingest.history import CUSTOMER_PERIODS, validity_periods
 from tillhouse.schemas import BIGINT, DATE, INT, MONEY, PRODUCTS, TILL_FIELDS, layout
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizing import fits_broadcast, tasks_for
 from tillhouse.sources.versioned import VersionedTable
 
 UNKNOWN = 0
+_GIANT_TICKET_LINES = 10_000
 
 # Each dimension's layout, which begins with its surrogate key.
 DIMENSIONS = {
@@ -30,6 +38,7 @@ DIMENSIONS = {
     "dim_customer": layout(layout(customer_key=BIGINT), CUSTOMER_PERIODS),
 }
 _KEYS = [schema.names[0] for schema in DIMENSIONS.values()]
+_NATURAL_KEYS = [("product_key", "ss_item_sk", "i_item_sk"), ("customer_key", "ss_customer_sk", "customer_id")]
 SALES_FACT = layout(layout(**dict.fromkeys(_KEYS, BIGINT)), TILL_FIELDS, ss_gross_profit=MONEY, sale_month=DATE)
 
 
@@ -42,7 +51,7 @@ class SalesStar:
 
     @property
     def fact(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/fact_sales", SALES_FACT, ["sale_month"], scattered=True)
+        return VersionedTable(self.spark, f"{self.root}/fact_sales", SALES_FACT, ["sale_month"], compression="zstd")
 
     @property
     def dimensions(self) -> list[VersionedTable]:
@@ -68,8 +77,15 @@ class SalesStar:
     def read_joined(self) -> DataFrame:
         """Every fact row with the attributes of its three members."""
         versions = self.fact.version().marks["dimension_versions"]
-        members = (table.read_version(number) for table, number in zip(self.dimensions, versions))
-        return reduce(lambda fact, each: lookup_by(fact, each, each.columns[:1]), members, self.fact.read())
+        members = [table.read_version(number) for table, number in zip(self.dimensions, versions)]
+        if all(map(fits_broadcast, members)):
+            return reduce(lambda fact, each: fact.join(each, each.columns[0]), members, self.fact.read())
+        # A known member holds its natural key, so only the lines of the unknown ones carry theirs through the shuffle.
+        unknown = {name: F.when(F.col(key) == UNKNOWN, F.col(name)) for key, name, _ in _NATURAL_KEYS}
+        lines = self.fact.read().withColumns(unknown)
+        dealt = _dealt_by_month(lines, F.col("sale_month"), ["product_key", "ss_item_sk"], loads=4)
+        joined = reduce(lambda fact, each: fact.lookup(each, each.columns[0], "inner"), members, dealt).rows
+        return joined.withColumns({name: F.coalesce(name, of_member) for _, name, of_member in _NATURAL_KEYS})
 
 
 def _calendar(lines: DataFrame) -> DataFrame:
@@ -94,31 +110,56 @@ def _with_unknown(members: DataFrame) -> DataFrame:
 
 
 def _fact(lines: DataFrame, products: DataFrame, periods: DataFrame) -> DataFrame:
+    """The fact's rows, with each month in as few tasks as it fills, so that it is written as a few large files."""
     day = date_of_key(F.col("ss_sold_date_sk"))
-    sales = with_gross_profit(with_products(lines, products, "product_key", "i_wholesale_cost")).withColumns(
+    items = products.select(F.col("i_item_sk").alias("ss_item_sk"), "product_key", "i_wholesale_cost")
+    keyed = (
+        _dealt_by_month(lines, day, ["ss_item_sk"], loads=2)
+        .with_answers(["ss_customer_sk", "ss_sold_date_sk"], lambda visits: _periods_at(visits, periods))
+        .lookup(items, "ss_item_sk")
+    )
+    sales = with_gross_profit(keyed.rows).withColumns(
         {
             "date_key": F.when(day.isNotNull(), F.col("ss_sold_date_sk").cast(BIGINT)),
             "sale_month": F.trunc(day, "month"),
-            "visit": F.struct("ss_customer_sk", day.alias("sale_date")),
             "ss_gross_profit": F.col("ss_gross_profit").cast(MONEY),
         }
     )
-    visits = lines.select("ss_customer_sk", day.alias("sale_date")).distinct()
-    return lookup_by(sales, materialize(_periods_at(visits, periods)), ["visit"]).fillna(UNKNOWN, _KEYS)
+    return sales.fillna(UNKNOWN, _KEYS)
+
+
+def _dealt_by_month(lines: DataFrame, day: Column, item: list[str], loads: int) -> DealtFacts:
+    """Lay the months end to end, each as long as it has lines, and cut the whole into equal tasks.
+
+    A ticket's lines draw one place in their month, as they compress well together. Those of a giant ticket scatter.
+    """
+    month = F.year(day) * 12 + F.month(day)
+    sizes = dict(lines.groupBy(month).count().collect())
+    undated = sizes.pop(None, 0)
+    months = range(min(sizes, default=0), max(sizes, default=0) + 1)
+    starts = list(accumulate([0, undated, *(sizes.get(each, 0) for each in months)]))
+    index = F.zeroifnull(month - months.start + 1)
+    start, end = (F.get(json_literal(starts, "array<bigint>"), index + later) for later in (0, 1))
+
+    ticket = F.xxhash64("ss_customer_sk", "ss_ticket_number")
+    is_giant = ticket.isin(most_frequent_keys(lines, ticket, _GIANT_TICKET_LINES))
+    lot = F.when(is_giant, F.xxhash64(ticket, "ss_sold_date_sk", *item, "ss_net_paid")).otherwise(ticket)
+    tasks = tasks_for(lines.sparkSession, starts[-1], loads)
+    return DealtFacts.of(lines, F.floor((start + F.pmod(lot, end - start)) * tasks / max(starts[-1], 1)), tasks)
 
 
 def _periods_at(visits: DataFrame, periods: DataFrame) -> DataFrame:
-    """Each `visit`, a customer and a day, with the `customer_key` of the last period begun by the end of that day.
+    """Each dated visit, a customer and a day, with the `customer_key` of the last period begun by the end of that day.
 
-    A customer's keys rise with time, so that is the greatest key so far. A window has at most two rows for a day.
+    A customer's keys rise with time, so that is the greatest key so far. A window has only a few rows for a day.
     """
     day_begun = F.col("valid_from").cast("date").alias("sale_date")
     by_day = periods.groupBy(F.col("customer_id").alias("ss_customer_sk"), day_begun)
     starts = by_day.agg(F.max("customer_key").alias("key"))
     so_far = Window.partitionBy("ss_customer_sk").orderBy("sale_date")
-    timeline = visits.unionByName(identified(starts), allowMissingColumns=True)
+    timeline = dated(visits).unionByName(identified(starts), allowMissingColumns=True)
     found = timeline.withColumn("customer_key", F.max("key").over(so_far)).where(F.isnull("key"))
-    return found.select(F.struct("ss_customer_sk", "sale_date").alias("visit"), "customer_key")
+    return found.select(*visits.columns, "customer_key")
 
 
 def _require_one_match(fact: DataFrame, members: DataFrame) -> None:

@@ -106,7 +106,7 @@ class VersionedTable:
     """A table at `root` with a declared schema. Until its first version it reads as empty.
 
     Rows are written by the tasks that hold them. Set `scattered` where every task has rows for many
-    partitions, so that they are brought together first.
+    partitions, so that they are brought together first. `compression` names a Parquet codec in place of the session's.
     """
 
     spark: SparkSession
@@ -114,6 +114,7 @@ class VersionedTable:
     schema: StructType
     partition_by: Sequence[str] = ()
     scattered: bool = False
+    compression: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "VersionedTable":
@@ -177,7 +178,9 @@ class VersionedTable:
         """Write rows that no reader sees until they are published."""
         write_id, began_at = uuid4().hex, self.version().number
         declared = require_columns(rows, self.schema)
-        self.clustered(declared).write.parquet(self._path(write_id), partitionBy=list(self.partition_by))
+        self.clustered(declared).write.parquet(
+            self._path(write_id), partitionBy=list(self.partition_by), compression=self.compression
+        )
         return Write(write_id, self._folders_of(write_id), began_at=began_at)
 
     def read_staged(self, staged: Write) -> DataFrame:
